@@ -1,0 +1,76 @@
+"""The rows that most jobs start from: credits, genre memberships and usable ratings."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cinetally.functions.lists import clean_list, crew_members
+from cinetally.functions.predicates import has_usable_rating
+
+
+def usable_ratings(ratings: DataFrame) -> DataFrame:
+    """The ratings that are on the rating scale: (tconst, average_rating, num_votes)."""
+    return ratings.where(has_usable_rating()).select("tconst", "average_rating", "num_votes")
+
+
+def with_rating(titles: DataFrame, ratings: DataFrame, how: str = "inner") -> DataFrame:
+    """Current titles with their usable current rating; ``how="left"`` keeps the unrated."""
+    return titles.join(usable_ratings(ratings), "tconst", how)
+
+
+def with_crew(titles: DataFrame, crew: DataFrame, how: str = "inner") -> DataFrame:
+    """Current titles with the ``directors`` and ``writers`` of their current crew record."""
+    return titles.join(crew.select("tconst", "directors", "writers"), "tconst", how)
+
+
+def per_genre(titles: DataFrame) -> DataFrame:
+    """One row per title and distinct meaningful ``genre``."""
+    return titles.withColumn("genre", F.explode(clean_list("genres"))).drop("genres")
+
+
+def per_listed_genre(titles: DataFrame) -> DataFrame:
+    """One row per title and ``genre`` exactly as listed, with repeats and placeholders."""
+    listed = titles.withColumn("genre", F.explode("genres")).drop("genres")
+    return listed.where(F.col("genre").isNotNull())
+
+
+def per_member(crew: DataFrame) -> DataFrame:
+    """One row per crew record and person (``nconst``) in either role."""
+    return crew.withColumn("nconst", F.explode(crew_members())).drop("directors", "writers")
+
+
+def per_director(crew: DataFrame) -> DataFrame:
+    """One row per crew record and director (``nconst``)."""
+    directing = crew.withColumn("nconst", F.explode(clean_list("directors")))
+    return directing.drop("directors", "writers")
+
+
+def per_member_with_roles(crew: DataFrame) -> DataFrame:
+    """One row per crew record and person (``nconst``), with the flags ``directed`` and ``wrote``.
+
+    People are laid out as pure directors, then writers who also directed, then pure writers.
+    Their offset then tells their roles, and no list is searched once per person.
+    """
+    kept = [name for name in crew.columns if name not in ("directors", "writers")]
+    lists = crew.withColumns({role: clean_list(role) for role in ("directors", "writers")})
+    laid_out = F.concat(
+        F.array_except("directors", "writers"),
+        F.array_intersect("directors", "writers"),
+        F.array_except("writers", "directors"),
+    )
+    return (
+        lists.select(
+            *kept,
+            laid_out.alias("members"),
+            F.size("directors").alias("directors"),
+            F.size("writers").alias("writers"),
+        )
+        .withColumn("first_writer", F.size("members") - F.col("writers"))
+        .select("*", F.posexplode_outer("members").alias("offset", "nconst"))
+        .where(F.col("nconst").isNotNull())
+        .select(
+            *kept,
+            "nconst",
+            (F.col("offset") < F.col("directors")).alias("directed"),
+            (F.col("offset") >= F.col("first_writer")).alias("wrote"),
+        )
+    )

@@ -1,0 +1,30 @@
+"""The few file operations the jobs need, on whichever file system Spark reads the path from."""
+
+from pyspark.sql import SparkSession
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a Hadoop glob pattern."""
+    filesystem, path = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
+
+
+def touch(spark: SparkSession, file: str) -> None:
+    """Create an empty file. Fails if it exists."""
+    filesystem, path = _resolve(spark, file)
+    filesystem.create(path, False).close()
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
+    """Create a new folder that is removed when the application ends. Fails if it exists."""
+    filesystem, path = _resolve(spark, f"{parent}/{name}")
+    if filesystem.exists(path):
+        raise FileExistsError(path.toString())
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return path.toString()
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

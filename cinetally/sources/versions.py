@@ -1,0 +1,74 @@
+"""Results that are replaced all at once or not at all.
+
+Each write goes to a new numbered folder, and a marker file is added when all of its tables are
+complete. Readers only see marked folders, so a failed job leaves the previous version in place.
+Nothing is ever overwritten or removed; old versions are left to the storage's retention rules.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from cinetally.sources import filesystem
+from cinetally.sources.workspace import scratch_path
+
+MARKER = "_COMMITTED"
+
+
+@dataclass(frozen=True)
+class VersionedFolder:
+    """A folder of versions, each holding named tables: ``<root>/<number>-<attempt>/<table>``.
+
+    One job writes to a folder at a time; any number may read it.
+    """
+
+    spark: SparkSession
+    root: str
+
+    def versions(self) -> dict[int, str]:
+        """The path of each committed version by its number, oldest first."""
+        markers = filesystem.glob(self.spark, f"{self.root}/[0-9]*-*/{MARKER}")
+        paths = [marker.removesuffix(f"/{MARKER}") for marker in markers]
+        return {int(path.rpartition("/")[2].partition("-")[0]): path for path in paths}
+
+    def current(self) -> str:
+        """The path of the newest committed version."""
+        versions = self.versions()
+        if not versions:
+            raise FileNotFoundError(f"Nothing has been published in {self.root} yet.")
+        return versions[max(versions)]
+
+    @contextmanager
+    def new_version(self, number: int | None = None) -> Iterator[str]:
+        """Yield a path to write tables under, and commit it if the block succeeds."""
+        if number is None:
+            number = max(self.versions(), default=-1) + 1
+        path = f"{self.root}/{number:012d}-{uuid.uuid4().hex[:12]}"
+        yield path
+        filesystem.touch(self.spark, f"{path}/{MARKER}")
+
+    def publish(self, **tables: DataFrame) -> None:
+        """Write the named tables as Parquet and make them the current version together."""
+        with self.new_version() as path:
+            for name, frame in tables.items():
+                frame.write.parquet(f"{path}/{name}")
+
+    def read(self, table: str) -> DataFrame:
+        """A table of the current version."""
+        return self.spark.read.parquet(f"{self.current()}/{table}")
+
+    def read_all(self, table: str, schema: StructType | str, after: int = -1) -> DataFrame:
+        """A table that each version adds to: its rows in all versions numbered above ``after``."""
+        paths = [f"{path}/{table}" for number, path in self.versions().items() if number > after]
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+def output_folder(spark: SparkSession, output: str | None) -> VersionedFolder:
+    """The folder at ``output``, or a scratch one for a caller who only wants the result."""
+    return VersionedFolder(spark, output or scratch_path(spark, "output"))

@@ -1,0 +1,58 @@
+"""Scratch space on shared storage, for intermediate tables that must outlive any executor."""
+
+import tempfile
+import uuid
+from functools import cache
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from cinetally.sources.filesystem import make_temporary_folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in this application's scratch folder, which ends with the application."""
+    return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+def stage(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table in the scratch folder, and read that.
+
+    This cuts the lineage, survives the loss of executors, and gives the optimiser a true size
+    in place of an estimate.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, "stage")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def stage_observed(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Stage ``frame`` and compute the named whole-table aggregates in the same pass."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return stage(frame.observe(observation, *named)), observation.get
+
+
+def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Stage ``frame`` and count its rows in the same pass."""
+    staged, observed = stage_observed(frame, rows=F.count("*"))
+    return staged, observed["rows"]
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.startswith("local"):
+        return Path(tempfile.gettempdir()).as_uri()
+    raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+
+
+@cache
+def _application_folder(spark: SparkSession, shared_folder: str) -> str:
+    return make_temporary_folder(spark, shared_folder, f"cinetally-{uuid.uuid4().hex}")
