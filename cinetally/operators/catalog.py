@@ -27,6 +27,18 @@ def per_genre(titles: DataFrame) -> DataFrame:
     return titles.withColumn("genre", F.explode(clean_list("genres"))).drop("genres")
 
 
+def per_genre_and_overall(titles: DataFrame) -> DataFrame:
+    """Each title once per genre (``by_genre``) and once overall, for totals in the same pass.
+
+    ``genre`` is null in the overall row, and in the one genre row of a title without genres.
+    """
+    cleaned = titles.withColumn("genres", clean_list("genres"))
+    no_genre = F.array(F.lit(None))
+    entries = F.concat(no_genre, F.when(F.size("genres") > 0, F.col("genres")).otherwise(no_genre))
+    rows = cleaned.select("*", F.posexplode(entries).alias("entry", "genre"))
+    return rows.withColumn("by_genre", F.col("entry") > 0).drop("genres", "entry")
+
+
 def per_listed_genre(titles: DataFrame) -> DataFrame:
     """One row per title and ``genre`` exactly as listed, with repeats and placeholders."""
     listed = titles.withColumn("genre", F.explode("genres")).drop("genres")

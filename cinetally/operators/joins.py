@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def suffixed(frame: DataFrame, suffix: str, *shared: str) -> DataFrame:
+    """One side of a self-join: every column but the ``shared`` ones ends in ``_<suffix>``."""
+    return frame.toDF(*[name if name in shared else f"{name}_{suffix}" for name in frame.columns])
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner"
 ) -> DataFrame:

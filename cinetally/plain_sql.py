@@ -11,10 +11,11 @@ from importlib.resources import files
 _SHARED_VIEWS = files("cinetally.sources") / "sql" / "views"
 
 
-def plain_sql(query: Callable) -> str:
-    """The self-contained statement for a query function."""
+def plain_sql(query: Callable) -> str | None:
+    """The self-contained statement for a query function; None for an estimate or a model."""
     package = query.__module__.rpartition(".")[0]
-    return with_shared_views((files(package) / "sql" / f"{query.__name__}.sql").read_text())
+    file = files(package) / "sql" / f"{query.__name__}.sql"
+    return with_shared_views(file.read_text()) if file.is_file() else None
 
 
 def with_shared_views(statement: str) -> str:

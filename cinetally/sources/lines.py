@@ -15,6 +15,7 @@ from cinetally.functions.fields import (
     parse_field,
     split_fields,
 )
+from cinetally.operators.ranking import last_listed
 from cinetally.sources.schemas import Table
 
 
@@ -50,6 +51,11 @@ def valid_records(checked: DataFrame, table: Table) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select("line_no", *table.columns)
 
 
+def last_valid_records(checked: DataFrame, table: Table) -> DataFrame:
+    """What a delivery says about each id: the record of its last valid line."""
+    return last_listed(valid_records(checked, table), table.key)
+
+
 def invalid_lines(checked: DataFrame, table: Table) -> DataFrame:
     """The lines that give no record, unchanged, with where they came from and why they fail."""
     return checked.where(F.col("reason").isNotNull()).select(

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cinetally.sources import filesystem
-from cinetally.sources.workspace import scratch_path
+from cinetally.sources.workspace import scratch_path, write_table
+from cinetally.threads import run_together
 
 MARKER = "_COMMITTED"
 
@@ -42,20 +43,29 @@ class VersionedFolder:
             raise FileNotFoundError(f"Nothing has been published in {self.root} yet.")
         return versions[max(versions)]
 
+    def next_number(self) -> int:
+        """The number that follows the newest committed version; 0 in a new folder."""
+        return max(self.versions(), default=-1) + 1
+
+    def subfolder(self, name: str) -> "VersionedFolder":
+        """A folder below this one, with versions of its own."""
+        return VersionedFolder(self.spark, f"{self.root}/{name}")
+
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[str]:
         """Yield a path to write tables under, and commit it if the block succeeds."""
-        if number is None:
-            number = max(self.versions(), default=-1) + 1
+        number = self.next_number() if number is None else number
         path = f"{self.root}/{number:012d}-{uuid.uuid4().hex[:12]}"
         yield path
         filesystem.touch(self.spark, f"{path}/{MARKER}")
 
-    def publish(self, **tables: DataFrame) -> None:
-        """Write the named tables as Parquet and make them the current version together."""
+    def publish(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Make the named tables the current version together, and return them as written."""
         with self.new_version() as path:
-            for name, frame in tables.items():
-                frame.write.parquet(f"{path}/{name}")
+            written = run_together(
+                self.spark, lambda name: write_table(tables[name], f"{path}/{name}"), list(tables)
+            )
+        return dict(zip(tables, written))
 
     def read(self, table: str) -> DataFrame:
         """A table of the current version."""

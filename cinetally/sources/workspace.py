@@ -18,16 +18,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it as written. Fails if the path exists."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the scratch folder, and read that.
 
     This cuts the lineage, survives the loss of executors, and gives the optimiser a true size
     in place of an estimate.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark, "stage")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return write_table(frame, scratch_path(frame.sparkSession, "stage"))
 
 
 def stage_observed(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:

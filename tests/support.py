@@ -97,7 +97,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 connection.from_arrow(pq.read_table(path)).create(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

@@ -2,12 +2,13 @@
 
 import pytest
 
-from cinetally.plans import queries as plans
-from cinetally.plans import step_queries
-from cinetally.sources import queries as sources
+from cinetally.analytics import queries as analytics
+from cinetally.maintenance import queries as maintenance
+from cinetally.plain_sql import plain_sql
+from cinetally.quality import queries as quality
 from tests.support import assert_matches_sql, queries_in
 
-EXACT_QUERIES = queries_in(sources, plans, step_queries)
+EXACT_QUERIES = list(filter(plain_sql, queries_in(maintenance, quality, analytics)))
 
 
 @pytest.mark.parametrize("query", EXACT_QUERIES)
