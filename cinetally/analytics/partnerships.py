@@ -1,6 +1,6 @@
 """Directors and writers who keep working together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.lists import clean_list
@@ -63,11 +63,19 @@ def _possible_repeats(crowds: DataFrame, other_pairs: DataFrame) -> DataFrame:
     """
     directing = crowds.select(F.explode("directors").alias("a"), "group")
     writing = crowds.select(F.explode("writers").alias("b"), "group")
-    known = shared_groups(other_pairs.distinct(), directing, writing)
     regulars = _in_several(directing, "a").join(_in_several(writing, "b"), "group")
-    return known.unionByName(regulars).distinct()
 
+    roles = directing.select(_in_role("a"), "group").union(writing.select(_in_role("b"), "group"))
+    known = other_pairs.join(directing, "a", "left_semi").select(_in_role("a"), _in_role("b"))
+    again = shared_groups(known.distinct(), roles.toDF("member", "group"))
+    return regulars.unionByName(again.selectExpr("a.id AS a", "b.id AS b", "group")).distinct()
 
-def _in_several(credits: DataFrame, person: str) -> DataFrame:
-    regulars = credits.groupBy(person).count().where(F.col("count") > 1)
-    return lookup_join(credits, regulars, person, "left_semi")
+
+def _in_several(credits: DataFrame, end: str) -> DataFrame:
+    regulars = credits.groupBy(end).count().where(F.col("count") > 1)
+    return lookup_join(credits, regulars, end, "left_semi")
+
+
+def _in_role(end: str) -> Column:
+    """A person as director (a) or as writer (b): two different members of a movie."""
+    return F.struct(F.lit(end).alias("role"), F.col(end).alias("id")).alias(end)

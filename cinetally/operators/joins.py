@@ -26,19 +26,22 @@ def lookup_join(
     return facts.join(lookup.withColumns(opaque_keys), keys, how).withColumns(opaque_keys)
 
 
-def shared_groups(pairs: DataFrame, groups_of_a: DataFrame, groups_of_b: DataFrame) -> DataFrame:
-    """For each of the distinct ``pairs`` (a, b), the groups that hold both of its ends.
+def shared_groups(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Each row of ``pairs`` once for every ``group`` that holds both its ``a`` and its ``b``.
 
-    The memberships are distinct rows (a, group) and (b, group). The result has the columns of
-    ``pairs`` and ``group``. Each pair walks the groups of whichever end has fewer and looks the
-    other end up in them, so an end that is in very many groups is never fanned out.
+    ``memberships`` are distinct rows (member, group). A pair walks the groups of whichever end
+    has fewer and looks the other end up in them, so a member of very many groups is never fanned
+    out once per partner.
     """
-    sized = lookup_join(pairs, groups_of_a.groupBy("a").agg(F.count("*").alias("a_groups")), "a")
-    sized = lookup_join(sized, groups_of_b.groupBy("b").agg(F.count("*").alias("b_groups")), "b")
-    from_a = lookup_join(sized.where("a_groups <= b_groups"), groups_of_a, "a")
-    from_b = lookup_join(sized.where("a_groups > b_groups"), groups_of_b, "b")
-    return (
-        lookup_join(from_a, groups_of_b, ["b", "group"], "left_semi")
-        .unionByName(lookup_join(from_b, groups_of_a, ["a", "group"], "left_semi"))
-        .select(*pairs.columns, "group")
+    counts = memberships.groupBy("member").agg(F.count("*").alias("groups"))
+    sized = pairs
+    for end in ("a", "b"):
+        sized = lookup_join(sized, counts.toDF(end, f"groups_{end}"), end)
+    ends = sized.selectExpr(
+        *pairs.columns,
+        "if(groups_a <= groups_b, a, b) AS near",
+        "if(groups_a <= groups_b, b, a) AS far",
     )
+    walked = lookup_join(ends, memberships.selectExpr("member AS near", "group"), "near")
+    far_groups = memberships.selectExpr("member AS far", "group")
+    return lookup_join(walked, far_groups, ["far", "group"], "left_semi").drop("near", "far")

@@ -1,0 +1,75 @@
+"""Loading titles and answering the catalogue questions while the records stream in.
+
+Each function starts its queries on the job and returns a reader of the table that they keep.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cinetally.operators.ranking import last_listed
+from cinetally.plans import questions, steps
+from cinetally.sources.lines import check_lines, invalid_lines, valid_records
+from cinetally.sources.schemas import TITLES
+from cinetally.sources.workspace import stage
+from cinetally.streaming.job import Reader, StreamJob
+from cinetally.streaming.tables import BatchTable, KeyedTable
+
+
+def keep_titles(job: StreamJob, lines: DataFrame) -> Reader:
+    """Keep each title's valid line with the highest ``line_no``, and ``quarantine`` bad lines."""
+    checked = check_lines(lines, TITLES)
+    job.append(invalid_lines(checked, TITLES), "quarantine")
+    records = valid_records(checked, TITLES)
+    titles = KeyedTable(job.folder("titles"), records.schema.toDDL(), ["tconst"], [F.desc("line_no")])
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        titles.upsert(last_listed(batch, "tconst"), batch_id)
+
+    job.each_batch(records, "titles", upsert)
+    return titles.read
+
+
+def keep_genre_runtime_stats(job: StreamJob, titles: DataFrame) -> Reader:
+    """Keep the runtime statistics of each genre. The state is four numbers per genre."""
+    stats = steps.runtime_stats(steps.genre_runtimes(titles), "genre")
+    table = BatchTable(job.folder("genre_stats"), stats.schema.toDDL())
+    job.each_batch(stats, "genre_stats", table.write, "complete")
+    return table.read_last
+
+
+def emit_acclaimed_movies(job: StreamJob, titles: DataFrame, ratings: DataFrame) -> Reader:
+    """Append each match of a movie and an acclaimed rating, however far apart the two arrive.
+
+    Both streams are filtered first, so only the rows that can match are held in state.
+    """
+    return job.append(questions.acclaimed_matches(titles, ratings), "matches")
+
+
+def keep_prolific_crew(
+    job: StreamJob,
+    crew: DataFrame,
+    titles: DataFrame,
+    people: DataFrame,
+    min_movies: int = questions.PROLIFIC_MOVIES,
+) -> Reader:
+    """Keep the names with at least ``min_movies`` recent movies; titles and people are fixed.
+
+    The joins run inside each batch, where adaptive execution can split a very busy person. Only
+    credits not seen before raise a count, and only the counts that rise are written.
+    """
+    movie_ids = stage(steps.release_ids(titles, questions.RECENT_RELEASES))
+    names = stage(steps.names_borne(people))
+    seen = BatchTable(job.folder("credits"), "name string, tconst string")
+    counts = KeyedTable(job.folder("counts"), "name string, movie_count int", ["name"])
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        credits = steps.named_credits(steps.crew_of(batch, movie_ids), names)
+        unseen = credits.select("name", "tconst").distinct().join(
+            seen.read(), ["name", "tconst"], "left_anti"
+        )
+        gains = steps.movies_per_name(seen.write(unseen, batch_id))
+        totals = gains.union(counts.read().join(gains, "name", "left_semi")).groupBy("name")
+        counts.upsert(totals.agg(F.sum("movie_count").cast("int").alias("movie_count")), batch_id)
+
+    job.each_batch(crew, "counts", count)
+    return lambda: counts.read(F.col("movie_count") >= min_movies)

@@ -4,13 +4,18 @@ import pytest
 
 from cinetally.analytics import queries as analytics
 from cinetally.maintenance import queries as maintenance
+from cinetally.network import queries as network
 from cinetally.plain_sql import plain_sql
+from cinetally.plans import queries as plans
+from cinetally.plans import step_queries
 from cinetally.quality import queries as quality
+from cinetally.sources import queries as sources
+from cinetally.streaming import queries as streaming
 from tests.support import assert_matches_sql, queries_in
 
-EXACT_QUERIES = list(filter(plain_sql, queries_in(maintenance, quality, analytics)))
+MODULES = (sources, plans, step_queries, maintenance, quality, analytics, network, streaming)
 
 
-@pytest.mark.parametrize("query", EXACT_QUERIES)
+@pytest.mark.parametrize("query", list(filter(plain_sql, queries_in(*MODULES))))
 def test_query_matches_its_sql(spark, query, data_dir):
     assert_matches_sql(spark, query, data_dir)
