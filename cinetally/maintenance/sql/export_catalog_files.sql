@@ -4,7 +4,7 @@ FROM (
     SELECT 'title_basics' AS table_name, [
         tconst, title_type, primary_title, original_title, is_adult::VARCHAR,
         start_year::VARCHAR, end_year::VARCHAR, runtime_minutes::VARCHAR,
-        if(genres = [], ',', array_to_string(genres, ','))
+        if(genres IN ([], ['']), ',', array_to_string(genres, ','))
     ] AS fields
     FROM current_titles
     UNION ALL
@@ -22,14 +22,14 @@ FROM (
     SELECT 'title_crew', [
         tconst,
         if(directors = [], ',', array_to_string(directors, ',')),
-        if(writers = [], ',', array_to_string(writers, ','))
+        if(writers IN ([], ['']), ',', array_to_string(writers, ','))
     ]
     FROM current_crew
     UNION ALL
     SELECT 'name_basics', [
         nconst, primary_name, birth_year::VARCHAR, death_year::VARCHAR,
         if(primary_profession = [], ',', array_to_string(primary_profession, ',')),
-        if(known_for_titles = [], ',', array_to_string(known_for_titles, ','))
+        if(known_for_titles IN ([], ['']), ',', array_to_string(known_for_titles, ','))
     ]
     FROM current_people
 )

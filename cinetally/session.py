@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a session. The master and the resources come from ``spark-submit``."""
+    """The active session, or a new one. The master and the resources come from ``spark-submit``."""
     defaults = {
         "spark.app.name": "cinetally",
         "spark.ui.enabled": "false",
@@ -14,4 +14,5 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         # Recording the Python call site of each expression triples the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate()
+    builder = SparkSession.builder.config(map=defaults | (settings or {}))
+    return SparkSession.getActiveSession() or builder.getOrCreate()

@@ -4,12 +4,15 @@ Spark's CSV reader cannot do this job. It treats quotes as special, reads an emp
 skips blank lines, and does not check the columns that a query leaves out.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cinetally.functions.fields import (
     FIELD_SEPARATOR,
+    LIST_SEPARATOR,
     NULL_MARKER,
     format_field,
     parse_field,
@@ -36,13 +39,8 @@ def check_lines(lines: DataFrame, table: Table) -> DataFrame:
     The reason is ``field_count``, or else ``missing_required`` or ``bad_number`` for the leftmost
     field at fault. Every field is checked, whichever columns are read later.
     """
-    texts = [F.get("fields", index) for index in range(len(table.fields))]
-    typed = lines.withColumn("fields", split_fields(F.col("line_text"))).withColumns(
-        {field.name: parse_field(text, field.dataType) for field, text in zip(table.fields, texts)}
-    )
-    # Filters stop at a generator. Without it, a filter on the reason would be pushed below the
-    # projections and split the line again for each field that it mentions.
-    verdict = F.inline(F.array(_first_fault(table, texts)))
+    fields, values, verdict = _line_expressions(table)
+    typed = lines.withColumn("fields", fields).withColumns(values)
     return typed.select(*lines.columns, *table.columns, verdict)
 
 
@@ -103,7 +101,19 @@ def profile_lines(checked: DataFrame, table: Table) -> DataFrame:
 def format_line(table: Table) -> Column:
     """A typed record as a line that :func:`check_lines` accepts."""
     fields = [format_field(F.col(field.name), field.dataType) for field in table.fields]
-    return F.concat_ws(FIELD_SEPARATOR, *fields)
+    # An empty last field would be dropped. Only the list [""] gives one, and becomes [] instead.
+    last = F.when(fields[-1] == "", LIST_SEPARATOR).otherwise(fields[-1])
+    return F.concat_ws(FIELD_SEPARATOR, *fields[:-1], last)
+
+
+@cache
+def _line_expressions(table: Table) -> tuple[Column, dict[str, Column], Column]:
+    texts = [F.get("fields", index) for index in range(len(table.fields))]
+    values = {f.name: parse_field(text, f.dataType) for f, text in zip(table.fields, texts)}
+    # Filters stop at a generator. Without it, a filter on the reason would be pushed below the
+    # projections and split the line again for each field that it mentions.
+    verdict = F.inline(F.array(_first_fault(table, texts)))
+    return split_fields(F.col("line_text")), values, verdict
 
 
 def _first_fault(table: Table, texts: list[Column]) -> Column:

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from cinetally.session import build_session
+from cinetally.sources import filesystem
 from tests import awkward
 from tests.support import write_data_folder
 
@@ -50,3 +51,17 @@ def empty_data(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each kind of data folder in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def crash_before_commit(monkeypatch):
+    """A function that makes the next commit of a path containing the given text fail, once."""
+    touch, pending = filesystem.touch, []
+
+    def failing_touch(spark, file):
+        if pending and pending[0] in file:
+            raise OSError(f"crash at {pending.pop()}")
+        touch(spark, file)
+
+    monkeypatch.setattr(filesystem, "touch", failing_touch)
+    return pending.append

@@ -1,11 +1,10 @@
 """Building small inputs and comparing results."""
 
-import inspect
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -13,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from cinetally.plain_sql import plain_sql
+from cinetally.plain_sql import plain_sql, with_shared_views
 from cinetally.sources.schemas import FEED_TABLE, TABLES, Table
 
 NAN = float("nan")
@@ -100,6 +99,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def select(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that may use the shared views."""
+    return rows_of(run_sql(with_shared_views(statement), data_dir))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))
@@ -116,22 +120,32 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows in place of {len(expected)}"
 
 
-def assert_matches_sql(spark: SparkSession, query: Callable, data_dir: str) -> None:
-    """The query returns the columns, types and rows of its plain SQL statement."""
-    actual, expected = query(spark, data_dir), run_sql(plain_sql(query), data_dir)
+def assert_matches_sql(actual: DataFrame, query: Callable, data_dir: str) -> None:
+    """The result has the columns, types and rows of the query's plain SQL statement."""
+    expected = run_sql(plain_sql(query), data_dir)
     got, wanted = actual.schema.simpleString(), from_arrow_schema(expected.schema).simpleString()
     assert got == wanted, f"{got} != {wanted}"
     assert_same_rows(actual, expected)
 
 
-def queries_in(*modules: ModuleType) -> list[Callable]:
-    """The public functions that the modules define."""
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def _same(got, wanted) -> bool:

@@ -2,20 +2,24 @@
 
 import pytest
 
-from cinetally.analytics import queries as analytics
-from cinetally.maintenance import queries as maintenance
-from cinetally.network import queries as network
 from cinetally.plain_sql import plain_sql
-from cinetally.plans import queries as plans
-from cinetally.plans import step_queries
-from cinetally.quality import queries as quality
-from cinetally.sources import queries as sources
-from cinetally.streaming import queries as streaming
-from tests.support import assert_matches_sql, queries_in
+from cinetally.registry import QUERIES
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 
-MODULES = (sources, plans, step_queries, maintenance, quality, analytics, network, streaming)
+OPERATORS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("query", list(filter(plain_sql, queries_in(*MODULES))))
+@pytest.mark.parametrize("query", list(filter(plain_sql, QUERIES.values())))
 def test_query_matches_its_sql(spark, query, data_dir):
-    assert_matches_sql(spark, query, data_dir)
+    result = query(spark, data_dir)
+    plan = physical_plan(result)
+    assert not [operator for operator in OPERATORS_THAT_DO_NOT_SCALE if operator in plan]
+    assert_matches_sql(result, query, data_dir)
+
+
+@pytest.mark.parametrize(
+    "other", [[], [("a", 1.0)] * 2, [("b", 1.0)], [("a", 1.00001)], [("a", None)], [("a", 1.0, 0)]]
+)
+def test_the_comparison_notices_differences(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows([("a", 1.0)], other)
