@@ -11,6 +11,9 @@ from cinetally.plans.steps import genre_runtimes
 
 PERCENTILES = (10, 50, 90, 99)
 
+# The tasks' sketches are merged in two levels, so that no task has to merge them all.
+SKETCHES_PER_MERGE = 1_000
+
 
 def crew_counts(titles: DataFrame, crew: DataFrame, precision_bits: int = 13) -> DataFrame:
     """The distinct directors and writers per genre and decade, and per genre (decade null).
@@ -57,9 +60,16 @@ def busiest_titles(updates: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     error, cutoff = min_share / 4, 3 * min_share / 4
     most_titles, counters = math.ceil(2 / min_share), math.ceil(3.5 / error)
-    sketch = F.call_function("approx_top_k", "tconst", F.lit(most_titles), F.lit(counters))
+    started = F.expr(f"approx_top_k_accumulate(tconst, {counters})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {counters})")
+    busiest = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_titles})"))
+    # The last merge has a constant key, because combining no sketches at all is an error.
     return (
-        updates.agg(sketch.alias("busiest"), F.count("*").alias("total_rows"))
-        .select(F.inline("busiest").alias("tconst", "estimated_rows"), "total_rows")
+        updates.withColumn("branch", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy("branch")
+        .agg(started.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit(True))
+        .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
+        .select(busiest.alias("tconst", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= cutoff * F.col("total_rows"))
     )

@@ -16,8 +16,9 @@ LENGTH_WEIGHT = 0.75
 def build_index(titles: DataFrame, index: VersionedFolder) -> None:
     """Publish the ``titles`` that have words, their ``postings`` and the overall ``statistics``.
 
-    Postings are sorted by word, so a search reads little more than those of its words. They are
-    ranged by word and title, so a very common word spreads over many files.
+    There is one posting for each occurrence of a word. They are sorted by word, so a search reads
+    little more than those of its words, and ranged by word and title, so a very common word
+    spreads over many files.
     """
     worded = titles.select("tconst", "primary_title", words("primary_title").alias("words"))
     with index.new_version() as path:
@@ -25,13 +26,9 @@ def build_index(titles: DataFrame, index: VersionedFolder) -> None:
         length = F.size("words").alias("word_count")
         statistics = documents.agg(F.count("*").alias("titles"), F.avg(length).alias("mean_words"))
         statistics.write.parquet(f"{path}/statistics")
-        postings = (
-            documents.select(F.explode("words").alias("word"), "tconst", length)
-            .repartitionByRange("word", "tconst")
-            .groupBy("word", "tconst", "word_count")
-            .agg(F.count("*").alias("frequency"))
-        )
-        postings.sortWithinPartitions("word").write.parquet(f"{path}/postings")
+        postings = documents.select(F.explode("words").alias("word"), "tconst", length)
+        ranged = postings.repartitionByRange("word", "tconst").sortWithinPartitions("word")
+        ranged.write.parquet(f"{path}/postings")
 
 
 def search_titles(index: VersionedFolder, search: str, size: int = 100) -> DataFrame:
@@ -42,7 +39,12 @@ def search_titles(index: VersionedFolder, search: str, size: int = 100) -> DataF
     spark, version = index.spark, index.current()
     statistics = spark.read.parquet(f"{version}/statistics")
     overall = statistics.withColumn("terms", words(F.lit(search))).first()
-    postings = spark.read.parquet(f"{version}/postings").where(F.col("word").isin(overall.terms))
+    postings = (
+        spark.read.parquet(f"{version}/postings")
+        .where(F.col("word").isin(overall.terms))
+        .groupBy("word", "tconst", "word_count")
+        .agg(F.count("*").alias("frequency"))
+    )
     # One row per search word.
     rarities = F.broadcast(postings.groupBy("word").agg(F.count("*").alias("holders")))
 

@@ -15,7 +15,7 @@ WEEK = 7 * DAY
 
 def decade_index(year: Column) -> Column:
     """The number of whole decades since 1900: 0 for 1909 and 9 for 1990."""
-    return F.call_function("div", year - 1900, F.lit(10)).cast("int")
+    return F.call_function("div", year.cast("long") - 1900, F.lit(10)).cast("int")
 
 
 def decade_start(year: Column) -> Column:
@@ -28,16 +28,14 @@ def period_no(moment: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(moment) / seconds)
 
 
-def hour_start(moment: Column | str) -> Column:
-    """The start of the UTC clock hour that holds ``moment``."""
-    return F.timestamp_seconds(period_no(moment, HOUR) * HOUR)
+def utc_date(moment: Column | str) -> Column:
+    """The UTC date of ``moment``."""
+    return F.date_from_unix_date(period_no(moment, DAY).cast("int"))
 
 
 def week_start(moment: Column | str) -> Column:
     """The date of the Monday that starts the UTC week holding ``moment``."""
-    day = period_no(moment, DAY)
-    days_since_monday = F.pmod(day + 3, 7)  # The epoch was a Thursday.
-    return F.date_from_unix_date((day - days_since_monday).cast("int"))
+    return F.date_sub(F.next_day(utc_date(moment), "Monday"), 7)
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:

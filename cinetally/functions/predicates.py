@@ -1,16 +1,21 @@
-"""What counts as a movie, a usable rating and acclaim, stated once for all jobs."""
+"""What counts as a movie, a usable rating, acclaim and lateness, stated once for all jobs."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cinetally.functions.periods import DAY, seconds_between
+
 MOVIE = "movie"
 
 # The ends of the rating scale.
 LOWEST_RATING = 1
 HIGHEST_RATING = 10
 
+# An update that is published more than this many seconds after its figures held is too late.
+MAX_DELAY = DAY
+
 
 def is_movie() -> Column:
     """``title_type`` is exactly ``movie``; ``tvMovie`` and ``Movie`` are other types."""
@@ -22,6 +27,16 @@ def has_usable_rating() -> Column:
     return F.col("average_rating").between(LOWEST_RATING, HIGHEST_RATING)
 
 
+def publication_delay() -> Column:
+    """The seconds from when an update's figures held to when it entered the feed."""
+    return seconds_between("updated_at", "published_at")
+
+
+def is_too_late() -> Column:
+    """The update was published more than 24 hours after its figures held."""
+    return publication_delay() > MAX_DELAY
+
+
 @dataclass(frozen=True)
 class Releases:
     """The titles of one type that came out in an inclusive range of years."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.maintenance import export, file_load, genre_stats, history, overview, upserts
 from cinetally.sources.catalog import checked_delivery, current_catalog, rating_feed
+from cinetally.sources.schemas import PEOPLE, RATINGS, TITLES, Table
 from cinetally.sources.versions import output_folder
 
 
@@ -18,8 +19,17 @@ def strict_file_load(spark: SparkSession, data_dir: str, output: str | None = No
 
 def upsert_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the delivered titles into the stored ones, leaving one record per title."""
-    stored, delivery = current_catalog(spark, data_dir), checked_delivery(spark, data_dir)
-    return upserts.upsert_titles(stored.titles, delivery.titles, output_folder(spark, output))
+    return _upsert(spark, data_dir, TITLES, output)
+
+
+def upsert_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the delivered ratings into the stored ones, leaving one rating per title."""
+    return _upsert(spark, data_dir, RATINGS, output)
+
+
+def upsert_people(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the delivered people into the stored ones, leaving one record per person."""
+    return _upsert(spark, data_dir, PEOPLE, output)
 
 
 def upsert_credits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,3 +72,9 @@ def export_catalog_files(
     target = output_folder(spark, output)
     export.export_catalog(current_catalog(spark, data_dir), target)
     return export.exported_lines(target)
+
+
+def _upsert(spark: SparkSession, data_dir: str, table: Table, output: str | None) -> DataFrame:
+    stored, checked = current_catalog(spark, data_dir), checked_delivery(spark, data_dir)
+    target = output_folder(spark, output)
+    return upserts.upsert_records(stored[table], checked[table], table, target)

@@ -1,4 +1,4 @@
-"""Merging a delivery into the current titles and credits.
+"""Merging a delivery into the current records and credits.
 
 An id's last valid line replaces what is stored for it, and ids that the delivery lacks stay.
 Each merge publishes a new version, so it can be repeated, and a failed one changes nothing.
@@ -18,11 +18,13 @@ from cinetally.sources.workspace import stage
 ROLES = {"directors": "director", "writers": "writer"}
 
 
-def upsert_titles(titles: DataFrame, checked: DataFrame, target: VersionedFolder) -> DataFrame:
-    """Publish the merged ``titles`` and the ``rejected`` lines, and return the titles.
+def upsert_records(
+    stored: DataFrame, checked: DataFrame, table: Table, target: VersionedFolder
+) -> DataFrame:
+    """Publish the merged ``records`` and the ``rejected`` lines, and return the records.
 
-    ``titles`` holds one record per id and may be the result of the previous merge. Each merged
-    title has an ``outcome``: ``inserted``, ``updated`` or ``unchanged``.
+    ``stored`` holds one record per id and may be the result of the previous merge. Each merged
+    record has an ``outcome``: ``inserted``, ``updated`` or ``unchanged``.
     """
     old, new = F.col("old"), F.col("new")
     outcome = (
@@ -31,11 +33,11 @@ def upsert_titles(titles: DataFrame, checked: DataFrame, target: VersionedFolder
         .otherwise("updated")
     )
     merged = (
-        _side_by_side(titles, checked, TITLES, "full")
-        .select("tconst", F.coalesce(new, old).alias("record"), outcome.alias("outcome"))
-        .select("tconst", "record.*", "outcome")
+        _side_by_side(stored, checked, table, "full")
+        .select(table.key, F.coalesce(new, old).alias("record"), outcome.alias("outcome"))
+        .select(table.key, "record.*", "outcome")
     )
-    return target.publish(titles=merged, rejected=invalid_lines(checked, TITLES))["titles"]
+    return target.publish(records=merged, rejected=invalid_lines(checked, table))["records"]
 
 
 def title_changes(titles: DataFrame, checked: DataFrame) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.functions.lists import clean_list
-from cinetally.operators.catalog import per_genre_and_overall, per_member, with_crew
-from cinetally.sources.workspace import stage
+from cinetally.functions.lists import clean_list, crew_members
+from cinetally.operators.catalog import with_crew
+from cinetally.sources.workspace import stage, stage_counted
 
 # Every profile and cluster centre has one number per genre, so their count is checked.
-MAX_GENRES = 10_000
+MAX_GENRES = 2_000
 
 
 def cluster_careers(
@@ -22,35 +22,35 @@ def cluster_careers(
     not count. Equal profiles are fitted once with a weight, which also keeps the starting centres
     apart when very many people have the same profile.
     """
-    profiles = stage(_profiles(titles, crew, min_titles))
-    genres = _genres(profiles)
-    if not genres:
+    made = with_crew(titles, crew).select(
+        clean_list("genres").alias("genres"), crew_members().alias("members")
+    )
+    profiles, people = stage_counted(_profiles(stage(made).where("size(genres) > 0"), min_titles))
+    if not people:
         return profiles.select("nconst", "title_count", F.lit(0).alias("cluster_no"))
-    shares = F.array(*[F.zeroifnull(F.col("shares")[genre]) for genre in genres])
-    distinct = stage(profiles.groupBy(shares.alias("profile")).count())
+    features = array_to_vector("profile")
+    distinct = stage(profiles.groupBy("profile").count())
     means = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=0.002)
-    model = means.fit(distinct.withColumn("features", array_to_vector("profile")))
-    assigned = model.transform(profiles.withColumn("features", array_to_vector(shares)))
+    model = means.fit(distinct.withColumn("features", features))
+    assigned = model.transform(profiles.withColumn("features", features))
     return assigned.select("nconst", "title_count", F.col("prediction").alias("cluster_no"))
 
 
-def _profiles(titles: DataFrame, crew: DataFrame, min_titles: int) -> DataFrame:
-    """(nconst, title_count, shares), where ``shares`` maps each of the person's genres."""
-    credits = per_member(with_crew(titles.where(F.size(clean_list("genres")) > 0), crew))
-    counts = per_genre_and_overall(credits).groupBy("nconst", "genre").count()
-    # No genre's count can exceed the overall one.
-    title_count = F.max("count").over(Window.partitionBy("nconst"))
-    share = F.struct("genre", F.col("count") / F.col("title_count"))
+def _profiles(made: DataFrame, min_titles: int) -> DataFrame:
+    """(nconst, title_count, profile) from the (genres, members) of the titles."""
+    flags = {f"has_{no}": F.array_contains("genres", genre) for no, genre in enumerate(_genres(made))}
     return (
-        counts.withColumn("title_count", title_count)
-        .where(F.col("genre").isNotNull() & (F.col("title_count") >= min_titles))
-        .groupBy("nconst", "title_count")
-        .agg(F.map_from_entries(F.collect_list(share)).alias("shares"))
+        made.withColumns(flags)
+        .select(F.explode("members").alias("nconst"), *flags)
+        .groupBy("nconst")
+        .agg(F.count("*").alias("title_count"), F.array(*map(F.count_if, flags)).alias("counts"))
+        .where(F.col("title_count") >= min_titles)
+        .selectExpr("nconst", "title_count", "transform(counts, n -> n / title_count) AS profile")
     )
 
 
-def _genres(profiles: DataFrame) -> list[str]:
-    rows = profiles.select(F.explode(F.map_keys("shares"))).distinct().take(MAX_GENRES + 1)
+def _genres(made: DataFrame) -> list[str]:
+    rows = made.select(F.explode("genres")).distinct().take(MAX_GENRES + 1)
     if len(rows) > MAX_GENRES:
         raise ValueError(f"Careers cannot be clustered over more than {MAX_GENRES} genres.")
     return sorted(genre for (genre,) in rows)

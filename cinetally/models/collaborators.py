@@ -6,17 +6,17 @@ recent output. A director goes down their community's ranking and then down the
 passing over everybody they have worked with.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.functions.lists import clean_list
 from cinetally.network.communities import community_members
 from cinetally.network.graph import Network
-from cinetally.operators.catalog import per_director, per_member
-from cinetally.operators.joins import lookup_join, shared_groups
-from cinetally.operators.ranking import first_per_group, top_per_group, with_position
+from cinetally.network.links import Links
+from cinetally.operators.catalog import per_member_with_roles
+from cinetally.operators.joins import lookup_join
+from cinetally.operators.ranking import top_per_group, with_position
 from cinetally.sources.catalog import stack
-from cinetally.sources.workspace import stage, stage_counted
+from cinetally.sources.workspace import stage, stage_counted, stage_observed
 
 # The group that all writers are ranked in. No community has a negative number.
 EVERYBODY = -1
@@ -35,68 +35,93 @@ def recommend_writers(titles: DataFrame, crew: DataFrame, size: int = 5) -> Data
     of the recent writing credits in it. No ranking is cut short: directors look further until they
     have enough or have seen every writer.
     """
-    crew = stage(crew.join(titles.select("tconst", "start_year"), "tconst", "left"))
-    groups = community_members(Network.from_crew(crew))
-    ranking = stage(_ranked_writers(crew, groups))
-    directors = _with_rankings(groups.join(per_director(crew), "nconst", "left_semi"), ranking)
-    seats = per_member(crew).selectExpr("nconst AS member", "tconst AS group")
+    crew = stage(crew.drop("line_no").join(titles.select("tconst", "start_year"), "tconst", "left"))
+    network = Network.from_crew(crew)
+    links = Links.from_network(network)
+    people, overall = stage_observed(
+        _activity(crew).join(community_members(network), "nconst"),
+        all_writers=F.count("output"),
+        all_output=F.zeroifnull(F.sum("output")),
+    )
+    ranking = _ranking(people)
+    directors = _directors(people, ranking).withColumns({k: F.lit(v) for k, v in overall.items()})
+    # Going past as many writers as one has direct collaborators is enough for nearly everybody.
+    directors = directors.join(links.direct().groupBy("person_a").count(), "person_a", "left")
+    directors = stage(directors.withColumn("depth", 2 * size + F.zeroifnull("count")))
 
-    settled, depth, waiting = [], 4 * size, True
+    settled, waiting = [], True
     while waiting:
-        offers = _offers(directors, ranking, depth)
-        known = shared_groups(offers.select("a", "b"), seats)
-        strangers = offers.join(known.select("a", "b").distinct(), ["a", "b"], "left_anti")
-        best = stage(top_per_group(strangers, ["a"], ["step"], size))
-        short = directors.where(F.col("local_writers") + F.col("all_writers") > depth)
-        directors, waiting = stage_counted(short.join(best.where(f"place = {size}"), "a", "left_anti"))
-        settled.append(best.join(directors, "a", "left_anti"))
-        depth *= DEEPER
-    return stack(settled).selectExpr("a AS director_id", "place", "b AS writer_id", "basis", "score")
-
-
-def _ranked_writers(crew: DataFrame, groups: DataFrame) -> DataFrame:
-    """(group, b, output, position): all rankings end to end, the overall one first."""
+        offers = links.strangers(_offers(directors, ranking))
+        best = stage(top_per_group(offers, ["person_a"], ["step"], size))
+        directors, waiting = stage_counted(
+            directors.join(best.where(f"place = {size}"), "person_a", "left_anti")
+            .where("depth < local_writers + all_writers")
+            .withColumn("depth", F.expr(f"least({DEEPER} * depth, local_writers + all_writers)"))
+        )
+        settled.append(best.join(directors, "person_a", "left_anti"))
+    return stack(settled).select("director_id", "place", "writer_id", "basis", "score")
+
+
+def _activity(crew: DataFrame) -> DataFrame:
+    """Per person: whether they have ``directed``, and their ``output`` if they have written."""
     # The odd mistyped year must not make all real credits look ancient.
-    recent_year = crew.agg(F.percentile_approx("start_year", 0.95)).first()[0]
-    age = F.coalesce(F.lit(recent_year).cast("double") - F.col("start_year"), F.lit(HALF_LIFE_YEARS))
-    halvings = F.least(F.greatest(age / HALF_LIFE_YEARS, F.lit(0)), F.lit(10))
-    # Whole numbers add up the same in any order, so ties fall the same way in every run.
-    weight = F.ceil(1_000_000 * 0.5**halvings)
-    credits = crew.select(F.explode(clean_list("writers")).alias("nconst"), weight.alias("weight"))
-    writers = credits.groupBy("nconst").agg(F.sum("weight").alias("output")).join(groups, "nconst")
-    entries = writers.selectExpr(f"explode(array(group, {EVERYBODY})) AS group", "nconst AS b", "output")
-    return with_position(entries, ["group", F.desc("output"), "b"])
-
-
-def _with_rankings(directors: DataFrame, ranking: DataFrame) -> DataFrame:
-    """Each director (a) with where their two rankings lie and how much output each holds."""
-    spans = ranking.groupBy("group").agg(
+    recent_year = crew.agg(F.percentile("start_year", 0.95)).first()[0]
+    credits = per_member_with_roles(crew.withColumn("weight", _credit_weight(recent_year)))
+    return credits.groupBy("nconst").agg(
+        F.expr("bool_or(directed) AS directed"), F.expr("sum(if(wrote, weight, NULL)) AS output")
+    )
+
+
+def _credit_weight(recent_year: float | None) -> Column:
+    """A whole number, so that sums and ties are the same in every run. Undated counts half."""
+    age = F.lit(recent_year).cast("double") - F.col("start_year")
+    halvings = F.greatest(F.coalesce(age / HALF_LIFE_YEARS, F.lit(1)), F.lit(0))
+    return F.floor(1_000_000 * 0.5**halvings) + 1
+
+
+def _ranking(people: DataFrame) -> DataFrame:
+    """All rankings end to end by ``position``, the overall one first."""
+    entries = people.where("output IS NOT NULL").selectExpr(
+        f"explode(array(group, {EVERYBODY})) AS ranked_in",
+        "group AS writer_group",
+        "person AS person_b",
+        "nconst AS writer_id",
+        "output",
+    )
+    return with_position(entries, ["ranked_in", F.desc("output"), "person_b"])
+
+
+def _directors(people: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Each director with where their community's ranking lies and how much output it holds."""
+    spans = ranking.groupBy(F.col("ranked_in").alias("group")).agg(
         F.min("position").alias("local_start"),
         F.count("*").alias("local_writers"),
         F.sum("output").alias("local_output"),
     )
-    overall = ranking.where(F.col("group") == EVERYBODY)
-    all_writers, all_output = overall.agg(F.count("*"), F.sum("output")).first()
-    return lookup_join(directors.withColumnRenamed("nconst", "a"), spans, "group", "left").withColumns(
-        {
-            "local_writers": F.zeroifnull("local_writers"),
-            "all_writers": F.lit(all_writers),
-            "all_output": F.lit(all_output).cast("long"),
-        }
+    directors = people.where("directed").selectExpr(
+        "person AS person_a", "nconst AS director_id", "group"
     )
+    return lookup_join(directors, spans, "group", "left").fillna(0, ["local_writers"])
 
 
-def _offers(directors: DataFrame, ranking: DataFrame, depth: int) -> DataFrame:
-    """(a, b, step, basis, score) for the distinct writers on each director's first steps."""
-    steps = directors.withColumn("step", F.expr(f"explode(sequence(1L, {depth}))"))
-    local = F.col("step") <= F.col("local_writers")
-    position = F.when(local, F.expr("local_start + step - 1")).otherwise(F.expr("step - local_writers"))
-    offers = lookup_join(steps.withColumn("position", position), ranking.drop("group"), "position")
-    offers = offers.where("a <> b").select(
-        "a",
-        "b",
-        "step",
-        F.when(local, "community").otherwise("overall").alias("basis"),
-        (F.col("output") / F.when(local, F.col("local_output")).otherwise(F.col("all_output"))).alias("score"),
+def _offers(directors: DataFrame, ranking: DataFrame) -> DataFrame:
+    """The writers on each director's first ``depth`` steps, none of them twice."""
+    steps = directors.withColumn("step", F.expr("explode(sequence(1L, depth))")).selectExpr(
+        "*",
+        "step <= local_writers AS is_local",
+        "if(step <= local_writers, local_start + step - 1, step - local_writers) AS position",
+    )
+    # Spark takes the steps to be as few as the directors, and would broadcast them unasked.
+    return (
+        lookup_join(steps, ranking.hint("merge"), "position")
+        .where("is_local OR writer_group <> group")
+        .selectExpr(
+            "person_a",
+            "person_b",
+            "director_id",
+            "writer_id",
+            "step",
+            "if(is_local, 'community', 'overall') AS basis",
+            "output / if(is_local, local_output, all_output) AS score",
+        )
     )
-    return first_per_group(offers, ["a", "b"], ["step"])

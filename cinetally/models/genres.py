@@ -1,9 +1,9 @@
-"""Suggesting a genre from a title's words, crew and type."""
+"""Suggesting a genre from a title's words and crew."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetally.functions.lists import clean_list, crew_members, or_empty
+from cinetally.functions.lists import clean_list, crew_members, union_lists
 from cinetally.functions.text import words
 from cinetally.models.holdout import Predictions, in_training, split_name
 from cinetally.operators.catalog import with_crew
@@ -11,35 +11,37 @@ from cinetally.operators.joins import lookup_join
 from cinetally.operators.ranking import first_per_group
 from cinetally.sources.workspace import stage, stage_observed
 
+# A clue's genres are diluted with this many drawn from all titles, so that a rare clue says little.
+PRIOR_LABELS = 20
 
-def predict_genres(titles: DataFrame, crew: DataFrame, prior_genres: int = 20) -> Predictions:
+# A clue only speaks for the genres that it makes at least this many times as likely. Words such as
+# "the" then speak for none, and drop out of the model.
+MIN_LIFT = 1.25
+
+
+def predict_genres(titles: DataFrame, crew: DataFrame) -> Predictions:
     """Suggest a genre for the ``unlabeled`` and test titles, by naive Bayes over their clues.
 
-    A clue's genres are those of the training titles that have it, diluted with ``prior_genres``
-    drawn from all titles. A genre's score is its overall share, times the factor by which each
-    clue favours it over a genre never seen with that clue. Clues grow with the data, so the model
-    is a table that is joined, not an object that is broadcast.
+    A title's clues are its distinct words and people. A genre's score is its share of all training
+    labels, times the lift that each clue gives it. Clues grow with the data, so the model is a
+    table that is joined, not an object that is broadcast.
     """
     described = with_crew(titles, crew, "left").withColumn("actual", clean_list("genres"))
+    clues = union_lists(words("primary_title"), crew_members()).alias("clues")
     described, training = stage_observed(
-        described.select("tconst", split_name(F.size("actual") > 0, "unlabeled"), _clues(), "actual"),
+        described.select("tconst", split_name(F.size("actual") > 0, "unlabeled"), clues, "actual"),
         labels=F.sum(F.when(in_training(), F.size("actual"))),
     )
-    labelled = described.where(in_training()).select("clues", F.explode("actual").alias("genre"))
+    labels = described.where(in_training()).select("clues", F.explode("actual").alias("genre"))
     share = F.count("*") / F.lit(training["labels"])
-    priors = stage(labelled.groupBy("genre").agg(share.alias("prior")))
-    leader = priors.orderBy(F.desc("prior"), "genre").first()
-    commonest, its_prior = leader or (None, None)
+    priors = stage(labels.groupBy("genre").agg(share.alias("prior")))
+    commonest, its_prior = priors.orderBy(F.desc("prior"), "genre").first() or (None, None)
 
-    counts = labelled.select(F.explode("clues").alias("clue"), "genre").groupBy("clue", "genre").count()
-    evidence = lookup_join(counts, priors, "genre").select(
-        "clue", "genre", "prior", F.log1p(F.col("count") / (prior_genres * F.col("prior"))).alias("weight")
-    )
     asked = described.where(~in_training())
     scores = (
-        lookup_join(asked.select("tconst", F.explode("clues").alias("clue")), evidence, "clue")
+        lookup_join(_per_clue(asked), _lifts(labels, priors), "clue")
         .groupBy("tconst", "genre")
-        .agg((F.sum("weight") + F.log(F.max("prior"))).cast("float").alias("score"))
+        .agg((F.sum(F.log("lift")) + F.log(F.max("prior"))).cast("float").alias("score"))
     )
     # Of the genres that no clue speaks for, only the commonest can win.
     contenders = scores.where(F.col("score") > F.log(F.lit(its_prior)))
@@ -53,15 +55,18 @@ def predict_genres(titles: DataFrame, crew: DataFrame, prior_genres: int = 20) -
     )
 
 
-def _clues() -> Column:
-    """The distinct words of the title, its people and its type, hashed to keep the joins narrow."""
-    kinds = (or_empty(words("primary_title")), crew_members(), F.array("title_type"))
-    hashed = [_hashed(values, kind) for kind, values in enumerate(kinds)]
-    return F.array_distinct(F.concat(*hashed)).alias("clues")
+def _lifts(labels: DataFrame, priors: DataFrame) -> DataFrame:
+    """(clue, genre, prior, lift): how many times as likely each clue makes a genre."""
+    counts = _per_clue(labels).groupBy("clue", "genre").count()
+    diluted = F.col("count") + PRIOR_LABELS * F.col("prior")
+    share = diluted / (F.sum("count").over(Window.partitionBy("clue")) + PRIOR_LABELS)
+    lifts = lookup_join(counts, priors, "genre").withColumn("lift", share / F.col("prior"))
+    return lifts.where(F.col("lift") >= MIN_LIFT)
 
 
-def _hashed(values: Column, kind: int) -> Column:
-    return F.transform(values, lambda value: F.xxhash64(F.lit(kind), value))
+def _per_clue(titles: DataFrame) -> DataFrame:
+    """One row per ``clue``, hashed to keep the shuffles narrow."""
+    return titles.withColumn("clue", F.explode("clues")).withColumn("clue", F.xxhash64("clue"))
 
 
 def _hit_rate(genre: Column) -> Column:

@@ -20,7 +20,7 @@ def communities(network: Network, cohesion: float = COHESION) -> DataFrame:
 
 
 def community_members(network: Network, cohesion: float = COHESION) -> DataFrame:
-    """(nconst, group), such that every group has at least ``cohesion`` of its work inside.
+    """(person, nconst, group), such that every group has at least ``cohesion`` of its work inside.
 
     On each title, a person's one unit of collaboration is divided among the rest of the crew.
     Everybody starts alone. In each pass, every group that is not yet cohesive joins the one that
@@ -36,7 +36,7 @@ def community_members(network: Network, cohesion: float = COHESION) -> DataFrame
     while True:
         choices, found = stage_observed(_choices(seats, nodes, cohesion), moving=F.count("target"))
         if not found["moving"]:
-            return stage(network.follow(merges).select("nconst", "group"))
+            return network.follow(merges)
         parents = stage(_parents(choices))
         merges.append(parents.drop("volume"))
         nodes = parents.groupBy(F.expr("parent AS node")).agg(F.sum("volume").alias("volume"))

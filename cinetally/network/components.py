@@ -1,39 +1,45 @@
 """Connected components by repeated contraction."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.network.graph import Network, name_groups
 from cinetally.operators.joins import lookup_join
 from cinetally.sources.workspace import stage, stage_counted
 
+# Keeping an order for some passes lets a node that has won once go on absorbing its neighbours.
+# Changing it now and then means that no graph can be unlucky for long.
+PASSES_PER_ORDER = 8
+
 
 def components(network: Network) -> DataFrame:
     """Each person with the smallest id and the size of the group that chains of links connect.
 
-    A crew is a star around one of its members. In each pass every node merges into the first of
-    its neighbours in a freshly shuffled order. That shrinks any graph by a constant factor, so
-    the passes are logarithmic in number even for long chains, and each is smaller than the last.
+    A crew is a star around one of its members. In each pass every node merges towards the first
+    of its neighbours in a shuffled order. That shrinks the graph by a constant factor, so the
+    passes are logarithmic in number even for long chains, and each is smaller than the last.
     """
-    centre = F.min("person").over(Window.partitionBy("crew"))
-    edges, remaining = _stage_edges(network.seats.select(centre.alias("a"), F.col("person").alias("b")))
+    stars = network.seats.selectExpr("min(person) OVER (PARTITION BY crew) AS a", "person AS b")
+    edges, remaining = _stage_edges(stars)
     merges = []
     while remaining:
-        parents = stage(_first_neighbours(edges, seed=len(merges)))
+        parents = stage(_parents(edges, seed=len(merges) // PASSES_PER_ORDER))
         merges.append(parents)
         for end in ("a", "b"):
             edges = lookup_join(edges, parents.toDF(end, f"parent_{end}"), end)
         edges, remaining = _stage_edges(edges.selectExpr("parent_a AS a", "parent_b AS b"))
-    return name_groups(stage(network.follow(merges).select("nconst", "group")), "component")
+    return name_groups(network.follow(merges), "component")
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _parents(edges: DataFrame, seed: int) -> DataFrame:
+    """(node, parent): where two steps to the first neighbour lead. A node neighbours itself."""
     first_end = f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS first_end"
-    return (
+    steps = (
         edges.selectExpr(first_end, "explode(array(a, b)) AS node")
         .groupBy("node")
-        .agg(F.expr(f"min_by(first_end, xxhash64(first_end, {seed})) AS parent"))
+        .agg(F.expr(f"min_by(first_end, xxhash64(first_end, {seed})) AS step"))
     )
+    return lookup_join(steps, steps.toDF("step", "parent"), "step").select("node", "parent")
 
 
 def _stage_edges(pairs: DataFrame) -> tuple[DataFrame, int]:

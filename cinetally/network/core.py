@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cinetally.network.graph import Network
 from cinetally.network.links import SMALL_CREW, Links
+from cinetally.operators.joins import broadcast_if_few
 from cinetally.sources.workspace import stage_observed
 
 
@@ -23,7 +24,8 @@ def established_core(network: Network, min_collaborators: int = 6) -> DataFrame:
             named = network.people.join(members, "person")
             return named.select("nconst", "core_collaborators", "collaborators")
         leaving = members.where(too_few).selectExpr("person AS person_a")
-        losses = links.direct.join(leaving, "person_a", "left_semi").selectExpr(
+        leaving = broadcast_if_few(leaving, found["leaving"])
+        losses = links.direct().join(leaving, "person_a", "left_semi").selectExpr(
             "person_b AS person", "NULL AS collaborators", "-1 AS core_collaborators"
         )
         members = (

@@ -1,12 +1,14 @@
 """How far people are from each other: exact degrees of separation and estimated reach."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.network.graph import Network
-from cinetally.operators.joins import lookup_join
+from cinetally.operators.joins import broadcast_if_few, lookup_join
 from cinetally.sources.catalog import stack
-from cinetally.sources.workspace import stage, stage_counted
+from cinetally.sources.workspace import stage, stage_observed
 
 # A search folds its levels into one table whenever it has this many, to keep the plan short.
 MAX_LEVEL_TABLES = 32
@@ -19,17 +21,19 @@ def distances_from_busiest(network: Network) -> DataFrame:
     whom no chain reaches. The search is breadth-first and has no depth limit.
     """
     busiest = network.people.orderBy(F.desc("titles"), "person").limit(1)
-    frontier, found = stage_counted(busiest.selectExpr("person", "bigint(NULL) AS via", "0 AS distance"))
-    levels, previous, distance = [frontier], frontier, 0
-    while found:
-        distance += 1
-        # A neighbour of the frontier is in the level before it, in the frontier, or new.
-        new = _neighbours(network.seats, frontier).join(frontier.union(previous), "person", "left_anti")
-        previous = frontier
-        frontier, found = stage_counted(new.withColumn("distance", F.lit(distance)))
-        levels.append(frontier)
+    level = busiest.selectExpr("person", "strength", "bigint(NULL) AS via")
+    levels, latest = [], []
+    for distance in count():
+        frontier, found = stage_observed(level, links=F.sum("strength"))
+        levels.append(frontier.withColumn("distance", F.lit(distance)))
+        if not found["links"]:
+            break
         if len(levels) == MAX_LEVEL_TABLES:
             levels = [stage(stack(levels))]
+        # A neighbour of the frontier is in the level before it, in the frontier, or new.
+        latest = [*latest[-1:], frontier]
+        level = _neighbours(network.seats, frontier, found["links"])
+        level = level.join(stack(latest), "person", "left_anti")
     go_betweens = network.people.selectExpr("person AS via", "nconst AS via_nconst")
     reached = lookup_join(stack(levels), go_betweens, "via", "left")
     return network.people.join(reached, "person", "left").select("nconst", "distance", "via_nconst")
@@ -52,8 +56,12 @@ def estimated_reach(network: Network, hops: int = 3, precision_bits: int = 10) -
     return network.people.join(people, "person", "left").select("nconst", reach)
 
 
-def _neighbours(seats: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Everybody who shares a crew with the frontier, and the smallest such frontier member."""
+def _neighbours(seats: DataFrame, frontier: DataFrame, links: int) -> DataFrame:
+    """Everybody who shares a crew with the frontier, and the smallest such frontier member.
+
+    The frontier has no more crews than ``links``, so a small one costs two scans and no shuffle
+    of the seats.
+    """
     entered = seats.join(frontier, "person", "left_semi")
-    crews = entered.groupBy("crew").agg(F.min("person").alias("via"))
-    return seats.join(crews, "crew").groupBy("person").agg(F.min("via").alias("via"))
+    crews = broadcast_if_few(entered.groupBy("crew").agg(F.min("person").alias("via")), links)
+    return seats.join(crews, "crew").groupBy("person", "strength").agg(F.min("via").alias("via"))

@@ -17,8 +17,8 @@ class Network:
     ``people`` has (person, nconst, titles, strength) for everybody in a crew. ``person`` is a
     number that sorts like ``nconst``; ``strength`` is the total weight of the person's links.
 
-    ``seats`` has (crew, person, size, titles) for each member of each distinct crew of two or
-    more. Titles made by the very same people are one crew, and ``titles`` counts them.
+    ``seats`` has (crew, size, titles, person, strength) for each member of each distinct crew of
+    two or more. Titles made by the very same people are one crew, and ``titles`` counts them.
     """
 
     people: DataFrame
@@ -41,11 +41,11 @@ class Network:
             .orderBy("nconst")
             .withColumn("person", F.monotonically_increasing_id())
         )
-        numbered = lookup_join(seats.where("size > 1"), people.select("nconst", "person"), "nconst")
-        return cls(people, stage(numbered.select("crew", "person", "size", "titles")))
+        numbered = lookup_join(seats.where("size > 1"), people.drop("titles"), "nconst")
+        return cls(people, stage(numbered.drop("nconst")))
 
     def follow(self, merges: list[DataFrame]) -> DataFrame:
-        """``people`` with the ``group`` that successive merges, each (node, parent), put them in.
+        """(person, nconst, group): where successive merges, each (node, parent), put everybody.
 
         The merges are composed from the last and smallest one backwards.
         """
@@ -56,7 +56,7 @@ class Network:
                 step = lookup_join(step, later, "parent", "left")
                 step = step.withColumn("parent", F.coalesce("root", "parent")).drop("root")
             groups = step
-        return groups.withColumnRenamed("parent", "group")
+        return stage(groups.selectExpr("person", "nconst", "parent AS group"))
 
 
 def name_groups(people: DataFrame, kind: str) -> DataFrame:

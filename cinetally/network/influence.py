@@ -1,6 +1,6 @@
 """Weighted PageRank over the collaboration network."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.network.graph import Network
@@ -20,19 +20,18 @@ def page_rank(network: Network, iterations: int = 20, damping: float = 0.85) ->
     """
     linked = network.people.where("strength > 0")
     uniform = 1 / max(linked.count(), 1)
-    ranks = linked.select("person", "strength", F.lit(uniform).alias("influence"))
-    totals = (
-        F.sum("weight").alias("strength"),
-        ((1 - damping) * uniform + damping * F.sum("inflow")).alias("influence"),
-    )
+    ranks = linked.select("person", F.lit(uniform).alias("influence"))
+    share = F.col("influence") / F.col("strength")
+    inflow = F.col("titles") * (F.sum("share").over(Window.partitionBy("crew")) - F.col("share"))
+    influence = (1 - damping) * uniform + damping * F.sum("inflow")
     for iteration in range(iterations):
         if iteration and iteration % STAGE_EVERY == 0:
             ranks = stage(ranks)
-        shares = ranks.selectExpr("person", "influence / strength AS share")
-        inflows = lookup_join(network.seats, shares, "person").selectExpr(
-            "person",
-            "titles * (size - 1) AS weight",
-            "titles * (sum(share) OVER (PARTITION BY crew) - share) AS inflow",
+        ranks = (
+            lookup_join(network.seats, ranks, "person")
+            .withColumn("share", share)
+            .withColumn("inflow", inflow)
+            .groupBy("person")
+            .agg(influence.alias("influence"))
         )
-        ranks = inflows.groupBy("person").agg(*totals)
     return linked.join(ranks, "person").select("nconst", "influence")

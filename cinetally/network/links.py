@@ -12,58 +12,82 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.network.graph import Network
-from cinetally.operators.joins import lookup_join, suffixed
+from cinetally.operators.joins import lookup_join, self_join
 from cinetally.sources.workspace import stage
 
 # Crews up to this size are spelled out, which costs fewer than this many rows per seat.
 SMALL_CREW = 8
 
+_CIRCLES = ["circle_a", "circle_b"]
+
 
 @dataclass(frozen=True)
 class Links:
     """The links in two disjoint parts.
 
     ``members`` has (person, circle) for the people in large crews. ``touching`` has
-    (circle, other) for circles with a large crew in common, both ways round and each with itself.
-    ``circles`` has (circle, size, around), the people in it and in all circles that it touches.
+    (circle, other) for circles with a large crew in common, in both orders and each with itself.
 
-    ``direct`` has (person_a, circle_a, person_b, circle_b) for each remaining link, both ways round.
+    ``pairs`` has (person_a, circle_a, person_b, circle_b) for each remaining, *direct* link, with
+    the smaller person first. A circle is null for somebody who is in no large crew.
     """
 
     members: DataFrame
-    circles: DataFrame
     touching: DataFrame
-    direct: DataFrame
+    pairs: DataFrame
 
     @classmethod
     def from_network(cls, network: Network, small_crew: int = SMALL_CREW) -> "Links":
         large = network.seats.where(f"size > {small_crew}").select("crew", "person")
         members = stage(_circle_members(large))
         seated = lookup_join(large, members, "person").select("crew", "circle").distinct()
-        touching = stage(seated.join(seated.toDF("crew", "other"), "crew").drop("crew").distinct())
-        sizes = members.groupBy(F.col("circle").alias("other")).count()
-        circles = lookup_join(touching, sizes, "other").groupBy("circle").agg(
-            F.expr("sum(if(other = circle, count, 0)) AS size"), F.sum("count").alias("around")
-        )
+        touching = stage(self_join(seated, "crew").select(*_CIRCLES).distinct())
 
         small = network.seats.where(f"size <= {small_crew}").select("crew", "person")
-        small = lookup_join(small, members, "person", "left")
-        pairs = suffixed(small, "a", "crew").join(suffixed(small, "b", "crew"), "crew")
-        pairs = pairs.where("person_a <> person_b").drop("crew").distinct()
-        ends = ["circle_a", "circle_b"]
-        direct = lookup_join(pairs, touching.toDF(*ends), ends, "left_anti")
-        return cls(members, stage(circles), touching, stage(direct))
+        pairs = self_join(lookup_join(small, members, "person", "left"), "crew")
+        pairs = pairs.where("person_a < person_b").drop("crew").distinct()
+        direct = stage(lookup_join(pairs, touching, _CIRCLES, "left_anti"))
+        return cls(members, touching.toDF("circle", "other"), direct)
+
+    def direct(self) -> DataFrame:
+        """``pairs`` in both orders."""
+        return self.pairs.selectExpr(
+            "stack(2, person_a, circle_a, person_b, circle_b, person_b, circle_b, person_a, "
+            "circle_a) AS (person_a, circle_a, person_b, circle_b)"
+        )
+
+    def circles(self) -> DataFrame:
+        """(circle, size, around): the people in a circle, and in all circles that it touches."""
+        sizes = self.members.groupBy(F.col("circle").alias("other")).count()
+        return (
+            lookup_join(self.touching, sizes, "other")
+            .groupBy("circle")
+            .agg(F.expr("sum(if(other = circle, count, 0)) AS size"), F.expr("sum(count) AS around"))
+        )
 
     def collaborators(self) -> DataFrame:
         """(person, collaborators) for everybody with a link."""
-        in_crews = self.per_member(self.circles.selectExpr("circle", "around - 1 AS amount"))
-        direct = self.direct.selectExpr("person_a AS person", "1 AS amount")
+        in_crews = self.per_member(self.circles().selectExpr("circle", "around - 1 AS amount"))
+        direct = self.direct().selectExpr("person_a AS person", "1 AS amount")
         return in_crews.union(direct).groupBy("person").agg(F.sum("amount").alias("collaborators"))
 
     def per_member(self, amounts: DataFrame) -> DataFrame:
         """Hand each circle's (circle, amount) to all of its people, as (person, amount)."""
         return lookup_join(self.members, amounts, "circle").select("person", "amount")
 
+    def strangers(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``person_a`` and ``person_b`` are two people who are not linked."""
+        ordered = rows.where("person_a <> person_b").selectExpr(
+            "*", "least(person_a, person_b) AS low", "greatest(person_a, person_b) AS high"
+        )
+        direct = self.pairs.selectExpr("person_a AS low", "person_b AS high")
+        remaining = ordered.join(direct, ["low", "high"], "left_anti")
+        for end in ("a", "b"):
+            members = self.members.toDF(f"person_{end}", f"circle_{end}")
+            remaining = lookup_join(remaining, members, f"person_{end}", "left")
+        apart = lookup_join(remaining, self.touching.toDF(*_CIRCLES), _CIRCLES, "left_anti")
+        return apart.select(*rows.columns)
+
 
 def _circle_members(large_seats: DataFrame) -> DataFrame:
     """(person, circle), where a circle is numbered like its smallest member.

@@ -11,7 +11,7 @@ crew and the busiest members of a large one, and its *tail*, the rest.
   are paired through that person.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.lists import crew_members
@@ -31,27 +31,29 @@ def related_titles(crew: DataFrame, size: int = 5, head_size: int = HEAD_SIZE) -
     # One spare place throughout, because a title finds itself too.
     places = size + 1
     titles = crew.select("tconst", F.sort_array(crew_members()).alias("members"))
-    titles = stage(titles).where(F.size("members") > 1)
-    crews = stage(titles.groupBy("members").agg(F.min("tconst").alias("crew")))
-    titles = stage(lookup_join(titles, crews, "members").select("tconst", "crew"))
+    # Numbers that sort like the ids make all later sorts and joins cheaper.
+    titles = stage(titles.orderBy("tconst").withColumn("title", F.monotonically_increasing_id()))
+    titles = titles.where(F.size("members") > 1)
+    crews = stage(titles.groupBy("members").agg(F.min("title").alias("crew")))
+    titles = stage(lookup_join(titles, crews, "members").drop("members"))
 
     split = stage(_split(crews, head_size))
     overlaps = (
-        _through_heads(split, places)
+        _through_heads(split, head_size, places)
         .unionByName(_through_tails(split))
         .groupBy("crew_a", "crew_b", "size_a", "size_b")
         .agg(F.max("shared").cast("int").alias("shared_people"))
         .withColumn("similarity", F.expr("shared_people / (size_a + size_b - shared_people)"))
     )
-    # A crew is named after its smallest title, so the best titles are among the best crews'.
+    # A crew is numbered like its first title, so the best titles are among the best crews'.
     best_crews = top_per_group(overlaps, ["crew_a"], [F.desc("similarity"), "crew_b"], places)
-    first_titles = top_per_group(titles, ["crew"], ["tconst"], places).selectExpr(
+    first_titles = top_per_group(titles, ["crew"], ["title"], places).selectExpr(
         "crew AS crew_b", "tconst AS related_tconst"
     )
     offers = lookup_join(best_crews.drop("place"), first_titles, "crew_b")
-    candidates = lookup_join(titles.toDF("tconst", "crew_a"), offers, "crew_a")
+    candidates = lookup_join(titles.withColumnRenamed("crew", "crew_a"), offers, "crew_a")
     order = [F.desc("similarity"), "related_tconst"]
-    best = top_per_group(candidates.where("tconst <> related_tconst"), ["tconst"], order, size)
+    best = top_per_group(candidates.where("tconst <> related_tconst"), ["title"], order, size)
     return best.select("tconst", "place", "related_tconst", "shared_people", "similarity")
 
 
@@ -73,26 +75,28 @@ def _split(crews: DataFrame, head_size: int) -> DataFrame:
     )
 
 
-def _through_heads(split: DataFrame, places: int) -> DataFrame:
-    """Each crew with the first holders of each subset of its head.
+def _through_heads(split: DataFrame, head_size: int, places: int) -> DataFrame:
+    """Each crew with itself and with the first holders of each subset of its head.
 
     ``shared`` is the subset's size. That is exact for the subset that is all that two crews
     share; other subsets understate it and so can only rank a pair too low.
     """
-    masks = split.withColumn("mask", F.expr("explode(sequence(3, shiftleft(1, size(head)) - 1))"))
-    holders = masks.where("bit_count(mask) > 1").select(
-        "crew", "size", _subset().alias("subset"), F.bit_count("mask").alias("shared")
+    # A subset goes by a 128-bit digest of the members that its mask selects; nulls are skipped.
+    chosen = ", ".join(f"if(getbit(mask, {i}) = 1, head[{i}], NULL)" for i in range(head_size))
+    subset = ["digest_high", "digest_low"]
+    digests = [f"xxhash64({seed}, {chosen}) AS {name}" for seed, name in enumerate(subset)]
+    holders = (
+        split.withColumn("mask", F.expr("explode(sequence(3, shiftleft(1, size(head)) - 1))"))
+        .where("bit_count(mask) > 1")
+        .selectExpr("crew", "size", "bit_count(mask) AS shared", *digests)
     )
-    first = top_per_group(holders.drop("shared"), ["subset"], ["size", "crew"], places)
-    pairs = lookup_join(
-        suffixed(holders, "a", "subset", "shared"), suffixed(first, "b", "subset"), "subset"
-    )
-    return pairs.select("crew_a", "crew_b", "size_a", "size_b", "shared")
-
-
-def _subset() -> Column:
-    """The members of ``head`` that ``mask`` selects, joined by commas, which no id contains."""
-    return F.expr("array_join(filter(head, (member, i) -> getbit(mask, i) = 1), ',')")
+    first = top_per_group(holders.drop("shared"), subset, ["size", "crew"], places)
+    common = first.withColumn("holders", F.count("*").over(Window.partitionBy(subset)))
+    rivals = suffixed(common.where("holders > 1"), "b", *subset).hint("merge")
+    pairs = lookup_join(suffixed(holders, "a", "shared", *subset), rivals, subset)
+    themselves = split.select("crew", "crew", "size", "size", "size")
+    others = pairs.where("crew_a <> crew_b").select("crew_a", "crew_b", "size_a", "size_b", "shared")
+    return others.union(themselves)
 
 
 def _through_tails(split: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 Each side of a triangle is either a direct link or lies within a large crew, and the four
 possible mixes are counted separately. Sides within large crews are counted between circles and
 multiplied by their sizes, so the millions of triangles inside one large crew are never listed.
+
+Every count is an ``amount`` of closed three-step walks from a corner, two for each triangle.
 """
 
 from pyspark.sql import DataFrame
@@ -10,23 +12,24 @@ from pyspark.sql import functions as F
 
 from cinetally.network.graph import Network
 from cinetally.network.links import Links
-from cinetally.operators.joins import lookup_join, shared_groups
+from cinetally.operators.joins import lookup_join, self_join, shared_groups
 from cinetally.sources.catalog import stack
 from cinetally.sources.workspace import stage
 
 
 def clustering(network: Network, links: Links) -> DataFrame:
     """Per person: collaborators, linked pairs among them, and those pairs' share of all pairs."""
-    by_circle = stack([_without_direct_sides(links), _opposite_a_direct_side(links)])
-    doubled = stack(
+    circles = stage(links.circles())
+    spokes = stage(links.direct().where("circle_b IS NOT NULL"))
+    walks = stack(
         [
-            links.per_member(by_circle.groupBy("circle").agg(F.sum("amount").alias("amount"))),
-            _on_the_only_direct_side(links),
-            _with_two_direct_sides(links),
+            _without_direct_sides(links, circles),
+            _with_one_direct_side(links, circles, spokes),
+            _with_two_direct_sides(links, spokes),
             _with_three_direct_sides(links),
         ]
     )
-    triangles = doubled.groupBy("person").agg(F.expr("sum(amount) div 2 AS triangles"))
+    triangles = walks.groupBy("person").agg(F.expr("sum(amount) div 2 AS triangles"))
     return (
         network.people.join(links.collaborators(), "person", "left")
         .join(triangles, "person", "left")
@@ -40,42 +43,40 @@ def clustering(network: Network, links: Links) -> DataFrame:
     )
 
 
-# Each function below gives twice the number of triangles at a corner: once per way round.
-
-
-def _without_direct_sides(links: Links) -> DataFrame:
-    """Per circle. Of the closed three-step walks from a member, 3 * around - 2 stand still."""
-    sides = links.touching.toDF("a", "b")
-    walks = _sized(_sized(shared_groups(sides, _touched(links)), links, "b"), links, "group")
-    totals = walks.groupBy(F.col("a").alias("circle")).agg(F.expr("sum(size_b * size_group) AS walks"))
-    return totals.join(links.circles, "circle").selectExpr("circle", "walks - 3 * around + 2 AS amount")
-
-
-def _opposite_a_direct_side(links: Links) -> DataFrame:
-    """Per circle: the direct links whose two ends are both in circles that it touches."""
-    return _bridged_circles(links).selectExpr("group AS circle", "count AS amount")
+def _without_direct_sides(links: Links, circles: DataFrame) -> DataFrame:
+    """Walks through touching circles, less the 3 * around - 2 that stand still at some step."""
+    corners = shared_groups(links.touching.toDF("a", "b"), _touched(links))
+    walks = (
+        _sized(_sized(corners, circles, "b"), circles, "group")
+        .groupBy(F.col("a").alias("circle"))
+        .agg(F.expr("sum(size_b * size_group) AS walks"))
+        .join(circles, "circle")
+    )
+    return links.per_member(walks.selectExpr("circle", "walks - 3 * around + 2 AS amount"))
 
 
-def _on_the_only_direct_side(links: Links) -> DataFrame:
-    """Per end of a direct link: the people who share a large crew with each of its ends."""
-    thirds = _sized(_bridged_circles(links), links, "group").groupBy("a", "b")
-    thirds = thirds.agg(F.sum("size_group")).toDF("circle_a", "circle_b", "people")
-    ends = lookup_join(links.direct, thirds, ["circle_a", "circle_b"])
-    return ends.selectExpr("person_a AS person", "2 * people AS amount")
+def _with_one_direct_side(links: Links, circles: DataFrame, spokes: DataFrame) -> DataFrame:
+    """A direct link between two circles, and anybody in a circle that touches both."""
+    bridges = spokes.where("circle_a IS NOT NULL").selectExpr(
+        "person_a AS person", "circle_a AS a", "circle_b AS b"
+    )
+    thirds = shared_groups(bridges.groupBy("a", "b").count(), _touched(links))
+    opposite = thirds.groupBy(F.expr("group AS circle")).agg(F.sum("count").alias("amount"))
+    per_bridge = _sized(thirds, circles, "group").groupBy("a", "b")
+    ends = lookup_join(bridges, per_bridge.agg(F.expr("2 * sum(size_group) AS amount")), ["a", "b"])
+    return links.per_member(opposite).union(ends.select("person", "amount"))
 
 
-def _with_two_direct_sides(links: Links) -> DataFrame:
-    """For the apex and the base: a person's direct collaborators who share a large crew."""
-    spokes = links.direct.where("circle_b IS NOT NULL")
-    fans = stage(spokes.groupBy("person_a", "circle_b").count())
+def _with_two_direct_sides(links: Links, spokes: DataFrame) -> DataFrame:
+    """A person, and two of their direct collaborators who share a large crew."""
     # Circles are numbered like people, so here a person goes by the complement of their number.
-    reached = fans.selectExpr("~person_a AS member", "circle_b AS group").union(_touched(links))
-    bases = shared_groups(fans.selectExpr("~person_a AS a", "circle_b AS b"), reached)
-    counted = lookup_join(
-        bases, fans.selectExpr("~person_a AS a", "circle_b AS group", "count"), ["a", "group"]
-    )
-    partners = counted.groupBy(F.expr("~a AS person_a"), F.expr("b AS circle_b")).agg(
-        F.expr("sum(count) - 1 AS partners")
+    fans = spokes.groupBy(F.expr("~person_a AS a"), F.expr("circle_b AS b")).count()
+    ends = fans.select("a", "b")
+    bases = shared_groups(ends, _touched(links).union(ends))
+    partners = (
+        lookup_join(bases, fans.withColumnRenamed("b", "group"), ["a", "group"])
+        .groupBy(F.expr("~a AS person_a"), F.expr("b AS circle_b"))
+        .agg(F.expr("sum(count) - 1 AS partners"))
     )
     return lookup_join(spokes, partners, ["person_a", "circle_b"]).selectExpr(
         "stack(2, person_a, partners, person_b, 2 * partners) AS (person, amount)"
@@ -83,22 +84,27 @@ def _with_two_direct_sides(links: Links) -> DataFrame:
 
 
 def _with_three_direct_sides(links: Links) -> DataFrame:
-    """Per person: the direct links between two of their direct collaborators."""
-    sides = links.direct.selectExpr("person_a AS a", "person_b AS b")
-    corners = shared_groups(sides.where("a < b"), sides.toDF("member", "group"))
-    return corners.selectExpr("group AS person", "2 AS amount")
-
-
-def _bridged_circles(links: Links) -> DataFrame:
-    """(a, b, count, group): circles with ``count`` direct links, and a circle touching both."""
-    bridges = links.direct.groupBy(F.expr("circle_a AS a"), F.expr("circle_b AS b")).count()
-    return shared_groups(bridges, _touched(links))
+    """Each triangle is found once, from its corner with the fewest links.
+
+    Links point towards the busier end, so a hub has hardly any of its own to pair up.
+    """
+    degrees = links.direct().groupBy("person_a").count()
+    sides = links.pairs.selectExpr("person_a AS a", "person_b AS b")
+    ranked = sides
+    for end in ("a", "b"):
+        ranked = lookup_join(ranked, degrees.toDF(end, f"degree_{end}"), end)
+    upward = ranked.selectExpr(
+        "if(degree_a <= degree_b, a, b) AS corner", "if(degree_a <= degree_b, b, a) AS end"
+    )
+    wedges = self_join(upward, "corner").selectExpr("corner", "end_a AS a", "end_b AS b")
+    closed = lookup_join(wedges.where("a < b"), sides, ["a", "b"], "left_semi")
+    return closed.selectExpr("explode(array(corner, a, b)) AS person", "2 AS amount")
 
 
 def _touched(links: Links) -> DataFrame:
     return links.touching.toDF("member", "group")
 
 
-def _sized(frame: DataFrame, links: Links, circle: str) -> DataFrame:
-    sizes = links.circles.selectExpr(f"circle AS {circle}", f"size AS size_{circle}")
+def _sized(frame: DataFrame, circles: DataFrame, circle: str) -> DataFrame:
+    sizes = circles.selectExpr(f"circle AS {circle}", f"size AS size_{circle}")
     return lookup_join(frame, sizes, circle)

@@ -3,12 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many rows of a few numbers, some tens of megabytes, are sent to every executor.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(frame: DataFrame, at_most: int) -> DataFrame:
+    """Broadcast a narrow frame known to have ``at_most`` rows if that is few; else leave it be."""
+    return F.broadcast(frame) if at_most <= BROADCAST_ROWS else frame
+
 
 def suffixed(frame: DataFrame, suffix: str, *shared: str) -> DataFrame:
     """One side of a self-join: every column but the ``shared`` ones ends in ``_<suffix>``."""
     return frame.toDF(*[name if name in shared else f"{name}_{suffix}" for name in frame.columns])
 
 
+def self_join(frame: DataFrame, key: str) -> DataFrame:
+    """The ordered pairs of rows with the same ``key``, for groups that are small by construction.
+
+    Both sides read one shuffle. The hint rules out a broadcast, which Spark could choose because
+    it takes exploded rows to be no larger than their source.
+    """
+    return suffixed(frame, "a", key).join(suffixed(frame, "b", key).hint("merge"), key)
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner"
 ) -> DataFrame:

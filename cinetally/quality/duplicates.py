@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.text import match_form
-from cinetally.operators.joins import lookup_join, suffixed
+from cinetally.operators.joins import lookup_join, self_join, suffixed
 from cinetally.plans.questions import PROLIFIC_MOVIES
 from cinetally.sources.workspace import stage
 
@@ -100,8 +100,7 @@ def _spellings_one_edit_apart(named: DataFrame) -> DataFrame:
         .select("spelling", "gap", F.xxhash64("birth_year", remainder).alias("variant"))
     )
     return (
-        suffixed(variants, "a", "variant")
-        .join(suffixed(variants, "b", "variant"), "variant")
+        self_join(variants, "variant")
         .where("spelling_a < spelling_b AND (gap_a = gap_b OR gap_a = 0 OR gap_b = 0)")
         .select("spelling_a", "spelling_b")
     )

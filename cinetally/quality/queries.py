@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.plans.questions import release_credits
-from cinetally.quality import duplicates, integrity, profile
-from cinetally.sources.catalog import current_catalog, stored_catalog
+from cinetally.quality import duplicates, feed, integrity, profile
+from cinetally.sources.catalog import current_catalog, rating_feed, stored_catalog
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +52,8 @@ def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of people born in the same year whose names differ by at most one edit."""
     return duplicates.similar_people(current_catalog(spark, data_dir).people)
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how much of the rating feed is repeated, too late or off the rating scale."""
+    return feed.feed_health(rating_feed(spark, data_dir))

@@ -19,6 +19,9 @@ from cinetally.threads import run_together
 
 MARKER = "_COMMITTED"
 
+# Versions are numbered with twelve digits, so that their folders sort in order.
+NUMBERS = range(10**12)
+
 
 @dataclass(frozen=True)
 class VersionedFolder:
@@ -71,12 +74,12 @@ class VersionedFolder:
         """A table of the current version."""
         return self.spark.read.parquet(f"{self.current()}/{table}")
 
-    def read_all(self, table: str, schema: StructType | str, after: int = -1) -> DataFrame:
-        """A table that each version adds to: its rows in all versions numbered above ``after``."""
-        paths = [f"{path}/{table}" for number, path in self.versions().items() if number > after]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def read_all(self, table: str, schema: StructType | str, numbers: range = NUMBERS) -> DataFrame:
+        """A table that each version adds to: its rows in all versions, or in the numbered ones."""
+        paths = [f"{path}/{table}" for number, path in self.versions().items() if number in numbers]
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        # The limit tells the optimiser that there is nothing, so it drops joins with the table.
+        return rows if paths else rows.limit(0)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> VersionedFolder:

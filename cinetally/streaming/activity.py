@@ -6,37 +6,48 @@ from pyspark.sql import functions as F
 from cinetally.functions.lists import clean_list
 from cinetally.functions.periods import HOUR, period_no
 from cinetally.operators.joins import lookup_join
+from cinetally.streaming.feed import each_timely_batch
 from cinetally.streaming.job import Reader, StreamJob
 from cinetally.streaming.tables import INITIAL, BatchTable, KeyedTable
 
-COUNT_SCHEMA = "hour_start timestamp, genre string, update_count bigint, title_count bigint"
+COUNT_SCHEMA = "hour bigint, genre string, update_count bigint, title_count bigint"
 
 
 def keep_hourly_activity(job: StreamJob, updates: DataFrame, titles: DataFrame) -> Reader:
     """Keep the updates and the exact distinct titles per UTC hour and genre; null for no genre.
 
-    ``updates`` are free of repeats. Each batch adds its counts per hour and title, which is all
-    that is left of a hot title, and recounts the hours that it touches.
+    Only timely updates count, once each. A batch is reduced to its counts per hour and title,
+    which is all that is left of a hot title, and those are added to the hours' totals. A title
+    adds to an hour's ``title_count`` only if no earlier batch had it in that hour.
     """
     genres = BatchTable(job.folder("genres"), "tconst string, genres array<string>").write(
         titles.select("tconst", clean_list("genres").alias("genres")), INITIAL
     )
     title_hours = BatchTable(job.folder("title_hours"), "hour bigint, tconst string, count bigint")
-    counts = KeyedTable(job.folder("counts"), COUNT_SCHEMA, ["hour_start", "genre"])
-
-    def recount(batch: DataFrame, batch_id: int) -> None:
-        fresh = title_hours.write(batch.groupBy("hour", "tconst").count(), batch_id)
-        first, last = fresh.agg(F.min("hour"), F.max("hour")).first()
-        touched = title_hours.read().where(F.col("hour").between(first, last))
-        per_title = touched.groupBy("hour", "tconst").agg(F.sum("count").alias("updates"))
-        hours = (
-            lookup_join(per_title, genres, "tconst", "left")
-            .withColumn("genre", F.explode_outer("genres"))
-            .groupBy(F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"), "genre")
-            .agg(F.sum("updates").alias("update_count"), F.count("*").alias("title_count"))
-        )
-        counts.upsert(hours, batch_id)
-
-    hourly = updates.select(period_no("updated_at", HOUR).alias("hour"), "tconst")
-    job.each_batch(hourly, "counts", recount)
-    return counts.read
+    counts = KeyedTable(job.folder("counts"), COUNT_SCHEMA, ["hour", "genre"])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        hour = period_no("updated_at", HOUR).alias("hour")
+        fresh = title_hours.write(batch.groupBy(hour, "tconst").count(), batch_id)
+        in_span = F.col("hour").between(*fresh.agg(F.min("hour"), F.max("hour")).first())
+        earlier = title_hours.read(before_batch=batch_id).where(in_span)
+        gains = _gains(fresh, earlier, genres.join(fresh, "tconst", "left_semi"))
+        totals = gains.unionByName(counts.read(in_span)).groupBy("hour", "genre")
+        sums = [F.sum(name).alias(name) for name in ("update_count", "title_count")]
+        counts.upsert(totals.agg(*sums), batch_id)
+
+    each_timely_batch(job, updates, ["tconst", "updated_at"], add)
+    hour_start = F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start")
+    return lambda: counts.read().select(hour_start, "genre", "update_count", "title_count")
+
+
+def _gains(fresh: DataFrame, earlier: DataFrame, genres: DataFrame) -> DataFrame:
+    """What each fresh (hour, tconst, count) adds to the totals of each of the title's genres."""
+    counted = earlier.select("hour", "tconst", F.lit(True).alias("counted")).distinct()
+    marked = fresh.join(counted, ["hour", "tconst"], "left")
+    return lookup_join(marked, genres, "tconst", "left").select(
+        "hour",
+        F.explode_outer("genres").alias("genre"),
+        F.col("count").alias("update_count"),
+        F.isnull("counted").cast("long").alias("title_count"),
+    )

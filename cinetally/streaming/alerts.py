@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.periods import HOUR, period_no
-from cinetally.functions.predicates import Acclaim
+from cinetally.functions.predicates import Acclaim, has_usable_rating
 from cinetally.operators.joins import lookup_join
 from cinetally.operators.ranking import first_per_group
 from cinetally.plans.questions import ACCLAIM
+from cinetally.sources.catalog import stack
+from cinetally.streaming.feed import each_timely_batch
 from cinetally.streaming.job import Reader, StreamJob
 from cinetally.streaming.tables import BatchTable, KeyedTable
 
@@ -19,27 +21,28 @@ TURN_KEYS = ["tconst", "update_id"]
 def keep_acclaim_alerts(job: StreamJob, updates: DataFrame, acclaim: Acclaim = ACCLAIM) -> Reader:
     """Keep an alert, ``entered`` or ``left``, for each update that changes its title's state.
 
-    ``updates`` are free of repeats. One that arrives out of order can raise an alert in the past
-    or withdraw one. So each batch goes over its titles again from its own earliest hour on, and
-    takes their state before that from their last *turn*: an alert or a title's first update.
+    Only timely updates on the rating scale count. One that arrives out of order can raise an alert
+    in the past or withdraw one. So each batch goes over its titles again from its own earliest hour
+    on, and takes their state before that from their last *turn*: an alert or their first update.
     """
     journal = BatchTable(job.folder("journal"), STATE_SCHEMA)
     turns = KeyedTable(job.folder("turns"), TURN_SCHEMA, TURN_KEYS)
     alerts = KeyedTable(job.folder("alerts"), TURN_SCHEMA, TURN_KEYS)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        fresh = journal.write(batch, batch_id)
-        changes = turns.upsert(_changed_turns(fresh, journal.read(), turns), batch_id)
+        states = batch.where(has_usable_rating()).select(
+            "update_id",
+            "tconst",
+            "updated_at",
+            period_no("updated_at", HOUR).alias("hour"),
+            acclaim.condition().alias("acclaimed"),
+        )
+        fresh = journal.write(states, batch_id)
+        earlier = journal.read(before_batch=batch_id)
+        changes = turns.upsert(_changed_turns(fresh, earlier, turns), batch_id)
         alerts.upsert(changes.where("direction IS NOT NULL"), batch_id)
 
-    states = updates.select(
-        "update_id",
-        "tconst",
-        "updated_at",
-        period_no("updated_at", HOUR).alias("hour"),
-        acclaim.condition().alias("acclaimed"),
-    )
-    job.each_batch(states, "alerts", revise)
+    each_timely_batch(job, updates, ["tconst", "updated_at", "average_rating", "num_votes"], revise)
     return lambda: alerts.read().select("update_id", "tconst", "updated_at", "direction")
 
 
@@ -52,8 +55,8 @@ def _changed_turns(fresh: DataFrame, journal: DataFrame, turns: KeyedTable) -> D
         return lookup_join(rows, touched, "tconst", "left_semi")
 
     newest_first = [F.desc("updated_at"), F.desc("update_id")]
-    earlier = first_per_group(of_touched(turns.read(~is_recent)), ["tconst"], newest_first)
-    states = of_touched(journal.where(is_recent)).unionByName(earlier.drop("direction"))
+    opening = first_per_group(of_touched(turns.read(~is_recent)), ["tconst"], newest_first)
+    states = stack([opening.drop("direction"), of_touched(journal.where(is_recent)), fresh])
     now, before = _turns(states).where(is_recent), of_touched(turns.read(is_recent))
     return (
         now.withColumn("sign", F.lit(1))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.periods import MINUTE, period_no
 from cinetally.operators.joins import lookup_join
+from cinetally.streaming.feed import each_timely_batch
 from cinetally.streaming.job import Reader, StreamJob
 from cinetally.streaming.tables import BatchTable, KeyedTable
 
@@ -23,9 +24,9 @@ def keep_rating_bursts(
 ) -> Reader:
     """Keep each title's runs of ``min_updates`` or more, no more than ``max_gap`` seconds apart.
 
-    ``updates`` are free of repeats. Updates in the same slot of ``max_gap`` seconds always belong
-    to one run, so a batch is first reduced to one row per title and slot, however hot the title.
-    Those are merged with the stored runs that they can touch; a late update may join two.
+    Only timely updates count, once each. Those in the same slot of ``max_gap`` seconds always
+    belong to one run, so a batch is first reduced to one row per title and slot, however hot the
+    title. The slots are merged with the stored runs that they can touch, and may join two.
     """
     slots = BatchTable(job.folder("slots"), RUN_SCHEMA)
     runs = KeyedTable(job.folder("runs"), RUN_SCHEMA, RUN_KEYS)
@@ -33,14 +34,14 @@ def keep_rating_bursts(
     gap = max_gap * MICROSECONDS
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        fresh = slots.write(_joined(batch, "slot"), batch_id)
+        fresh = slots.write(_joined(_single_runs(batch, max_gap), "slot"), batch_id)
         reach = fresh.agg(F.min("first_time") - gap).first()[0]
         recent = runs.read(F.col("last_time") >= F.lit(reach))
         stored = lookup_join(recent, fresh.select("tconst").distinct(), "tconst", "left_semi")
         changes = runs.upsert(_merge(stored, fresh, gap), batch_id)
         bursts.upsert(changes.where(F.col("update_count") >= min_updates), batch_id)
 
-    job.each_batch(_single_runs(updates, max_gap), "bursts", extend)
+    each_timely_batch(job, updates, ["tconst", "updated_at", "num_votes"], extend)
     return lambda: bursts.read().select(
         "tconst",
         F.timestamp_micros("first_time").alias("first_at"),

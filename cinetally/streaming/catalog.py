@@ -64,9 +64,10 @@ def keep_prolific_crew(
 
     def count(batch: DataFrame, batch_id: int) -> None:
         credits = steps.named_credits(steps.crew_of(batch, movie_ids), names)
-        unseen = credits.select("name", "tconst").distinct().join(
-            seen.read(), ["name", "tconst"], "left_anti"
+        known = seen.read(before_batch=batch_id).join(
+            batch.select("tconst").distinct(), "tconst", "left_semi"
         )
+        unseen = credits.select(*known.columns).distinct().join(known, known.columns, "left_anti")
         gains = steps.movies_per_name(seen.write(unseen, batch_id))
         totals = gains.union(counts.read().join(gains, "name", "left_semi")).groupBy("name")
         counts.upsert(totals.agg(F.sum("movie_count").cast("int").alias("movie_count")), batch_id)

@@ -1,24 +1,52 @@
-"""What the jobs that watch the feed's activity accept from it."""
+"""What the jobs that watch the feed's activity accept from it: each timely update, once.
+
+A message can be delivered again after any length of time, so every id has to be remembered.
+Keeping them as bits in a table, 64 neighbouring ids to a row, takes a small fraction of the room
+that one state entry per id would, and holds nothing on the executors.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cinetally.functions.periods import DAY, seconds_between
+from cinetally.functions.predicates import is_too_late
 from cinetally.streaming.job import StreamJob
+from cinetally.streaming.tables import BatchTable
 
-# An update that is published more than this many seconds after its figures held is too late.
-MAX_DELAY = DAY
 
+def each_timely_batch(
+    job: StreamJob,
+    updates: DataFrame,
+    columns: list[str],
+    handle: Callable[[DataFrame, int], object],
+) -> None:
+    """Pass ``handle`` the id and ``columns`` of each batch's updates that are timely and new.
 
-def timely_updates(job: StreamJob, updates: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Each update that was published in time, once. The others go to the table ``too_late``.
-
-    By default every update id is remembered, so that a repeat is recognised whenever it comes.
-    If files are known to arrive in order, a ``horizon`` such as ``"2 days"`` bounds that state:
-    updates further behind the newest one are then forgotten, and dropped should they still come.
+    Updates that are too late go to the table ``too_late``. A replayed batch is compared with the
+    batches before it only, and so gives the same updates again.
     """
-    too_late = seconds_between("updated_at", "published_at") > MAX_DELAY
-    job.append(updates.where(too_late), "too_late")
-    timely = updates.where(~too_late)
-    if horizon:
-        return timely.withWatermark("updated_at", horizon).dropDuplicates(["update_id", "updated_at"])
-    return timely.dropDuplicates(["update_id"])
+    seen = BatchTable(job.folder("seen_ids"), "word bigint, bits bigint")
+
+    def admit(batch: DataFrame, batch_id: int) -> None:
+        marks = _with_bit(batch).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+        words = seen.write(marks, batch_id)
+        first, last = words.agg(F.min("word"), F.max("word")).first()
+        known = (
+            seen.read(before_batch=batch_id)
+            .where(F.col("word").between(first, last))
+            .join(words, "word", "left_semi")
+            .groupBy("word")
+            .agg(F.bit_or("bits").alias("bits"))
+        )
+        compared = _with_bit(batch.distinct()).join(known, "word", "left")
+        handle(compared.where("zeroifnull(bits) & bit = 0").select(*batch.columns), batch_id)
+
+    job.append(updates.where(is_too_late()), "too_late")
+    job.each_batch(updates.where(~is_too_late()).select("update_id", *columns), "timely", admit)
+
+
+def _with_bit(updates: DataFrame) -> DataFrame:
+    return updates.selectExpr(
+        "*", "shiftright(update_id, 6) AS word", "shiftleft(1L, int(update_id & 63)) AS bit"
+    )

@@ -6,7 +6,6 @@ those of :class:`StreamJob`; with the same ``output``, a later call takes up onl
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetally.functions.predicates import has_usable_rating
 from cinetally.sources.catalog import current_catalog, stored_catalog, table_path
 from cinetally.sources.schemas import (
     CREW,
@@ -18,7 +17,6 @@ from cinetally.sources.schemas import (
     Table,
 )
 from cinetally.streaming import activity, alerts, bursts, catalog, ratings
-from cinetally.streaming.feed import timely_updates
 from cinetally.streaming.job import StreamJob
 
 
@@ -73,8 +71,7 @@ def stream_best_movies(spark: SparkSession, data_dir: str, **options) -> DataFra
 def stream_acclaim_changes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Raise an alert whenever a title starts or stops being acclaimed."""
     with StreamJob(spark, **options) as job:
-        updates = timely_updates(job, _feed(job, data_dir)).where(has_usable_rating())
-        read = alerts.keep_acclaim_alerts(job, updates)
+        read = alerts.keep_acclaim_alerts(job, _feed(job, data_dir))
     return read()
 
 
@@ -82,14 +79,14 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str, **options) -> Dat
     """Count rating updates per hour and genre, free of repeated and overdue messages."""
     titles = current_catalog(spark, data_dir).titles
     with StreamJob(spark, **options) as job:
-        read = activity.keep_hourly_activity(job, timely_updates(job, _feed(job, data_dir)), titles)
+        read = activity.keep_hourly_activity(job, _feed(job, data_dir), titles)
     return read()
 
 
 def stream_rating_bursts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Detect bursts of updates on one title, a sign of sudden interest or organised voting."""
     with StreamJob(spark, **options) as job:
-        read = bursts.keep_rating_bursts(job, timely_updates(job, _feed(job, data_dir)))
+        read = bursts.keep_rating_bursts(job, _feed(job, data_dir))
     return read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.ranking import first_per_group
-from cinetally.sources.versions import VersionedFolder
+from cinetally.sources.versions import NUMBERS, VersionedFolder
 
 # The batch id for what a table holds before the first batch.
 INITIAL = -1
@@ -38,9 +38,10 @@ class BatchTable:
         """The id of the last batch written; below ``INITIAL`` if there is none."""
         return self._folder.next_number() - 1 + INITIAL
 
-    def read(self, from_batch: int = INITIAL) -> DataFrame:
-        """The rows of all batches from the given one on."""
-        return self._folder.read_all("rows", self._schema, after=from_batch - INITIAL - 1)
+    def read(self, from_batch: int = INITIAL, before_batch: int = NUMBERS.stop) -> DataFrame:
+        """The rows of all batches, or of those in the given range."""
+        numbers = range(from_batch - INITIAL, before_batch - INITIAL)
+        return self._folder.read_all("rows", self._schema, numbers)
 
     def read_last(self) -> DataFrame:
         """The rows of the last batch, for a table that each batch writes whole."""

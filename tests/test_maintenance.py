@@ -52,7 +52,7 @@ def test_merging_titles_again_changes_nothing(spark, awkward_data, target):
     merged = queries.upsert_titles(spark, awkward_data, target.root)
     delivery = checked_delivery(spark, awkward_data).titles
     assert_same_rows(target.read("rejected"), invalid_lines(delivery, TITLES))
-    again = upserts.upsert_titles(target.read("titles"), delivery, target)
+    again = upserts.upsert_records(target.read("records"), delivery, TITLES, target)
     assert_same_rows(again.drop("outcome"), merged.drop("outcome"))
     assert rows_of(again.select("outcome").distinct()) == [("unchanged",)]
 
@@ -64,7 +64,7 @@ def test_a_failed_merge_leaves_the_previous_titles(
     crash_before_commit(target.root)
     with pytest.raises(OSError):
         queries.upsert_titles(spark, tiny_data, target.root)
-    assert_same_rows(target.read("titles"), before)
+    assert_same_rows(target.read("records"), before)
 
 
 def test_the_credit_table_holds_the_inserted_and_kept_credits(spark, awkward_data, target):
