@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetally.functions.text import or_blank
-from cinetally.operators.catalog import (
+from cinetally.functions.text import display_name, display_title
+from cinetally.operators.joins import lookup_join
+from cinetally.operators.ranking import with_position, with_running_totals
+from cinetally.operators.titles import (
     per_director,
     per_member,
     per_member_with_roles,
     with_crew,
     with_rating,
 )
-from cinetally.operators.joins import lookup_join
-from cinetally.operators.ranking import with_position, with_running_totals
-from cinetally.plans.steps import display_title
 from cinetally.sources.catalog import Catalog
-from cinetally.sources.workspace import stage
+from cinetally.storage.workspace import stage
 
 
 def filmographies(current: Catalog) -> DataFrame:
@@ -29,7 +28,7 @@ def filmographies(current: Catalog) -> DataFrame:
         per_member_with_roles(with_crew(titles, current.crew)),
         ["nconst", F.asc_nulls_last("start_year"), "tconst"],
     )
-    names = current.people.select("nconst", or_blank("primary_name").alias("name"))
+    names = current.people.select("nconst", display_name())
     debuts = credits.groupBy("nconst").agg(F.min("position").alias("debut")).join(names, "nconst")
     credit_no = (F.col("position") - F.col("debut") + 1).alias("credit_no")
     return lookup_join(credits, debuts, "nconst").select(
@@ -63,7 +62,7 @@ def career_summary(current: Catalog) -> DataFrame:
 
 
 def career_streaks(titles: DataFrame, crew: DataFrame) -> DataFrame:
-    """Per person: active years, the longest run of them (the earliest if tied) and longest break."""
+    """Per person: active years, their longest run (the earliest if tied) and longest break."""
     year = F.col("start_year")
     career = Window.partitionBy("nconst").orderBy(year)
     pauses = _active_years(titles, crew).withColumn("pause", year - F.lag(year).over(career) - 1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.periods import decade_start, week_start
 from cinetally.functions.predicates import is_movie
-from cinetally.operators.catalog import per_director, per_genre, with_crew, with_rating
+from cinetally.functions.text import display_title
 from cinetally.operators.joins import lookup_join
 from cinetally.operators.ranking import (
     first_per_group,
@@ -13,9 +13,9 @@ from cinetally.operators.ranking import (
     top_per_group,
     with_running_totals,
 )
-from cinetally.plans.steps import display_title
+from cinetally.operators.titles import per_director, per_genre, with_crew, with_rating
 from cinetally.sources.catalog import Catalog
-from cinetally.sources.workspace import stage, stage_observed
+from cinetally.storage.workspace import stage, stage_observed
 
 
 def top_movies_by_decade_genre(

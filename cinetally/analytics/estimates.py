@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.periods import decade_start
-from cinetally.operators.catalog import per_genre, per_member, with_crew
+from cinetally.operators.titles import per_genre, per_member, with_crew
 from cinetally.plans.steps import genre_runtimes
 
 PERCENTILES = (10, 50, 90, 99)

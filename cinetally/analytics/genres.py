@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.lists import clean_list
 from cinetally.functions.predicates import is_movie
-from cinetally.operators.catalog import per_genre, per_genre_and_overall, with_rating
 from cinetally.operators.histograms import value_at, with_cumulative_counts
-from cinetally.sources.workspace import stage_counted
+from cinetally.operators.titles import per_genre, per_genre_and_overall, with_rating
+from cinetally.storage.workspace import stage_counted
 
 
 def genre_rating_distribution(titles: DataFrame, ratings: DataFrame) -> DataFrame:

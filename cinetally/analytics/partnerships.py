@@ -5,14 +5,23 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.lists import clean_list
 from cinetally.functions.predicates import is_movie
-from cinetally.operators.catalog import with_crew, with_rating
 from cinetally.operators.joins import lookup_join, shared_groups
-from cinetally.sources.workspace import stage_observed
+from cinetally.operators.titles import with_crew, with_rating
+from cinetally.storage.workspace import stage, stage_observed
 
 # A movie is crowded if both of its lists are longer than this. Any other movie gives at most this
 # many pairs per credit.
 SHORT_LIST = 16
 
+# The figures of a set of movies, and how those of several sets combine.
+FIGURES = {
+    "movie_count": F.sum,
+    "first_year": F.min,
+    "last_year": F.max,
+    "points": F.sum,
+    "rated": F.sum,
+}
+
 
 def director_writer_pairs(
     titles: DataFrame, ratings: DataFrame, crew: DataFrame, short_list: int = SHORT_LIST
@@ -22,58 +31,64 @@ def director_writer_pairs(
     Roles matter, and nobody is their own partner. Movies count however long their lists are.
     """
     movies = with_crew(with_rating(titles.where(is_movie()), ratings, "left"), crew).select(
-        F.col("tconst").alias("group"),
-        "start_year",
-        "average_rating",
         clean_list("directors").alias("directors"),
         clean_list("writers").alias("writers"),
+        F.lit(1).alias("movie_count"),
+        F.col("start_year").alias("first_year"),
+        F.col("start_year").alias("last_year"),
+        F.col("average_rating").alias("points"),
+        F.isnotnull("average_rating").cast("int").alias("rated"),
     )
     crowded = F.least(F.size("directors"), F.size("writers")) > short_list
-    movies, found = stage_observed(
-        movies.withColumn("crowded", crowded), crowded=F.count_if("crowded")
-    )
-    facts = ["start_year", "average_rating"]
+    movies, found = stage_observed(movies, crowded=F.count_if(crowded))
     pairs = (
-        movies.where("NOT crowded")
+        movies.where(~crowded)
         .withColumn("a", F.explode("directors"))
-        .select("a", F.explode("writers").alias("b"), *facts)
+        .select("a", F.explode("writers").alias("b"), *FIGURES)
     )
     if found["crowded"]:
-        crowds = movies.where("crowded")
+        crowds = _combined(movies.where(crowded), "directors", "writers")
+        crowds = stage(crowds.withColumn("group", F.monotonically_increasing_id()))
         repeats = _possible_repeats(crowds, pairs.select("a", "b"))
-        pairs = pairs.unionByName(lookup_join(repeats, crowds, "group").select("a", "b", *facts))
+        pairs = pairs.union(lookup_join(repeats, crowds, "group").select(*pairs.columns))
     return (
-        pairs.where("a <> b")
-        .groupBy(F.col("a").alias("director_id"), F.col("b").alias("writer_id"))
-        .agg(
-            F.count("*").alias("movie_count"),
-            F.min("start_year").alias("first_year"),
-            F.max("start_year").alias("last_year"),
-            F.avg("average_rating").alias("mean_rating"),
+        _combined(pairs.where("a <> b"), "a", "b")
+        .where("movie_count > 1")
+        .selectExpr(
+            "a AS director_id",
+            "b AS writer_id",
+            "movie_count",
+            "first_year",
+            "last_year",
+            "try_divide(points, rated) AS mean_rating",
         )
-        .where(F.col("movie_count") > 1)
     )
 
 
+def _combined(movies: DataFrame, *keys: str) -> DataFrame:
+    return movies.groupBy(*keys).agg(*[merge(name).alias(name) for name, merge in FIGURES.items()])
+
+
 def _possible_repeats(crowds: DataFrame, other_pairs: DataFrame) -> DataFrame:
     """The (a, b, group) of crowded movies that can have a second movie, without listing the rest.
 
     The second movie is either not crowded, and then the pair is among ``other_pairs``, or it is
     crowded too, and then each of the two people has that role in several crowded movies.
     """
-    directing = crowds.select(F.explode("directors").alias("a"), "group")
-    writing = crowds.select(F.explode("writers").alias("b"), "group")
+    directing = crowds.select(F.explode("directors").alias("a"), "group", "movie_count")
+    writing = crowds.select(F.explode("writers").alias("b"), "group", "movie_count")
     regulars = _in_several(directing, "a").join(_in_several(writing, "b"), "group")
 
     roles = directing.select(_in_role("a"), "group").union(writing.select(_in_role("b"), "group"))
-    known = other_pairs.join(directing, "a", "left_semi").select(_in_role("a"), _in_role("b"))
-    again = shared_groups(known.distinct(), roles.toDF("member", "group"))
+    known = lookup_join(other_pairs, directing.select("a").distinct(), "a", "left_semi")
+    known = known.select(_in_role("a"), _in_role("b")).distinct()
+    again = shared_groups(known, roles.toDF("member", "group"))
     return regulars.unionByName(again.selectExpr("a.id AS a", "b.id AS b", "group")).distinct()
 
 
 def _in_several(credits: DataFrame, end: str) -> DataFrame:
-    regulars = credits.groupBy(end).count().where(F.col("count") > 1)
-    return lookup_join(credits, regulars, end, "left_semi")
+    regulars = credits.groupBy(end).agg(F.sum("movie_count").alias("movies")).where("movies > 1")
+    return lookup_join(credits.drop("movie_count"), regulars, end, "left_semi")
 
 
 def _in_role(end: str) -> Column:

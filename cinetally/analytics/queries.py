@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinetally.analytics import careers, charts, estimates, genres, partnerships, runtimes
 from cinetally.analytics.search import build_index, search_titles
 from cinetally.sources.catalog import current_catalog, rating_feed, stored_catalog
-from cinetally.sources.versions import output_folder
+from cinetally.storage.versions import output_folder
 
 
 def top_movies_by_decade_genre(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.periods import decade_start
-from cinetally.operators.catalog import per_genre_and_overall
 from cinetally.operators.histograms import value_at, with_cumulative_counts
 from cinetally.operators.joins import lookup_join
+from cinetally.operators.titles import per_genre_and_overall
 
 
 def runtime_cube(titles: DataFrame) -> DataFrame:

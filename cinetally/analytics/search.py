@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.text import words
 from cinetally.operators.ranking import top_overall
-from cinetally.sources.versions import VersionedFolder
-from cinetally.sources.workspace import write_table
+from cinetally.storage.versions import VersionedFolder
+from cinetally.storage.workspace import write_table
 
 # The usual BM25 constants: how fast repeats of a word saturate, and how much length matters.
 SATURATION = 1.2

@@ -3,7 +3,8 @@ WITH years AS (
     WHERE start_year IS NOT NULL
 ), streaks AS (
     SELECT nconst, min(start_year) AS first_year, count(*)::INTEGER AS length,
-        min(start_year) - 1 - lag(max(start_year)) OVER (PARTITION BY nconst ORDER BY streak) AS pause
+        min(start_year) - 1 - lag(max(start_year)) OVER (PARTITION BY nconst ORDER BY streak)
+            AS pause
     FROM (
         SELECT *, start_year - row_number() OVER (PARTITION BY nconst ORDER BY start_year) AS streak
         FROM years

@@ -1,4 +1,5 @@
-SELECT *, row_number() OVER (PARTITION BY nconst ORDER BY start_year NULLS LAST, tconst) AS credit_no
+SELECT *,
+    row_number() OVER (PARTITION BY nconst ORDER BY start_year NULLS LAST, tconst) AS credit_no
 FROM (
     SELECT nconst, tconst, coalesce(primary_name, '') AS name, coalesce(primary_title, '') AS title,
         start_year,

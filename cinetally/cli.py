@@ -13,7 +13,7 @@ from cinetally.registry import QUERIES
 from cinetally.session import build_session
 from cinetally.sources.lines import InvalidInputError, invalid_lines
 from cinetally.sources.text_files import check_folder
-from cinetally.sources.versions import VersionedFolder
+from cinetally.storage.versions import VersionedFolder
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
 
-def or_blank(text: Column | str) -> Column:
-    """The text, or empty text in place of null."""
-    return F.coalesce(text, F.lit(""))
+def display_title() -> Column:
+    """The ``title`` to show for a record: its primary title, or empty text if it has none."""
+    return F.coalesce("primary_title", F.lit("")).alias("title")
+
+
+def display_name() -> Column:
+    """The ``name`` to show for a person: their primary name, or empty text if they have none."""
+    return F.coalesce("primary_name", F.lit("")).alias("name")
 
 
 def match_form(text: Column | str) -> Column:

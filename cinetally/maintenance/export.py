@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.fields import FIELD_SEPARATOR
-from cinetally.sources.catalog import Catalog, stack
+from cinetally.operators.unions import stack
+from cinetally.sources.catalog import Catalog
 from cinetally.sources.lines import format_line
 from cinetally.sources.schemas import TABLES, Table
-from cinetally.sources.versions import VersionedFolder
+from cinetally.storage.versions import VersionedFolder
 from cinetally.threads import run_together
 
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from cinetally.operators.joins import lookup_join
 from cinetally.operators.ranking import first_per_group
-from cinetally.sources.catalog import Catalog, stack
+from cinetally.operators.unions import stack
+from cinetally.sources.catalog import Catalog
 from cinetally.sources.schemas import TABLES, TEXT, Table
-from cinetally.sources.versions import VersionedFolder
-from cinetally.sources.workspace import write_table
+from cinetally.storage.versions import VersionedFolder
+from cinetally.storage.workspace import write_table
 from cinetally.threads import run_together
 
 VERDICT_SCHEMA = (
@@ -28,13 +29,13 @@ def load_delivery(checked: Catalog, target: VersionedFolder) -> DataFrame:
 
 
 def load_table(checked: DataFrame, table: Table, target: VersionedFolder) -> None:
-    """Judge the files of one table that are not loaded yet, and add the accepted ones."""
+    """Check the files of one table that are not loaded yet, and add the accepted ones."""
     folder = target.subfolder(table.name)
     earlier = folder.read_all("verdicts", VERDICT_SCHEMA)
     pending = lookup_join(checked, _accepted_files(earlier), "file_name", "left_anti")
     load_no = folder.next_number()
     with folder.new_version(load_no) as path:
-        verdicts = write_table(_judge(pending, load_no), f"{path}/verdicts")
+        verdicts = write_table(_verdicts(pending, load_no), f"{path}/verdicts")
         accepted = lookup_join(pending, _accepted_files(verdicts), "file_name", "left_semi")
         accepted.select("line_no", *table.columns, "file_name").write.parquet(f"{path}/records")
 
@@ -57,7 +58,7 @@ def file_verdicts(target: VersionedFolder, table: Table) -> DataFrame:
     )
 
 
-def _judge(checked: DataFrame, load_no: int) -> DataFrame:
+def _verdicts(checked: DataFrame, load_no: int) -> DataFrame:
     bad_line_no = F.when(F.col("reason").isNotNull(), F.col("line_no"))
     return checked.groupBy("file_name").agg(
         F.count("*").alias("line_count"),

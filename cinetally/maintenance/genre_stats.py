@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.ranking import first_per_group
+from cinetally.operators.unions import stack
 from cinetally.plans.steps import genre_runtimes
-from cinetally.sources.catalog import stack
 from cinetally.sources.lines import last_valid_records
 from cinetally.sources.schemas import TITLES
-from cinetally.sources.versions import VersionedFolder
-from cinetally.sources.workspace import write_table
+from cinetally.storage.versions import VersionedFolder
+from cinetally.storage.workspace import write_table
 
 CONTRIBUTION_SCHEMA = "tconst string, runtime_minutes int, genres array<string>, version int"
 

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.lists import clean_list, or_empty
-from cinetally.functions.text import or_blank
-from cinetally.operators.catalog import with_rating
+from cinetally.functions.text import display_name
 from cinetally.operators.joins import lookup_join
+from cinetally.operators.titles import with_rating
 from cinetally.sources.catalog import Catalog
 
 
@@ -25,7 +25,7 @@ def _crew_names(crew: DataFrame, people: DataFrame) -> DataFrame:
         F.size("directors").alias("director_count"),
         F.posexplode(F.concat("directors", "writers")).alias("place", "nconst"),
     )
-    names = people.select("nconst", or_blank("primary_name").alias("name"))
+    names = people.select("nconst", display_name())
     directed = F.col("place") < F.col("director_count")
     # Each collected list is no longer than the list of the one record that it came from.
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinetally.maintenance import export, file_load, genre_stats, history, overview, upserts
 from cinetally.sources.catalog import checked_delivery, current_catalog, rating_feed
 from cinetally.sources.schemas import PEOPLE, RATINGS, TITLES, Table
-from cinetally.sources.versions import output_folder
+from cinetally.storage.versions import output_folder
 
 
 def strict_file_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ from cinetally.functions.fields import as_text
 from cinetally.functions.lists import clean_list
 from cinetally.sources.lines import invalid_lines, last_valid_records
 from cinetally.sources.schemas import CREW, TITLES, Table
-from cinetally.sources.versions import VersionedFolder
-from cinetally.sources.workspace import stage
+from cinetally.storage.versions import VersionedFolder
+from cinetally.storage.workspace import stage
 
 # The credit role that each list of a crew record stands for.
 ROLES = {"directors": "director", "writers": "writer"}

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.lists import clean_list, crew_members
-from cinetally.operators.catalog import with_crew
-from cinetally.sources.workspace import stage, stage_counted
+from cinetally.operators.titles import with_crew
+from cinetally.storage.workspace import stage, stage_counted
 
 # Every profile and cluster centre has one number per genre, so their count is checked.
 MAX_GENRES = 2_000
@@ -38,7 +38,8 @@ def cluster_careers(
 
 def _profiles(made: DataFrame, min_titles: int) -> DataFrame:
     """(nconst, title_count, profile) from the (genres, members) of the titles."""
-    flags = {f"has_{no}": F.array_contains("genres", genre) for no, genre in enumerate(_genres(made))}
+    genres = _genres(made)
+    flags = {f"has_{no}": F.array_contains("genres", genre) for no, genre in enumerate(genres)}
     return (
         made.withColumns(flags)
         .select(F.explode("members").alias("nconst"), *flags)

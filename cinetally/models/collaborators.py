@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from cinetally.network.communities import community_members
 from cinetally.network.graph import Network
 from cinetally.network.links import Links
-from cinetally.operators.catalog import per_member_with_roles
 from cinetally.operators.joins import lookup_join
 from cinetally.operators.ranking import top_per_group, with_position
-from cinetally.sources.catalog import stack
-from cinetally.sources.workspace import stage, stage_counted, stage_observed
+from cinetally.operators.titles import per_member_with_roles
+from cinetally.operators.unions import stack
+from cinetally.storage.workspace import stage, stage_counted, stage_observed
 
 # The group that all writers are ranked in. No community has a negative number.
 EVERYBODY = -1

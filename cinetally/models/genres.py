@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cinetally.functions.lists import clean_list, crew_members, union_lists
 from cinetally.functions.text import words
 from cinetally.models.holdout import Predictions, in_training, split_name
-from cinetally.operators.catalog import with_crew
 from cinetally.operators.joins import lookup_join
 from cinetally.operators.ranking import first_per_group
-from cinetally.sources.workspace import stage, stage_observed
+from cinetally.operators.titles import with_crew
+from cinetally.storage.workspace import stage, stage_observed
 
 # A clue's genres are diluted with this many drawn from all titles, so that a rare clue says little.
 PRIOR_LABELS = 20

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.sources.versions import VersionedFolder
-from cinetally.sources.workspace import write_table
+from cinetally.storage.versions import VersionedFolder
+from cinetally.storage.workspace import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ def in_training() -> Column:
 
 @dataclass(frozen=True)
 class Predictions:
-    """A model's ``rows`` for the titles outside training, and how to judge it on the test titles.
+    """A model's ``rows`` for the titles outside training, and how it scores on the test titles.
 
     The rows hold the ``actual`` value where it is known. ``model_score`` aggregates the metric
     over them, and ``constant_score`` does the same for the best constant prediction.

@@ -11,7 +11,7 @@ from cinetally.models.career_clusters import cluster_careers
 from cinetally.models.collaborators import recommend_writers
 from cinetally.models.regression import rating_regression
 from cinetally.sources.catalog import current_catalog
-from cinetally.sources.versions import output_folder
+from cinetally.storage.versions import output_folder
 
 
 def predict_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cinetally.functions.predicates import HIGHEST_RATING, LOWEST_RATING
 from cinetally.models.description import title_traits, with_expected
 from cinetally.models.holdout import Predictions, in_training, split_name
-from cinetally.operators.catalog import per_director, with_crew, with_rating
 from cinetally.operators.joins import lookup_join
-from cinetally.sources.workspace import stage_observed
+from cinetally.operators.titles import per_director, with_crew, with_rating
+from cinetally.storage.workspace import stage_observed
 
 
 def predict_ratings(
@@ -36,8 +36,9 @@ def predict_ratings(
     )
     fitted = with_expected(described, actual, training["mean"], training["varies"])
 
-    effects = per_director(fitted.where(in_training())).groupBy("nconst")
-    effects = effects.agg((F.sum(actual - expected) / (F.count("*") + prior_titles)).alias("effect"))
+    effect = F.sum(actual - expected) / (F.count("*") + prior_titles)
+    credits = per_director(fitted.where(in_training()))
+    effects = credits.groupBy("nconst").agg(effect.alias("effect"))
     directed = lookup_join(per_director(described.where(~in_training())), effects, "nconst")
     lifts = directed.groupBy("tconst").agg(F.avg("effect").alias("lift"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.predicates import is_movie
-from cinetally.operators.catalog import per_genre, with_rating
+from cinetally.operators.titles import per_genre, with_rating
 
 # Each coefficient, and the quantity that it multiplies.
 PREDICTORS = {

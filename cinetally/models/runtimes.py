@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinetally.models.description import title_traits, with_expected
 from cinetally.models.holdout import Predictions, in_training, split_name
-from cinetally.sources.workspace import stage
+from cinetally.storage.workspace import stage
 
 # The estimate, in minutes, when no title has a runtime to learn from.
 DEFAULT_MINUTES = 60

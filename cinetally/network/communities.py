@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinetally.network.graph import Network, name_groups
 from cinetally.operators.joins import lookup_join
-from cinetally.sources.workspace import stage, stage_observed
+from cinetally.storage.workspace import stage, stage_observed
 
 # The share of its collaboration that a community must keep inside, unless asked otherwise.
 COHESION = 2 / 3

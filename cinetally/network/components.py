@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinetally.network.graph import Network, name_groups
 from cinetally.operators.joins import lookup_join
-from cinetally.sources.workspace import stage, stage_counted
+from cinetally.storage.workspace import stage, stage_counted
 
 # Keeping an order for some passes lets a node that has won once go on absorbing its neighbours.
 # Changing it now and then means that no graph can be unlucky for long.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cinetally.network.graph import Network
 from cinetally.network.links import SMALL_CREW, Links
 from cinetally.operators.joins import broadcast_if_few
-from cinetally.sources.workspace import stage_observed
+from cinetally.storage.workspace import stage_observed
 
 
 def established_core(network: Network, min_collaborators: int = 6) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cinetally.network.graph import Network
 from cinetally.operators.joins import broadcast_if_few, lookup_join
-from cinetally.sources.catalog import stack
-from cinetally.sources.workspace import stage, stage_observed
+from cinetally.operators.unions import stack
+from cinetally.storage.workspace import stage, stage_observed
 
 # A search folds its levels into one table whenever it has this many, to keep the plan short.
 MAX_LEVEL_TABLES = 32

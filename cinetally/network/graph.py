@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.lists import crew_members
 from cinetally.operators.joins import lookup_join
-from cinetally.sources.workspace import stage
+from cinetally.storage.workspace import stage
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinetally.network.graph import Network
 from cinetally.operators.joins import lookup_join
-from cinetally.sources.workspace import stage
+from cinetally.storage.workspace import stage
 
 # Iterations between two cuts of the lineage.
 STAGE_EVERY = 4

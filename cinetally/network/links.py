@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinetally.network.graph import Network
 from cinetally.operators.joins import lookup_join, self_join
-from cinetally.sources.workspace import stage
+from cinetally.storage.workspace import stage
 
 # Crews up to this size are spelled out, which costs fewer than this many rows per seat.
 SMALL_CREW = 8
@@ -59,11 +59,9 @@ class Links:
     def circles(self) -> DataFrame:
         """(circle, size, around): the people in a circle, and in all circles that it touches."""
         sizes = self.members.groupBy(F.col("circle").alias("other")).count()
-        return (
-            lookup_join(self.touching, sizes, "other")
-            .groupBy("circle")
-            .agg(F.expr("sum(if(other = circle, count, 0)) AS size"), F.expr("sum(count) AS around"))
-        )
+        own = F.expr("sum(if(other = circle, count, 0)) AS size")
+        neighbourhoods = lookup_join(self.touching, sizes, "other").groupBy("circle")
+        return neighbourhoods.agg(own, F.sum("count").alias("around"))
 
     def collaborators(self) -> DataFrame:
         """(person, collaborators) for everybody with a link."""

@@ -1,14 +1,17 @@
 """For each title, the titles whose crews overlap most with its own: exact, without all pairs.
 
-Two busy people can share very many titles, so titles cannot be paired through the people they
-have in common. Each distinct crew is split in two instead: its *head*, which is all of a usual
-crew and the busiest members of a large one, and its *tail*, the rest.
-
-* If all that two crews share lies in both heads, it is one of the few subsets of a head. Of all
-  crews holding a subset, the smallest are the most similar to any other holder, so the first few
-  holders of each subset are the only ones that can win a place through it.
-* Otherwise they share somebody from a tail, who is not among that crew's busy members, and they
-  are paired through that person.
+Busy people can share very many titles, so titles cannot simply be paired through the people they
+have in common. Each distinct crew is split instead, busiest members first:
+
+* the *head* is its first few members, which for most crews is all of them;
+* the *middle* is any further members who are busy;
+* the *tail* is the rest, who are in few crews each.
+
+What two crews share either lies in both heads, or includes somebody from a tail, or else includes
+somebody from a middle, and each case is searched in its own way. The searches rest on one fact: of
+the crews that share the same people with a given one, the smallest are the most similar, so only
+the first few of them can win a place. A search may understate the overlap of a pair that belongs
+to another, and the largest figure found for a pair is the true one.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,36 +20,34 @@ from pyspark.sql import functions as F
 from cinetally.functions.lists import crew_members
 from cinetally.operators.joins import lookup_join, suffixed
 from cinetally.operators.ranking import top_per_group
-from cinetally.sources.workspace import stage
+from cinetally.operators.unions import stack
+from cinetally.storage.workspace import stage, stage_observed
 
 # A head of this size has 57 subsets of two or more people.
 HEAD_SIZE = 6
 
+# Somebody in more distinct crews than this is busy.
+BUSY_CREWS = 200
 
-def related_titles(crew: DataFrame, size: int = 5, head_size: int = HEAD_SIZE) -> DataFrame:
+_PAIR = ["crew_a", "crew_b", "size_a", "size_b"]
+
+
+def related_titles(
+    crew: DataFrame, size: int = 5, head_size: int = HEAD_SIZE, busy_crews: int = BUSY_CREWS
+) -> DataFrame:
     """The ``size`` most similar titles that share at least two people with each title.
 
     ``similarity`` is the shared people over the people in either crew; ties go to the smaller id.
+    ``head_size`` and ``busy_crews`` only shift the work, and never change the result.
     """
     # One spare place throughout, because a title finds itself too.
     places = size + 1
-    titles = crew.select("tconst", F.sort_array(crew_members()).alias("members"))
-    # Numbers that sort like the ids make all later sorts and joins cheaper.
-    titles = stage(titles.orderBy("tconst").withColumn("title", F.monotonically_increasing_id()))
-    titles = titles.where(F.size("members") > 1)
-    crews = stage(titles.groupBy("members").agg(F.min("title").alias("crew")))
-    titles = stage(lookup_join(titles, crews, "members").drop("members"))
-
-    split = stage(_split(crews, head_size))
-    overlaps = (
-        _through_heads(split, head_size, places)
-        .unionByName(_through_tails(split))
-        .groupBy("crew_a", "crew_b", "size_a", "size_b")
-        .agg(F.max("shared").cast("int").alias("shared_people"))
-        .withColumn("similarity", F.expr("shared_people / (size_a + size_b - shared_people)"))
+    titles, crews = _distinct_crews(crew)
+    similar = _overlaps(_split(crews, head_size, busy_crews), head_size, places).withColumn(
+        "similarity", F.expr("shared_people / (size_a + size_b - shared_people)")
     )
     # A crew is numbered like its first title, so the best titles are among the best crews'.
-    best_crews = top_per_group(overlaps, ["crew_a"], [F.desc("similarity"), "crew_b"], places)
+    best_crews = top_per_group(similar, ["crew_a"], [F.desc("similarity"), "crew_b"], places)
     first_titles = top_per_group(titles, ["crew"], ["title"], places).selectExpr(
         "crew AS crew_b", "tconst AS related_tconst"
     )
@@ -57,30 +58,54 @@ def related_titles(crew: DataFrame, size: int = 5, head_size: int = HEAD_SIZE) -
     return best.select("tconst", "place", "related_tconst", "shared_people", "similarity")
 
 
-def _split(crews: DataFrame, head_size: int) -> DataFrame:
-    """(crew, size, head, tail), with the head in id order."""
-    seats = crews.select("crew", F.size("members").alias("size"), F.explode("members").alias("nconst"))
+def _distinct_crews(crew: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(tconst, title, crew) and (crew, members), with numbers that sort like the title ids."""
+    titles = crew.select("tconst", F.sort_array(crew_members()).alias("members"))
+    titles = stage(titles.orderBy("tconst").withColumn("title", F.monotonically_increasing_id()))
+    titles = titles.where(F.size("members") > 1)
+    crews = stage(titles.groupBy("members").agg(F.min("title").alias("crew")))
+    return stage(lookup_join(titles, crews, "members").drop("members")), crews
+
+
+def _split(crews: DataFrame, head_size: int, busy_crews: int) -> DataFrame:
+    """(crew, size, head, middle, tail), with the head in id order."""
+    seats = crews.selectExpr("crew", "size(members) AS size", "explode(members) AS nconst")
     workloads = seats.groupBy("nconst").agg(F.count("*").alias("crews"))
     busiest_first = F.sort_array(F.collect_list(F.struct("crews", "nconst")), asc=False)["nconst"]
     large = (
         lookup_join(seats.where(f"size > {head_size}"), workloads, "nconst")
         .groupBy("crew")
-        .agg(busiest_first.alias("members"))
+        .agg(busiest_first.alias("members"), F.expr(f"count_if(crews > {busy_crews}) AS busy"))
     )
-    return large.unionByName(crews.where(F.size("members") <= head_size)).selectExpr(
-        "crew",
-        "size(members) AS size",
-        f"sort_array(slice(members, 1, {head_size})) AS head",
-        f"slice(members, {head_size + 1}, size(members)) AS tail",
+    return (
+        stack([large, crews.where(F.size("members") <= head_size)])
+        .withColumn("before_tail", F.expr(f"int(greatest(busy, {head_size}))"))
+        .selectExpr(
+            "crew",
+            "size(members) AS size",
+            f"sort_array(slice(members, 1, {head_size})) AS head",
+            f"slice(members, {head_size} + 1, before_tail - {head_size}) AS middle",
+            "slice(members, before_tail + 1, size(members)) AS tail",
+        )
     )
 
 
-def _through_heads(split: DataFrame, head_size: int, places: int) -> DataFrame:
-    """Each crew with itself and with the first holders of each subset of its head.
+def _overlaps(split: DataFrame, head_size: int, places: int) -> DataFrame:
+    """The pairs of crews that can win a place, each crew with itself too, and ``shared_people``."""
+    split, found = stage_observed(split, middles=F.count_if(F.size("middle") > 0))
+    searches = [
+        split.select("crew", "crew", "size", "size", "size").toDF(*_PAIR, "shared"),
+        _through_heads(split, head_size, places),
+        _through_tails(split.withColumn("head", F.concat("head", "middle"))),
+    ]
+    if found["middles"]:
+        searches.append(_through_middles(split, places))
+    pairs = stack(search.select(*_PAIR, "shared") for search in searches)
+    return pairs.groupBy(*_PAIR).agg(F.max("shared").cast("int").alias("shared_people"))
 
-    ``shared`` is the subset's size. That is exact for the subset that is all that two crews
-    share; other subsets understate it and so can only rank a pair too low.
-    """
+
+def _through_heads(split: DataFrame, head_size: int, places: int) -> DataFrame:
+    """Each crew with the first holders of each subset of its head."""
     # A subset goes by a 128-bit digest of the members that its mask selects; nulls are skipped.
     chosen = ", ".join(f"if(getbit(mask, {i}) = 1, head[{i}], NULL)" for i in range(head_size))
     subset = ["digest_high", "digest_low"]
@@ -94,13 +119,11 @@ def _through_heads(split: DataFrame, head_size: int, places: int) -> DataFrame:
     common = first.withColumn("holders", F.count("*").over(Window.partitionBy(subset)))
     rivals = suffixed(common.where("holders > 1"), "b", *subset).hint("merge")
     pairs = lookup_join(suffixed(holders, "a", "shared", *subset), rivals, subset)
-    themselves = split.select("crew", "crew", "size", "size", "size")
-    others = pairs.where("crew_a <> crew_b").select("crew_a", "crew_b", "size_a", "size_b", "shared")
-    return others.union(themselves)
+    return pairs.where("crew_a <> crew_b")
 
 
 def _through_tails(split: DataFrame) -> DataFrame:
-    """The pairs of crews, both ways round, that share somebody from either one's tail."""
+    """The pairs of crews, in both orders, that share somebody from either one's tail."""
     seats = split.selectExpr(
         "crew", "size", "head", "posexplode(concat(head, tail)) AS (seat, nconst)"
     ).selectExpr("crew", "size", "head", "nconst", "seat >= size(head) AS in_tail")
@@ -114,7 +137,25 @@ def _through_tails(split: DataFrame) -> DataFrame:
     )
     return (
         both_ways.where("counts")
-        .groupBy("crew_a", "crew_b", "size_a", "size_b")
+        .groupBy(*_PAIR)
         .agg((F.max("in_heads") + F.count("*")).alias("shared"))
         .where("shared > 1")
     )
+
+
+def _through_middles(split: DataFrame, places: int) -> DataFrame:
+    """Each crew with the first crews of each team that overlaps its own team in a middle.
+
+    A *team* is the crews with the same head and middle, such as the episodes of a series with a
+    fixed staff and changing guests. Teams are compared once, however many crews they have.
+    """
+    teams = split.groupBy("head", "middle").agg(F.min("crew").alias("team"))
+    crews = lookup_join(split, teams, ["head", "middle"]).select("team", "crew", "size")
+    staffs = teams.selectExpr(
+        "team AS crew", "size(head) + size(middle) AS size", "head", "middle AS tail"
+    )
+    overlaps = _through_tails(staffs).selectExpr("crew_a AS team_a", "crew_b AS team_b", "shared")
+    first = top_per_group(crews, ["team"], ["size", "crew"], places)
+    offers = lookup_join(overlaps, suffixed(first, "b"), "team_b")
+    best = top_per_group(offers, ["team_a", "shared"], ["size_b", "crew_b"], places)
+    return lookup_join(suffixed(crews, "a"), best, "team_a")

@@ -6,7 +6,8 @@ WITH degrees AS (
     SELECT one.nconst, count(*) AS closed
     FROM crew_links one
     JOIN crew_links other ON one.nconst = other.nconst AND one.collaborator < other.collaborator
-    JOIN crew_links base ON base.nconst = one.collaborator AND base.collaborator = other.collaborator
+    JOIN crew_links base
+        ON base.nconst = one.collaborator AND base.collaborator = other.collaborator
     GROUP BY one.nconst
 )
 SELECT nconst, collaborators, coalesce(closed, 0) AS triangles,

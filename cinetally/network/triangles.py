@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from cinetally.network.graph import Network
 from cinetally.network.links import Links
 from cinetally.operators.joins import lookup_join, self_join, shared_groups
-from cinetally.sources.catalog import stack
-from cinetally.sources.workspace import stage
+from cinetally.operators.unions import stack
+from cinetally.storage.workspace import stage
 
 
 def clustering(network: Network, links: Links) -> DataFrame:

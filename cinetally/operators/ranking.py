@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetally.sources.workspace import stage
+from cinetally.storage.workspace import stage
 
 Columns = Sequence[Column | str]
 
@@ -54,10 +54,11 @@ def number_slices(staged: DataFrame, slice_keys: list[str]) -> DataFrame:
     read twice, so it must be staged for its serials to be the same both times.
     """
     up_to_slice = Window.orderBy(*slice_keys).rowsBetween(Window.unboundedPreceding, 0)
+    shift = F.sum("rows").over(up_to_slice) - F.col("last_serial")
     shifts = (
         staged.groupBy(*slice_keys)
         .agg(F.count("*").alias("rows"), F.max("serial").alias("last_serial"))
-        .select(*slice_keys, (F.sum("rows").over(up_to_slice) - F.col("last_serial")).alias("shift"))
+        .select(*slice_keys, shift.alias("shift"))
     )
     return (
         staged.join(shifts, slice_keys, "left")

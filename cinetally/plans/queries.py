@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinetally.plans import questions, steps
 from cinetally.plans.report import report_on_lines
 from cinetally.sources.catalog import checked_delivery, stored_catalog
-from cinetally.sources.workspace import stage
+from cinetally.storage.workspace import stage
 
 
 def catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:

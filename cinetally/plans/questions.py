@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.periods import decade_index
 from cinetally.functions.predicates import Acclaim, Releases
-from cinetally.operators.catalog import per_listed_genre
+from cinetally.functions.text import display_title
+from cinetally.operators.titles import per_listed_genre
 from cinetally.plans import steps
 
 # What each question asks about unless it is told otherwise.
@@ -36,7 +37,7 @@ def acclaimed_matches(
         titles.where(releases.condition()), ratings.where(acclaim.condition())
     )
     return matches.select(
-        F.col("line_no").alias("title_line_no"), "rating_line_no", "tconst", steps.display_title()
+        F.col("line_no").alias("title_line_no"), "rating_line_no", "tconst", display_title()
     )
 
 
@@ -58,7 +59,7 @@ def acclaimed_movies_once(
 ) -> DataFrame:
     """The acclaimed movie records, each once however many of its ratings qualify."""
     movies = steps.ever_acclaimed(titles.where(releases.condition()), ratings, acclaim)
-    return movies.select("line_no", "tconst", steps.display_title())
+    return movies.select("line_no", "tconst", display_title())
 
 
 def best_movie_by_decade_genre(

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally.operators.unions import stack
 from cinetally.plans import questions
-from cinetally.sources.catalog import Catalog, stack
+from cinetally.sources.catalog import Catalog
 from cinetally.sources.lines import invalid_lines, profile_lines, require_valid, valid_records
 from cinetally.sources.schemas import TABLES
 from cinetally.sources.text_files import check_folder

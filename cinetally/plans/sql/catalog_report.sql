@@ -10,7 +10,8 @@ WITH titles AS (
 ), sections AS (
     SELECT 'table_profile' AS section, table_name, count(line_no) AS row_count,
         arg_min(line_text, line_no) AS first_row
-    FROM (VALUES ('title_basics'), ('title_ratings'), ('title_crew'), ('name_basics')) t (table_name)
+    FROM (VALUES ('title_basics'), ('title_ratings'), ('title_crew'), ('name_basics'))
+        inputs (table_name)
     LEFT JOIN (SELECT * FROM checked_lines WHERE reason IS NULL) USING (table_name)
     GROUP BY table_name
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cinetally.functions import lists
 from cinetally.functions.periods import decade_index
-from cinetally.operators.catalog import per_listed_genre
+from cinetally.functions.text import display_title
+from cinetally.operators.titles import per_listed_genre
 from cinetally.plans import questions, steps
 from cinetally.sources.catalog import stored_catalog
 from cinetally.sources.schemas import Table
@@ -40,7 +41,7 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title record with empty text for a missing title and an empty list for no genres."""
     return stored_catalog(spark, data_dir).titles.select(
-        "line_no", "tconst", steps.display_title(), lists.or_empty("genres").alias("genres")
+        "line_no", "tconst", display_title(), lists.or_empty("genres").alias("genres")
     )
 
 
@@ -142,7 +143,7 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of records in each stored table."""
 
     def count(records: DataFrame, table: Table) -> DataFrame:
-        return records.select(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        return records.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
 
     return stored_catalog(spark, data_dir).stack(count)
 

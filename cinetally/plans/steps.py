@@ -8,15 +8,10 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.lists import union_lists
 from cinetally.functions.predicates import Acclaim, Releases
-from cinetally.functions.text import or_blank
-from cinetally.operators.catalog import per_listed_genre
+from cinetally.functions.text import display_name, display_title
 from cinetally.operators.joins import lookup_join
 from cinetally.operators.ranking import last_listed
-
-
-def display_title() -> Column:
-    """The ``title`` to show for a record: its primary title, or empty text if it has none."""
-    return or_blank("primary_title").alias("title")
+from cinetally.operators.titles import per_listed_genre
 
 
 def timed_titles(titles: DataFrame) -> DataFrame:
@@ -87,7 +82,7 @@ def listed_credits(crew: DataFrame) -> DataFrame:
 
 def names_borne(people: DataFrame) -> DataFrame:
     """The distinct (nconst, name) of all person records; a missing name is empty text."""
-    return people.select("nconst", or_blank("primary_name").alias("name")).distinct()
+    return people.select("nconst", display_name()).distinct()
 
 
 def named_credits(crew: DataFrame, names: DataFrame) -> DataFrame:
@@ -99,7 +94,7 @@ def movies_per_name(credits: DataFrame) -> DataFrame:
     """The exact number of distinct titles under each name. Namesakes share one count."""
     return (
         credits.select("name", "tconst")
-        .dropDuplicates()
+        .distinct()
         .groupBy("name")
         .agg(F.count("*").cast("int").alias("movie_count"))
     )

@@ -1,15 +1,12 @@
-"""Finding records that may describe the same title or person, and names that hide several."""
+"""Titles that may have been entered twice, and names that hide several people."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.text import match_form
-from cinetally.operators.joins import lookup_join, self_join, suffixed
+from cinetally.operators.joins import lookup_join
 from cinetally.plans.questions import PROLIFIC_MOVIES
-from cinetally.sources.workspace import stage
-
-# People with one spelling are paired up in blocks of about this size, each a join key of its own.
-BLOCK_PEOPLE = 500
+from cinetally.storage.workspace import stage
 
 
 def duplicate_titles(titles: DataFrame) -> DataFrame:
@@ -41,66 +38,3 @@ def merged_namesakes(credits: DataFrame, min_movies: int = PROLIFIC_MOVIES) -> D
     shared = names.where((F.col("bearers") > 1) & (F.col("name_movie_count") >= min_movies))
     bearers = credits.groupBy("name", "nconst").agg(F.count("*").alias("person_movie_count"))
     return lookup_join(bearers, shared.drop("bearers"), "name")
-
-
-def similar_people(people: DataFrame, block_people: int = BLOCK_PEOPLE) -> DataFrame:
-    """The pairs of current people born in one year whose names differ by at most one edit.
-
-    Names are compared in lower case and without surplus spaces. Distinct spellings are matched
-    first, so the work grows with the total length of the names and the size of the answer.
-    """
-    named = people.where(F.col("birth_year").isNotNull()).select(
-        "nconst", "birth_year", match_form("primary_name").alias("name")
-    )
-    named = stage(named).where(F.col("name") != "")
-    named = named.withColumn("spelling", F.xxhash64("birth_year", "name"))
-    sizes = named.groupBy("spelling").agg(F.count("*").alias("bearers"))
-    repeated = sizes.where(F.col("bearers") > 1).withColumn(
-        "blocks", F.ceil(F.col("bearers") / block_people)
-    )
-    repeated = repeated.drop("bearers")
-
-    matches = _spellings_one_edit_apart(named).union(repeated.select("spelling", "spelling"))
-    blocks = F.coalesce("blocks_b", F.lit(1))
-    tiles = lookup_join(matches.distinct(), suffixed(repeated, "b"), "spelling_b", "left").select(
-        "spelling_a", "spelling_b", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    )
-    blocked = lookup_join(suffixed(named, "b"), suffixed(repeated, "b"), "spelling_b", "left")
-    blocked = blocked.withColumn("block", F.pmod(F.xxhash64("nconst_b"), blocks))
-    pairs = lookup_join(suffixed(named, "a"), tiles, "spelling_a").join(
-        blocked, ["spelling_b", "block"]
-    )
-    # Spellings were matched by their hashes, so the names and years themselves have the last word.
-    return (
-        pairs.where("spelling_a < spelling_b OR nconst_a < nconst_b")
-        .select(
-            F.least("nconst_a", "nconst_b").alias("nconst_a"),
-            F.greatest("nconst_a", "nconst_b").alias("nconst_b"),
-            F.col("birth_year_a").alias("birth_year"),
-            F.when(
-                F.col("birth_year_a") == F.col("birth_year_b"), F.levenshtein("name_a", "name_b", 1)
-            ).alias("distance"),
-        )
-        .where(F.col("distance") >= 0)
-    )
-
-
-def _spellings_one_edit_apart(named: DataFrame) -> DataFrame:
-    """Match each spelling, whole (gap 0) and with each of its characters cut out in turn.
-
-    Two names differ by a replacement if cutting the same position makes them equal, and by an
-    insertion if cutting a position from one gives the other.
-    """
-    gap = F.col("gap")
-    remainder = F.when(gap == 0, F.col("name")).otherwise(F.overlay("name", F.lit(""), gap, 1))
-    variants = (
-        named.select("spelling", "birth_year", "name")
-        .distinct()
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("name"))))
-        .select("spelling", "gap", F.xxhash64("birth_year", remainder).alias("variant"))
-    )
-    return (
-        self_join(variants, "variant")
-        .where("spelling_a < spelling_b AND (gap_a = gap_b OR gap_a = 0 OR gap_b = 0)")
-        .select("spelling_a", "spelling_b")
-    )

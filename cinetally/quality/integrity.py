@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.lists import clean_list, crew_members
 from cinetally.functions.predicates import has_usable_rating
-from cinetally.operators.catalog import per_member, with_crew
 from cinetally.operators.joins import lookup_join
-from cinetally.sources.catalog import Catalog, stack
+from cinetally.operators.titles import per_member, with_crew
+from cinetally.operators.unions import stack
+from cinetally.sources.catalog import Catalog
 from cinetally.sources.schemas import CREW, PEOPLE, RATINGS, TITLES, Table
 
 # For each table that is referred to, the columns that hold its ids.
@@ -59,7 +60,7 @@ def credits_outside_lifetime(current: Catalog) -> DataFrame:
     """The credits on titles released ``before_birth`` or ``after_death`` of the person."""
     year, born, died = F.col("start_year"), F.col("birth_year"), F.col("death_year")
     dated = current.titles.select("tconst", "start_year").where(year.isNotNull())
-    lifetimes = current.people.select("nconst", born, died).where(F.coalesce(born, died).isNotNull())
+    lifetimes = current.people.where(born.isNotNull() | died.isNotNull())
     credits = lookup_join(per_member(with_crew(dated, current.crew)), lifetimes, "nconst")
     finding = F.when(year < born, "before_birth").when(year > died, "after_death")
     return credits.where(finding.isNotNull()).select(

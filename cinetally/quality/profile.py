@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from cinetally.sources.catalog import stack
+from cinetally.operators.unions import stack
 from cinetally.sources.schemas import TEXT, Table
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.plans.questions import release_credits
-from cinetally.quality import duplicates, feed, integrity, profile
+from cinetally.quality import duplicates, feed, integrity, profile, similar_names
 from cinetally.sources.catalog import current_catalog, rating_feed, stored_catalog
 
 
@@ -51,7 +51,7 @@ def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of people born in the same year whose names differ by at most one edit."""
-    return duplicates.similar_people(current_catalog(spark, data_dir).people)
+    return similar_names.similar_people(current_catalog(spark, data_dir).people)
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

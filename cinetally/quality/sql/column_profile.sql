@@ -1,52 +1,67 @@
-WITH summaries AS (
-    SELECT 'title_basics' AS table_name, * FROM (
-        UNPIVOT (
-            SELECT
-                [count(*), count(COLUMNS('^tconst|title')), count(DISTINCT COLUMNS('^tconst|title')),
-                    min(len(COLUMNS('^tconst|title'))), max(len(COLUMNS('^tconst|title')))],
-                [count(*), count(COLUMNS('adult|year|runtime')),
-                    count(DISTINCT COLUMNS('adult|year|runtime')),
-                    min(COLUMNS('adult|year|runtime')), max(COLUMNS('adult|year|runtime'))],
-                [count(*), count(genres), count(DISTINCT genres), min(len(genres)), max(len(genres))]
-                    AS genres
-            FROM title_basics
-        ) ON *
-    )
-    UNION ALL
-    SELECT 'title_ratings', * FROM (
-        UNPIVOT (
-            SELECT
-                [count(*), count(tconst), count(DISTINCT tconst), min(len(tconst)), max(len(tconst))]
-                    AS tconst,
-                [count(*), count(average_rating), count(DISTINCT average_rating),
-                    min(average_rating::DOUBLE) FILTER (NOT isnan(average_rating)),
-                    max(average_rating::DOUBLE) FILTER (NOT isnan(average_rating))] AS average_rating,
-                [count(*), count(num_votes), count(DISTINCT num_votes), min(num_votes), max(num_votes)]
-                    AS num_votes
-            FROM title_ratings
-        ) ON *
-    )
-    UNION ALL
-    SELECT 'title_crew', * FROM (
-        UNPIVOT (
-            SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*)),
-                min(len(COLUMNS(*))), max(len(COLUMNS(*)))]
-            FROM (SELECT tconst, directors, writers FROM title_crew)
-        ) ON *
-    )
-    UNION ALL
-    SELECT 'name_basics', * FROM (
-        UNPIVOT (
-            SELECT
-                [count(*), count(COLUMNS('^[npk]')), count(DISTINCT COLUMNS('^[npk]')),
-                    min(len(COLUMNS('^[npk]'))), max(len(COLUMNS('^[npk]')))],
-                [count(*), count(COLUMNS('year')), count(DISTINCT COLUMNS('year')),
-                    min(COLUMNS('year')), max(COLUMNS('year'))]
-            FROM name_basics
-        ) ON *
-    )
-)
-SELECT table_name, name AS column_name, value[1]::BIGINT AS row_count,
-    (value[1] - value[2])::BIGINT AS null_count, value[3]::BIGINT AS distinct_count,
-    value[4]::DOUBLE AS min_measure, value[5]::DOUBLE AS max_measure
-FROM summaries
+SELECT table_name, column_name, row_count, row_count - filled AS null_count, distinct_count,
+    min_measure, max_measure
+FROM (
+    SELECT 'title_basics', 'tconst', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT tconst AS v, len(v)::DOUBLE AS m FROM title_basics)
+    UNION ALL
+    SELECT 'title_basics', 'title_type', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT title_type AS v, len(v)::DOUBLE AS m FROM title_basics)
+    UNION ALL
+    SELECT 'title_basics', 'primary_title', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT primary_title AS v, len(v)::DOUBLE AS m FROM title_basics)
+    UNION ALL
+    SELECT 'title_basics', 'original_title', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT original_title AS v, len(v)::DOUBLE AS m FROM title_basics)
+    UNION ALL
+    SELECT 'title_basics', 'is_adult', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT is_adult AS v, v::DOUBLE AS m FROM title_basics)
+    UNION ALL
+    SELECT 'title_basics', 'start_year', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT start_year AS v, v::DOUBLE AS m FROM title_basics)
+    UNION ALL
+    SELECT 'title_basics', 'end_year', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT end_year AS v, v::DOUBLE AS m FROM title_basics)
+    UNION ALL
+    SELECT 'title_basics', 'runtime_minutes', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT runtime_minutes AS v, v::DOUBLE AS m FROM title_basics)
+    UNION ALL
+    SELECT 'title_basics', 'genres', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT genres AS v, len(v)::DOUBLE AS m FROM title_basics)
+    UNION ALL
+    SELECT 'title_ratings', 'tconst', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT tconst AS v, len(v)::DOUBLE AS m FROM title_ratings)
+    UNION ALL
+    SELECT 'title_ratings', 'average_rating', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT average_rating AS v, nullif(v, 'NaN')::DOUBLE AS m FROM title_ratings)
+    UNION ALL
+    SELECT 'title_ratings', 'num_votes', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT num_votes AS v, v::DOUBLE AS m FROM title_ratings)
+    UNION ALL
+    SELECT 'title_crew', 'tconst', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT tconst AS v, len(v)::DOUBLE AS m FROM title_crew)
+    UNION ALL
+    SELECT 'title_crew', 'directors', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT directors AS v, len(v)::DOUBLE AS m FROM title_crew)
+    UNION ALL
+    SELECT 'title_crew', 'writers', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT writers AS v, len(v)::DOUBLE AS m FROM title_crew)
+    UNION ALL
+    SELECT 'name_basics', 'nconst', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT nconst AS v, len(v)::DOUBLE AS m FROM name_basics)
+    UNION ALL
+    SELECT 'name_basics', 'primary_name', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT primary_name AS v, len(v)::DOUBLE AS m FROM name_basics)
+    UNION ALL
+    SELECT 'name_basics', 'birth_year', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT birth_year AS v, v::DOUBLE AS m FROM name_basics)
+    UNION ALL
+    SELECT 'name_basics', 'death_year', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT death_year AS v, v::DOUBLE AS m FROM name_basics)
+    UNION ALL
+    SELECT 'name_basics', 'primary_profession',
+        count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT primary_profession AS v, len(v)::DOUBLE AS m FROM name_basics)
+    UNION ALL
+    SELECT 'name_basics', 'known_for_titles', count(*), count(v), count(DISTINCT v), min(m), max(m)
+    FROM (SELECT known_for_titles AS v, len(v)::DOUBLE AS m FROM name_basics)
+) columns (table_name, column_name, row_count, filled, distinct_count, min_measure, max_measure)

@@ -1,5 +1,6 @@
 WITH named AS (
-    SELECT nconst, birth_year, regexp_replace(trim(lower(primary_name), ' '), ' +', ' ', 'g') AS name
+    SELECT nconst, birth_year,
+        regexp_replace(trim(lower(primary_name), ' '), ' +', ' ', 'g') AS name
     FROM current_people
     WHERE name <> ''
 ), pairs AS (

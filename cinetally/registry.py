@@ -15,7 +15,17 @@ from cinetally.quality import queries as quality
 from cinetally.sources import queries as sources
 from cinetally.streaming import queries as streaming
 
-_MODULES = (sources, plans, step_queries, maintenance, quality, analytics, network, models, streaming)
+_MODULES = (
+    sources,
+    plans,
+    step_queries,
+    maintenance,
+    quality,
+    analytics,
+    network,
+    models,
+    streaming,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member

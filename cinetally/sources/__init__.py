@@ -1 +1 @@
-"""Schemas, readers and writers: stored tables, raw text deliveries and published results."""
+"""Schemas and readers: stored tables, the raw lines of a delivery, and text files."""

@@ -4,12 +4,13 @@ A data folder holds ``<name>.parquet``, a file or a folder of files, for each st
 the raw lines of a delivery (``<name>_tsv``) and for the rating feed.
 """
 
-from collections.abc import Callable, Iterable
-from functools import cache, reduce
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.operators.ranking import last_listed
+from cinetally.operators.unions import stack
 from cinetally.sources.lines import check_lines
 from cinetally.sources.schemas import (
     CREW,
@@ -70,11 +71,6 @@ class Catalog:
         return self.map(lambda records, table: last_listed(records, table.key))
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames. Columns match by name, and are null where a frame lacks them."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
     return f"{data_dir}/{name}.parquet"

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.operators.ranking import number_slices
-from cinetally.sources import filesystem
 from cinetally.sources.catalog import Catalog
 from cinetally.sources.lines import check_lines, load_records
 from cinetally.sources.schemas import TABLES, Table
-from cinetally.sources.workspace import stage
+from cinetally.storage import filesystem
+from cinetally.storage.workspace import stage
 
 
 def locate_input(spark: SparkSession, folder: str, table: Table) -> str:

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cinetally.sources import filesystem
-from cinetally.sources.workspace import scratch_path, write_table
+from cinetally.storage import filesystem
+from cinetally.storage.workspace import scratch_path, write_table
 from cinetally.threads import run_together
 
 MARKER = "_COMMITTED"

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.sources.filesystem import make_temporary_folder
+from cinetally.storage.filesystem import make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -7,13 +7,15 @@ from cinetally.functions.periods import HOUR, period_no
 from cinetally.functions.predicates import Acclaim, has_usable_rating
 from cinetally.operators.joins import lookup_join
 from cinetally.operators.ranking import first_per_group
+from cinetally.operators.unions import stack
 from cinetally.plans.questions import ACCLAIM
-from cinetally.sources.catalog import stack
 from cinetally.streaming.feed import each_timely_batch
 from cinetally.streaming.job import Reader, StreamJob
 from cinetally.streaming.tables import BatchTable, KeyedTable
 
-STATE_SCHEMA = "update_id bigint, tconst string, updated_at timestamp, hour bigint, acclaimed boolean"
+STATE_SCHEMA = (
+    "update_id bigint, tconst string, updated_at timestamp, hour bigint, acclaimed boolean"
+)
 TURN_SCHEMA = f"{STATE_SCHEMA}, direction string"
 TURN_KEYS = ["tconst", "update_id"]
 

@@ -1,6 +1,6 @@
 """Bursts of rating updates on one title."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.periods import MINUTE, period_no
@@ -62,11 +62,12 @@ def _single_runs(updates: DataFrame, slot_seconds: int) -> DataFrame:
         "tconst",
         period_no("updated_at", slot_seconds).alias("slot"),
         F.lit(1).alias("update_count"),
-        *[value.alias(f"{end}_{name}") for end in ("first", "last") for name, value in figures.items()],
+        *[value.alias(f"first_{name}") for name, value in figures.items()],
+        *[value.alias(f"last_{name}") for name, value in figures.items()],
     )
 
 
-def _totals() -> dict:
+def _totals() -> dict[str, Column]:
     """The aggregates that make one run of several."""
     return {
         "length": F.sum("update_count"),

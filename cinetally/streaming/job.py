@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cinetally.sources.versions import VersionedFolder, output_folder
+from cinetally.storage.versions import VersionedFolder, output_folder
 
 # Enough to fill a large cluster, while a long backlog still gets commits to resume from.
 FILES_PER_BATCH = 10_000

@@ -16,7 +16,7 @@ from cinetally.sources.schemas import (
     TITLES,
     Table,
 )
-from cinetally.streaming import activity, alerts, bursts, catalog, ratings
+from cinetally.streaming import activity, alerts, bursts, ratings, records
 from cinetally.streaming.job import StreamJob
 
 
@@ -24,22 +24,22 @@ def stream_load_titles(spark: SparkSession, data_dir: str, **options) -> DataFra
     """Load title lines as they arrive into a table of current titles, quarantining bad lines."""
     with StreamJob(spark, **options) as job:
         lines = job.read(table_path(data_dir, f"{TITLES.name}_tsv"), LINE_SCHEMA)
-        read = catalog.keep_titles(job, lines)
+        read = records.keep_titles(job, lines)
     return read()
 
 
 def stream_genre_runtime_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep the runtime statistics per genre current while title records stream in."""
     with StreamJob(spark, **options) as job:
-        read = catalog.keep_genre_runtime_stats(job, _records(job, data_dir, TITLES))
+        read = records.keep_genre_runtime_stats(job, _arriving(job, data_dir, TITLES))
     return read()
 
 
 def stream_acclaimed_movies(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Emit acclaimed movies as titles and ratings arrive on two streams, whichever comes first."""
     with StreamJob(spark, **options) as job:
-        titles, rated = _records(job, data_dir, TITLES), _records(job, data_dir, RATINGS)
-        read = catalog.emit_acclaimed_movies(job, titles, rated)
+        titles, rated = _arriving(job, data_dir, TITLES), _arriving(job, data_dir, RATINGS)
+        read = records.emit_acclaimed_movies(job, titles, rated)
     return read()
 
 
@@ -47,8 +47,8 @@ def stream_prolific_crew(spark: SparkSession, data_dir: str, **options) -> DataF
     """Keep the list of prolific directors and writers current while crew records stream in."""
     stored = stored_catalog(spark, data_dir)
     with StreamJob(spark, **options) as job:
-        crew = _records(job, data_dir, CREW)
-        read = catalog.keep_prolific_crew(job, crew, stored.titles, stored.people)
+        crew = _arriving(job, data_dir, CREW)
+        read = records.keep_prolific_crew(job, crew, stored.titles, stored.people)
     return read()
 
 
@@ -90,7 +90,7 @@ def stream_rating_bursts(spark: SparkSession, data_dir: str, **options) -> DataF
     return read()
 
 
-def _records(job: StreamJob, data_dir: str, table: Table) -> DataFrame:
+def _arriving(job: StreamJob, data_dir: str, table: Table) -> DataFrame:
     return job.read(table_path(data_dir, table.name), table.stored_schema)
 
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.periods import decade_index
 from cinetally.functions.predicates import Releases, has_usable_rating
-from cinetally.operators.catalog import per_genre, with_rating
+from cinetally.functions.text import display_title
 from cinetally.operators.ranking import first_per_group
+from cinetally.operators.titles import per_genre, with_rating
 from cinetally.plans.questions import CLASSIC_RELEASES
-from cinetally.plans.steps import display_title
 from cinetally.streaming.job import Reader, StreamJob
 from cinetally.streaming.tables import INITIAL, BatchTable, KeyedTable
 
@@ -54,7 +54,8 @@ def keep_best_movies(
     schema = f"{MOVIE_SCHEMA}, {RATING_SCHEMA}"
     standings = KeyedTable(job.folder("standings"), schema, ["tconst"], _newest_first())
     leaders = BatchTable(job.folder("leaders"), LEADER_SCHEMA)
-    leaders.write(_best(per_genre(standings.upsert(with_rating(movies, ratings), INITIAL))), INITIAL)
+    stored = standings.upsert(with_rating(movies, ratings), INITIAL)
+    leaders.write(_best(per_genre(stored)), INITIAL)
 
     def rerank(batch: DataFrame, batch_id: int) -> None:
         updated = standings.upsert(movies.join(_newest_per_title(batch), "tconst"), batch_id)

@@ -10,7 +10,7 @@ from cinetally.operators.ranking import last_listed
 from cinetally.plans import questions, steps
 from cinetally.sources.lines import check_lines, invalid_lines, valid_records
 from cinetally.sources.schemas import TITLES
-from cinetally.sources.workspace import stage
+from cinetally.storage.workspace import stage
 from cinetally.streaming.job import Reader, StreamJob
 from cinetally.streaming.tables import BatchTable, KeyedTable
 
@@ -20,7 +20,8 @@ def keep_titles(job: StreamJob, lines: DataFrame) -> Reader:
     checked = check_lines(lines, TITLES)
     job.append(invalid_lines(checked, TITLES), "quarantine")
     records = valid_records(checked, TITLES)
-    titles = KeyedTable(job.folder("titles"), records.schema.toDDL(), ["tconst"], [F.desc("line_no")])
+    schema = records.schema.toNullable().toDDL()
+    titles = KeyedTable(job.folder("titles"), schema, ["tconst"], [F.desc("line_no")])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         titles.upsert(last_listed(batch, "tconst"), batch_id)

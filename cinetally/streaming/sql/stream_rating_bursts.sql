@@ -6,7 +6,8 @@ WITH gaps AS (
     FROM timely_updates
 ), runs AS (
     SELECT *,
-        count(*) FILTER (gap > 1800) OVER (PARTITION BY tconst ORDER BY updated_at, update_id) AS run
+        count(*) FILTER (gap > 1800) OVER (PARTITION BY tconst ORDER BY updated_at, update_id)
+            AS run
     FROM gaps
 )
 SELECT tconst, min(updated_at) AS first_at, max(updated_at) AS last_at, count(*) AS update_count,

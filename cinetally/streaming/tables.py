@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.ranking import first_per_group
-from cinetally.sources.versions import NUMBERS, VersionedFolder
+from cinetally.storage.versions import NUMBERS, VersionedFolder
 
 # The batch id for what a table holds before the first batch.
 INITIAL = -1

@@ -85,7 +85,8 @@ def _crew(random: Random) -> tuple:
 
 def _person(random: Random) -> tuple:
     fields = (PERSON_IDS, NAMES, [1950, 1950, 2012, None], [1940, 2012, None])
-    return (*map(random.choice, fields), _list(random, ["writer", "editor"]), _list(random, TITLE_IDS))
+    lists = (_list(random, ["writer", "editor"]), _list(random, TITLE_IDS))
+    return (*map(random.choice, fields), *lists)
 
 
 def _lines(random: Random, name: str, rows: list[tuple]) -> list[tuple]:

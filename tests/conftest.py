@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from cinetally.session import build_session
-from cinetally.sources import filesystem
+from cinetally.storage import filesystem
 from tests import awkward
 from tests.support import write_data_folder
 

@@ -8,10 +8,10 @@ from cinetally.analytics import estimates, queries
 from cinetally.analytics.partnerships import director_writer_pairs
 from cinetally.analytics.search import build_index, search_titles
 from cinetally.quality import queries as quality
-from cinetally.quality.duplicates import similar_people
+from cinetally.quality.similar_names import similar_people
 from cinetally.sources.catalog import current_catalog
 from cinetally.sources.schemas import TITLES
-from cinetally.sources.versions import VersionedFolder
+from cinetally.storage.versions import VersionedFolder
 from tests.support import assert_matches_sql, records, rows_of, select, title
 
 
@@ -33,7 +33,8 @@ def test_one_index_serves_any_search(spark, tmp_path):
     build_index(records(spark, TITLES, [title(f"tt{i}", n) for i, n in enumerate(names)]), index)
 
     def found(search, **options):
-        return [row.primary_title for row in sorted(search_titles(index, search, **options).collect())]
+        matches = search_titles(index, search, **options).orderBy("place")
+        return [row.primary_title for row in matches.collect()]
 
     assert found("NOIR") == ["Noir, noir!", "Été noir", "A long noir night"]
     assert found("noir, ÉTÉ", size=1) == ["Été noir"]

@@ -80,8 +80,9 @@ def test_ratings(spark):
 
 
 def test_the_field_count_comes_first_and_then_the_leftmost_fault(spark):
+    miscounted = ["", "\t\t", "tt1\t7.5", "tt1\t7.5\t", "\\N\tx\t1\tx"]
     expected = {
-        **dict.fromkeys(["", "\t\t", "tt1\t7.5", "tt1\t7.5\t", "\\N\tx\t1\tx"], ("field_count", None)),
+        **dict.fromkeys(miscounted, ("field_count", None)),
         "\\N\tx\ty": ("missing_required", "tconst"),
         "tt1\t\\N\ty": ("missing_required", "average_rating"),
         "tt1\tx\t\\N": ("bad_number", "average_rating"),
@@ -121,4 +122,5 @@ _LIST = st.none() | st.lists(_text("\t\r\n,\\", min_size=1), max_size=4)
 @given(st.lists(st.tuples(_TEXT, st.none() | _TEXT, _YEAR, _YEAR, _LIST, _LIST), min_size=5))
 def test_formatted_records_load_as_they_were(spark, people):
     formatted = records(spark, PEOPLE, people).select(format_line(PEOPLE))
-    assert_same_rows(load(spark, PEOPLE, [text for (text,) in rows_of(formatted)]), numbered(people))
+    loaded = load(spark, PEOPLE, [text for (text,) in rows_of(formatted)])
+    assert_same_rows(loaded, numbered(people))

@@ -10,7 +10,7 @@ from cinetally.sources.catalog import checked_delivery, current_catalog
 from cinetally.sources.lines import check_lines, invalid_lines, load_records, valid_records
 from cinetally.sources.schemas import CREW, RATINGS, TABLES, TITLES
 from cinetally.sources.text_files import check_folder
-from cinetally.sources.versions import VersionedFolder
+from cinetally.storage.versions import VersionedFolder
 from tests.support import assert_matches_sql, assert_same_rows, lines, records, rows_of, title
 
 
@@ -78,7 +78,7 @@ def test_the_credit_table_holds_the_inserted_and_kept_credits(spark, awkward_dat
 
 
 def test_refreshed_statistics_forget_replaced_titles_and_count_nothing_twice(spark, target):
-    stored = [title("tt1", runtime=300, genres=["War", "Noir"]), title("tt2", runtime=90, genres=["War"])]
+    stored = [title("tt1", "A", 1990, 300, ["War", "Noir"]), title("tt2", "B", 1990, 90, ["War"])]
     genre_stats.save_genre_stats(records(spark, TITLES, stored), target)
 
     def deliver(runtime):
@@ -96,7 +96,7 @@ def test_the_loaders_accept_an_export(spark, awkward_data, target):
     loaded = check_folder(spark, target.current()).map(load_records)
     current = current_catalog(spark, awkward_data)
     for table in TABLES:
-        # The format itself rounds ratings, and cannot tell a list's trailing empty element.
+        # The format keeps one decimal of a rating, and no trailing empty element of a list.
         lossy = ["line_no", "average_rating", *table.list_columns]
         assert_same_rows(loaded[table].drop(*lossy), current[table].drop(*lossy))
 

@@ -1,7 +1,6 @@
 """The models: accuracy on held-out titles, independence from them, and odd inputs."""
 
 from collections import defaultdict
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +9,7 @@ from cinetally.models import queries
 from cinetally.models.collaborators import recommend_writers
 from cinetally.models.regression import rating_regression
 from cinetally.sources.schemas import CREW, RATINGS, TITLES
-from cinetally.sources.versions import VersionedFolder
+from cinetally.storage.versions import VersionedFolder
 from tests.support import assert_same_rows, records, rows_of, select, title, write_data_folder
 
 # For each predictor: the name of the titles without a label, and every title's label.
@@ -38,16 +37,16 @@ def predict(spark, query, data_dir, output):
     known = {tconst for tconst, label in labels.items() if label is not None}
     held_out = {tconst for tconst in known if tconst[-1] in "05"}
     rows = rows_of(query(spark, data_dir, str(output)))
-    expected = [(t, "test") for t in held_out] + [(t, unlabelled_name) for t in labels.keys() - known]
-    assert_same_rows([row[:2] for row in rows], expected)
+    parts = dict.fromkeys(held_out, "test") | dict.fromkeys(labels.keys() - known, unlabelled_name)
+    assert_same_rows([row[:2] for row in rows], list(parts.items()))
     tested = [(predicted, labels[tconst]) for tconst, _, predicted in rows if tconst in held_out]
     scores = VersionedFolder(spark, str(output)).read("scores").first()
     return [labels[t] for t in known - held_out], tested, [row[2] for row in rows], scores
 
 
 def test_predicted_ratings(spark, data_dir, tmp_path):
-    training, tested, predicted, scores = predict(spark, queries.predict_ratings, data_dir, tmp_path)
-    assert all(1 <= rating <= 10 for rating in predicted)
+    training, tested, guesses, scores = predict(spark, queries.predict_ratings, data_dir, tmp_path)
+    assert all(1 <= rating <= 10 for rating in guesses)
     if len(training) >= 1000:
         guess, actual = np.array(tested).T
         model, constant = (np.sqrt(np.mean((g - actual) ** 2)) for g in (guess, np.mean(training)))
@@ -56,8 +55,8 @@ def test_predicted_ratings(spark, data_dir, tmp_path):
 
 
 def test_imputed_runtimes(spark, data_dir, tmp_path):
-    training, tested, predicted, scores = predict(spark, queries.impute_runtimes, data_dir, tmp_path)
-    assert all(1 <= minutes < np.inf for minutes in predicted)
+    training, tested, guesses, scores = predict(spark, queries.impute_runtimes, data_dir, tmp_path)
+    assert all(1 <= minutes < np.inf for minutes in guesses)
     if len(training) >= 1000:
         guess, actual = np.array(tested).T
         model, constant = (np.median(abs(g - actual)) for g in (guess, np.median(training)))
@@ -66,9 +65,9 @@ def test_imputed_runtimes(spark, data_dir, tmp_path):
 
 
 def test_predicted_genres(spark, data_dir, tmp_path):
-    training, tested, predicted, scores = predict(spark, queries.predict_genres, data_dir, tmp_path)
+    training, tested, guesses, scores = predict(spark, queries.predict_genres, data_dir, tmp_path)
     seen = [genre for genres in training for genre in genres]
-    assert set(predicted) <= set(seen)
+    assert set(guesses) <= set(seen)
     if len(training) >= 1000:
         commonest = max(set(seen), key=seen.count)
         model = np.mean([guess in actual for guess, actual in tested])
@@ -107,9 +106,9 @@ def test_the_labels_of_test_titles_influence_no_prediction(
 
 @pytest.mark.parametrize(
     ("query", "fallback"),
-    [(queries.predict_ratings, 5.5), (queries.impute_runtimes, 60.0), (queries.predict_genres, None)],
+    [(queries.predict_ratings, 5.5), (queries.impute_runtimes, 60), (queries.predict_genres, None)],
 )
-def test_predictors_answer_without_any_training_title(spark, tmp_path: Path, query, fallback):
+def test_predictors_answer_without_any_training_title(spark, tmp_path, query, fallback):
     titles = [(1, *title("tt10", "A", 2000, 90, ["War"])), (2, *title("tt11", kind=None))]
     data_dir = write_data_folder(tmp_path, title_basics=titles, title_ratings=[(1, "tt10", 8.0, 1)])
     assert [row[2] for row in rows_of(query(spark, data_dir))] == [fallback] * 2
@@ -165,7 +164,9 @@ def test_career_clusters(spark, data_dir):
     assert set(cluster) <= set(range(8))
 
     genres = sorted({genre for _, titles in careers for listed in titles for genre in listed})
-    profiles = np.array([[np.mean([g in t for t in titles]) for g in genres] for _, titles in careers])
+    profiles = np.array(
+        [np.mean([np.isin(genres, listed) for listed in titles], axis=0) for _, titles in careers]
+    )
     if len(np.unique(profiles, axis=0)) >= 100:
         assert set(cluster) == set(range(8))
         centres = np.array([profiles[cluster == number].mean(axis=0) for number in range(8)])
@@ -203,7 +204,7 @@ def test_a_director_who_knows_nearly_everybody_is_offered_the_rest(spark):
     assert rows_of(offers.drop("score")) == [("nmA", 1, "nmZ", "overall")]
 
 
-def test_recommendations_foresee_later_partners_better_than_popularity(spark, sample_data, tmp_path):
+def test_recommendations_foresee_partners_better_than_popularity(spark, sample_data, tmp_path):
     dated = "FROM current_titles titles JOIN {} rows USING (tconst) WHERE start_year {} 2010"
     past = write_data_folder(
         tmp_path,
@@ -222,6 +223,7 @@ def test_recommendations_foresee_later_partners_better_than_popularity(spark, sa
         GROUP BY nconst ORDER BY count(*) DESC, nconst LIMIT 5""",
         past,
     )
-    offers = rows_of(queries.recommend_collaborators(spark, past).select("director_id", "writer_id"))
+    recommended = queries.recommend_collaborators(spark, past)
+    offers = rows_of(recommended.select("director_id", "writer_id"))
     popular = {(director, writer) for director, _ in offers for (writer,) in busiest}
     assert len(new_pairs & set(offers)) > 1.5 * len(new_pairs & popular) > 0

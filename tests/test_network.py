@@ -140,9 +140,10 @@ def test_triangles_do_not_depend_on_which_crews_count_as_large(spark, awkward_da
     assert_matches_sql(result, queries.crew_triangles, awkward_data)
 
 
-@pytest.mark.parametrize("head_size", [2, 3])
-def test_related_titles_do_not_depend_on_the_head_size(spark, awkward_data, head_size):
-    result = related_titles(current_catalog(spark, awkward_data).crew, head_size=head_size)
+@pytest.mark.parametrize(("head", "busy"), [(2, 1000), (2, 0), (2, 8), (3, 6)])
+def test_related_titles_do_not_depend_on_how_crews_are_split(spark, awkward_data, head, busy):
+    crew = current_catalog(spark, awkward_data).crew
+    result = related_titles(crew, head_size=head, busy_crews=busy)
     assert_matches_sql(result, queries.related_titles, awkward_data)
 
 
@@ -153,11 +154,12 @@ def test_a_crew_with_billions_of_links_is_not_spelled_out(spark, tmp_path):
     assert rows_of(result) == [(others, others * (others - 1) // 2, 1.0)]
 
 
-def test_titles_that_all_share_two_people_are_not_paired_up(spark, tmp_path):
-    data_dir = crew_folder(tmp_path, [("A", "B", third) for third in range(60_000)])
+@pytest.mark.parametrize(("staff", "similarity"), [("AB", 2 / 4), ("ABCDEFGH", 8 / 10)])
+def test_titles_that_all_share_a_staff_are_not_paired_up(spark, tmp_path, staff, similarity):
+    data_dir = crew_folder(tmp_path, [(*staff, guest) for guest in range(60_000)])
     related = queries.related_titles(spark, data_dir).where("tconst = 'tt777'")
-    expected = enumerate(["tt0", "tt1", "tt10", "tt100", "tt1000"], 1)
-    assert_same_rows(related, [("tt777", place, other, 2, 0.5) for place, other in expected])
+    places = enumerate(["tt0", "tt1", "tt10", "tt100", "tt1000"], 1)
+    assert_same_rows(related, [("tt777", *place, len(staff), similarity) for place in places])
 
 
 def test_every_community_keeps_two_thirds_of_its_work_inside(spark, graph):

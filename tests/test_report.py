@@ -13,7 +13,7 @@ from cinetally.registry import QUERIES
 from cinetally.sources.lines import InvalidInputError, load_records
 from cinetally.sources.schemas import RATINGS, TITLES
 from cinetally.sources.text_files import check_folder
-from cinetally.sources.versions import VersionedFolder
+from cinetally.storage.versions import VersionedFolder
 from tests.support import INFINITY, NAN, physical_plan, records, rows_of, settings, title
 
 FILES = {
@@ -95,7 +95,8 @@ def catalog(spark, folder):
 
 
 def test_the_report_gives_the_profile_and_then_the_four_answers_in_order(spark, folder):
-    sections = {name: rows_of(rows) for name, rows in report_on_files(spark, folder).sections.items()}
+    report = report_on_files(spark, folder)
+    sections = {name: rows_of(rows) for name, rows in report.sections.items()}
     sections["acclaimed_movies"].sort()
     expected = {
         "table_profile": [
@@ -144,7 +145,8 @@ def test_the_questions_take_other_selections(catalog):
     assert rows_of(questions.best_movie_by_decade_genre(titles, ratings, television)) == [
         (9, "Crime", "Echo")
     ]
-    prolific = questions.prolific_crew(titles, catalog.crew, catalog.people, Releases(2009, 2022), 3)
+    wider = Releases(2009, 2022)
+    prolific = questions.prolific_crew(titles, catalog.crew, catalog.people, wider, min_movies=3)
     assert rows_of(prolific) == [("Ann", 3), ("Bo", 3)]
 
 
@@ -161,7 +163,7 @@ def test_repeated_ratings_multiply_compete_or_replace_as_asked(spark):
 
 
 def test_nan_is_never_acclaimed_and_only_wins_alone(spark):
-    rows = [title("tt1", "A", 1995, genres=["Drama", "War"]), title("tt2", "B", 1995, genres=["War"])]
+    rows = [title("tt1", "A", 1995, 90, ["Drama", "War"]), title("tt2", "B", 1995, 90, ["War"])]
     titles = records(spark, TITLES, rows)
     ratings = records(spark, RATINGS, [("tt1", NAN, 10**6), ("tt2", -INFINITY, 1), ("tt2", NAN, 1)])
     assert questions.acclaimed_movies(titles, ratings).isEmpty()

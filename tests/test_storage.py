@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cinetally.sources.versions import VersionedFolder
-from cinetally.sources.workspace import scratch_path, stage, stage_counted
+from cinetally.storage.versions import VersionedFolder
+from cinetally.storage.workspace import scratch_path, stage, stage_counted
 from tests.support import rows_of
 
 

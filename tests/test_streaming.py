@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from cinetally.sources.versions import VersionedFolder
+from cinetally.storage.versions import VersionedFolder
 from cinetally.streaming import queries
 from cinetally.streaming.tables import KeyedTable
 from tests import awkward

@@ -21,7 +21,8 @@ def test_lines_are_numbered_through_files_splits_and_compression(spark, tmp_path
     (tmp_path / "d.tsv.gz").write_bytes(gzip.compress(rating_lines(range(901, 1001)).encode()))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
         loaded = load_files(spark, str(tmp_path), RATINGS)
-    assert sorted(rows_of(loaded.select("line_no", "num_votes"))) == [(n, n) for n in range(1, 1001)]
+    numbers = rows_of(loaded.select("line_no", "num_votes"))
+    assert sorted(numbers) == [(number, number) for number in range(1, 1001)]
 
 
 def test_windows_line_ends_and_a_missing_last_one(spark, tmp_path):
