@@ -12,6 +12,9 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
+# To a second.
+MICROSECONDS = 1_000_000
+
 
 def decade_index(year: Column) -> Column:
     """The number of whole decades since 1900: 0 for 1909 and 9 for 1990."""
@@ -40,4 +43,4 @@ def week_start(moment: Column | str) -> Column:
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """The time from one timestamp to another in seconds, fractions included."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / 1_000_000
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROSECONDS

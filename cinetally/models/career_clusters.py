@@ -1,6 +1,6 @@
 """Kinds of career, by the genres that people work in."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,11 @@ from cinetally.storage.workspace import stage, stage_counted
 # Every profile and cluster centre has one number per genre, so their count is checked.
 MAX_GENRES = 2_000
 
+SEEDS = range(1, 6)
+
 
 def cluster_careers(
-    titles: DataFrame, crew: DataFrame, clusters: int = 8, min_titles: int = 3, seed: int = 1
+    titles: DataFrame, crew: DataFrame, clusters: int = 8, min_titles: int = 3
 ) -> DataFrame:
     """Give each person with enough titles a ``cluster_no`` from 0, by k-means on genre profiles.
 
@@ -29,13 +31,21 @@ def cluster_careers(
     if not people:
         return profiles.select("nconst", "title_count", F.lit(0).alias("cluster_no"))
     features = array_to_vector("profile")
-    distinct = stage(profiles.groupBy("profile").count())
-    means = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=0.002)
-    model = means.fit(distinct.withColumn("features", features))
+    distinct, points = stage_counted(profiles.groupBy("profile").count())
+    model = _fit(distinct.withColumn("features", features), clusters, min(clusters, points))
     assigned = model.transform(profiles.withColumn("features", features))
     return assigned.select("nconst", "title_count", F.col("prediction").alias("cluster_no"))
 
 
+def _fit(points: DataFrame, clusters: int, to_fill: int) -> KMeansModel:
+    """Fit k-means, from other starting centres in the rare case that a cluster ends up empty."""
+    for seed in SEEDS:
+        model = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=0.002).fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == to_fill:
+            break
+    return model
+
+
 def _profiles(made: DataFrame, min_titles: int) -> DataFrame:
     """(nconst, title_count, profile) from the (genres, members) of the titles."""
     genres = _genres(made)

@@ -1,6 +1,7 @@
 """The network as two staged tables with numeric ids, which the iterative jobs share."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,13 +50,8 @@ class Network:
 
         The merges are composed from the last and smallest one backwards.
         """
-        groups = None
-        for step in reversed([self.people.withColumn("parent", F.col("person")), *merges]):
-            if groups is not None:
-                later = groups.selectExpr("node AS parent", "parent AS root")
-                step = lookup_join(step, later, "parent", "left")
-                step = step.withColumn("parent", F.coalesce("root", "parent")).drop("root")
-            groups = step
+        alone = self.people.withColumn("parent", F.col("person"))
+        groups = reduce(_compose, reversed([alone, *merges]))
         return stage(groups.selectExpr("person", "nconst", "parent AS group"))
 
 
@@ -65,3 +61,10 @@ def name_groups(people: DataFrame, kind: str) -> DataFrame:
         F.min("nconst").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size")
     )
     return lookup_join(people.select("nconst", "group"), groups, "group").drop("group")
+
+
+def _compose(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``earlier``, with each parent moved on to wherever ``later`` merges it."""
+    onward = later.selectExpr("node AS parent", "parent AS root")
+    moved = lookup_join(earlier, onward, "parent", "left")
+    return moved.withColumn("parent", F.coalesce("root", "parent")).drop("root")

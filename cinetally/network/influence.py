@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.network.graph import Network
-from cinetally.operators.joins import lookup_join
+from cinetally.operators.joins import BROADCAST_ROWS, broadcast_if_few, lookup_join
 from cinetally.storage.workspace import stage
 
 # Iterations between two cuts of the lineage.
@@ -19,7 +19,10 @@ def page_rank(network: Network, iterations: int = 20, damping: float = 0.85) ->
     per seat, not one per link.
     """
     linked = network.people.where("strength > 0")
-    uniform = 1 / max(linked.count(), 1)
+    people = linked.count()
+    # While the ranks are few enough to be sent to the seats, these are grouped by crew only once.
+    seats = network.seats.repartition("crew") if people <= BROADCAST_ROWS else network.seats
+    uniform = 1 / max(people, 1)
     ranks = linked.select("person", F.lit(uniform).alias("influence"))
     share = F.col("influence") / F.col("strength")
     inflow = F.col("titles") * (F.sum("share").over(Window.partitionBy("crew")) - F.col("share"))
@@ -28,7 +31,7 @@ def page_rank(network: Network, iterations: int = 20, damping: float = 0.85) ->
         if iteration and iteration % STAGE_EVERY == 0:
             ranks = stage(ranks)
         ranks = (
-            lookup_join(network.seats, ranks, "person")
+            lookup_join(seats, broadcast_if_few(ranks, people), "person")
             .withColumn("share", share)
             .withColumn("inflow", inflow)
             .groupBy("person")

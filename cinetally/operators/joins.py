@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Up to this many rows of a few numbers, some tens of megabytes, are sent to every executor.
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_few(frame: DataFrame, at_most: int) -> DataFrame:

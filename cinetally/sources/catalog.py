@@ -8,6 +8,7 @@ from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cinetally.operators.ranking import last_listed
 from cinetally.operators.unions import stack
@@ -78,11 +79,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def stored_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     """All stored records, repeated ids included."""
-    return Catalog(
-        lambda table: spark.read.schema(table.stored_schema).parquet(
-            table_path(data_dir, table.name)
-        )
-    )
+    return Catalog(lambda table: _read(spark, data_dir, table.name, table.stored_schema))
 
 
 def current_catalog(spark: SparkSession, data_dir: str) -> Catalog:
@@ -92,11 +89,7 @@ def current_catalog(spark: SparkSession, data_dir: str) -> Catalog:
 
 def delivered_lines(spark: SparkSession, data_dir: str) -> Catalog:
     """The raw lines of the delivery."""
-    return Catalog(
-        lambda table: spark.read.schema(LINE_SCHEMA).parquet(
-            table_path(data_dir, f"{table.name}_tsv")
-        )
-    )
+    return Catalog(lambda table: _read(spark, data_dir, table.lines_name, LINE_SCHEMA))
 
 
 def checked_delivery(spark: SparkSession, data_dir: str) -> Catalog:
@@ -106,4 +99,8 @@ def checked_delivery(spark: SparkSession, data_dir: str) -> Catalog:
 
 def rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the rating feed so far, as a batch table."""
-    return spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, FEED_TABLE))
+    return _read(spark, data_dir, FEED_TABLE, FEED_SCHEMA)
+
+
+def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))

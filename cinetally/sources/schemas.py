@@ -37,6 +37,11 @@ class Table:
     def list_columns(self) -> list[str]:
         return [field.name for field in self.fields if field.dataType == TEXT_LIST]
 
+    @property
+    def lines_name(self) -> str:
+        """The name of the table that holds the raw lines of its delivery."""
+        return f"{self.name}_tsv"
+
     @property
     def file_stem(self) -> str:
         """How the names of its text files begin, as in ``title.basics.0003.tsv``."""

@@ -1,6 +1,9 @@
-"""Jobs that keep results current as files arrive.
+"""Results that are kept current as files arrive.
 
-Each resumes from its checkpoint, and its result is the same for any arrival order and any batch
-boundaries. That rules out watermarks by default: files can cover the same stretch of time, and a
-watermark would drop the timely rows of whichever file is read second.
+Each is a class over a :class:`~cinetally.streaming.job.StreamJob`. ``start`` sets its queries
+going, and ``read`` returns its table as last committed, in this or in any other application.
+
+A result is the same for any arrival order and any batch boundaries. That rules out watermarks:
+files can cover the same stretch of time, and a watermark would drop the timely rows of whichever
+file is read second.
 """

@@ -1,5 +1,7 @@
 """Hourly counts of rating updates by genre."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,45 +9,54 @@ from cinetally.functions.lists import clean_list
 from cinetally.functions.periods import HOUR, period_no
 from cinetally.operators.joins import lookup_join
 from cinetally.streaming.feed import each_timely_batch
-from cinetally.streaming.job import Reader, StreamJob
-from cinetally.streaming.tables import INITIAL, BatchTable, KeyedTable
+from cinetally.streaming.job import StreamJob
+from cinetally.streaming.tables import BatchTable, KeyedTable, frozen
 
+TITLE_HOUR_SCHEMA = "hour bigint, tconst string, count bigint"
 COUNT_SCHEMA = "hour bigint, genre string, update_count bigint, title_count bigint"
 
 
-def keep_hourly_activity(job: StreamJob, updates: DataFrame, titles: DataFrame) -> Reader:
-    """Keep the updates and the exact distinct titles per UTC hour and genre; null for no genre.
+class HourlyActivity:
+    """The updates and the exact distinct titles per UTC hour and genre; null for no genre.
 
     Only timely updates count, once each. A batch is reduced to its counts per hour and title,
     which is all that is left of a hot title, and those are added to the hours' totals. A title
     adds to an hour's ``title_count`` only if no earlier batch had it in that hour.
     """
-    genres = BatchTable(job.folder("genres"), "tconst string, genres array<string>").write(
-        titles.select("tconst", clean_list("genres").alias("genres")), INITIAL
-    )
-    title_hours = BatchTable(job.folder("title_hours"), "hour bigint, tconst string, count bigint")
-    counts = KeyedTable(job.folder("counts"), COUNT_SCHEMA, ["hour", "genre"])
 
-    def add(batch: DataFrame, batch_id: int) -> None:
+    def __init__(self, job: StreamJob):
+        self._job = job
+        self._title_hours = BatchTable(job.folder("title_hours"), TITLE_HOUR_SCHEMA)
+        self._counts = KeyedTable(job.folder("counts"), COUNT_SCHEMA, ["hour", "genre"])
+
+    def start(self, updates: DataFrame, titles: DataFrame) -> None:
+        """Follow the ``updates``. Genres count as they were in ``titles`` at the first start."""
+        listed = titles.select("tconst", clean_list("genres").alias("genres"))
+        genres = frozen(listed, self._job.folder("genres"))
+        each_timely_batch(self._job, updates, ["tconst", "updated_at"], partial(self._add, genres))
+
+    def read(self) -> DataFrame:
+        hour_start = F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start")
+        return self._counts.read().select(hour_start, "genre", "update_count", "title_count")
+
+    def _add(self, genres: DataFrame, batch: DataFrame, batch_id: int) -> None:
         hour = period_no("updated_at", HOUR).alias("hour")
-        fresh = title_hours.write(batch.groupBy(hour, "tconst").count(), batch_id)
+        fresh = self._title_hours.write(batch.groupBy(hour, "tconst").count(), batch_id)
         in_span = F.col("hour").between(*fresh.agg(F.min("hour"), F.max("hour")).first())
-        earlier = title_hours.read(before_batch=batch_id).where(in_span)
-        gains = _gains(fresh, earlier, genres.join(fresh, "tconst", "left_semi"))
-        totals = gains.unionByName(counts.read(in_span)).groupBy("hour", "genre")
+        earlier = self._title_hours.read(before_batch=batch_id).where(in_span)
+        gains = _gains(fresh, earlier, genres)
+        totals = gains.unionByName(self._counts.read(in_span)).groupBy("hour", "genre")
         sums = [F.sum(name).alias(name) for name in ("update_count", "title_count")]
-        counts.upsert(totals.agg(*sums), batch_id)
-
-    each_timely_batch(job, updates, ["tconst", "updated_at"], add)
-    hour_start = F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start")
-    return lambda: counts.read().select(hour_start, "genre", "update_count", "title_count")
+        self._counts.upsert(totals.agg(*sums), batch_id)
 
 
 def _gains(fresh: DataFrame, earlier: DataFrame, genres: DataFrame) -> DataFrame:
     """What each fresh (hour, tconst, count) adds to the totals of each of the title's genres."""
     counted = earlier.select("hour", "tconst", F.lit(True).alias("counted")).distinct()
     marked = fresh.join(counted, ["hour", "tconst"], "left")
-    return lookup_join(marked, genres, "tconst", "left").select(
+    # A small batch then filters the genres where they are scanned, and they are not shuffled whole.
+    needed = genres.join(fresh.select("tconst").distinct(), "tconst", "left_semi")
+    return lookup_join(marked, needed, "tconst", "left").select(
         "hour",
         F.explode_outer("genres").alias("genre"),
         F.col("count").alias("update_count"),

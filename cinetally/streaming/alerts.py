@@ -10,7 +10,7 @@ from cinetally.operators.ranking import first_per_group
 from cinetally.operators.unions import stack
 from cinetally.plans.questions import ACCLAIM
 from cinetally.streaming.feed import each_timely_batch
-from cinetally.streaming.job import Reader, StreamJob
+from cinetally.streaming.job import StreamJob
 from cinetally.streaming.tables import BatchTable, KeyedTable
 
 STATE_SCHEMA = (
@@ -20,58 +20,55 @@ TURN_SCHEMA = f"{STATE_SCHEMA}, direction string"
 TURN_KEYS = ["tconst", "update_id"]
 
 
-def keep_acclaim_alerts(job: StreamJob, updates: DataFrame, acclaim: Acclaim = ACCLAIM) -> Reader:
-    """Keep an alert, ``entered`` or ``left``, for each update that changes its title's state.
+class AcclaimAlerts:
+    """An alert, ``entered`` or ``left``, for each update that changes its title's state.
 
     Only timely updates on the rating scale count. One that arrives out of order can raise an alert
     in the past or withdraw one. So each batch goes over its titles again from its own earliest hour
     on, and takes their state before that from their last *turn*: an alert or their first update.
     """
-    journal = BatchTable(job.folder("journal"), STATE_SCHEMA)
-    turns = KeyedTable(job.folder("turns"), TURN_SCHEMA, TURN_KEYS)
-    alerts = KeyedTable(job.folder("alerts"), TURN_SCHEMA, TURN_KEYS)
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
+    def __init__(self, job: StreamJob, acclaim: Acclaim = ACCLAIM):
+        self._job = job
+        self._acclaim = acclaim
+        self._journal = BatchTable(job.folder("journal"), STATE_SCHEMA)
+        self._turns = KeyedTable(job.folder("turns"), TURN_SCHEMA, TURN_KEYS)
+        self._alerts = KeyedTable(job.folder("alerts"), TURN_SCHEMA, TURN_KEYS)
+
+    def start(self, updates: DataFrame) -> None:
+        columns = ["tconst", "updated_at", "average_rating", "num_votes"]
+        each_timely_batch(self._job, updates, columns, self._revise)
+
+    def read(self) -> DataFrame:
+        return self._alerts.read().select("update_id", "tconst", "updated_at", "direction")
+
+    def _revise(self, batch: DataFrame, batch_id: int) -> None:
         states = batch.where(has_usable_rating()).select(
             "update_id",
             "tconst",
             "updated_at",
             period_no("updated_at", HOUR).alias("hour"),
-            acclaim.condition().alias("acclaimed"),
+            self._acclaim.condition().alias("acclaimed"),
         )
-        fresh = journal.write(states, batch_id)
-        earlier = journal.read(before_batch=batch_id)
-        changes = turns.upsert(_changed_turns(fresh, earlier, turns), batch_id)
-        alerts.upsert(changes.where("direction IS NOT NULL"), batch_id)
-
-    each_timely_batch(job, updates, ["tconst", "updated_at", "average_rating", "num_votes"], revise)
-    return lambda: alerts.read().select("update_id", "tconst", "updated_at", "direction")
-
-
-def _changed_turns(fresh: DataFrame, journal: DataFrame, turns: KeyedTable) -> DataFrame:
-    """The turns that the fresh updates add or alter, and those they undo, marked ``deleted``."""
-    is_recent = F.col("hour") >= F.lit(fresh.agg(F.min("hour")).first()[0])
-    touched = fresh.select("tconst").distinct()
-
-    def of_touched(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, touched, "tconst", "left_semi")
+        fresh = self._journal.write(states, batch_id)
+        changes = self._turns.upsert(self._changed_turns(fresh, batch_id), batch_id)
+        self._alerts.upsert(changes.where("direction IS NOT NULL"), batch_id)
 
-    newest_first = [F.desc("updated_at"), F.desc("update_id")]
-    opening = first_per_group(of_touched(turns.read(~is_recent)), ["tconst"], newest_first)
-    states = stack([opening.drop("direction"), of_touched(journal.where(is_recent)), fresh])
-    now, before = _turns(states).where(is_recent), of_touched(turns.read(is_recent))
-    return (
-        now.withColumn("sign", F.lit(1))
-        .unionByName(before.withColumn("sign", F.lit(-1)))
-        .groupBy(*states.columns)
-        .agg(
-            F.max("direction").alias("direction"),
-            (F.sum("sign") < 0).alias("deleted"),
-            ((F.sum("sign") != 0) | (F.count("direction") == 1)).alias("changed"),
+    def _changed_turns(self, fresh: DataFrame, batch_id: int) -> DataFrame:
+        is_recent = F.col("hour") >= F.lit(fresh.agg(F.min("hour")).first()[0])
+        touched = fresh.select("tconst").distinct()
+        older_turns, recent_turns, recent_states = (
+            lookup_join(rows, touched, "tconst", "left_semi")
+            for rows in (
+                self._turns.read(~is_recent),
+                self._turns.read(is_recent),
+                self._journal.read(before_batch=batch_id).where(is_recent),
+            )
         )
-        .where("changed")
-        .drop("changed")
-    )
+        newest_first = [F.desc("updated_at"), F.desc("update_id")]
+        opening = first_per_group(older_turns, ["tconst"], newest_first).drop("direction")
+        revised = _turns(stack([opening, recent_states, fresh])).where(is_recent)
+        return _differences(recent_turns, revised)
 
 
 def _turns(states: DataFrame) -> DataFrame:
@@ -92,3 +89,16 @@ def _turns(states: DataFrame) -> DataFrame:
         .where("previous IS DISTINCT FROM acclaimed")
         .select(*states.columns, direction.alias("direction"))
     )
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The turns that are new or have become an alert, and those that are gone, as ``deleted``."""
+    update = [name for name in after.columns if name != "direction"]
+    old = before.selectExpr(*update, "direction AS old_direction", "true AS was_turn")
+    return (
+        old.join(after.withColumn("is_turn", F.lit(True)), update, "full")
+        .where("was_turn IS DISTINCT FROM is_turn OR old_direction IS DISTINCT FROM direction")
+        .selectExpr(
+            *update, "coalesce(direction, old_direction) AS direction", "is_turn IS NULL AS deleted"
+        )
+    )

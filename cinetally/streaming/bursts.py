@@ -3,14 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetally.functions.periods import MINUTE, period_no
+from cinetally.functions.periods import MICROSECONDS, MINUTE, period_no
 from cinetally.operators.joins import lookup_join
 from cinetally.streaming.feed import each_timely_batch
-from cinetally.streaming.job import Reader, StreamJob
+from cinetally.streaming.job import StreamJob
 from cinetally.streaming.tables import BatchTable, KeyedTable
 
-MICROSECONDS = 1_000_000
-
 # A run of updates is described by its length and its two ends. Times are epoch microseconds.
 RUN_SCHEMA = (
     "tconst string, update_count bigint, first_time bigint, first_id bigint, first_votes int, "
@@ -19,51 +17,52 @@ RUN_SCHEMA = (
 RUN_KEYS = ["tconst", "first_time"]
 
 
-def keep_rating_bursts(
-    job: StreamJob, updates: DataFrame, max_gap: int = 30 * MINUTE, min_updates: int = 5
-) -> Reader:
-    """Keep each title's runs of ``min_updates`` or more, no more than ``max_gap`` seconds apart.
+class RatingBursts:
+    """Each title's runs of ``min_updates`` or more updates at most ``max_gap`` seconds apart.
 
     Only timely updates count, once each. Those in the same slot of ``max_gap`` seconds always
     belong to one run, so a batch is first reduced to one row per title and slot, however hot the
     title. The slots are merged with the stored runs that they can touch, and may join two.
     """
-    slots = BatchTable(job.folder("slots"), RUN_SCHEMA)
-    runs = KeyedTable(job.folder("runs"), RUN_SCHEMA, RUN_KEYS)
-    bursts = KeyedTable(job.folder("bursts"), RUN_SCHEMA, RUN_KEYS)
-    gap = max_gap * MICROSECONDS
 
-    def extend(batch: DataFrame, batch_id: int) -> None:
-        fresh = slots.write(_joined(_single_runs(batch, max_gap), "slot"), batch_id)
+    def __init__(self, job: StreamJob, max_gap: int = 30 * MINUTE, min_updates: int = 5):
+        self._job = job
+        self._max_gap = max_gap
+        self._min_updates = min_updates
+        self._slots = BatchTable(job.folder("slots"), RUN_SCHEMA)
+        self._runs = KeyedTable(job.folder("runs"), RUN_SCHEMA, RUN_KEYS)
+        self._bursts = KeyedTable(job.folder("bursts"), RUN_SCHEMA, RUN_KEYS)
+
+    def start(self, updates: DataFrame) -> None:
+        each_timely_batch(self._job, updates, ["tconst", "updated_at", "num_votes"], self._extend)
+
+    def read(self) -> DataFrame:
+        return self._bursts.read().select(
+            "tconst",
+            F.timestamp_micros("first_time").alias("first_at"),
+            F.timestamp_micros("last_time").alias("last_at"),
+            "update_count",
+            (F.col("last_votes").cast("long") - F.col("first_votes")).alias("vote_change"),
+        )
+
+    def _extend(self, batch: DataFrame, batch_id: int) -> None:
+        gap = self._max_gap * MICROSECONDS
+        fresh = self._slots.write(_runs_per_slot(batch, self._max_gap), batch_id)
         reach = fresh.agg(F.min("first_time") - gap).first()[0]
-        recent = runs.read(F.col("last_time") >= F.lit(reach))
+        recent = self._runs.read(F.col("last_time") >= F.lit(reach))
         stored = lookup_join(recent, fresh.select("tconst").distinct(), "tconst", "left_semi")
-        changes = runs.upsert(_merge(stored, fresh, gap), batch_id)
-        bursts.upsert(changes.where(F.col("update_count") >= min_updates), batch_id)
-
-    each_timely_batch(job, updates, ["tconst", "updated_at", "num_votes"], extend)
-    return lambda: bursts.read().select(
-        "tconst",
-        F.timestamp_micros("first_time").alias("first_at"),
-        F.timestamp_micros("last_time").alias("last_at"),
-        "update_count",
-        (F.col("last_votes").cast("long") - F.col("first_votes")).alias("vote_change"),
-    )
-
-
-def _single_runs(updates: DataFrame, slot_seconds: int) -> DataFrame:
-    """Each update as a run of one."""
-    figures = {
-        "time": F.unix_micros("updated_at"),
-        "id": F.col("update_id"),
-        "votes": F.col("num_votes"),
-    }
-    return updates.select(
-        "tconst",
-        period_no("updated_at", slot_seconds).alias("slot"),
-        F.lit(1).alias("update_count"),
-        *[value.alias(f"first_{name}") for name, value in figures.items()],
-        *[value.alias(f"last_{name}") for name, value in figures.items()],
+        changes = self._runs.upsert(_merge(stored, fresh, gap), batch_id)
+        self._bursts.upsert(changes.where(F.col("update_count") >= self._min_updates), batch_id)
+
+
+def _runs_per_slot(updates: DataFrame, slot_seconds: int) -> DataFrame:
+    figures = {"time": "unix_micros(updated_at)", "id": "update_id", "votes": "num_votes"}
+    ends = [f"{sql} AS {end}_{name}" for end in ("first", "last") for name, sql in figures.items()]
+    return (
+        updates.selectExpr("*", "1 AS update_count", *ends)
+        .groupBy("tconst", period_no("updated_at", slot_seconds))
+        .agg(*[total.alias(name) for name, total in _totals().items()])
+        .selectExpr("tconst", "length AS update_count", "first.*", "last.*")
     )
 
 
@@ -76,11 +75,6 @@ def _totals() -> dict[str, Column]:
     }
 
 
-def _joined(runs: DataFrame, group: str) -> DataFrame:
-    joined = runs.groupBy("tconst", group).agg(*[t.alias(name) for name, t in _totals().items()])
-    return joined.selectExpr("tconst", "length AS update_count", "first.*", "last.*")
-
-
 def _merge(stored: DataFrame, fresh: DataFrame, gap: int) -> DataFrame:
     """The runs after merging, and the stored runs that another absorbed, marked ``deleted``."""
     # A stored run comes before a fresh one with the same start, and so keeps its key.

@@ -16,81 +16,94 @@ from cinetally.sources.schemas import (
     TITLES,
     Table,
 )
-from cinetally.streaming import activity, alerts, bursts, ratings, records
+from cinetally.streaming.activity import HourlyActivity
+from cinetally.streaming.alerts import AcclaimAlerts
+from cinetally.streaming.bursts import RatingBursts
 from cinetally.streaming.job import StreamJob
+from cinetally.streaming.ratings import BestMovies, CurrentRatings
+from cinetally.streaming.records import (
+    AcclaimedMovies,
+    CurrentTitles,
+    GenreRuntimeStats,
+    ProlificCrew,
+)
 
 
 def stream_load_titles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load title lines as they arrive into a table of current titles, quarantining bad lines."""
     with StreamJob(spark, **options) as job:
-        lines = job.read(table_path(data_dir, f"{TITLES.name}_tsv"), LINE_SCHEMA)
-        read = records.keep_titles(job, lines)
-    return read()
+        titles = CurrentTitles(job)
+        titles.start(job.read(table_path(data_dir, TITLES.lines_name), LINE_SCHEMA))
+    return titles.read()
 
 
 def stream_genre_runtime_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep the runtime statistics per genre current while title records stream in."""
     with StreamJob(spark, **options) as job:
-        read = records.keep_genre_runtime_stats(job, _arriving(job, data_dir, TITLES))
-    return read()
+        stats = GenreRuntimeStats(job)
+        stats.start(_records(job, data_dir, TITLES))
+    return stats.read()
 
 
 def stream_acclaimed_movies(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Emit acclaimed movies as titles and ratings arrive on two streams, whichever comes first."""
     with StreamJob(spark, **options) as job:
-        titles, rated = _arriving(job, data_dir, TITLES), _arriving(job, data_dir, RATINGS)
-        read = records.emit_acclaimed_movies(job, titles, rated)
-    return read()
+        movies = AcclaimedMovies(job)
+        movies.start(_records(job, data_dir, TITLES), _records(job, data_dir, RATINGS))
+    return movies.read()
 
 
 def stream_prolific_crew(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep the list of prolific directors and writers current while crew records stream in."""
     stored = stored_catalog(spark, data_dir)
     with StreamJob(spark, **options) as job:
-        crew = _arriving(job, data_dir, CREW)
-        read = records.keep_prolific_crew(job, crew, stored.titles, stored.people)
-    return read()
+        prolific = ProlificCrew(job)
+        prolific.start(_records(job, data_dir, CREW), stored.titles, stored.people)
+    return prolific.read()
 
 
 def stream_current_ratings(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep the ratings table current with the rating feed, setting bad updates aside."""
-    current = current_catalog(spark, data_dir)
     with StreamJob(spark, **options) as job:
-        read = ratings.keep_current_ratings(job, _feed(job, data_dir), current.ratings)
-    return read()
+        ratings = CurrentRatings(job)
+        ratings.start(_feed(job, data_dir), current_catalog(spark, data_dir).ratings)
+    return ratings.read()
 
 
 def stream_best_movies(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep the best movie of each decade and genre current while ratings rise and fall."""
     current = current_catalog(spark, data_dir)
     with StreamJob(spark, **options) as job:
-        read = ratings.keep_best_movies(job, _feed(job, data_dir), current.titles, current.ratings)
-    return read()
+        best = BestMovies(job)
+        best.start(_feed(job, data_dir), current.titles, current.ratings)
+    return best.read()
 
 
 def stream_acclaim_changes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Raise an alert whenever a title starts or stops being acclaimed."""
     with StreamJob(spark, **options) as job:
-        read = alerts.keep_acclaim_alerts(job, _feed(job, data_dir))
-    return read()
+        alerts = AcclaimAlerts(job)
+        alerts.start(_feed(job, data_dir))
+    return alerts.read()
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Count rating updates per hour and genre, free of repeated and overdue messages."""
-    titles = current_catalog(spark, data_dir).titles
     with StreamJob(spark, **options) as job:
-        read = activity.keep_hourly_activity(job, _feed(job, data_dir), titles)
-    return read()
+        activity = HourlyActivity(job)
+        activity.start(_feed(job, data_dir), current_catalog(spark, data_dir).titles)
+    return activity.read()
 
 
 def stream_rating_bursts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Detect bursts of updates on one title, a sign of sudden interest or organised voting."""
     with StreamJob(spark, **options) as job:
-        read = bursts.keep_rating_bursts(job, _feed(job, data_dir))
-    return read()
+        bursts = RatingBursts(job)
+        bursts.start(_feed(job, data_dir))
+    return bursts.read()
 
 
-def _arriving(job: StreamJob, data_dir: str, table: Table) -> DataFrame:
+def _records(job: StreamJob, data_dir: str, table: Table) -> DataFrame:
     return job.read(table_path(data_dir, table.name), table.stored_schema)
 
 

@@ -1,5 +1,7 @@
 """Keeping the current ratings, and the best movies by them, up to date with the rating feed."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,67 +11,81 @@ from cinetally.functions.text import display_title
 from cinetally.operators.ranking import first_per_group
 from cinetally.operators.titles import per_genre, with_rating
 from cinetally.plans.questions import CLASSIC_RELEASES
-from cinetally.streaming.job import Reader, StreamJob
-from cinetally.streaming.tables import INITIAL, BatchTable, KeyedTable
+from cinetally.streaming.job import StreamJob
+from cinetally.streaming.tables import INITIAL, BatchTable, KeyedTable, frozen
 
-RATING_SCHEMA = "average_rating float, num_votes int, updated_at timestamp, update_id bigint"
-MOVIE_SCHEMA = "tconst string, title string, decade int, genres array<string>"
+RATING_SCHEMA = (
+    "tconst string, average_rating float, num_votes int, updated_at timestamp, update_id bigint"
+)
+STANDING_SCHEMA = f"{RATING_SCHEMA}, title string, decade int, genres array<string>"
 LEADER_SCHEMA = "decade int, genre string, tconst string, title string, average_rating float"
 
 
-def keep_current_ratings(job: StreamJob, updates: DataFrame, ratings: DataFrame) -> Reader:
-    """Start from the stored ``ratings``, and keep each title's newest update in their place.
+class CurrentRatings:
+    """Each title's newest update, or its stored rating, with a null ``updated_at``, if it has none.
 
     Updates count however late they are. Those off the rating scale go to ``rejected``.
-    ``updated_at`` is null where the stored rating stands.
     """
-    schema = f"tconst string, {RATING_SCHEMA}"
-    table = KeyedTable(job.folder("ratings"), schema, ["tconst"], _newest_first())
-    table.upsert(ratings.select("tconst", "average_rating", "num_votes"), INITIAL)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(_newest_per_title(batch), batch_id)
+    def __init__(self, job: StreamJob):
+        self._job = job
+        self._table = KeyedTable(job.folder("ratings"), RATING_SCHEMA, ["tconst"], _newest_first())
+
+    def start(self, updates: DataFrame, ratings: DataFrame) -> None:
+        """Follow the ``updates``. The first start begins from the stored ``ratings``."""
+        self._table.upsert(ratings.select("tconst", "average_rating", "num_votes"), INITIAL)
+        self._job.append(updates.where(~has_usable_rating()), "rejected")
+        self._job.each_batch(_accepted(updates), "ratings", self._upsert)
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("update_id")
 
-    job.append(updates.where(~has_usable_rating()), "rejected")
-    job.each_batch(updates.where(has_usable_rating()), "ratings", upsert)
-    return lambda: table.read().drop("update_id")
+    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
+        self._table.upsert(_newest_per_title(batch), batch_id)
 
 
-def keep_best_movies(
-    job: StreamJob,
-    updates: DataFrame,
-    titles: DataFrame,
-    ratings: DataFrame,
-    releases: Releases = CLASSIC_RELEASES,
-) -> Reader:
-    """Keep the best-rated movie of each decade and genre; ties go by title, then by id.
+class BestMovies:
+    """The best-rated movie of each decade and genre; ties go by title, then by id.
 
     While no leader's rating falls, only a batch's own movies can challenge the leaders. When one
     falls, any movie may take its place, and the leaders are chosen from all standings again.
     """
-    contenders = titles.where(releases.condition()).select(
-        "tconst", display_title(), decade_index(F.col("start_year")).alias("decade"), "genres"
-    )
-    movies = BatchTable(job.folder("movies"), MOVIE_SCHEMA).write(contenders, INITIAL)
-    schema = f"{MOVIE_SCHEMA}, {RATING_SCHEMA}"
-    standings = KeyedTable(job.folder("standings"), schema, ["tconst"], _newest_first())
-    leaders = BatchTable(job.folder("leaders"), LEADER_SCHEMA)
-    stored = standings.upsert(with_rating(movies, ratings), INITIAL)
-    leaders.write(_best(per_genre(stored)), INITIAL)
-
-    def rerank(batch: DataFrame, batch_id: int) -> None:
-        updated = standings.upsert(movies.join(_newest_per_title(batch), "tconst"), batch_id)
-        previous = leaders.read_last()
-        news = previous.join(updated.selectExpr("tconst", "average_rating AS new_rating"), "tconst")
+
+    def __init__(self, job: StreamJob, releases: Releases = CLASSIC_RELEASES):
+        self._job = job
+        self._releases = releases
+        self._leaders = BatchTable(job.folder("leaders"), LEADER_SCHEMA)
+        self._standings = KeyedTable(
+            job.folder("standings"), STANDING_SCHEMA, ["tconst"], _newest_first()
+        )
+
+    def start(self, updates: DataFrame, titles: DataFrame, ratings: DataFrame) -> None:
+        """Follow the ``updates``. Titles and ratings count as they were at the first start."""
+        contenders = titles.where(self._releases.condition()).select(
+            "tconst", display_title(), decade_index(F.col("start_year")).alias("decade"), "genres"
+        )
+        movies = frozen(contenders, self._job.folder("movies"))
+        stored = self._standings.upsert(with_rating(movies, ratings), INITIAL)
+        self._leaders.write(_best(per_genre(stored)), INITIAL)
+        self._job.each_batch(_accepted(updates), "leaders", partial(self._rerank, movies))
+
+    def read(self) -> DataFrame:
+        return self._leaders.read_last()
+
+    def _rerank(self, movies: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        updated = self._standings.upsert(movies.join(_newest_per_title(batch), "tconst"), batch_id)
+        leaders, standings = self.read(), self._standings.read()
+        news = leaders.join(updated.selectExpr("tconst", "average_rating AS new_rating"), "tconst")
         if news.where("new_rating < average_rating").isEmpty():
-            challengers = per_genre(standings.read().join(updated, "tconst", "left_semi"))
-            entries = previous.union(challengers.select(*previous.columns))
+            challengers = per_genre(standings.join(updated, "tconst", "left_semi"))
+            entries = leaders.union(challengers.select(*leaders.columns))
         else:
-            entries = per_genre(standings.read())
-        leaders.write(_best(entries), batch_id)
+            entries = per_genre(standings)
+        self._leaders.write(_best(entries), batch_id)
+
 
-    job.each_batch(updates.where(has_usable_rating()), "leaders", rerank)
-    return leaders.read_last
+def _accepted(updates: DataFrame) -> DataFrame:
+    return updates.where(has_usable_rating()).drop("published_at")
 
 
 def _newest_first() -> list[Column]:
@@ -77,7 +93,7 @@ def _newest_first() -> list[Column]:
 
 
 def _newest_per_title(updates: DataFrame) -> DataFrame:
-    return first_per_group(updates.drop("published_at"), ["tconst"], _newest_first())
+    return first_per_group(updates, ["tconst"], _newest_first())
 
 
 def _best(entries: DataFrame) -> DataFrame:

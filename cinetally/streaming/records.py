@@ -1,7 +1,4 @@
-"""Loading titles and answering the catalogue questions while the records stream in.
-
-Each function starts its queries on the job and returns a reader of the table that they keep.
-"""
+"""Loading titles and answering the catalogue questions while the records stream in."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,68 +7,105 @@ from cinetally.operators.ranking import last_listed
 from cinetally.plans import questions, steps
 from cinetally.sources.lines import check_lines, invalid_lines, valid_records
 from cinetally.sources.schemas import TITLES
-from cinetally.storage.workspace import stage
-from cinetally.streaming.job import Reader, StreamJob
-from cinetally.streaming.tables import BatchTable, KeyedTable
+from cinetally.streaming.job import StreamJob
+from cinetally.streaming.tables import BatchTable, KeyedTable, frozen
+
+STATS_SCHEMA = (
+    "genre string, runtime_count bigint, avg_runtime float, min_runtime int, max_runtime int"
+)
+MATCH_SCHEMA = "title_line_no bigint, rating_line_no bigint, tconst string, title string"
+
+
+class CurrentTitles:
+    """Each title's valid line with the highest ``line_no``. Bad lines go to ``quarantine``."""
+
+    def __init__(self, job: StreamJob):
+        self._job = job
+        schema = TITLES.stored_schema.toDDL()
+        self._titles = KeyedTable(job.folder("titles"), schema, ["tconst"], [F.desc("line_no")])
 
+    def start(self, lines: DataFrame) -> None:
+        checked = check_lines(lines, TITLES)
+        self._job.append(invalid_lines(checked, TITLES), "quarantine")
+        self._job.each_batch(valid_records(checked, TITLES), "titles", self._upsert)
 
-def keep_titles(job: StreamJob, lines: DataFrame) -> Reader:
-    """Keep each title's valid line with the highest ``line_no``, and ``quarantine`` bad lines."""
-    checked = check_lines(lines, TITLES)
-    job.append(invalid_lines(checked, TITLES), "quarantine")
-    records = valid_records(checked, TITLES)
-    schema = records.schema.toNullable().toDDL()
-    titles = KeyedTable(job.folder("titles"), schema, ["tconst"], [F.desc("line_no")])
+    def read(self) -> DataFrame:
+        return self._titles.read()
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        titles.upsert(last_listed(batch, "tconst"), batch_id)
+    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
+        self._titles.upsert(last_listed(batch, "tconst"), batch_id)
 
-    job.each_batch(records, "titles", upsert)
-    return titles.read
 
+class GenreRuntimeStats:
+    """The runtime statistics of each genre. The stream's state is a few numbers per genre."""
 
-def keep_genre_runtime_stats(job: StreamJob, titles: DataFrame) -> Reader:
-    """Keep the runtime statistics of each genre. The state is four numbers per genre."""
-    stats = steps.runtime_stats(steps.genre_runtimes(titles), "genre")
-    table = BatchTable(job.folder("genre_stats"), stats.schema.toDDL())
-    job.each_batch(stats, "genre_stats", table.write, "complete")
-    return table.read_last
+    def __init__(self, job: StreamJob):
+        self._job = job
+        self._stats = BatchTable(job.folder("genre_stats"), STATS_SCHEMA)
 
+    def start(self, titles: DataFrame) -> None:
+        stats = steps.runtime_stats(steps.genre_runtimes(titles), "genre")
+        self._job.each_batch(stats, "genre_stats", self._replace, "complete")
 
-def emit_acclaimed_movies(job: StreamJob, titles: DataFrame, ratings: DataFrame) -> Reader:
-    """Append each match of a movie and an acclaimed rating, however far apart the two arrive.
+    def read(self) -> DataFrame:
+        return self._stats.read_last()
+
+    def _replace(self, stats: DataFrame, batch_id: int) -> None:
+        if self._stats.last_batch_id() < batch_id:
+            self._stats.write(stats, batch_id)
+        else:
+            # A replayed batch must still be computed, or the aggregation would not save its state.
+            stats.write.format("noop").mode("append").save()
+
+
+class AcclaimedMovies:
+    """Each match of a movie and an acclaimed rating, however far apart the two arrive.
 
     Both streams are filtered first, so only the rows that can match are held in state.
     """
-    return job.append(questions.acclaimed_matches(titles, ratings), "matches")
 
+    def __init__(self, job: StreamJob):
+        self._job = job
+
+    def start(self, titles: DataFrame, ratings: DataFrame) -> None:
+        self._job.append(questions.acclaimed_matches(titles, ratings), "matches")
 
-def keep_prolific_crew(
-    job: StreamJob,
-    crew: DataFrame,
-    titles: DataFrame,
-    people: DataFrame,
-    min_movies: int = questions.PROLIFIC_MOVIES,
-) -> Reader:
-    """Keep the names with at least ``min_movies`` recent movies; titles and people are fixed.
+    def read(self) -> DataFrame:
+        return self._job.spark.read.schema(MATCH_SCHEMA).parquet(self._job.folder("matches").root)
 
-    The joins run inside each batch, where adaptive execution can split a very busy person. Only
-    credits not seen before raise a count, and only the counts that rise are written.
+
+class ProlificCrew:
+    """The names with at least ``min_movies`` recent movies, as crew records arrive.
+
+    Only credits not seen before raise a count, and only the counts that rise are written. The
+    joins run inside each batch, where adaptive execution can split a very busy person.
     """
-    movie_ids = stage(steps.release_ids(titles, questions.RECENT_RELEASES))
-    names = stage(steps.names_borne(people))
-    seen = BatchTable(job.folder("credits"), "name string, tconst string")
-    counts = KeyedTable(job.folder("counts"), "name string, movie_count int", ["name"])
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        credits = steps.named_credits(steps.crew_of(batch, movie_ids), names)
-        known = seen.read(before_batch=batch_id).join(
-            batch.select("tconst").distinct(), "tconst", "left_semi"
-        )
-        unseen = credits.select(*known.columns).distinct().join(known, known.columns, "left_anti")
-        gains = steps.movies_per_name(seen.write(unseen, batch_id))
-        totals = gains.union(counts.read().join(gains, "name", "left_semi")).groupBy("name")
-        counts.upsert(totals.agg(F.sum("movie_count").cast("int").alias("movie_count")), batch_id)
 
-    job.each_batch(crew, "counts", count)
-    return lambda: counts.read(F.col("movie_count") >= min_movies)
+    def __init__(self, job: StreamJob, min_movies: int = questions.PROLIFIC_MOVIES):
+        self._job = job
+        self._min_movies = min_movies
+        self._credits = BatchTable(job.folder("credits"), "tconst string, name string")
+        self._counts = KeyedTable(job.folder("counts"), "name string, movie_count int", ["name"])
+
+    def start(self, crew: DataFrame, titles: DataFrame, people: DataFrame) -> None:
+        """Follow the ``crew`` stream. Titles and people count as they were at the first start."""
+        recent = steps.release_ids(titles, questions.RECENT_RELEASES)
+        movie_ids = frozen(recent, self._job.folder("movie_ids"))
+        names = frozen(steps.names_borne(people), self._job.folder("names"))
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            credits = steps.named_credits(steps.crew_of(batch, movie_ids), names)
+            self._add(credits, batch.select("tconst").distinct(), batch_id)
+
+        self._job.each_batch(crew, "counts", handle)
+
+    def read(self) -> DataFrame:
+        return self._counts.read(F.col("movie_count") >= self._min_movies)
+
+    def _add(self, credits: DataFrame, title_ids: DataFrame, batch_id: int) -> None:
+        known = self._credits.read(before_batch=batch_id).join(title_ids, "tconst", "left_semi")
+        unseen = credits.select(*known.columns).distinct().join(known, known.columns, "left_anti")
+        gains = steps.movies_per_name(self._credits.write(unseen, batch_id))
+        before = self._counts.read().join(gains, "name", "left_semi")
+        total = F.sum("movie_count").cast("int").alias("movie_count")
+        self._counts.upsert(gains.union(before).groupBy("name").agg(total), batch_id)

@@ -29,9 +29,6 @@ class BatchTable:
         if path is None:
             with self._folder.new_version(number) as path:
                 rows.write.parquet(f"{path}/rows")
-        elif batch_id != INITIAL:
-            # Stateful operators only commit their state if the batch is consumed.
-            rows.write.format("noop").mode("append").save()
         return self._folder.spark.read.schema(self._schema).parquet(f"{path}/rows")
 
     def last_batch_id(self) -> int:
@@ -91,3 +88,8 @@ class KeyedTable:
         base_id = self._base.last_batch_id()
         rows = self._base.read(base_id).union(self._changes.read(base_id + 1)).where(where)
         return first_per_group(rows, self._keys, self._order).where("deleted IS NOT TRUE")
+
+
+def frozen(rows: DataFrame, folder: VersionedFolder) -> DataFrame:
+    """A fixed input of a stream: computed at the first start, and read back at every later one."""
+    return BatchTable(folder, rows.schema.toDDL()).write(rows, INITIAL)

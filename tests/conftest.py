@@ -54,14 +54,18 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture
-def crash_before_commit(monkeypatch):
-    """A function that makes the next commit of a path containing the given text fail, once."""
-    touch, pending = filesystem.touch, []
+def crash_at_commit(monkeypatch):
+    """A function that arranges one failure, just before or after a matching path is committed."""
+    touch = filesystem.touch
 
-    def failing_touch(spark, file):
-        if pending and pending[0] in file:
-            raise OSError(f"crash at {pending.pop()}")
-        touch(spark, file)
+    def arrange(path_part: str, committed: bool = False) -> None:
+        def failing_touch(spark, file):
+            if path_part not in file or committed:
+                touch(spark, file)
+            if path_part in file:
+                monkeypatch.setattr(filesystem, "touch", touch)
+                raise OSError(f"crash at {path_part}")
 
-    monkeypatch.setattr(filesystem, "touch", failing_touch)
-    return pending.append
+        monkeypatch.setattr(filesystem, "touch", failing_touch)
+
+    return arrange

@@ -77,7 +77,10 @@ def add_file(folder: Path, name: str, rows: Iterable[tuple]) -> None:
     table_folder = folder / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     number = len(list(table_folder.iterdir()))
-    pq.write_table(arrow_table(name, rows), table_folder / f"part-{number}.parquet")
+    # A running stream must never see a half-written file; it ignores hidden ones.
+    hidden = table_folder / ".incoming"
+    pq.write_table(arrow_table(name, rows), hidden)
+    hidden.rename(table_folder / f"part-{number}.parquet")
 
 
 def write_data_folder(folder: Path, files: int = 1, **tables: list[tuple]) -> str:

@@ -20,9 +20,9 @@ def target(spark, tmp_path):
 
 
 def test_a_file_load_resumes_after_a_crash_and_adds_no_file_twice(
-    spark, awkward_data, target, crash_before_commit
+    spark, awkward_data, target, crash_at_commit
 ):
-    crash_before_commit("title_crew")
+    crash_at_commit("title_crew")
     with pytest.raises(OSError):
         queries.strict_file_load(spark, awkward_data, target.root)
     assert file_load.loaded_records(target, CREW).isEmpty()
@@ -58,10 +58,10 @@ def test_merging_titles_again_changes_nothing(spark, awkward_data, target):
 
 
 def test_a_failed_merge_leaves_the_previous_titles(
-    spark, awkward_data, tiny_data, target, crash_before_commit
+    spark, awkward_data, tiny_data, target, crash_at_commit
 ):
     before = rows_of(queries.upsert_titles(spark, awkward_data, target.root))
-    crash_before_commit(target.root)
+    crash_at_commit(target.root)
     with pytest.raises(OSError):
         queries.upsert_titles(spark, tiny_data, target.root)
     assert_same_rows(target.read("records"), before)

@@ -1,13 +1,17 @@
 """The streaming jobs over several batches, out of order, and across crashes and restarts."""
 
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from cinetally.sources.schemas import LINE_SCHEMA
 from cinetally.storage.versions import VersionedFolder
 from cinetally.streaming import queries
+from cinetally.streaming.job import StreamJob
+from cinetally.streaming.records import CurrentTitles
 from cinetally.streaming.tables import KeyedTable
 from tests import awkward
 from tests.support import (
@@ -55,9 +59,7 @@ SET_ASIDE = {
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_shuffled_batches_a_stop_and_a_crash_change_nothing(
-    spark, tmp_path, crash_before_commit, job
-):
+def test_shuffled_batches_stops_and_crashes_change_nothing(spark, tmp_path, crash_at_commit, job):
     streamed, last_table = JOBS[job]
     tables = awkward.tables(seed=2)
     first_quarter = {name: tables[name][::4] for name in streamed}
@@ -70,8 +72,8 @@ def test_shuffled_batches_a_stop_and_a_crash_change_nothing(
     for name in streamed:
         for quarter in (1, 2, 3):
             add_file(Path(data_dir), name, tables[name][quarter::4])
-    if last_table:
-        crash_before_commit(f"/out/{last_table}/{3:012d}")
+    for version, committed in [(2, True), (3, False)] if last_table else []:
+        crash_at_commit(f"/out/{last_table}/{version:012d}", committed)
         with pytest.raises(StreamingQueryException, match="crash"):
             run()
     assert_matches_sql(run(), job, data_dir)
@@ -126,6 +128,21 @@ def test_a_late_update_joins_two_bursts_and_a_repeat_does_not_count(spark, tmp_p
     assert feed.deliver(updates[2]) == joined
 
 
+def test_a_running_job_picks_up_new_files_and_can_be_read_meanwhile(spark, tmp_path):
+    data, output = Path(write_data_folder(tmp_path / "data")), str(tmp_path / "out")
+    onlooker = CurrentTitles(StreamJob(spark, output))
+    with StreamJob(spark, output, interval="200 milliseconds") as job:
+        CurrentTitles(job).start(job.read(f"{data}/title_basics_tsv.parquet", LINE_SCHEMA))
+        assert onlooker.read().isEmpty()
+        add_file(data, "title_basics_tsv", [(1, "a.tsv", "tt1\tmovie\tA\tA\t0\t1990\t1\t90\tWar")])
+        deadline = time.monotonic() + 60
+        while onlooker.read().isEmpty() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        job.stop()
+    assert rows_of(onlooker.read().select("tconst")) == [("tt1",)]
+    assert not spark.streams.active
+
+
 def test_a_keyed_table_reads_the_same_before_and_after_merging_its_changes(spark, tmp_path):
     schema = "key string, value int"
     table = KeyedTable(VersionedFolder(spark, str(tmp_path)), schema, ["key"], merge_every=2)
