@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from cinetally.plans.report import report_on_files
 from cinetally.registry import QUERIES
 from cinetally.session import build_session
-from cinetally.sources.lines import InvalidInputError, invalid_lines
+from cinetally.sources.lines import InvalidInputError, invalid_lines, require_valid
+from cinetally.sources.schemas import TABLES
 from cinetally.sources.text_files import check_folder
 from cinetally.storage.versions import VersionedFolder
 
@@ -36,10 +37,11 @@ def _report(arguments: argparse.Namespace) -> None:
 
 
 def _validate(arguments: argparse.Namespace) -> None:
-    invalid = check_folder(build_session(), arguments.folder).stack(invalid_lines)
-    _deliver({"invalid_lines": invalid.orderBy("table_name", "line_no")}, arguments)
-    if count := invalid.count():
-        raise InvalidInputError(f"{arguments.folder} has {count} invalid line(s)")
+    checked = check_folder(build_session(), arguments.folder)
+    invalid = checked.stack(invalid_lines).orderBy("table_name", "line_no")
+    _deliver({"invalid_lines": invalid}, arguments)
+    for table in TABLES:
+        require_valid(checked[table], table)
 
 
 def _run(arguments: argparse.Namespace) -> None:

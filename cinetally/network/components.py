@@ -36,6 +36,7 @@ def _parents(edges: DataFrame, seed: int) -> DataFrame:
     first_end = f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS first_end"
     steps = (
         edges.selectExpr(first_end, "explode(array(a, b)) AS node")
+        .where("node IS NOT NULL")  # Spark would add this on one side only, and scan twice.
         .groupBy("node")
         .agg(F.expr(f"min_by(first_end, xxhash64(first_end, {seed})) AS step"))
     )

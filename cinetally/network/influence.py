@@ -20,8 +20,10 @@ def page_rank(network: Network, iterations: int = 20, damping: float = 0.85) ->
     """
     linked = network.people.where("strength > 0")
     people = linked.count()
-    # While the ranks are few enough to be sent to the seats, these are grouped by crew only once.
-    seats = network.seats.repartition("crew") if people <= BROADCAST_ROWS else network.seats
+    seats = network.seats
+    if people <= BROADCAST_ROWS:
+        # The ranks can be sent to the seats, which then need grouping by crew only once.
+        seats = seats.repartition(seats.sparkSession.sparkContext.defaultParallelism, "crew")
     uniform = 1 / max(people, 1)
     ranks = linked.select("person", F.lit(uniform).alias("influence"))
     share = F.col("influence") / F.col("strength")

@@ -4,6 +4,7 @@ Spark's CSV reader cannot do this job. It treats quotes as special, reads an emp
 skips blank lines, and does not check the columns that a query leaves out.
 """
 
+from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,14 @@ class InvalidInputError(ValueError):
     """A strict load met a line that it cannot accept."""
 
 
+@dataclass(frozen=True)
+class Load:
+    """The typed ``records`` of the valid lines, and the ``rejected`` lines with their reasons."""
+
+    records: DataFrame
+    rejected: DataFrame
+
+
 def raw_fields(lines: DataFrame, table: Table) -> DataFrame:
     """Each line's fields as written, under their column names; null where the line is short."""
     split = lines.select("line_no", split_fields(F.col("line_text")).alias("fields"))
@@ -78,15 +87,11 @@ def require_valid(checked: DataFrame, table: Table) -> None:
         )
 
 
-def load_records(checked: DataFrame, table: Table, strict: bool = True) -> DataFrame:
-    """The typed records of checked lines.
-
-    A strict load fails if any line is invalid. A lenient one sets such lines aside, and
-    :func:`invalid_lines` lists them.
-    """
+def load_lines(checked: DataFrame, table: Table, strict: bool = True) -> Load:
+    """Load checked lines. A strict load fails on any invalid one; a lenient load sets it aside."""
     if strict:
         require_valid(checked, table)
-    return valid_records(checked, table)
+    return Load(valid_records(checked, table), invalid_lines(checked, table))
 
 
 def profile_lines(checked: DataFrame, table: Table) -> DataFrame:

@@ -5,28 +5,28 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.fields import null_if_marker, parse_number, split_list
 from cinetally.sources.catalog import checked_delivery, delivered_lines
-from cinetally.sources.lines import invalid_lines, load_records, profile_lines, raw_fields
+from cinetally.sources.lines import invalid_lines, load_lines, profile_lines, raw_fields
 from cinetally.sources.schemas import CREW, FLOAT, INTEGER, PEOPLE, RATINGS, TITLES
 
 
 def load_title_basics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered titles as typed records; invalid lines are set aside."""
-    return load_records(checked_delivery(spark, data_dir).titles, TITLES, strict=False)
+    return load_lines(checked_delivery(spark, data_dir).titles, TITLES, strict=False).records
 
 
 def load_title_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered ratings as typed records; invalid lines are set aside."""
-    return load_records(checked_delivery(spark, data_dir).ratings, RATINGS, strict=False)
+    return load_lines(checked_delivery(spark, data_dir).ratings, RATINGS, strict=False).records
 
 
 def load_title_crew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered director and writer lists as typed records; invalid lines are set aside."""
-    return load_records(checked_delivery(spark, data_dir).crew, CREW, strict=False)
+    return load_lines(checked_delivery(spark, data_dir).crew, CREW, strict=False).records
 
 
 def load_name_basics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered people as typed records; invalid lines are set aside."""
-    return load_records(checked_delivery(spark, data_dir).people, PEOPLE, strict=False)
+    return load_lines(checked_delivery(spark, data_dir).people, PEOPLE, strict=False).records
 
 
 def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinetally.operators.ranking import number_slices
 from cinetally.sources.catalog import Catalog
-from cinetally.sources.lines import check_lines, load_records
+from cinetally.sources.lines import Load, check_lines, load_lines
 from cinetally.sources.schemas import TABLES, Table
 from cinetally.storage import filesystem
 from cinetally.storage.workspace import stage
@@ -43,9 +43,9 @@ def check_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return numbered.withColumnRenamed("position", "line_no").drop(*split)
 
 
-def load_files(spark: SparkSession, path: str, table: Table, strict: bool = True) -> DataFrame:
-    """The typed records in the text files at ``path``. A strict load fails on an invalid line."""
-    return load_records(check_files(spark, path, table), table, strict)
+def load_files(spark: SparkSession, path: str, table: Table, strict: bool = True) -> Load:
+    """Load the text files at ``path``. A strict load fails on any invalid line."""
+    return load_lines(check_files(spark, path, table), table, strict)
 
 
 def check_folder(spark: SparkSession, folder: str) -> Catalog:

@@ -1,7 +1,6 @@
 """Starting, awaiting and resuming the streaming queries of one job."""
 
 from collections.abc import Callable
-from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,16 +11,6 @@ from cinetally.storage.versions import VersionedFolder, output_folder
 # Enough to fill a large cluster, while a long backlog still gets commits to resume from.
 FILES_PER_BATCH = 10_000
 
-# State grows with the data, so it belongs on disk. Applied unless the session has its own values.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-Reader = Callable[[], DataFrame]
-
 
 class StreamJob:
     """The queries of one job, with their tables and checkpoints under one ``output`` folder.
@@ -50,8 +39,9 @@ class StreamJob:
     def __exit__(self, error_type, error, traceback) -> None:
         try:
             # Looking at the queries in turn lets a failure of any of them end the job.
-            while error is None and not all([q.awaitTermination(1) for q in self._queries]):
-                continue
+            running = self._queries if error is None else []
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
 
@@ -63,8 +53,8 @@ class StreamJob:
     def read(self, path: str, schema: StructType | str) -> DataFrame:
         """The Parquet files at ``path``, a folder or a single file, as a stream."""
         # The file source insists on a folder unless it is given a pattern.
-        name = PurePosixPath(path).name
-        pattern = f"{path.rstrip('/').removesuffix(name)}{{{name}}}"
+        parent, slash, name = path.rstrip("/").rpartition("/")
+        pattern = parent + slash + "{" + name + "}"
         reader = self.spark.readStream.option("maxFilesPerTrigger", self._files_per_batch)
         # Without this, a file that is copied in with a week-old timestamp would be ignored.
         return reader.option("maxFileAge", "36500d").schema(schema).parquet(pattern)
@@ -73,11 +63,10 @@ class StreamJob:
         """The folder for one of the job's tables."""
         return self._output.subfolder(name)
 
-    def append(self, stream: DataFrame, name: str) -> Reader:
+    def append(self, stream: DataFrame, name: str) -> None:
         """Append the stream's rows exactly once to the named Parquet table."""
         path = self.folder(name).root
         self._start(stream.writeStream.format("parquet").option("path", path), name)
-        return lambda: self.spark.read.schema(stream.schema).parquet(path)
 
     def each_batch(
         self,
@@ -91,12 +80,4 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", f"{self._output.root}/checkpoints/{name}")
-        conf = self.spark.conf
-        unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
-        try:
-            for key in unset:
-                conf.set(key, STATE_SETTINGS[key])
-            self._queries.append(writer.trigger(**self._trigger).start())
-        finally:
-            for key in unset:
-                conf.unset(key)
+        self._queries.append(writer.trigger(**self._trigger).start())

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.functions.predicates import Acclaim, Releases
+from cinetally.functions.text import display_title
 from cinetally.operators.ranking import last_listed
+from cinetally.operators.unions import stack
 from cinetally.plans import questions, steps
 from cinetally.sources.lines import check_lines, invalid_lines, valid_records
 from cinetally.sources.schemas import TITLES
@@ -13,6 +16,7 @@ from cinetally.streaming.tables import BatchTable, KeyedTable, frozen
 STATS_SCHEMA = (
     "genre string, runtime_count bigint, avg_runtime float, min_runtime int, max_runtime int"
 )
+MOVIE_SCHEMA = "title_line_no bigint, tconst string, title string"
 MATCH_SCHEMA = "title_line_no bigint, rating_line_no bigint, tconst string, title string"
 
 
@@ -61,17 +65,43 @@ class GenreRuntimeStats:
 class AcclaimedMovies:
     """Each match of a movie and an acclaimed rating, however far apart the two arrive.
 
-    Both streams are filtered first, so only the rows that can match are held in state.
+    The rows that can match are kept in two tables, and each batch joins its own with them. Unlike
+    a stream-to-stream join, which holds all rows of an id in one state partition for ever, these
+    joins can split a hot id.
     """
 
-    def __init__(self, job: StreamJob):
+    def __init__(
+        self,
+        job: StreamJob,
+        releases: Releases = questions.ACCLAIMED_RELEASES,
+        acclaim: Acclaim = questions.ACCLAIM,
+    ):
         self._job = job
+        self._releases = releases
+        self._acclaim = acclaim
+        self._movies = BatchTable(job.folder("movies"), MOVIE_SCHEMA)
+        self._ratings = BatchTable(job.folder("ratings"), "rating_line_no bigint, tconst string")
+        self._matches = BatchTable(job.folder("matches"), MATCH_SCHEMA)
 
     def start(self, titles: DataFrame, ratings: DataFrame) -> None:
-        self._job.append(questions.acclaimed_matches(titles, ratings), "matches")
+        movies = titles.where(self._releases.condition()).select(
+            F.col("line_no").alias("title_line_no"), "tconst", display_title()
+        )
+        acclaimed = ratings.where(self._acclaim.condition()).select(
+            F.col("line_no").alias("rating_line_no"), "tconst"
+        )
+        self._job.each_batch(stack([movies, acclaimed]), "matches", self._match)
 
     def read(self) -> DataFrame:
-        return self._job.spark.read.schema(MATCH_SCHEMA).parquet(self._job.folder("matches").root)
+        return self._matches.read()
+
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
+        is_movie = F.col("title_line_no").isNotNull()
+        movies = self._movies.write(batch.where(is_movie), batch_id)
+        ratings = self._ratings.write(batch.where(~is_movie), batch_id)
+        by_new_movie = movies.join(self._ratings.read(), "tconst")
+        by_new_rating = self._movies.read(before_batch=batch_id).join(ratings, "tconst")
+        self._matches.write(by_new_movie.union(by_new_rating), batch_id)
 
 
 class ProlificCrew:

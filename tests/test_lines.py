@@ -5,13 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cinetally.sources.lines import (
-    InvalidInputError,
-    check_lines,
-    format_line,
-    invalid_lines,
-    load_records,
-)
+from cinetally.sources.lines import InvalidInputError, check_lines, format_line, load_lines
 from cinetally.sources.schemas import CREW, PEOPLE, RATINGS, TITLES
 from tests.support import (
     INFINITY,
@@ -26,11 +20,11 @@ from tests.support import (
 
 
 def load(spark, table, texts, **options):
-    return load_records(check_lines(lines(spark, texts), table), table, **options)
+    return load_lines(check_lines(lines(spark, texts), table), table, **options).records
 
 
 def faults(spark, table, texts):
-    invalid = invalid_lines(check_lines(lines(spark, texts), table), table)
+    invalid = load_lines(check_lines(lines(spark, texts), table), table, strict=False).rejected
     return {row.line_text: (row.reason, row.field_name) for row in invalid.collect()}
 
 
@@ -106,7 +100,7 @@ def test_a_load_is_strict_by_default_even_about_columns_that_nobody_reads(spark)
 def test_a_line_is_split_into_fields_once(spark, tmp_path):
     lines(spark, ["tt1\t7.5\t10"]).write.parquet(str(tmp_path / "lines"))
     checked = check_lines(spark.read.parquet(str(tmp_path / "lines")), RATINGS)
-    assert physical_plan(load_records(checked, RATINGS)).count("split(") == 1
+    assert physical_plan(load_lines(checked, RATINGS).records).count("split(") == 1
 
 
 def _text(without: str, **size):

@@ -7,7 +7,7 @@ import pytest
 
 from cinetally.maintenance import file_load, genre_stats, queries, upserts
 from cinetally.sources.catalog import checked_delivery, current_catalog
-from cinetally.sources.lines import check_lines, invalid_lines, load_records, valid_records
+from cinetally.sources.lines import check_lines, invalid_lines, load_lines, valid_records
 from cinetally.sources.schemas import CREW, RATINGS, TABLES, TITLES
 from cinetally.sources.text_files import check_folder
 from cinetally.storage.versions import VersionedFolder
@@ -93,12 +93,13 @@ def test_refreshed_statistics_forget_replaced_titles_and_count_nothing_twice(spa
 
 def test_the_loaders_accept_an_export(spark, awkward_data, target):
     queries.export_catalog_files(spark, awkward_data, target.root)
-    loaded = check_folder(spark, target.current()).map(load_records)
+    checked = check_folder(spark, target.current())
     current = current_catalog(spark, awkward_data)
     for table in TABLES:
         # The format keeps one decimal of a rating, and no trailing empty element of a list.
         lossy = ["line_no", "average_rating", *table.list_columns]
-        assert_same_rows(loaded[table].drop(*lossy), current[table].drop(*lossy))
+        loaded = load_lines(checked[table], table).records
+        assert_same_rows(loaded.drop(*lossy), current[table].drop(*lossy))
 
 
 @pytest.mark.parametrize(

@@ -10,7 +10,7 @@ from cinetally.functions.predicates import Acclaim, Releases
 from cinetally.plans import questions
 from cinetally.plans.report import report_on_files
 from cinetally.registry import QUERIES
-from cinetally.sources.lines import InvalidInputError, load_records
+from cinetally.sources.lines import InvalidInputError, valid_records
 from cinetally.sources.schemas import RATINGS, TITLES
 from cinetally.sources.text_files import check_folder
 from cinetally.storage.versions import VersionedFolder
@@ -91,7 +91,7 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def catalog(spark, folder):
-    return check_folder(spark, folder).map(load_records)
+    return check_folder(spark, folder).map(valid_records)
 
 
 def test_the_report_gives_the_profile_and_then_the_four_answers_in_order(spark, folder):

@@ -21,14 +21,14 @@ def test_lines_are_numbered_through_files_splits_and_compression(spark, tmp_path
     (tmp_path / "d.tsv.gz").write_bytes(gzip.compress(rating_lines(range(901, 1001)).encode()))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
         loaded = load_files(spark, str(tmp_path), RATINGS)
-    numbers = rows_of(loaded.select("line_no", "num_votes"))
+    numbers = rows_of(loaded.records.select("line_no", "num_votes"))
     assert sorted(numbers) == [(number, number) for number in range(1, 1001)]
 
 
 def test_windows_line_ends_and_a_missing_last_one(spark, tmp_path):
     (tmp_path / "a.tsv").write_bytes(b"tt1\t5.0\t1\r\ntt2\t6.0\t2")
     loaded = load_files(spark, str(tmp_path / "a.tsv"), RATINGS)
-    assert sorted(rows_of(loaded)) == [(1, "tt1", 5.0, 1), (2, "tt2", 6.0, 2)]
+    assert sorted(rows_of(loaded.records)) == [(1, "tt1", 5.0, 1), (2, "tt2", 6.0, 2)]
 
 
 def test_a_blank_line_fails_a_strict_load_and_keeps_its_number_in_a_lenient_one(spark, tmp_path):
@@ -36,7 +36,8 @@ def test_a_blank_line_fails_a_strict_load_and_keeps_its_number_in_a_lenient_one(
     with pytest.raises(InvalidInputError, match=r"title_ratings .* line 2 \(a.tsv\): field_count"):
         load_files(spark, str(tmp_path), RATINGS)
     loaded = load_files(spark, str(tmp_path), RATINGS, strict=False)
-    assert sorted(rows_of(loaded.select("line_no"))) == [(1,), (3,)]
+    assert sorted(rows_of(loaded.records.select("line_no"))) == [(1,), (3,)]
+    assert rows_of(loaded.rejected) == [("title_ratings", "a.tsv", 2, "", "field_count", None)]
 
 
 def test_a_missing_input_is_named(spark, tmp_path):
