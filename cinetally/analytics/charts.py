@@ -47,11 +47,12 @@ def weighted_movie_chart(
     return chart.select("place", "tconst", "title", "num_votes", "score")
 
 
-def top_directors_by_genre(current: Catalog, size: int = 10, min_movies: int = 3) -> DataFrame:
-    """The directors with the best mean movie rating in each genre.
+def top_directors_by_genre(stored: Catalog, size: int = 10, min_movies: int = 3) -> DataFrame:
+    """The directors with the best mean movie rating in each genre, from all stored records.
 
     Means are compared to four decimals; ties go to more movies, then to the smaller id.
     """
+    current = stored.current()
     movies = with_crew(with_rating(current.titles.where(is_movie()), current.ratings), current.crew)
     records = (
         per_genre(per_director(movies))
@@ -62,7 +63,7 @@ def top_directors_by_genre(current: Catalog, size: int = 10, min_movies: int = 3
     )
     order = [F.desc("rounded"), F.desc("movie_count"), "nconst"]
     chart = top_per_group(records, ["genre"], order, size)
-    return _labelled(chart, current.people, "nconst", "primary_name").select(
+    return _labelled(chart, stored.people, "nconst", "primary_name").select(
         "genre", "place", "nconst", "primary_name", "movie_count", "mean_rating"
     )
 
@@ -87,11 +88,14 @@ def vote_ranking(ratings: DataFrame) -> DataFrame:
         (F.col("titles_so_far") - F.col("count") + 1).alias("vote_rank"),
         (F.col("votes_so_far") / F.lit(overall["votes"])).alias("cumulative_share"),
     )
-    return lookup_join(voted, ranks, "num_votes").select("tconst", *ranks.columns)
+    return lookup_join(voted, stage(ranks), "num_votes").select("tconst", *ranks.columns)
 
 
 def weekly_vote_gainers(updates: DataFrame, titles: DataFrame, size: int = 20) -> DataFrame:
-    """Per UTC week, the titles whose votes rose most since their previous week with an update."""
+    """Per UTC week, the titles whose votes rose most since their previous week with an update.
+
+    ``titles`` only supplies the names, and may hold all stored records.
+    """
     weekly = updates.withColumn("week_start", week_start("updated_at"))
     closings = first_per_group(
         weekly, ["tconst", "week_start"], [F.desc("updated_at"), F.desc("update_id")]
@@ -106,10 +110,10 @@ def weekly_vote_gainers(updates: DataFrame, titles: DataFrame, size: int = 20) -
 
 
 def _labelled(chart: DataFrame, records: DataFrame, key: str, label: str) -> DataFrame:
-    """Add a label from a large table to a short chart; null if the id has no record.
+    """Add a label from each id's last record to a short chart; null if the id has no record.
 
-    Once staged, the chart is known to be small, and filters the table where it is scanned.
+    Once staged, the chart is known to be small, and filters the records where they are scanned.
     """
     chart = stage(chart)
-    labels = records.select(key, label).join(chart, key, "left_semi")
-    return chart.join(labels, key, "left")
+    charted = last_listed(records.join(chart, key, "left_semi"), key)
+    return chart.join(charted.select(key, label), key, "left")

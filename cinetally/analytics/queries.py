@@ -22,7 +22,7 @@ def weighted_movie_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_directors_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten directors with the best-rated movies in each genre."""
-    return charts.top_directors_by_genre(current_catalog(spark, data_dir))
+    return charts.top_directors_by_genre(stored_catalog(spark, data_dir))
 
 
 def vote_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def vote_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_vote_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty titles that gained the most votes in each week."""
-    titles = current_catalog(spark, data_dir).titles
+    titles = stored_catalog(spark, data_dir).titles
     return charts.weekly_vote_gainers(rating_feed(spark, data_dir), titles)
 
 

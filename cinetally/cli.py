@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from cinetally.plans.report import report_on_files
@@ -24,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("cinetally").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (FileNotFoundError, InvalidInputError) as error:
+    except (AnalysisException, FileNotFoundError, InvalidInputError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -60,8 +60,9 @@ def number_slices(staged: DataFrame, slice_keys: list[str]) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.max("serial").alias("last_serial"))
         .select(*slice_keys, shift.alias("shift"))
     )
+    # There is one shift per task, and Spark itself keeps more than that about each.
     return (
-        staged.join(shifts, slice_keys, "left")
+        staged.join(F.broadcast(shifts), slice_keys, "left")
         .withColumn("position", F.col("serial") + F.col("shift"))
         .drop("serial", "shift")
     )

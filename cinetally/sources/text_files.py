@@ -10,13 +10,15 @@ from cinetally.sources.schemas import TABLES, Table
 from cinetally.storage import filesystem
 from cinetally.storage.workspace import stage
 
+FILE_ENDINGS = "{.tsv,.tsv.gz,.tsv.bz2,.tsv.zst}"
+
 
 def locate_input(spark: SparkSession, folder: str, table: Table) -> str:
     """The pattern of a table's files in ``folder``. Raises ``FileNotFoundError`` without any.
 
-    Titles, for one, are the files ``title.basics*.tsv*`` or the files in ``title_basics/``.
+    Titles, for one, are the files ``title.basics*.tsv`` or the files in ``title_basics/``.
     """
-    patterns = (f"{folder}/{table.file_stem}*.tsv*", f"{folder}/{table.name}")
+    patterns = (f"{folder}/{table.file_stem}*{FILE_ENDINGS}", f"{folder}/{table.name}")
     for pattern in patterns:
         if filesystem.glob(spark, pattern):
             return pattern
@@ -29,9 +31,10 @@ def check_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
     The text is read and parsed once, and the outcome staged for the jobs that follow.
     ``line_no`` counts from 1 through the files in the order of their paths.
     """
-    if not filesystem.glob(spark, path):
+    paths = filesystem.glob(spark, path)
+    if not paths:
         raise FileNotFoundError(f"Input {table.name} is missing: found no {path}")
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(paths).select(
         "_metadata.file_path",
         "_metadata.file_block_start",
         "_metadata.file_name",

@@ -9,6 +9,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file, as opposed to a folder or nothing, at the location."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path) and filesystem.getFileStatus(path).isFile()
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file. Fails if it exists."""
     filesystem, path = _resolve(spark, file)

@@ -56,19 +56,14 @@ class AcclaimAlerts:
 
     def _changed_turns(self, fresh: DataFrame, batch_id: int) -> DataFrame:
         is_recent = F.col("hour") >= F.lit(fresh.agg(F.min("hour")).first()[0])
-        touched = fresh.select("tconst").distinct()
-        older_turns, recent_turns, recent_states = (
-            lookup_join(rows, touched, "tconst", "left_semi")
-            for rows in (
-                self._turns.read(~is_recent),
-                self._turns.read(is_recent),
-                self._journal.read(before_batch=batch_id).where(is_recent),
-            )
-        )
+        touched = fresh.select("tconst")
+        journalled = self._journal.read(before_batch=batch_id).where(is_recent)
+        recent_states = lookup_join(journalled, touched.distinct(), "tconst", "left_semi")
+        older_turns = self._turns.read(~is_recent, among=touched)
         newest_first = [F.desc("updated_at"), F.desc("update_id")]
         opening = first_per_group(older_turns, ["tconst"], newest_first).drop("direction")
         revised = _turns(stack([opening, recent_states, fresh])).where(is_recent)
-        return _differences(recent_turns, revised)
+        return _differences(self._turns.read(is_recent, among=touched), revised)
 
 
 def _turns(states: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.periods import MICROSECONDS, MINUTE, period_no
-from cinetally.operators.joins import lookup_join
 from cinetally.streaming.feed import each_timely_batch
 from cinetally.streaming.job import StreamJob
 from cinetally.streaming.tables import BatchTable, KeyedTable
@@ -49,8 +48,7 @@ class RatingBursts:
         gap = self._max_gap * MICROSECONDS
         fresh = self._slots.write(_runs_per_slot(batch, self._max_gap), batch_id)
         reach = fresh.agg(F.min("first_time") - gap).first()[0]
-        recent = self._runs.read(F.col("last_time") >= F.lit(reach))
-        stored = lookup_join(recent, fresh.select("tconst").distinct(), "tconst", "left_semi")
+        stored = self._runs.read(F.col("last_time") >= F.lit(reach), among=fresh.select("tconst"))
         changes = self._runs.upsert(_merge(stored, fresh, gap), batch_id)
         self._bursts.upsert(changes.where(F.col("update_count") >= self._min_updates), batch_id)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cinetally.storage.filesystem import is_file
 from cinetally.storage.versions import VersionedFolder, output_folder
 
 # Enough to fill a large cluster, while a long backlog still gets commits to resume from.
@@ -52,12 +53,13 @@ class StreamJob:
 
     def read(self, path: str, schema: StructType | str) -> DataFrame:
         """The Parquet files at ``path``, a folder or a single file, as a stream."""
-        # The file source insists on a folder unless it is given a pattern.
-        parent, slash, name = path.rstrip("/").rpartition("/")
-        pattern = parent + slash + "{" + name + "}"
+        if is_file(self.spark, path):
+            # The file source insists on a folder unless it is given a pattern.
+            parent, slash, name = path.rpartition("/")
+            path = parent + slash + "{" + name + "}"
         reader = self.spark.readStream.option("maxFilesPerTrigger", self._files_per_batch)
         # Without this, a file that is copied in with a week-old timestamp would be ignored.
-        return reader.option("maxFileAge", "36500d").schema(schema).parquet(pattern)
+        return reader.option("maxFileAge", "36500d").schema(schema).parquet(path)
 
     def folder(self, name: str) -> VersionedFolder:
         """The folder for one of the job's tables."""

@@ -74,13 +74,13 @@ class BestMovies:
 
     def _rerank(self, movies: DataFrame, batch: DataFrame, batch_id: int) -> None:
         updated = self._standings.upsert(movies.join(_newest_per_title(batch), "tconst"), batch_id)
-        leaders, standings = self.read(), self._standings.read()
+        leaders = self.read()
         news = leaders.join(updated.selectExpr("tconst", "average_rating AS new_rating"), "tconst")
         if news.where("new_rating < average_rating").isEmpty():
-            challengers = per_genre(standings.join(updated, "tconst", "left_semi"))
+            challengers = per_genre(self._standings.read(among=updated.select("tconst")))
             entries = leaders.union(challengers.select(*leaders.columns))
         else:
-            entries = per_genre(standings)
+            entries = per_genre(self._standings.read())
         self._leaders.write(_best(entries), batch_id)
 
 

@@ -136,6 +136,6 @@ class ProlificCrew:
         known = self._credits.read(before_batch=batch_id).join(title_ids, "tconst", "left_semi")
         unseen = credits.select(*known.columns).distinct().join(known, known.columns, "left_anti")
         gains = steps.movies_per_name(self._credits.write(unseen, batch_id))
-        before = self._counts.read().join(gains, "name", "left_semi")
+        before = self._counts.read(among=gains.select("name"))
         total = F.sum("movie_count").cast("int").alias("movie_count")
         self._counts.upsert(gains.union(before).groupBy("name").agg(total), batch_id)

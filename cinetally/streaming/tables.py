@@ -42,7 +42,8 @@ class BatchTable:
 
     def read_last(self) -> DataFrame:
         """The rows of the last batch, for a table that each batch writes whole."""
-        return self.read(self.last_batch_id())
+        batch_id = self.last_batch_id()
+        return self.read(batch_id, batch_id + 1)
 
 
 class KeyedTable:
@@ -73,20 +74,28 @@ class KeyedTable:
         stamped = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
         written = self._changes.write(stamped, batch_id)
         if batch_id - max(self._base.last_batch_id(), INITIAL) >= self._merge_every:
-            self._base.write(self._merged(F.lit(True)), batch_id)
+            self._base.write(self._newest(self._unmerged()), batch_id)
         return written.drop("batch_id")
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows.
+    def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that meet a condition or match the key columns of ``among``.
 
-        ``where`` is applied in the scans, before the merge. If it holds for a row, it must
-        therefore hold for every newer row of the same key.
+        Both are applied in the scans, so that only the selected rows are shuffled and merged.
+        If ``where`` holds for a row, it must therefore hold for every newer row of the same key.
         """
-        return self._merged(F.lit(True) if where is None else where).drop("batch_id", "deleted")
-
-    def _merged(self, where: Column) -> DataFrame:
+        rows = self._unmerged()
+        if where is not None:
+            rows = rows.where(where)
+        if among is not None:
+            matching = lookup_join(rows, among.distinct(), among.columns, "left_semi")
+            rows = matching.select(*rows.columns)
+        return self._newest(rows).drop("batch_id", "deleted")
+
+    def _unmerged(self) -> DataFrame:
         base_id = self._base.last_batch_id()
-        rows = self._base.read(base_id).union(self._changes.read(base_id + 1)).where(where)
+        return self._base.read(base_id, base_id + 1).union(self._changes.read(base_id + 1))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self._keys, self._order).where("deleted IS NOT TRUE")
 
 

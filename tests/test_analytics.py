@@ -12,7 +12,7 @@ from cinetally.quality.similar_names import similar_people
 from cinetally.sources.catalog import current_catalog
 from cinetally.sources.schemas import TITLES
 from cinetally.storage.versions import VersionedFolder
-from tests.support import assert_matches_sql, records, rows_of, select, title
+from tests.support import assert_matches_sql, physical_plan, records, rows_of, select, title
 
 
 @pytest.mark.parametrize("short_list", [0, 1, 3])
@@ -27,6 +27,11 @@ def test_namesakes_paired_in_blocks_give_the_same_pairs(spark, awkward_data):
     assert_matches_sql(pairs, quality.similar_person_names, awkward_data)
 
 
+def test_a_chart_filters_the_titles_before_they_are_shuffled_for_its_labels(spark, sample_data):
+    plan = physical_plan(queries.weekly_vote_gainers(spark, sample_data))
+    assert "LeftSemi" in plan.partition("Partial")[2]
+
+
 def test_one_index_serves_any_search(spark, tmp_path):
     names = ["Été noir", "Noir, noir!", "A long noir night", "Nothing", "...", None]
     index = VersionedFolder(spark, str(tmp_path))

@@ -189,6 +189,8 @@ def test_the_command_line_prints_or_saves_the_report(spark, folder, tmp_path, ca
 def test_the_command_line_names_missing_and_invalid_input(spark, tmp_path, capsys):
     assert main(["report", str(tmp_path)]) == 1
     assert "title_basics is missing" in capsys.readouterr().err
+    assert main(["run", "stream_rating_bursts", str(tmp_path)]) == 1
+    assert "rating_updates" in capsys.readouterr().err
     assert main(["validate", write_files(tmp_path, crew=["tt17;nm1"])]) == 1
     assert "field_count" in capsys.readouterr().out
 

@@ -2,11 +2,12 @@
 
 import gzip
 
+import pyarrow as pa
 import pytest
 
 from cinetally.sources.lines import InvalidInputError
 from cinetally.sources.schemas import RATINGS
-from cinetally.sources.text_files import load_files
+from cinetally.sources.text_files import load_files, locate_input
 from tests.support import rows_of, settings
 
 
@@ -40,6 +41,17 @@ def test_a_blank_line_fails_a_strict_load_and_keeps_its_number_in_a_lenient_one(
     assert rows_of(loaded.rejected) == [("title_ratings", "a.tsv", 2, "", "field_count", None)]
 
 
+def test_an_input_is_its_plain_and_compressed_files_and_no_others(spark, tmp_path):
+    (tmp_path / "title.ratings.1.tsv").write_text(rating_lines([1]))
+    (tmp_path / "title.ratings.1.tsv.bak").write_text(rating_lines([9]))
+    for number, codec in enumerate(["gzip", "bz2", "zstd"], 2):
+        ending = {"gzip": "gz", "zstd": "zst"}.get(codec, codec)
+        with pa.output_stream(tmp_path / f"title.ratings.{number}.tsv.{ending}", codec) as stream:
+            stream.write(rating_lines([number]).encode())
+    loaded = load_files(spark, locate_input(spark, str(tmp_path), RATINGS), RATINGS)
+    assert sorted(rows_of(loaded.records.select("num_votes"))) == [(1,), (2,), (3,), (4,)]
+
+
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="title_ratings is missing"):
         load_files(spark, str(tmp_path / "nothing"), RATINGS)
