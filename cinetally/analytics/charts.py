@@ -9,6 +9,7 @@ from cinetally.functions.text import display_title
 from cinetally.operators.joins import lookup_join
 from cinetally.operators.ranking import (
     first_per_group,
+    last_listed,
     top_overall,
     top_per_group,
     with_running_totals,
