@@ -27,9 +27,11 @@ def _crew_names(crew: DataFrame, people: DataFrame) -> DataFrame:
     )
     names = people.select("nconst", display_name())
     directed = F.col("place") < F.col("director_count")
-    # Each collected list is no longer than the list of the one record that it came from.
+    # Each collected list is no longer than the list of the one record that it came from. Its parts
+    # are scattered by person, so collecting any before the shuffle would gain nothing.
     return (
         lookup_join(credits, names, "nconst")
+        .repartition("tconst")
         .groupBy("tconst")
         .agg(_names(directed).alias("director_names"), _names(~directed).alias("writer_names"))
     )

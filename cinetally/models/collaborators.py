@@ -27,6 +27,9 @@ HALF_LIFE_YEARS = 20
 # A director who is still short of suggestions looks this many times further down the rankings.
 DEEPER = 16
 
+# Somebody who knows nearly everybody must look far, in stretches of this many steps per task.
+STRETCH = 256
+
 
 def recommend_writers(titles: DataFrame, crew: DataFrame, size: int = 5) -> DataFrame:
     """For each director, the first ``size`` writers who have never been in a crew with them.
@@ -106,10 +109,15 @@ def _directors(people: DataFrame, ranking: DataFrame) -> DataFrame:
 
 def _offers(directors: DataFrame, ranking: DataFrame) -> DataFrame:
     """The writers on each director's first ``depth`` steps, none of them twice."""
-    steps = directors.withColumn("step", F.expr("explode(sequence(1L, depth))")).selectExpr(
-        "*",
-        "step <= local_writers AS is_local",
-        "if(step <= local_writers, local_start + step - 1, step - local_writers) AS position",
+    steps = (
+        directors.selectExpr("*", f"explode(sequence(1L, depth, {STRETCH})) AS start")
+        .repartition("person_a", "start")
+        .selectExpr("*", f"explode(sequence(start, least(depth, start + {STRETCH} - 1))) AS step")
+        .selectExpr(
+            "*",
+            "step <= local_writers AS is_local",
+            "if(step <= local_writers, local_start + step - 1, step - local_writers) AS position",
+        )
     )
     # Spark takes the steps to be as few as the directors, and would broadcast them unasked.
     return (

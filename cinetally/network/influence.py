@@ -23,7 +23,7 @@ def page_rank(network: Network, iterations: int = 20, damping: float = 0.85) ->
     seats = network.seats
     if people <= BROADCAST_ROWS:
         # The ranks can be sent to the seats, which then need grouping by crew only once.
-        seats = seats.repartition(seats.sparkSession.sparkContext.defaultParallelism, "crew")
+        seats = seats.repartitionByRange(seats.sparkSession.sparkContext.defaultParallelism, "crew")
     uniform = 1 / max(people, 1)
     ranks = linked.select("person", F.lit(uniform).alias("influence"))
     share = F.col("influence") / F.col("strength")

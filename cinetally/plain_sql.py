@@ -2,6 +2,7 @@
 
 The statements lie in the ``sql`` folder beside each query and make no attempt to scale. They are
 written for DuckDB, over views named like the tables, and the tests hold the Spark jobs to them.
+An estimate or a model has no statement of its own, only those for the exact figures behind it.
 """
 
 import re
@@ -11,20 +12,18 @@ from importlib.resources import files
 _SHARED_VIEWS = files("cinetally.sources") / "sql" / "views"
 
 
-def plain_sql(query: Callable) -> str | None:
-    """The self-contained statement for a query function; None for an estimate or a model."""
-    package = query.__module__.rpartition(".")[0]
-    file = files(package) / "sql" / f"{query.__name__}.sql"
-    return with_shared_views(file.read_text()) if file.is_file() else None
-
+def plain_sql(query: Callable, name: str | None = None) -> str | None:
+    """A query's statement, or the named one beside it; None if there is no such statement.
 
-def with_shared_views(statement: str) -> str:
-    """Put the definitions of the shared views that a statement uses in front of it."""
-    views = _views_used_by(statement)
-    if not views:
-        return statement
-    definitions = ",\n".join(f"{name} AS (\n{body})" for name, body in views.items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{statement})"
+    The definitions of the shared views that it uses are put in front, so it stands on its own.
+    """
+    package = query.__module__.rpartition(".")[0]
+    file = files(package) / "sql" / f"{name or query.__name__}.sql"
+    if not file.is_file():
+        return None
+    statement = file.read_text()
+    views = ",\n".join(f"{view} AS (\n{body})" for view, body in _views_used_by(statement).items())
+    return f"WITH {views}\nSELECT * FROM (\n{statement})" if views else statement
 
 
 def _views_used_by(statement: str) -> dict[str, str]:

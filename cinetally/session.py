@@ -11,7 +11,7 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         # Unlike the default encoding of timestamps, this one lets scans skip files by time.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # Recording the Python call site of each expression triples the time to build a plan.
+        # Recording the Python call site of each expression makes plans much slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.config(map=defaults | (settings or {}))

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from cinetally.plain_sql import plain_sql, with_shared_views
+from cinetally.plain_sql import plain_sql
 from cinetally.sources.schemas import FEED_TABLE, TABLES, Table
 
 NAN = float("nan")
@@ -102,9 +102,14 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def select(statement: str, data_dir: str) -> list[tuple]:
-    """The rows of a statement that may use the shared views."""
-    return rows_of(run_sql(with_shared_views(statement), data_dir))
+def sql_rows(query: Callable, name: str, data_dir: str) -> list[tuple]:
+    """The rows of the named statement that lies beside a query."""
+    return rows_of(run_sql(plain_sql(query, name), data_dir))
+
+
+def table_rows(name: str, data_dir: str) -> list[tuple]:
+    """The rows of a table of a data folder."""
+    return rows_of(pq.read_table(Path(data_dir) / f"{name}.parquet"))
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

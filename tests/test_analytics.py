@@ -12,7 +12,7 @@ from cinetally.quality.similar_names import similar_people
 from cinetally.sources.catalog import current_catalog
 from cinetally.sources.schemas import TITLES
 from cinetally.storage.versions import VersionedFolder
-from tests.support import assert_matches_sql, physical_plan, records, rows_of, select, title
+from tests.support import assert_matches_sql, physical_plan, records, rows_of, sql_rows, title
 
 
 @pytest.mark.parametrize("short_list", [0, 1, 3])
@@ -47,12 +47,7 @@ def test_one_index_serves_any_search(spark, tmp_path):
 
 
 def test_crew_counts_are_within_their_error(spark, data_dir):
-    exact = select(
-        """SELECT genre, floor(start_year / 10) * 10 AS decade, count(DISTINCT nconst)
-        FROM current_titles JOIN title_genres USING (tconst) JOIN crew_members USING (tconst)
-        WHERE start_year IS NOT NULL GROUP BY genre, ROLLUP (decade)""",
-        data_dir,
-    )
+    exact = sql_rows(queries.approx_crew_counts, "exact_crew_counts", data_dir)
     rows = rows_of(queries.approx_crew_counts(spark, data_dir))
     estimated = {(genre, decade): people for genre, decade, people in rows}
     assert len(rows) == len(exact)
@@ -61,12 +56,7 @@ def test_crew_counts_are_within_their_error(spark, data_dir):
 
 
 def test_runtime_quantiles_are_within_their_rank_error(spark, data_dir):
-    exact = select(
-        """SELECT genre, list(runtime_minutes ORDER BY runtime_minutes)
-        FROM (SELECT unnest(genres) AS genre, runtime_minutes FROM title_basics)
-        WHERE runtime_minutes IS NOT NULL GROUP BY genre ORDER BY genre""",
-        data_dir,
-    )
+    exact = sql_rows(queries.approx_runtime_quantiles, "sorted_genre_runtimes", data_dir)
     estimated = rows_of(queries.approx_runtime_quantiles(spark, data_dir).orderBy("genre"))
     assert [row[:2] for row in estimated] == [(genre, len(values)) for genre, values in exact]
     for (_, count, *quantiles), (_, values) in zip(estimated, exact):
@@ -88,7 +78,7 @@ def assert_busiest(result, counts):
 
 
 def test_busiest_titles_are_within_their_bounds(spark, data_dir):
-    counts = dict(select("SELECT tconst, count(*) FROM rating_updates GROUP BY tconst", data_dir))
+    counts = dict(sql_rows(queries.approx_busiest_titles, "feed_rows_per_title", data_dir))
     assert_busiest(queries.approx_busiest_titles(spark, data_dir), counts)
 
 

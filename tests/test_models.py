@@ -1,6 +1,7 @@
 """The models: accuracy on held-out titles, independence from them, and odd inputs."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,30 +11,28 @@ from cinetally.models.collaborators import recommend_writers
 from cinetally.models.regression import rating_regression
 from cinetally.sources.schemas import CREW, RATINGS, TITLES
 from cinetally.storage.versions import VersionedFolder
-from tests.support import assert_same_rows, records, rows_of, select, title, write_data_folder
+from tests.support import (
+    assert_same_rows,
+    records,
+    rows_of,
+    sql_rows,
+    table_rows,
+    title,
+    write_data_folder,
+)
 
 # For each predictor: the name of the titles without a label, and every title's label.
 LABELS = {
-    queries.predict_ratings: (
-        "unrated",
-        "SELECT tconst, average_rating FROM current_titles LEFT JOIN usable_ratings USING (tconst)",
-    ),
-    queries.impute_runtimes: (
-        "missing",
-        "SELECT tconst, if(runtime_minutes > 0, runtime_minutes, NULL) FROM current_titles",
-    ),
-    queries.predict_genres: (
-        "unlabeled",
-        """SELECT tconst, list(genre) FILTER (genre IS NOT NULL)
-        FROM current_titles LEFT JOIN title_genres USING (tconst) GROUP BY tconst""",
-    ),
+    queries.predict_ratings: ("unrated", "rating_labels"),
+    queries.impute_runtimes: ("missing", "runtime_labels"),
+    queries.predict_genres: ("unlabeled", "genre_labels"),
 }
 
 
 def predict(spark, query, data_dir, output):
     """Check who gets a prediction; return training labels, test pairs, predictions and scores."""
     unlabelled_name, statement = LABELS[query]
-    labels = dict(select(statement, data_dir))
+    labels = dict(sql_rows(query, statement, data_dir))
     known = {tconst for tconst, label in labels.items() if label is not None}
     held_out = {tconst for tconst in known if tconst[-1] in "05"}
     rows = rows_of(query(spark, data_dir, str(output)))
@@ -76,31 +75,31 @@ def test_predicted_genres(spark, data_dir, tmp_path):
         assert (scores.model_score, scores.constant_score) == pytest.approx((model, constant))
 
 
+def other_rating(row):
+    return (*row[:2], 11 - row[2], 7)
+
+
+def other_runtime(row):
+    return (*row[:8], row[8] and 9 * row[8], row[9])
+
+
+def other_genres(row):
+    return (*row[:9], row[9] and [genre.replace("a", "o") for genre in row[9]])
+
+
 @pytest.mark.parametrize(
     ("query", "table", "change"),
     [
-        (
-            queries.predict_ratings,
-            "title_ratings",
-            "11 - average_rating AS average_rating, 7 AS num_votes",
-        ),
-        (queries.impute_runtimes, "title_basics", "9 * runtime_minutes AS runtime_minutes"),
-        (
-            queries.predict_genres,
-            "title_basics",
-            "[replace(genre, 'a', 'o') FOR genre IN genres] AS genres",
-        ),
+        (queries.predict_ratings, "title_ratings", other_rating),
+        (queries.impute_runtimes, "title_basics", other_runtime),
+        (queries.predict_genres, "title_basics", other_genres),
     ],
 )
 def test_the_labels_of_test_titles_influence_no_prediction(
     spark, tiny_data, tmp_path, query, table, change
 ):
-    tables = {t.name: select(f"SELECT * FROM {t.name}", tiny_data) for t in (TITLES, RATINGS, CREW)}
-    tables[table] = select(
-        f"""SELECT * REPLACE ({change}) FROM {table} WHERE tconst[-1] IN ('0', '5')
-        UNION ALL SELECT * FROM {table} WHERE tconst[-1] NOT IN ('0', '5')""",
-        tiny_data,
-    )
+    tables = {t.name: table_rows(t.name, tiny_data) for t in (TITLES, RATINGS, CREW)}
+    tables[table] = [change(row) if row[1][-1] in "05" else row for row in tables[table]]
     assert_same_rows(query(spark, write_data_folder(tmp_path, **tables)), query(spark, tiny_data))
 
 
@@ -115,15 +114,7 @@ def test_predictors_answer_without_any_training_title(spark, tmp_path, query, fa
 
 
 def test_regression_equals_least_squares(spark, data_dir):
-    movies = select(
-        """SELECT genre, list([1, (start_year - 2000) / 10, runtime_minutes / 60, log10(num_votes),
-            average_rating])
-        FROM current_titles JOIN usable_ratings USING (tconst) JOIN title_genres USING (tconst)
-        WHERE title_type = 'movie' AND start_year IS NOT NULL AND runtime_minutes > 0
-            AND num_votes > 0
-        GROUP BY genre HAVING count(*) >= 10 ORDER BY genre""",
-        data_dir,
-    )
+    movies = sql_rows(queries.rating_regression_by_genre, "regression_inputs", data_dir)
     fits = rows_of(queries.rating_regression_by_genre(spark, data_dir).orderBy("genre"))
     assert [fit[:2] for fit in fits] == [(genre, len(rows)) for genre, rows in movies]
     for fit, (_, rows) in zip(fits, movies):
@@ -151,13 +142,7 @@ def test_regression_is_null_where_the_fit_is_not_unique(spark):
 
 
 def test_career_clusters(spark, data_dir):
-    careers = select(
-        """SELECT nconst, list(genres)
-        FROM crew_members JOIN (SELECT tconst, list(genre) AS genres FROM title_genres GROUP BY 1)
-            USING (tconst)
-        GROUP BY nconst HAVING count(*) >= 3 ORDER BY nconst""",
-        data_dir,
-    )
+    careers = sql_rows(queries.cluster_crew_by_genre, "career_genres", data_dir)
     rows = rows_of(queries.cluster_crew_by_genre(spark, data_dir).orderBy("nconst"))
     assert [row[:2] for row in rows] == [(nconst, len(titles)) for nconst, titles in careers]
     cluster = np.array([row[2] for row in rows])
@@ -179,22 +164,16 @@ def test_career_clusters(spark, data_dir):
 @pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
 def test_every_director_gets_five_new_writers_if_there_are_that_many(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    roles, known = defaultdict(set), defaultdict(set)
-    for nconst, role in select("SELECT nconst, credit_role FROM role_credits", data_dir):
-        roles[role].add(nconst)
-    for nconst, other in select("SELECT nconst, collaborator FROM crew_links", data_dir):
-        known[nconst].add(other)
-
+    strangers = dict(sql_rows(queries.recommend_collaborators, "unmet_writers", data_dir))
     suggested = defaultdict(list)
     rows = sorted(rows_of(queries.recommend_collaborators(spark, data_dir)))
     for director, place, writer, _, score in rows:
         suggested[director].append(writer)
         assert place == len(suggested[director]) and 0 < score <= 1
-    assert suggested.keys() <= roles["director"]
-    for director in roles["director"]:
-        strangers = roles["writer"] - known[director] - {director}
-        assert len(strangers & set(suggested[director])) == len(suggested[director])
-        assert len(suggested[director]) == min(5, len(strangers))
+    assert suggested.keys() <= strangers.keys()
+    for director, writers in strangers.items():
+        assert len(set(writers) & set(suggested[director])) == len(suggested[director])
+        assert len(suggested[director]) == min(5, len(writers))
 
 
 def test_a_director_who_knows_nearly_everybody_is_offered_the_rest(spark):
@@ -205,25 +184,19 @@ def test_a_director_who_knows_nearly_everybody_is_offered_the_rest(spark):
 
 
 def test_recommendations_foresee_partners_better_than_popularity(spark, sample_data, tmp_path):
-    dated = "FROM current_titles titles JOIN {} rows USING (tconst) WHERE start_year {} 2010"
-    past = write_data_folder(
-        tmp_path,
-        title_basics=select("SELECT * FROM current_titles", sample_data),
-        title_crew=select(f"SELECT rows.* {dated.format('current_crew', '<')}", sample_data),
-    )
-    pairs = select(
-        f"""WITH later AS (SELECT rows.* {dated.format("role_credits", ">=")})
-        SELECT d.nconst, w.nconst FROM later d JOIN later w USING (tconst)
-        WHERE d.credit_role = 'director' AND w.credit_role = 'writer' AND d.nconst <> w.nconst""",
-        sample_data,
-    )
-    new_pairs = set(pairs) - set(select("SELECT nconst, collaborator FROM crew_links", past))
-    busiest = select(
-        """SELECT nconst FROM role_credits WHERE credit_role = 'writer'
-        GROUP BY nconst ORDER BY count(*) DESC, nconst LIMIT 5""",
-        past,
-    )
-    recommended = queries.recommend_collaborators(spark, past)
-    offers = rows_of(recommended.select("director_id", "writer_id"))
-    popular = {(director, writer) for director, _ in offers for (writer,) in busiest}
-    assert len(new_pairs & set(offers)) > 1.5 * len(new_pairs & popular) > 0
+    past, met, later = [], set(), set()
+    for *record, year in sql_rows(queries.recommend_collaborators, "dated_crews", sample_data):
+        directors, writers = (people or [] for people in record[2:])
+        if year < 2010:
+            past.append(record)
+            met.update(product(directors + writers, repeat=2))
+        else:
+            later.update(product(directors, writers))
+    titles = table_rows("title_basics", sample_data)
+    data_dir = write_data_folder(tmp_path, title_basics=titles, title_crew=past)
+
+    recommended = queries.recommend_collaborators(spark, data_dir)
+    offers = set(rows_of(recommended.select("director_id", "writer_id")))
+    busiest = Counter(writer for record in past for writer in record[3] or []).most_common(5)
+    popular = {(director, writer) for director, _ in offers for writer, _ in busiest}
+    assert len(offers & (later - met)) > 1.5 * len(popular & (later - met)) > 0

@@ -19,7 +19,7 @@ from tests.support import (
     assert_same_rows,
     numbered,
     rows_of,
-    select,
+    table_rows,
     write_data_folder,
 )
 
@@ -34,8 +34,11 @@ class Graph:
 
     @classmethod
     def of(cls, data_dir: str) -> "Graph":
-        rows = select("SELECT list(nconst) FROM crew_members GROUP BY tconst", data_dir)
-        crews, links = [set(members) for (members,) in rows], defaultdict(Counter)
+        current = {
+            tconst: {*(directors or []), *(writers or [])} - {"", "\\N"}
+            for _, tconst, directors, writers in sorted(table_rows("title_crew", data_dir))
+        }
+        crews, links = list(current.values()), defaultdict(Counter)
         for crew in crews:
             for person in crew:
                 links[person].update(crew - {person})

@@ -21,7 +21,7 @@ from tests.support import (
     moment,
     numbered,
     rows_of,
-    select,
+    sql_rows,
     title,
     write_data_folder,
 )
@@ -39,22 +39,13 @@ JOBS = {
     queries.stream_rating_bursts: (["rating_updates"], "bursts/changes"),
 }
 
-TOO_LATE = "FROM rating_updates WHERE published_at > updated_at + INTERVAL 24 HOURS"
-
 # For each job that sets rows aside: the table that takes them, and which rows those are.
 SET_ASIDE = {
-    queries.stream_load_titles: (
-        "quarantine",
-        """SELECT 'title_basics', file_name, line_no, line_text, reason, field_name
-        FROM checked_titles WHERE reason IS NOT NULL""",
-    ),
-    queries.stream_current_ratings: (
-        "rejected",
-        "FROM rating_updates WHERE isnan(average_rating) OR average_rating NOT BETWEEN 1 AND 10",
-    ),
-    queries.stream_acclaim_changes: ("too_late", TOO_LATE),
-    queries.stream_hourly_activity: ("too_late", TOO_LATE),
-    queries.stream_rating_bursts: ("too_late", TOO_LATE),
+    queries.stream_load_titles: ("quarantine", "quarantined_lines"),
+    queries.stream_current_ratings: ("rejected", "rejected_updates"),
+    queries.stream_acclaim_changes: ("too_late", "too_late_updates"),
+    queries.stream_hourly_activity: ("too_late", "too_late_updates"),
+    queries.stream_rating_bursts: ("too_late", "too_late_updates"),
 }
 
 
@@ -82,7 +73,7 @@ def test_shuffled_batches_stops_and_crashes_change_nothing(spark, tmp_path, cras
     if job in SET_ASIDE:
         table, statement = SET_ASIDE[job]
         set_aside = spark.read.parquet(str(tmp_path / "out" / table))
-        assert_same_rows(set_aside, select(statement, data_dir))
+        assert_same_rows(set_aside, sql_rows(job, statement, data_dir))
 
 
 class Feed:
