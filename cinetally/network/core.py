@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cinetally.network.graph import Network
 from cinetally.network.links import SMALL_CREW, Links
 from cinetally.operators.joins import broadcast_if_few
+from cinetally.operators.unions import stack
 from cinetally.storage.workspace import stage_observed
 
 
@@ -25,13 +26,13 @@ def established_core(network: Network, min_collaborators: int = 6) -> DataFrame:
             return named.select("nconst", "core_collaborators", "collaborators")
         leaving = members.where(too_few).selectExpr("person AS person_a")
         leaving = broadcast_if_few(leaving, found["leaving"])
-        losses = links.direct().join(leaving, "person_a", "left_semi").selectExpr(
-            "person_b AS person", "NULL AS collaborators", "-1 AS core_collaborators"
-        )
-        members = (
-            members.where(~too_few)
-            .unionByName(losses)
-            .groupBy("person")
-            .agg(*[F.sum(name).alias(name) for name in ("collaborators", "core_collaborators")])
-            .where("collaborators IS NOT NULL")
-        )
+        lost = links.direct().join(leaving, "person_a", "left_semi")
+        members = _without_links(members.where(~too_few), lost)
+
+
+def _without_links(members: DataFrame, lost: DataFrame) -> DataFrame:
+    """The members, each with one core collaborator less per lost link that ends at them."""
+    losses = lost.selectExpr("person_b AS person", "-1 AS core_collaborators")
+    sums = [F.sum(name).alias(name) for name in ("collaborators", "core_collaborators")]
+    # Somebody who left earlier has only losses here.
+    return stack([members, losses]).groupBy("person").agg(*sums).where("collaborators IS NOT NULL")

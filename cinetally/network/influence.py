@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.network.graph import Network
-from cinetally.operators.joins import BROADCAST_ROWS, broadcast_if_few, lookup_join
+from cinetally.operators.joins import are_few, broadcast_if_few, lookup_join
 from cinetally.storage.workspace import stage
 
 # Iterations between two cuts of the lineage.
@@ -21,7 +21,7 @@ def page_rank(network: Network, iterations: int = 20, damping: float = 0.85) ->
     linked = network.people.where("strength > 0")
     people = linked.count()
     seats = network.seats
-    if people <= BROADCAST_ROWS:
+    if are_few(people):
         # The ranks can be sent to the seats, which then need grouping by crew only once.
         seats = seats.repartitionByRange(seats.sparkSession.sparkContext.defaultParallelism, "crew")
     uniform = 1 / max(people, 1)

@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
+def are_few(rows: int) -> bool:
+    """Whether a narrow frame with this many rows may be broadcast."""
+    return rows <= BROADCAST_ROWS
+
+
 def broadcast_if_few(frame: DataFrame, at_most: int) -> DataFrame:
     """Broadcast a narrow frame known to have ``at_most`` rows if that is few; else leave it be."""
-    return F.broadcast(frame) if at_most <= BROADCAST_ROWS else frame
+    return F.broadcast(frame) if are_few(at_most) else frame
 
 
 def suffixed(frame: DataFrame, suffix: str, *shared: str) -> DataFrame:

@@ -19,8 +19,9 @@ from cinetally.threads import run_together
 
 MARKER = "_COMMITTED"
 
-# Versions are numbered with twelve digits, so that their folders sort in order.
-NUMBERS = range(10**12)
+# Version numbers are padded to this length, so that their folders sort in order.
+DIGITS = 12
+NUMBERS = range(10**DIGITS)
 
 
 @dataclass(frozen=True)
@@ -35,9 +36,12 @@ class VersionedFolder:
 
     def versions(self) -> dict[int, str]:
         """The path of each committed version by its number, oldest first."""
-        markers = filesystem.glob(self.spark, f"{self.root}/[0-9]*-*/{MARKER}")
-        paths = [marker.removesuffix(f"/{MARKER}") for marker in markers]
-        return {int(path.rpartition("/")[2].partition("-")[0]): path for path in paths}
+        paths = self._committed("[0-9]" * DIGITS)
+        return {int(path.rpartition("/")[2][:DIGITS]): path for path in paths}
+
+    def find(self, number: int) -> str | None:
+        """The path of the numbered version, if it is committed."""
+        return max(self._committed(f"{number:0{DIGITS}d}"), default=None)
 
     def current(self) -> str:
         """The path of the newest committed version."""
@@ -58,7 +62,7 @@ class VersionedFolder:
     def new_version(self, number: int | None = None) -> Iterator[str]:
         """Yield a path to write tables under, and commit it if the block succeeds."""
         number = self.next_number() if number is None else number
-        path = f"{self.root}/{number:012d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{number:0{DIGITS}d}-{uuid.uuid4().hex[:12]}"
         yield path
         filesystem.touch(self.spark, f"{path}/{MARKER}")
 
@@ -81,6 +85,10 @@ class VersionedFolder:
         # The limit tells the optimiser that there is nothing, so it drops joins with the table.
         return rows if paths else rows.limit(0)
 
+    def _committed(self, number_pattern: str) -> list[str]:
+        markers = filesystem.glob(self.spark, f"{self.root}/{number_pattern}-*/{MARKER}")
+        return [marker.removesuffix(f"/{MARKER}") for marker in markers]
+
 
 def output_folder(spark: SparkSession, output: str | None) -> VersionedFolder:
     """The folder at ``output``, or a scratch one for a caller who only wants the result."""

@@ -26,7 +26,7 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write a batch's rows unless that is done already, and return them as written."""
         number = batch_id - INITIAL
-        path = self._folder.versions().get(number)
+        path = self._folder.find(number)
         if path is None:
             with self._folder.new_version(number) as path:
                 rows.write.parquet(f"{path}/rows")

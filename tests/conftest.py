@@ -3,10 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from cinetally.operators import joins
 from cinetally.session import build_session
 from cinetally.storage import filesystem
 from tests import awkward
-from tests.support import write_data_folder
+from tests.support import settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -49,9 +50,14 @@ def empty_data(tmp_path_factory) -> str:
 
 
 @pytest.fixture(params=["sample_data", "awkward_data", "empty_data"])
-def data_dir(request) -> str:
-    """Each kind of data folder in turn."""
-    return request.getfixturevalue(request.param)
+def data_dir(request, spark, monkeypatch):
+    """Each kind of data folder in turn. The awkward one is joined like a large one: by shuffles."""
+    overrides = {}
+    if request.param == "awkward_data":
+        overrides = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+        monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    with settings(spark, overrides):
+        yield request.getfixturevalue(request.param)
 
 
 @pytest.fixture
