@@ -21,6 +21,22 @@ def touch(spark: SparkSession, file: str) -> None:
     filesystem.create(path, False).close()
 
 
+def write_file(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create a small file with the given content. Fails if it exists."""
+    filesystem, path = _resolve(spark, file)
+    stream = filesystem.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute URI, which means the same on every machine."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Create a new folder that is removed when the application ends. Fails if it exists."""
     filesystem, path = _resolve(spark, f"{parent}/{name}")
