@@ -13,23 +13,27 @@ from pyspark.sql import functions as F
 
 from cinetally.llm.abuse_grammar import KNOWN_INSULT_WEIGHT, KNOWN_INSULTS, Grammar, entries_in
 from cinetally.llm.documents import whole_text
+from cinetally.llm.order_minhash import OrderMinHash
 from cinetally.llm.runtime import per_row, stage
 
 THRESHOLD = 0.7
 TRAINING_ROWS = 20_000
-CANDIDATES = 2_000
+LEXICON_ENTRIES = 2_000
 
-# A candidate insult is in at least this many toxic texts, and in more toxic ones than clean ones.
-MIN_SUPPORT = 3
+# A word or stem is an insult if this share of the texts with it is toxic, and if that is at least
+# exp(MIN_SURPRISE) times likelier than by chance. Both were validated on training labels only.
+MIN_PRECISION = 0.9
+MIN_SURPRISE = 8.0
 
-# Each candidate is treated as if it were in this many more clean texts. That drives the weight of
-# one that only accompanies true insults to zero, and below the least weight it leaves the lexicon.
-SCEPTICISM = 1.0
-MIN_WEIGHT = 0.3
-LEARNING_STEPS = 200
+# An entry's weight is its share of toxic texts, after adding this many texts at the default weight.
+PRIOR_TEXTS = 2
+
+# Texts that agree in this one-slot fingerprint are copies, and their words must not count twice.
+_FAMILY = OrderMinHash(k=4, tuple_size=1, slots=1)
 
 # How strongly the curve is held to its default, which matters only when labels are scarce.
 CURVE_STIFFNESS = 0.01
+CURVE_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -48,20 +52,20 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         training_rows: int = TRAINING_ROWS,
-        candidates: int = CANDIDATES,
+        lexicon_entries: int = LEXICON_ENTRIES,
     ) -> "ToxicityModel":
         """Learn from the whole texts of at most ``training_rows`` of the labels (doc_id, toxic).
 
         Those rows are chosen by a hash of their ids. Null labels and ids are ignored, an id is
-        toxic if any of its labels says so, and of its texts the first in order counts. The
-        ``candidates`` most telling words and stems of that sample may enter the lexicon.
+        toxic if any of its labels says so, and of its texts the first in order counts. At most
+        ``lexicon_entries`` of that sample's most telling words and stems enter the lexicon.
         """
         verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
         chosen = verdicts.agg((F.max("toxic") > 0).alias("toxic"))
         chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(training_rows)
         texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         sample = stage(texts.groupBy("doc_id", "toxic").agg(F.min(whole_text()).alias("text")))
-        return cls(cls().insults | _learn_insults(sample, candidates))._calibrated(sample)
+        return cls(cls().insults | _learn_insults(sample, lexicon_entries))._calibrated(sample)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add each whole text's abusive ``clauses`` (start, end, weight) and ``score`` from 0 to 1.
@@ -87,7 +91,7 @@ class ToxicityModel:
         evidence, toxic = np.array(rows, float).reshape(-1, 2).T
         inputs = np.column_stack([np.ones(len(evidence)), evidence])
         curve = default = np.array([self.intercept, self.slope])
-        for _ in range(LEARNING_STEPS):
+        for _ in range(CURVE_STEPS):
             scores = 1 / (1 + np.exp(-inputs @ curve))
             gradient = inputs.T @ (scores - toxic) + CURVE_STIFFNESS * (curve - default)
             curvature = inputs.T * scores * (1 - scores) @ inputs + CURVE_STIFFNESS * np.eye(2)
@@ -116,28 +120,26 @@ def _evidence(clauses: str) -> Column:
 
 
 def _learn_insults(sample: DataFrame, limit: int) -> dict[str, float]:
-    """Fit a noisy-or by expectation maximisation: any one insult can make a text toxic."""
+    """The weights of the known insults that occur, and of the entries that prove to be insults."""
+    families = _FAMILY.fingerprint(sample).groupBy("fingerprint", "toxic")
+    texts = families.agg(F.min("text").alias("text"))
     entries = per_row(lambda text: list(entries_in(text)), "array<string>", "text")
-    supports = dict(
-        sample.select("toxic", F.explode_outer(entries).alias("entry"))
+    counts = stage(
+        texts.select("toxic", F.explode_outer(entries).alias("entry"))
         .groupBy("entry")
-        .agg(F.count_if("toxic").alias("toxic"), F.count("entry").alias("texts"))
-        .where(f"entry IS NOT NULL AND toxic >= {MIN_SUPPORT} AND toxic > texts - toxic")
-        .orderBy(F.expr("(texts - toxic + 1) / toxic"), "entry")
-        .select("entry", "texts")
+        .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("texts"))
+    )
+    toxic, seen = F.col("toxic"), F.col("texts")
+    (by_chance,) = counts.agg(F.sum(toxic) / F.sum(seen)).first()
+
+    def surprise(count: Column, expected_share: Column) -> Column:
+        return F.zeroifnull(count * F.log(F.try_divide(count, seen * expected_share)))
+
+    evidence = surprise(toxic, F.lit(by_chance)) + surprise(seen - toxic, 1 - F.lit(by_chance))
+    telling = (toxic >= MIN_PRECISION * seen) & (evidence >= MIN_SURPRISE)
+    return dict(
+        counts.where(F.isnotnull("entry") & (telling | F.col("entry").isin(KNOWN_INSULTS)))
+        .orderBy(evidence.desc(), "entry")
+        .select("entry", (toxic + PRIOR_TEXTS * KNOWN_INSULT_WEIGHT) / (seen + PRIOR_TEXTS))
         .take(limit)
     )
-    numbers = {entry: number for number, entry in enumerate(supports)}
-
-    def candidates_in(text: str) -> list[int]:
-        return sorted(numbers[entry] for entry in entries_in(text) if entry in numbers)
-
-    found = sample.where("toxic").select(per_row(candidates_in, "array<int>", "text"))
-    found = found.toArrow().column(0).combine_chunks()
-    entry, text = found.flatten().to_numpy(), found.value_parent_indices().to_numpy()
-    chances = np.array(list(supports.values())) + SCEPTICISM
-    weights = np.full(len(supports), 0.1)
-    for _ in range(LEARNING_STEPS):
-        explained = -np.expm1(np.bincount(text, np.log1p(-weights[entry])))
-        weights = np.bincount(entry, weights[entry] / explained[text], len(weights)) / chances
-    return {e: round(w, 6) for e, w in zip(supports, weights.tolist()) if w >= MIN_WEIGHT}
