@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetally.storage.workspace import stage
+from cinetally.storage.workspace import stage, stage_counted
 
 Columns = Sequence[Column | str]
 
 # Distinct keys per block of a running total. A 32-bit key has at most as many blocks.
 BLOCK_KEYS = 2**16
 
+# The shifts of up to this many slices, whose keys may be file paths, are sent to every executor.
+BROADCAST_SLICES = 50_000
+
 
 def top_per_group(frame: DataFrame, groups: Columns, order: Columns, size: int) -> DataFrame:
     """The first ``size`` rows of each group, with their ``place`` from 1.
@@ -55,14 +58,15 @@ def number_slices(staged: DataFrame, slice_keys: list[str]) -> DataFrame:
     """
     up_to_slice = Window.orderBy(*slice_keys).rowsBetween(Window.unboundedPreceding, 0)
     shift = F.sum("rows").over(up_to_slice) - F.col("last_serial")
-    shifts = (
+    shifts, slices = stage_counted(
         staged.groupBy(*slice_keys)
         .agg(F.count("*").alias("rows"), F.max("serial").alias("last_serial"))
         .select(*slice_keys, shift.alias("shift"))
     )
-    # There is one shift per task, and Spark itself keeps more than that about each.
+    if slices <= BROADCAST_SLICES:
+        shifts = F.broadcast(shifts)
     return (
-        staged.join(F.broadcast(shifts), slice_keys, "left")
+        staged.join(shifts, slice_keys, "left")
         .withColumn("position", F.col("serial") + F.col("shift"))
         .drop("serial", "shift")
     )
