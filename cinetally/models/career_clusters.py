@@ -1,19 +1,16 @@
 """Kinds of career, by the genres that people work in."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.lists import clean_list, crew_members
+from cinetally.models.features import feature_entries, number_features, sparse_vector
+from cinetally.operators.joins import lookup_join
+from cinetally.operators.ranking import top_per_group
 from cinetally.operators.titles import with_crew
 from cinetally.storage.workspace import stage, stage_counted
 
-# Every profile and cluster centre has one number per genre, so their count is checked.
-MAX_GENRES = 2_000
-
-SEEDS = range(1, 6)
-
 
 def cluster_careers(
     titles: DataFrame, crew: DataFrame, clusters: int = 8, min_titles: int = 3
@@ -22,46 +19,52 @@ def cluster_careers(
 
     A profile is the share of the person's titles that has each genre; titles without a genre do
     not count. Equal profiles are fitted once with a weight, which also keeps the starting centres
-    apart when very many people have the same profile.
+    apart when very many people have the same profile. A cluster stays empty only if there are
+    fewer different profiles than clusters.
     """
     made = with_crew(titles, crew).select(
         clean_list("genres").alias("genres"), crew_members().alias("members")
     )
-    profiles, people = stage_counted(_profiles(stage(made).where("size(genres) > 0"), min_titles))
+    made = stage(made).where("size(genres) > 0")
+    genres, width = number_features(made.select(F.explode("genres").alias("genre")))
+    profiles, people = stage_counted(_profiles(made, genres, min_titles))
     if not people:
         return profiles.select("nconst", "title_count", F.lit(0).alias("cluster_no"))
-    features = array_to_vector("profile")
-    distinct, points = stage_counted(profiles.groupBy("profile").count())
-    model = _fit(distinct.withColumn("features", features), clusters, min(clusters, points))
+
+    features = sparse_vector("profile", width)
+    points = stage(profiles.groupBy("profile").count().withColumn("features", features))
+    model = KMeans(k=clusters, seed=1, weightCol="count", maxIter=100, tol=0.002).fit(points)
+    used = {number for number, size in enumerate(model.summary.clusterSizes) if size}
+    cluster_no = fill_empty_clusters(model.transform(points), sorted(set(range(clusters)) - used))
     assigned = model.transform(profiles.withColumn("features", features))
-    return assigned.select("nconst", "title_count", F.col("prediction").alias("cluster_no"))
+    return assigned.select("nconst", "title_count", cluster_no.alias("cluster_no"))
 
 
-def _fit(points: DataFrame, clusters: int, to_fill: int) -> KMeansModel:
-    """Fit k-means, from other starting centres in the rare case that a cluster ends up empty."""
-    for seed in SEEDS:
-        model = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=0.002).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == to_fill:
-            break
-    return model
+def fill_empty_clusters(points: DataFrame, empty: list[int]) -> Column:
+    """The ``prediction``, but with a ``profile`` that can be spared in each empty cluster."""
+    cluster_no, identity = F.col("prediction"), F.sha2(F.to_json("profile"), 256)
+    if not empty:
+        return cluster_no
+    leaders = top_per_group(points, ["prediction"], [F.desc("count"), identity], len(empty) + 1)
+    spare = leaders.where("place > 1").orderBy(F.desc("count"), identity).select(identity)
+    for number, (moved,) in zip(empty, spare.take(len(empty))):
+        cluster_no = F.when(identity == moved, number).otherwise(cluster_no)
+    return cluster_no
 
 
-def _profiles(made: DataFrame, min_titles: int) -> DataFrame:
+def _profiles(made: DataFrame, genres: DataFrame, min_titles: int) -> DataFrame:
     """(nconst, title_count, profile) from the (genres, members) of the titles."""
-    genres = _genres(made)
-    flags = {f"has_{no}": F.array_contains("genres", genre) for no, genre in enumerate(genres)}
+    counts = (
+        made.select("genres", F.explode("members").alias("nconst"))
+        .select("nconst", F.posexplode("genres").alias("place", "genre"))
+        .groupBy("nconst", "genre")
+        .agg(F.count("*").alias("titles"), F.count_if(F.col("place") == 0).alias("as_first"))
+    )
+    shares = "transform(counts, c -> named_struct('feature', c.feature, 'value', c.value / total))"
     return (
-        made.withColumns(flags)
-        .select(F.explode("members").alias("nconst"), *flags)
+        lookup_join(counts, genres, "genre")
         .groupBy("nconst")
-        .agg(F.count("*").alias("title_count"), F.array(*map(F.count_if, flags)).alias("counts"))
-        .where(F.col("title_count") >= min_titles)
-        .selectExpr("nconst", "title_count", "transform(counts, n -> n / title_count) AS profile")
+        .agg(F.sum("as_first").alias("total"), feature_entries(F.col("titles")).alias("counts"))
+        .where(F.col("total") >= min_titles)
+        .selectExpr("nconst", "total AS title_count", f"{shares} AS profile")
     )
-
-
-def _genres(made: DataFrame) -> list[str]:
-    rows = made.select(F.explode("genres")).distinct().take(MAX_GENRES + 1)
-    if len(rows) > MAX_GENRES:
-        raise ValueError(f"Careers cannot be clustered over more than {MAX_GENRES} genres.")
-    return sorted(genre for (genre,) in rows)

@@ -1,16 +1,15 @@
 """A linear model of a number from what a title is: its type, decade, genres and audience."""
 
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.lists import clean_list
 from cinetally.functions.periods import decade_start
+from cinetally.models.features import feature_entries, number_features, sparse_vector
 from cinetally.models.holdout import in_training
-
-# Traits are hashed to this many features, which bounds the model whatever the data holds.
-FEATURES = 512
+from cinetally.operators.joins import lookup_join
+from cinetally.storage.workspace import stage
 
 # A light ridge penalty: it keeps the fit unique, although the types and decades each add up to 1.
 PENALTY = 0.01
@@ -24,18 +23,31 @@ def title_traits() -> Column:
         "adult": F.col("is_adult"),
     }
     named = [F.concat_ws("=", F.lit(name), value) for name, value in single.items()]
-    return F.concat(F.array(*named), clean_list("genres")).alias("traits")
+    genres = F.transform(clean_list("genres"), lambda genre: F.concat(F.lit("genre="), genre))
+    return F.concat(F.array(*named), F.sort_array(genres)).alias("traits")
 
 
 def with_expected(titles: DataFrame, label: Column, constant: float, varies: bool) -> DataFrame:
     """Add the ``expected`` label for each title's traits, as fitted on the training titles.
 
-    Unless the label ``varies`` among those there is nothing to fit, and ``constant`` is expected.
+    Every trait of those titles has a coefficient of its own, and other traits have no effect.
+    Titles with the same traits are fitted as one weighted point. Unless the label ``varies`` there
+    is nothing to fit, and ``constant`` is expected.
     """
     if not varies:
         return titles.withColumn("expected", F.lit(constant))
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURES)
-    featured = hashing.transform(titles)
-    regression = LinearRegression(predictionCol="expected", regParam=PENALTY, solver="normal")
-    model = regression.fit(featured.where(in_training()).select("features", label.alias("label")))
-    return model.transform(featured).drop("features")
+    learned = F.when(in_training(), label)
+    kinds = stage(
+        titles.groupBy("traits").agg(F.avg(learned).alias("label"), F.count(learned).alias("known"))
+    )
+    listed = kinds.withColumn("trait", F.explode("traits"))
+    traits, width = number_features(listed.where("known > 0").select("trait"))
+    points = stage(
+        lookup_join(listed, traits, "trait", "left")
+        .groupBy(*kinds.columns)
+        .agg(feature_entries(F.lit(1)).alias("entries"))
+        .select(*kinds.columns, sparse_vector("entries", width).alias("features"))
+    )
+    regression = LinearRegression(predictionCol="expected", weightCol="known", regParam=PENALTY)
+    model = regression.fit(points.where("known > 0"))
+    return lookup_join(titles, model.transform(points).select("traits", "expected"), "traits")

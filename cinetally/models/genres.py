@@ -1,22 +1,38 @@
 """Suggesting a genre from a title's words and crew."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.lists import clean_list, crew_members, union_lists
 from cinetally.functions.text import words
-from cinetally.models.holdout import Predictions, in_training, split_name
+from cinetally.models.holdout import (
+    Predictions,
+    best_setting,
+    in_training,
+    in_validation,
+    split_name,
+)
 from cinetally.operators.joins import lookup_join
-from cinetally.operators.ranking import first_per_group
 from cinetally.operators.titles import with_crew
 from cinetally.storage.workspace import stage, stage_observed
 
-# A clue's genres are diluted with this many drawn from all titles, so that a rare clue says little.
-PRIOR_LABELS = 20
 
-# A clue only speaks for the genres that it makes at least this many times as likely. Words such as
-# "the" then speak for none, and drop out of the model.
-MIN_LIFT = 1.25
+class Smoothing(NamedTuple):
+    """How far the model distrusts its clues.
+
+    A clue's genres are diluted with ``prior_labels`` drawn from all titles, so that a rare clue
+    says little. It only speaks for the genres that it makes at least ``min_lift`` times as likely,
+    so that words such as "the" speak for none.
+    """
+
+    prior_labels: int
+    min_lift: float
+
+
+# What is tried on the validation titles.
+SMOOTHINGS = [Smoothing(labels, lift) for labels in (4, 16, 64) for lift in (1.1, 1.5)]
 
 
 def predict_genres(titles: DataFrame, crew: DataFrame) -> Predictions:
@@ -32,36 +48,50 @@ def predict_genres(titles: DataFrame, crew: DataFrame) -> Predictions:
         described.select("tconst", split_name(F.size("actual") > 0, "unlabeled"), clues, "actual"),
         labels=F.sum(F.when(in_training(), F.size("actual"))),
     )
-    labels = described.where(in_training()).select("clues", F.explode("actual").alias("genre"))
+    labels = described.where(in_training()).select(F.explode("actual").alias("genre"))
     share = F.count("*") / F.lit(training["labels"])
     priors = stage(labels.groupBy("genre").agg(share.alias("prior")))
     commonest, its_prior = priors.orderBy(F.desc("prior"), "genre").first() or (None, None)
 
-    asked = described.where(~in_training())
-    scores = (
-        lookup_join(_per_clue(asked), _lifts(labels, priors), "clue")
-        .groupBy("tconst", "genre")
-        .agg((F.sum(F.log("lift")) + F.log(F.max("prior"))).cast("float").alias("score"))
-    )
-    # Of the genres that no clue speaks for, only the commonest can win.
-    contenders = scores.where(F.col("score") > F.log(F.lit(its_prior)))
-    best = first_per_group(contenders, ["tconst"], [F.desc("score"), "genre"])
-    predicted = F.coalesce("genre", F.lit(commonest)).alias("predicted_genre")
+    def with_guesses(asked: Column, known: Column, smoothings: list[Smoothing]) -> DataFrame:
+        scores = _scores(described.where(asked), described.where(known), priors, smoothings)
+        # Of the genres that no clue speaks for, only the commonest can win.
+        winners = [
+            F.min(F.when(score > F.log(F.lit(its_prior)), F.struct(-score, "genre")))["genre"]
+            for score in map(F.col("scores").getItem, range(len(smoothings)))
+        ]
+        best = scores.groupBy("tconst").agg(F.array(*winners).alias("guesses"))
+        return described.where(asked).join(best, "tconst", "left")
+
+    def guess(number: int) -> Column:
+        return F.coalesce(F.col("guesses")[number], F.lit(commonest))
+
+    trial = with_guesses(in_validation(), in_training() & ~in_validation(), SMOOTHINGS)
+    misses = {smoothing: 1 - _hit_rate(guess(n)) for n, smoothing in enumerate(SMOOTHINGS)}
+    rows = with_guesses(~in_training(), in_training(), [best_setting(trial, misses)])
     return Predictions(
-        asked.join(best, "tconst", "left").select("tconst", "split_name", predicted, "actual"),
+        rows.select("tconst", "split_name", guess(0).alias("predicted_genre"), "actual"),
         metric="hit_rate",
         model_score=_hit_rate(F.col("predicted_genre")),
         constant_score=_hit_rate(F.lit(commonest).cast("string")),
     )
 
 
-def _lifts(labels: DataFrame, priors: DataFrame) -> DataFrame:
-    """(clue, genre, prior, lift): how many times as likely each clue makes a genre."""
-    counts = _per_clue(labels).groupBy("clue", "genre").count()
-    diluted = F.col("count") + PRIOR_LABELS * F.col("prior")
-    share = diluted / (F.sum("count").over(Window.partitionBy("clue")) + PRIOR_LABELS)
-    lifts = lookup_join(counts, priors, "genre").withColumn("lift", share / F.col("prior"))
-    return lifts.where(F.col("lift") >= MIN_LIFT)
+def _scores(
+    asked: DataFrame, known: DataFrame, priors: DataFrame, smoothings: list[Smoothing]
+) -> DataFrame:
+    """(tconst, genre, scores): one score per smoothing, null if no clue then speaks for it."""
+    labels = _per_clue(known.select("clues", F.explode("actual").alias("genre")))
+    counts = labels.groupBy("clue", "genre").count()
+    totals = counts.withColumn("total", F.sum("count").over(Window.partitionBy("clue")))
+    lifts = {}
+    for number, (prior_labels, min_lift) in enumerate(smoothings):
+        lift = (F.col("count") / F.col("prior") + prior_labels) / (F.col("total") + prior_labels)
+        lifts[f"lift_{number}"] = F.when(lift >= min_lift, lift)
+    model = lookup_join(totals, priors, "genre").withColumns(lifts).dropna("all", subset=[*lifts])
+    scores = [(F.sum(F.log(lift)) + F.log(F.max("prior"))).cast("float") for lift in lifts]
+    evidence = lookup_join(_per_clue(asked), model, "clue")
+    return evidence.groupBy("tconst", "genre").agg(F.array(*scores).alias("scores"))
 
 
 def _per_clue(titles: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,17 @@ from cinetally.storage.workspace import write_table
 
 logger = logging.getLogger(__name__)
 
+Setting = TypeVar("Setting")
+
 TRAINING = "training"
 TEST = "test"
 
 # Titles whose id ends in one of these are held out, whatever else is in the catalogue.
 TEST_ENDINGS = ("0", "5")
 
+# A model's settings are chosen by how well the other training titles predict those that end so.
+VALIDATION_ENDINGS = ("1", "6")
+
 
 def split_name(labelled: Column, unlabelled_name: str) -> Column:
     """A title's part: ``test`` or ``training`` if it is ``labelled``, else the given name."""
@@ -30,6 +36,19 @@ def in_training() -> Column:
     return F.col("split_name") == TRAINING
 
 
+def in_validation() -> Column:
+    """True for the training titles on which a model's settings are compared."""
+    return in_training() & F.substring("tconst", -1, 1).isin(*VALIDATION_ENDINGS)
+
+
+def best_setting(validated: DataFrame, losses: dict[Setting, Column]) -> Setting:
+    """The setting with the lowest aggregate loss; the first of equals, also without any rows."""
+    measured = dict(zip(losses, validated.agg(*losses.values()).first()))
+    best = min(measured, key=lambda setting: round(measured[setting] or 0, 9))
+    logger.info("Chose %s on the validation titles", best)
+    return best
+
+
 @dataclass(frozen=True)
 class Predictions:
     """A model's ``rows`` for the titles outside training, and how it scores on the test titles.

@@ -1,24 +1,33 @@
 """Predicting the rating that a title can expect."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.predicates import HIGHEST_RATING, LOWEST_RATING
 from cinetally.models.description import title_traits, with_expected
-from cinetally.models.holdout import Predictions, in_training, split_name
+from cinetally.models.holdout import (
+    Predictions,
+    best_setting,
+    in_training,
+    in_validation,
+    split_name,
+)
 from cinetally.operators.joins import lookup_join
 from cinetally.operators.titles import per_director, with_crew, with_rating
-from cinetally.storage.workspace import stage_observed
+from cinetally.storage.workspace import stage, stage_observed
+
+# The dilutions of a director's record that are tried on the validation titles.
+PRIOR_TITLES = (4, 1, 2, 8, 16, 64)
 
 
-def predict_ratings(
-    titles: DataFrame, ratings: DataFrame, crew: DataFrame, prior_titles: int = 3
-) -> Predictions:
+def predict_ratings(titles: DataFrame, ratings: DataFrame, crew: DataFrame) -> Predictions:
     """Predict the ``unrated`` and test titles from their description and their directors.
 
     A linear model gives the rating usual for such a title. A director's effect is how far their
-    training titles were from that, diluted with ``prior_titles`` ordinary ones so that a single
-    hit counts for little. Directors grow with the data, so their effects stay in a table.
+    training titles were from that, diluted with some ordinary ones so that a single hit counts
+    for little. Directors grow with the data, so their effects stay in a table.
     """
     actual, expected = F.col("actual"), F.col("expected")
     described = with_crew(with_rating(titles, ratings, "left"), crew, "left").select(
@@ -34,20 +43,28 @@ def predict_ratings(
         mean=F.coalesce(F.avg(learned), F.lit((LOWEST_RATING + HIGHEST_RATING) / 2)),
         varies=F.min(learned) < F.max(learned),
     )
-    fitted = with_expected(described, actual, training["mean"], training["varies"])
+    fitted = stage(with_expected(described, actual, training["mean"], training["varies"]))
 
-    effect = F.sum(actual - expected) / (F.count("*") + prior_titles)
-    credits = per_director(fitted.where(in_training()))
-    effects = credits.groupBy("nconst").agg(effect.alias("effect"))
-    directed = lookup_join(per_director(described.where(~in_training())), effects, "nconst")
-    lifts = directed.groupBy("tconst").agg(F.avg("effect").alias("lift"))
+    trial = _with_lifts(fitted, in_validation(), in_training() & ~in_validation(), PRIOR_TITLES)
+    errors = {n: F.avg((expected + F.col(f"lift_{n}") - actual) ** 2) for n in PRIOR_TITLES}
+    prior_titles = best_setting(trial, errors)
+    rows = _with_lifts(fitted, ~in_training(), in_training(), [prior_titles])
 
-    estimate = F.round(expected + F.zeroifnull("lift"), 4)
+    estimate = F.round(expected + F.col(f"lift_{prior_titles}"), 4)
     on_scale = F.greatest(F.least(estimate, F.lit(HIGHEST_RATING)), F.lit(LOWEST_RATING))
-    rows = fitted.where(~in_training()).join(lifts, "tconst", "left")
     return Predictions(
         rows.select("tconst", "split_name", on_scale.alias("predicted_rating"), actual),
         metric="root_mean_squared_error",
         model_score=F.sqrt(F.avg((F.col("predicted_rating") - actual) ** 2)),
         constant_score=F.sqrt(F.avg((training["mean"] - actual) ** 2)),
     )
+
+
+def _with_lifts(titles: DataFrame, asked: Column, known: Column, priors: Sequence) -> DataFrame:
+    """The ``asked`` titles with ``lift_<prior>``: their directors' mean effect on the ``known``."""
+    surplus, names = F.sum(F.expr("actual - expected")), {f"lift_{n}": n for n in priors}
+    effects = per_director(titles.where(known)).groupBy("nconst")
+    effects = effects.agg(*[(surplus / (F.count("*") + n)).alias(to) for to, n in names.items()])
+    directed = lookup_join(per_director(titles.where(asked)), effects, "nconst")
+    lifts = directed.groupBy("tconst").agg(*[F.avg(name).alias(name) for name in names])
+    return titles.where(asked).join(lifts, "tconst", "left").fillna(0.0, list(names))

@@ -7,8 +7,11 @@ import numpy as np
 import pytest
 
 from cinetally.models import queries
+from cinetally.models.career_clusters import cluster_careers, fill_empty_clusters
 from cinetally.models.collaborators import recommend_writers
+from cinetally.models.ratings import predict_ratings
 from cinetally.models.regression import rating_regression
+from cinetally.models.runtimes import impute_runtimes
 from cinetally.sources.schemas import CREW, RATINGS, TITLES
 from cinetally.storage.versions import VersionedFolder
 from tests.support import (
@@ -113,6 +116,36 @@ def test_predictors_answer_without_any_training_title(spark, tmp_path, query, fa
     assert [row[2] for row in rows_of(query(spark, data_dir))] == [fallback] * 2
 
 
+def test_each_of_very_many_traits_has_an_effect_of_its_own(spark):
+    minutes = {"Sci-Fi": 200, "Romance": 50} | {f"g{n}": 60 + n % 90 for n in range(700)}
+    titles = [
+        title(f"tt{genre}-{ending}", "A", 2000, None if ending == 9 else runtime, [genre])
+        for genre, runtime in minutes.items()
+        for ending in (2, 3, 9)
+    ]
+    predicted = impute_runtimes(records(spark, TITLES, titles)).rows
+    expected = {f"tt{genre}-9": runtime for genre, runtime in minutes.items()}
+    guesses = dict(rows_of(predicted.select("tconst", "predicted_minutes")))
+    assert guesses == pytest.approx(expected, rel=0.05)
+
+
+@pytest.mark.parametrize("directors_matter, chosen", [(True, 1), (False, 64)])
+def test_the_trust_in_directors_is_chosen_on_the_validation_titles(
+    spark, caplog, directors_matter, chosen
+):
+    def rating(number):
+        # The test titles always speak for the opposite choice.
+        follows = {1: directors_matter, 0: not directors_matter}.get(number % 5, True)
+        return 8.0 if (number // 10 % 2 == 1) == follows else 3.0
+
+    titles = records(spark, TITLES, [title(f"tt{n}") for n in range(200)])
+    ratings = records(spark, RATINGS, [(f"tt{n}", rating(n), 9) for n in range(200)])
+    crew = records(spark, CREW, [(f"tt{n}", [f"nm{n // 10}"], None) for n in range(200)])
+    with caplog.at_level("INFO", "cinetally"):
+        predict_ratings(titles, ratings, crew)
+    assert f"Chose {chosen} on the validation titles" in caplog.messages
+
+
 def test_regression_equals_least_squares(spark, data_dir):
     movies = sql_rows(queries.rating_regression_by_genre, "regression_inputs", data_dir)
     fits = rows_of(queries.rating_regression_by_genre(spark, data_dir).orderBy("genre"))
@@ -161,6 +194,22 @@ def test_career_clusters(spark, data_dir):
         assert own.sum() <= 0.7 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_careers_are_clustered_over_five_thousand_genres(spark):
+    titles = [title(f"tt{n}", genres=[f"kind{n // 5 % 8}", f"rare{n}"]) for n in range(5_000)]
+    crew = [(f"tt{n}", [f"{n // 5}"], None) for n in range(5_000)]
+    rows = rows_of(cluster_careers(records(spark, TITLES, titles), records(spark, CREW, crew)))
+    assert len(rows) == 1_000 and {cluster for *_, cluster in rows} == set(range(8))
+    together = Counter((int(nconst) % 8, cluster) for nconst, _, cluster in rows)
+    assert sum(people for _, people in together.most_common(8)) > 850
+
+
+def test_empty_clusters_are_filled_without_emptying_others(spark):
+    rows = [([0.1], 9, 0), ([0.2], 5, 2), ([0.3], 1, 2), ([0.4], 1, 2)]
+    points = spark.createDataFrame(rows, "profile array<double>, count long, prediction int")
+    filled = points.select(fill_empty_clusters(points, [1, 3, 4]))
+    assert_same_rows(filled, [(0,), (1,), (2,), (3,)])
+
+
 @pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
 def test_every_director_gets_five_new_writers_if_there_are_that_many(spark, request, data):
     data_dir = request.getfixturevalue(data)
