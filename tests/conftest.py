@@ -2,12 +2,13 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from cinetally.operators import joins
 from cinetally.session import build_session
 from cinetally.storage import filesystem
 from tests import awkward
-from tests.support import settings, write_data_folder
+from tests.support import assert_scales, settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with a half-hour offset exposes any result that depends on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         }
@@ -29,6 +31,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def guard_written_plans(monkeypatch):
+    """Hold every frame that a test's job stages or publishes to the plan guard."""
+    writer = DataFrame.write.fget
+
+    def guarded_writer(frame):
+        assert_scales(frame)
+        return writer(frame)
+
+    monkeypatch.setattr(DataFrame, "write", property(guarded_writer))
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -18,6 +18,8 @@ from cinetally.sources.schemas import FEED_TABLE, TABLES, Table
 NAN = float("nan")
 INFINITY = float("inf")
 
+OPERATORS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 _MOMENT = pa.timestamp("us", "UTC")
 _LINES = pa.schema({"line_no": pa.int64(), "file_name": pa.string(), "line_text": pa.string()})
 _FEED = pa.schema(
@@ -156,6 +158,12 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scales(frame: DataFrame) -> None:
+    plan = physical_plan(frame)
+    found = [operator for operator in OPERATORS_THAT_DO_NOT_SCALE if operator in plan]
+    assert not found, f"{found} in {plan}"
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)

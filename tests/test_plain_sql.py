@@ -4,16 +4,14 @@ import pytest
 
 from cinetally.plain_sql import plain_sql
 from cinetally.registry import QUERIES
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan
-
-OPERATORS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+from cinetally.storage.workspace import stage
+from tests.support import assert_matches_sql, assert_same_rows, assert_scales
 
 
 @pytest.mark.parametrize("query", list(filter(plain_sql, QUERIES.values())))
 def test_query_matches_its_sql(spark, query, data_dir):
     result = query(spark, data_dir)
-    plan = physical_plan(result)
-    assert not [operator for operator in OPERATORS_THAT_DO_NOT_SCALE if operator in plan]
+    assert_scales(result)
     assert_matches_sql(result, query, data_dir)
 
 
@@ -23,3 +21,8 @@ def test_query_matches_its_sql(spark, query, data_dir):
 def test_the_comparison_notices_differences(other):
     with pytest.raises(AssertionError):
         assert_same_rows([("a", 1.0)], other)
+
+
+def test_the_plan_of_every_written_table_is_guarded(spark):
+    with pytest.raises(AssertionError, match="NestedLoop"):
+        stage(spark.range(2).crossJoin(spark.range(2).toDF("other")))
