@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cinetally.plans import questions, steps
 from cinetally.plans.report import report_on_lines
 from cinetally.sources.catalog import checked_delivery, stored_catalog
-from cinetally.storage.workspace import stage
+from cinetally.sources.lines import stage_checked
 
 
 def catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile and the four answers for the delivery, stacked; invalid lines are set aside."""
-    parsed_once = checked_delivery(spark, data_dir).map(lambda lines, _: stage(lines))
+    checked = checked_delivery(spark, data_dir)
+    parsed_once = checked.map(lambda lines, _: stage_checked(lines, ["line_no"]))
     return report_on_lines(parsed_once.open_all(spark), strict=False).stacked()
 
 

@@ -26,6 +26,8 @@ from cinetally.sources.schemas import (
 )
 from cinetally.threads import run_together
 
+TABLE_ENDING = ".parquet"
+
 TableStep = Callable[[DataFrame, Table], DataFrame]
 
 
@@ -74,7 +76,7 @@ class Catalog:
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
-    return f"{data_dir}/{name}.parquet"
+    return f"{data_dir}/{name}{TABLE_ENDING}"
 
 
 def stored_catalog(spark: SparkSession, data_dir: str) -> Catalog:

@@ -7,7 +7,7 @@ skips blank lines, and does not check the columns that a query leaves out.
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -21,6 +21,7 @@ from cinetally.functions.fields import (
 )
 from cinetally.operators.ranking import last_listed
 from cinetally.sources.schemas import Table
+from cinetally.storage.workspace import stage
 
 
 class InvalidInputError(ValueError):
@@ -53,6 +54,31 @@ def check_lines(lines: DataFrame, table: Table) -> DataFrame:
     return typed.select(*lines.columns, *table.columns, verdict)
 
 
+def stage_checked(checked: DataFrame, position: list[str]) -> DataFrame:
+    """Stage checked lines, so that they are parsed once, without storing them twice over.
+
+    ``line_text`` is kept for the invalid lines and for the first valid one by ``position``, which
+    a profile shows. For the others it is null.
+    """
+    valid, place = F.col("reason").isNull(), F.struct(*position)
+    first, shown = Observation(), [*position, "line_text"]
+    earliest = F.min(F.when(valid, F.struct(*shown)))
+    watched = checked.observe(first, *[earliest[name].alias(name) for name in shown])
+    staged = stage(watched.withColumn("line_text", F.when(~valid, F.col("line_text"))))
+    is_first = place == F.struct(*[F.lit(first.get[name]).alias(name) for name in position])
+    text = F.when(is_first, first.get["line_text"]).otherwise(F.col("line_text"))
+    return staged.withColumn("line_text", text)
+
+
+def content_fingerprint() -> Column:
+    """An aggregate that identifies lines by text and order, wherever their numbers start."""
+    line_no = F.col("line_no").cast("decimal(19)")
+    weight = F.crc32("line_text").cast("decimal(10)")
+    order = F.sum(weight * line_no) - F.sum(weight) * F.min(line_no)
+    texts = F.sum(F.xxhash64("line_text").cast("decimal(19)"))
+    return F.concat_ws("/", F.count("*"), texts, order).alias("fingerprint")
+
+
 def valid_records(checked: DataFrame, table: Table) -> DataFrame:
     """The typed records of the valid lines, each with its ``line_no``."""
     return checked.where(F.col("reason").isNull()).select("line_no", *table.columns)

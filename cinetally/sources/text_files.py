@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from cinetally.operators.ranking import number_slices
 from cinetally.sources.catalog import Catalog
-from cinetally.sources.lines import Load, check_lines, load_lines
+from cinetally.sources.lines import Load, check_lines, load_lines, stage_checked
 from cinetally.sources.schemas import TABLES, Table
 from cinetally.storage import filesystem
-from cinetally.storage.workspace import stage
+from cinetally.storage.versions import resolve
 
 FILE_ENDINGS = "{.tsv,.tsv.gz,.tsv.bz2,.tsv.zst}"
 
@@ -42,7 +42,7 @@ def check_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     split = ["file_path", "file_block_start"]
-    numbered = number_slices(stage(check_lines(lines, table)), split)
+    numbered = number_slices(stage_checked(check_lines(lines, table), [*split, "serial"]), split)
     return numbered.withColumnRenamed("position", "line_no").drop(*split)
 
 
@@ -52,6 +52,10 @@ def load_files(spark: SparkSession, path: str, table: Table, strict: bool = True
 
 
 def check_folder(spark: SparkSession, folder: str) -> Catalog:
-    """The checked lines of all four inputs. A missing input fails before any is read."""
+    """The checked lines of all four inputs. A missing input fails before any is read.
+
+    The folder may be one that exports are published in, and then the newest of them is read.
+    """
+    folder = resolve(spark, folder)
     paths = {table: locate_input(spark, folder, table) for table in TABLES}
     return Catalog(lambda table: check_files(spark, paths[table], table)).open_all(spark)

@@ -93,3 +93,9 @@ class VersionedFolder:
 def output_folder(spark: SparkSession, output: str | None) -> VersionedFolder:
     """The folder at ``output``, or a scratch one for a caller who only wants the result."""
     return VersionedFolder(spark, output or scratch_path(spark, "output"))
+
+
+def resolve(spark: SparkSession, location: str) -> str:
+    """The current version if the location is a folder of versions, and else the location."""
+    versions = VersionedFolder(spark, location).versions()
+    return versions[max(versions)] if versions else location
