@@ -1,4 +1,4 @@
-"""The command line: report on text files, validate them, or run any query on a data folder."""
+"""The command line: report on text files, validate them, merge a delivery, or run any query."""
 
 import argparse
 import inspect
@@ -9,13 +9,15 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from cinetally.maintenance.upserts import merge_catalog
 from cinetally.plans.report import report_on_files
 from cinetally.registry import QUERIES
 from cinetally.session import build_session
+from cinetally.sources.catalog import checked_delivery, stored_catalog
 from cinetally.sources.lines import InvalidInputError, invalid_lines, require_valid
 from cinetally.sources.schemas import TABLES
 from cinetally.sources.text_files import check_folder
-from cinetally.storage.versions import VersionedFolder
+from cinetally.storage.versions import VersionedFolder, resolve
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -34,23 +36,35 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _report(arguments: argparse.Namespace) -> None:
     report = report_on_files(build_session(), arguments.folder, strict=not arguments.lenient)
     rejected = {"rejected_lines": report.rejected} if arguments.lenient else {}
-    _deliver(report.sections | rejected, arguments)
+    _deliver(report.sections | rejected, "report", arguments)
 
 
 def _validate(arguments: argparse.Namespace) -> None:
     checked = check_folder(build_session(), arguments.folder)
     invalid = checked.stack(invalid_lines).orderBy("table_name", "line_no")
-    _deliver({"invalid_lines": invalid}, arguments)
+    _deliver({"invalid_lines": invalid}, "validate", arguments)
     for table in TABLES:
         require_valid(checked[table], table)
 
 
+def _merge(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    stored = stored_catalog(spark, resolve(spark, arguments.stored))
+    target = VersionedFolder(spark, arguments.output)
+    merge_catalog(stored, checked_delivery(spark, arguments.delivery), target)
+    print(f"Merged into {target.current()}; {target.read('rejected').count()} line(s) rejected")
+
+
 def _run(arguments: argparse.Namespace) -> None:
-    query = QUERIES[arguments.query]
-    options = {"output": arguments.output} if arguments.output else {}
-    if options and len(inspect.signature(query).parameters) == 2:
-        raise SystemExit(f"error: {arguments.query} keeps no tables; use --save for its result")
-    _deliver({arguments.query: query(build_session(), arguments.data_dir, **options)}, arguments)
+    name, query = arguments.query, QUERIES[arguments.query]
+    accepted = inspect.signature(query).parameters
+    if "output" in accepted and not arguments.output:
+        raise SystemExit(f"error: {name} keeps tables of its own; say where with --output")
+    options = {key: vars(arguments)[key] for key in ("output", "chain") if vars(arguments)[key]}
+    if unknown := options.keys() - accepted.keys():
+        raise SystemExit(f"error: {name} takes no --{min(unknown)}")
+    spark = build_session()
+    _deliver({name: query(spark, resolve(spark, arguments.data_dir), **options)}, name, arguments)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -58,22 +72,24 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _deliver(results: dict[str, DataFrame], arguments: argparse.Namespace) -> None:
-    """Publish the whole results if asked to, and otherwise print their first rows."""
-    if arguments.save:
-        folder = VersionedFolder(build_session(), arguments.save)
-        folder.publish(**results)
-        print(f"Saved {', '.join(results)} in {folder.current()}")
-        return
-    for name, rows in results.items():
-        print(name)
-        rows.show(arguments.rows, truncate=False)
+def _deliver(results: dict[str, DataFrame], job: str, arguments: argparse.Namespace) -> None:
+    """Publish the whole results, and print the size, the place and the first rows of each."""
+    spark = build_session()
+    default = f"{spark.conf.get('spark.sql.warehouse.dir')}/cinetally/{job}"
+    folder = VersionedFolder(spark, arguments.save or default)
+    for name, rows in folder.publish(**results).items():
+        print(f"{name}: {rows.count()} row(s) in {folder.current()}/{name}")
+        # The names of the files keep a sorted result's order, which a scan of them does not.
+        in_order = rows.orderBy("_metadata.file_name", "_metadata.row_index")
+        in_order.show(arguments.rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     results = argparse.ArgumentParser(add_help=False)
-    results.add_argument("--rows", type=int, default=20, help="rows to print of each result")
-    results.add_argument("--save", metavar="FOLDER", help="write the whole results as Parquet")
+    results.add_argument("--rows", type=int, default=20, help="rows to preview of each result")
+    results.add_argument(
+        "--save", metavar="FOLDER", help="where the whole results go (default: Spark's warehouse)"
+    )
     files = argparse.ArgumentParser(add_help=False, parents=[results])
     files.add_argument("folder", help="folder with the four tab-separated inputs")
 
@@ -87,10 +103,17 @@ def _parser() -> argparse.ArgumentParser:
     validate = commands.add_parser("validate", parents=[files], help="list the invalid lines")
     validate.set_defaults(command=_validate)
 
+    merge = commands.add_parser("merge", help="merge a delivery into the four stored tables")
+    merge.add_argument("stored", help="data folder, or the output of an earlier merge")
+    merge.add_argument("delivery", help="data folder with the delivered lines")
+    merge.add_argument("--output", metavar="FOLDER", required=True, help="may be 'stored' itself")
+    merge.set_defaults(command=_merge)
+
     run = commands.add_parser("run", parents=[results], help="run a query on Parquet tables")
     run.add_argument("query", choices=QUERIES, metavar="query", help="a name that 'list' shows")
     run.add_argument("data_dir", help="folder with the Parquet tables")
     run.add_argument("--output", metavar="FOLDER", help="where the job keeps its own tables")
+    run.add_argument("--chain", action="store_true", help="upsert onto what --output holds")
     run.set_defaults(command=_run)
 
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)

@@ -2,72 +2,80 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cinetally.operators.joins import lookup_join
 from cinetally.operators.ranking import first_per_group
 from cinetally.operators.unions import stack
 from cinetally.sources.catalog import Catalog
-from cinetally.sources.schemas import TABLES, TEXT, Table
+from cinetally.sources.lines import content_fingerprint
+from cinetally.sources.schemas import INTEGER, TABLES, TEXT, Table
 from cinetally.storage.versions import VersionedFolder
 from cinetally.storage.workspace import write_table
 from cinetally.threads import run_together
 
 VERDICT_SCHEMA = (
     "file_name string, line_count bigint, bad_lines bigint, first_bad_line_no bigint, "
-    "accepted boolean, load_no int"
+    "accepted boolean, fingerprint string, check_no int, load_no int"
 )
 
+_FILE = ["file_name", "fingerprint"]
+
 
 def load_delivery(checked: Catalog, target: VersionedFolder) -> DataFrame:
     """Add the files without an invalid line to four typed tables; return every file's verdict.
 
     A table's new records and verdicts are committed together. Running again after a stop skips
     the files that are in, and gives rejected files, which may have been repaired, another try.
+    A file is in only if its content is too: other lines under a known name are a new file.
     """
     run_together(target.spark, lambda table: load_table(checked[table], table, target), TABLES)
     return stack(file_verdicts(target, table) for table in TABLES)
 
 
 def load_table(checked: DataFrame, table: Table, target: VersionedFolder) -> None:
-    """Check the files of one table that are not loaded yet, and add the accepted ones."""
+    """Check the files of one table, and add the accepted ones that are not loaded yet."""
     folder = target.subfolder(table.name)
-    earlier = folder.read_all("verdicts", VERDICT_SCHEMA)
-    pending = lookup_join(checked, _accepted_files(earlier), "file_name", "left_anti")
-    load_no = folder.next_number()
-    with folder.new_version(load_no) as path:
-        verdicts = write_table(_verdicts(pending, load_no), f"{path}/verdicts")
-        accepted = lookup_join(pending, _accepted_files(verdicts), "file_name", "left_semi")
-        accepted.select("line_no", *table.columns, "file_name").write.parquet(f"{path}/records")
+    number = folder.next_number()
+    earlier = folder.read_all("verdicts", VERDICT_SCHEMA).where("accepted AND check_no = load_no")
+    verdicts = (
+        _verdicts(checked)
+        .join(earlier.select(*_FILE, "load_no"), _FILE, "left")
+        .withColumns({"check_no": F.lit(number), "load_no": F.coalesce("load_no", F.lit(number))})
+    )
+    with folder.new_version(number) as path:
+        new = write_table(verdicts, f"{path}/verdicts").where("accepted AND check_no = load_no")
+        records = lookup_join(checked, new.select("file_name", "load_no"), "file_name")
+        records.select(_record_schema(table).names).write.parquet(f"{path}/records")
 
 
 def loaded_records(target: VersionedFolder, table: Table) -> DataFrame:
-    """The typed records of all accepted files, each with its ``file_name``."""
-    schema = table.stored_schema.add("file_name", TEXT)
-    return target.subfolder(table.name).read_all("records", schema)
+    """The typed records of all accepted files, with ``file_name`` and ``load_no`` (from 0)."""
+    return target.subfolder(table.name).read_all("records", _record_schema(table))
 
 
 def file_verdicts(target: VersionedFolder, table: Table) -> DataFrame:
-    """The latest verdict on each file, with the number of its records in the typed table."""
+    """The verdict on the latest file of each name, with the number of its loaded records."""
     verdicts = target.subfolder(table.name).read_all("verdicts", VERDICT_SCHEMA)
-    latest = first_per_group(verdicts, ["file_name"], [F.desc("load_no")]).drop("load_no")
-    loaded = loaded_records(target, table).groupBy("file_name").count()
-    return latest.join(loaded, "file_name", "left").select(
+    latest = first_per_group(verdicts, ["file_name"], [F.desc("check_no")])
+    loaded = loaded_records(target, table).groupBy("file_name", "load_no").count()
+    return latest.join(loaded, ["file_name", "load_no"], "left").select(
         F.lit(table.name).alias("table_name"),
-        *latest.columns,
+        *latest.drop("fingerprint", "check_no", "load_no").columns,
         F.zeroifnull("count").alias("loaded_rows"),
     )
 
 
-def _verdicts(checked: DataFrame, load_no: int) -> DataFrame:
+def _verdicts(checked: DataFrame) -> DataFrame:
     bad_line_no = F.when(F.col("reason").isNotNull(), F.col("line_no"))
     return checked.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
         F.count(bad_line_no).alias("bad_lines"),
         F.min(bad_line_no).alias("first_bad_line_no"),
         (F.count(bad_line_no) == 0).alias("accepted"),
-        F.lit(load_no).alias("load_no"),
+        content_fingerprint(),
     )
 
 
-def _accepted_files(verdicts: DataFrame) -> DataFrame:
-    return verdicts.where("accepted").select("file_name")
+def _record_schema(table: Table) -> StructType:
+    return table.stored_schema.add("file_name", TEXT).add("load_no", INTEGER)

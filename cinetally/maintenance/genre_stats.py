@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from cinetally.operators.ranking import first_per_group
 from cinetally.operators.unions import stack
 from cinetally.plans.steps import genre_runtimes
-from cinetally.sources.lines import last_valid_records
+from cinetally.sources.lines import content_fingerprint, last_valid_records
 from cinetally.sources.schemas import TITLES
-from cinetally.storage.versions import VersionedFolder
+from cinetally.storage.versions import NUMBERS, VersionedFolder
 from cinetally.storage.workspace import write_table
 
 CONTRIBUTION_SCHEMA = "tconst string, runtime_minutes int, genres array<string>, version int"
+DELIVERY_SCHEMA = "fingerprint string, version int"
 
 
 def save_genre_stats(titles: DataFrame, saved: VersionedFolder) -> None:
@@ -31,9 +32,15 @@ def save_genre_stats(titles: DataFrame, saved: VersionedFolder) -> None:
 def apply_delivery(checked: DataFrame, saved: VersionedFolder) -> DataFrame:
     """Update the saved statistics for delivered title lines, and compare before and after.
 
-    Only the delivered titles are looked up and regrouped. Applying a delivery again replaces its
-    records with themselves and changes nothing.
+    Only the delivered titles are looked up and regrouped. A delivery that has been applied before
+    changes nothing, and gets the comparison of that time.
     """
+    (fingerprint,) = checked.agg(content_fingerprint()).first()
+    deliveries = saved.read_all("delivery", DELIVERY_SCHEMA, NUMBERS[1:])
+    if applied := deliveries.where(F.col("fingerprint") == fingerprint).first():
+        paths = (saved.find(number) for number in (applied.version - 1, applied.version))
+        return _compare(*(saved.spark.read.parquet(f"{path}/runtimes") for path in paths))
+
     before = saved.read("runtimes")
     known = saved.read_all("contributions", CONTRIBUTION_SCHEMA)
     version = saved.next_number()
@@ -43,6 +50,8 @@ def apply_delivery(checked: DataFrame, saved: VersionedFolder) -> DataFrame:
         replaced = first_per_group(touched, ["tconst"], [F.desc("version")])
         corrected = _sum_counts(before, _counted(delivered, 1), _counted(replaced, -1))
         after = write_table(corrected, f"{path}/runtimes")
+        receipt = {"fingerprint": F.lit(fingerprint), "version": F.lit(version)}
+        saved.spark.range(1).withColumns(receipt).drop("id").write.parquet(f"{path}/delivery")
     return _compare(before, after)
 
 

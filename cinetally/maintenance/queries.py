@@ -1,7 +1,8 @@
 """The table-writing jobs for a data folder.
 
 Each writes to ``output`` and leaves the data folder unchanged. Without ``output`` it writes to
-scratch space that lasts as long as the application.
+scratch space that lasts as long as the application. With ``chain``, an upsert starts from what
+was last published in ``output``, and not from the stored table of the data folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,25 +18,34 @@ def strict_file_load(spark: SparkSession, data_dir: str, output: str | None = No
     return file_load.load_delivery(checked_delivery(spark, data_dir), output_folder(spark, output))
 
 
-def upsert_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_titles(
+    spark: SparkSession, data_dir: str, output: str | None = None, chain: bool = False
+) -> DataFrame:
     """Merge the delivered titles into the stored ones, leaving one record per title."""
-    return _upsert(spark, data_dir, TITLES, output)
+    return _upsert(spark, data_dir, TITLES, output, chain)
 
 
-def upsert_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None, chain: bool = False
+) -> DataFrame:
     """Merge the delivered ratings into the stored ones, leaving one rating per title."""
-    return _upsert(spark, data_dir, RATINGS, output)
+    return _upsert(spark, data_dir, RATINGS, output, chain)
 
 
-def upsert_people(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_people(
+    spark: SparkSession, data_dir: str, output: str | None = None, chain: bool = False
+) -> DataFrame:
     """Merge the delivered people into the stored ones, leaving one record per person."""
-    return _upsert(spark, data_dir, PEOPLE, output)
+    return _upsert(spark, data_dir, PEOPLE, output, chain)
 
 
-def upsert_credits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_credits(
+    spark: SparkSession, data_dir: str, output: str | None = None, chain: bool = False
+) -> DataFrame:
     """Replace the credits of each delivered title, and list what became of every credit."""
-    stored, delivery = current_catalog(spark, data_dir), checked_delivery(spark, data_dir)
-    return upserts.upsert_credits(stored.crew, delivery.crew, output_folder(spark, output))
+    target = output_folder(spark, output)
+    crew = target.read("crew") if chain else current_catalog(spark, data_dir).crew
+    return upserts.upsert_credits(crew, checked_delivery(spark, data_dir).crew, target)
 
 
 def delivery_title_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +84,9 @@ def export_catalog_files(
     return export.exported_lines(target)
 
 
-def _upsert(spark: SparkSession, data_dir: str, table: Table, output: str | None) -> DataFrame:
-    stored, checked = current_catalog(spark, data_dir), checked_delivery(spark, data_dir)
+def _upsert(
+    spark: SparkSession, data_dir: str, table: Table, output: str | None, chain: bool
+) -> DataFrame:
     target = output_folder(spark, output)
-    return upserts.upsert_records(stored[table], checked[table], table, target)
+    stored = target.read("records") if chain else current_catalog(spark, data_dir)[table]
+    return upserts.upsert_records(stored, checked_delivery(spark, data_dir)[table], table, target)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.fields import as_text
 from cinetally.functions.lists import clean_list
+from cinetally.operators.ranking import last_listed
+from cinetally.sources.catalog import TABLE_ENDING, Catalog
 from cinetally.sources.lines import invalid_lines, last_valid_records
-from cinetally.sources.schemas import CREW, TITLES, Table
+from cinetally.sources.schemas import CREW, TABLES, TITLES, Table
 from cinetally.storage.versions import VersionedFolder
 from cinetally.storage.workspace import stage
 
@@ -40,6 +42,19 @@ def upsert_records(
     return target.publish(records=merged, rejected=invalid_lines(checked, table))["records"]
 
 
+def merge_catalog(stored: Catalog, checked: Catalog, target: VersionedFolder) -> None:
+    """Publish all four merged tables as a data folder, together with the ``rejected`` lines.
+
+    Any job can read that version as its stored tables, the next merge included. New and changed
+    records get line numbers after all the stored ones, in the order of the delivery.
+    """
+    merged = {
+        f"{table.name}{TABLE_ENDING}": _merged_records(stored[table], checked[table], table)
+        for table in TABLES
+    }
+    target.publish(**merged, rejected=checked.stack(invalid_lines))
+
+
 def title_changes(titles: DataFrame, checked: DataFrame) -> DataFrame:
     """A preview of a merge: each field of a known title that would change, before and after."""
     comparisons = [
@@ -81,6 +96,17 @@ def upsert_credits(crew: DataFrame, checked: DataFrame, target: VersionedFolder)
     return changes
 
 
+def _merged_records(stored: DataFrame, checked: DataFrame, table: Table) -> DataFrame:
+    (last,), (first,) = stored.agg(F.max("line_no")).first(), checked.agg(F.min("line_no")).first()
+    later = checked.withColumn("line_no", F.col("line_no") - (first or 0) + (last or 0) + 1)
+    record = F.struct("line_no", *table.columns)
+    old = last_listed(stored, table.key).select(table.key, record.alias("old"))
+    new = last_valid_records(later, table).select(table.key, record.alias("new"))
+    unchanged = F.col("old").dropFields("line_no") == F.col("new").dropFields("line_no")
+    winner = F.when(unchanged, F.col("old")).otherwise(F.coalesce("new", "old"))
+    return old.join(new, table.key, "full").select(winner.alias("record")).select("record.*")
+
+
 def _side_by_side(stored: DataFrame, checked: DataFrame, table: Table, how: str) -> DataFrame:
     """Each id with its stored fields as ``old`` and its delivered ones as ``new``."""
     fields = F.struct(*table.columns[1:])

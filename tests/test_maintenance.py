@@ -1,17 +1,27 @@
 """What the table-writing jobs leave behind after one run, a repeated run and a crash.
 
-The delivered lines, the broken one included, are made up for the tests.
+The delivered lines, the broken ones included, are made up for the tests.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
+from cinetally.cli import main
 from cinetally.maintenance import file_load, genre_stats, queries, upserts
-from cinetally.sources.catalog import checked_delivery, current_catalog
+from cinetally.sources.catalog import checked_delivery, current_catalog, stored_catalog
 from cinetally.sources.lines import check_lines, invalid_lines, load_lines, valid_records
 from cinetally.sources.schemas import CREW, RATINGS, TABLES, TITLES
 from cinetally.sources.text_files import check_folder
-from cinetally.storage.versions import VersionedFolder
-from tests.support import assert_matches_sql, assert_same_rows, lines, records, rows_of, title
+from cinetally.storage.versions import VersionedFolder, resolve
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    lines,
+    records,
+    rows_of,
+    title,
+    write_data_folder,
+)
 
 
 @pytest.fixture
@@ -34,7 +44,7 @@ def test_a_file_load_resumes_after_a_crash_and_adds_no_file_twice(
     delivery = checked_delivery(spark, awkward_data)
     for table in TABLES:
         accepted = delivery[table].join(verdicts.where("accepted"), "file_name", "left_semi")
-        loaded = file_load.loaded_records(target, table).drop("file_name")
+        loaded = file_load.loaded_records(target, table).drop("file_name", "load_no")
         assert_same_rows(loaded, valid_records(accepted, table))
 
 
@@ -48,6 +58,58 @@ def test_a_rejected_file_is_loaded_once_it_is_repaired(spark, target):
     assert load("tt2\t7.5\t1") == [(2, 0, None, True, 2)]
 
 
+def test_a_new_file_under_a_known_name_is_checked_and_an_identical_one_is_skipped(spark, target):
+    def load(*texts, first_line=1):
+        delivered = lines(spark, texts).withColumn("line_no", F.col("line_no") + first_line - 1)
+        file_load.load_table(check_lines(delivered, RATINGS), RATINGS, target)
+        verdicts = file_load.file_verdicts(target, RATINGS).drop("table_name", "file_name")
+        loaded = file_load.loaded_records(target, RATINGS).orderBy("load_no", "line_no")
+        return *rows_of(verdicts), [votes for (votes,) in rows_of(loaded.select("num_votes"))]
+
+    assert load("tt1\t7.5\t1") == ((1, 0, None, True, 1), [1])
+    assert load("tt2\t7.5\t2", "broken") == ((2, 1, 2, False, 0), [1])
+    assert load("tt2\t7.5\t2", "tt2\t7.5\t3") == ((2, 0, None, True, 2), [1, 2, 3])
+    assert load("tt1\t7.5\t1", first_line=900) == ((1, 0, None, True, 1), [1, 2, 3])
+    assert load("tt2\t7.5\t3", "tt2\t7.5\t2") == ((2, 0, None, True, 2), [1, 2, 3, 3, 2])
+
+
+def delivery_folder(folder, tconst):
+    """One stored title, and a delivery of one acclaimed movie."""
+    return write_data_folder(
+        folder,
+        title_basics=[(7, *title("tt0", "Stored"))],
+        title_basics_tsv=[(1, "a.tsv", f"{tconst}\tmovie\t{tconst}\tA\t0\t2000\t\\N\t90\tWar")],
+        title_ratings_tsv=[(1, "b.tsv", f"{tconst}\t9.0\t900000"), (2, "b.tsv", "broken")],
+        title_crew_tsv=[(1, "c.tsv", f"{tconst}\tnm1\t\\N")],
+    )
+
+
+def test_two_deliveries_are_merged_exported_and_reported_from_the_command_line(spark, tmp_path):
+    first, second = (delivery_folder(tmp_path / tconst, tconst) for tconst in ("tt1", "tt2"))
+    catalog, export, report = (str(tmp_path / name) for name in ("catalog", "export", "report"))
+    assert main(["merge", first, first, "--output", catalog]) == 0
+    for _ in range(2):
+        assert main(["merge", catalog, second, "--output", catalog]) == 0
+        titles = stored_catalog(spark, resolve(spark, catalog)).titles
+        assert_same_rows(titles.select("line_no", "tconst"), [(7, "tt0"), (8, "tt1"), (9, "tt2")])
+    assert main(["run", "export_catalog_files", catalog, "--output", export]) == 0
+    assert main(["report", export, "--save", report]) == 0
+    assert_same_rows(VersionedFolder(spark, report).read("acclaimed_movies"), [("tt1",), ("tt2",)])
+
+
+@pytest.mark.parametrize(
+    "job, table, ids", [("upsert_titles", "records", "012"), ("upsert_credits", "credits", "12")]
+)
+def test_single_upserts_can_be_chained_and_need_an_output(spark, tmp_path, job, table, ids):
+    first, second = (delivery_folder(tmp_path / tconst, tconst) for tconst in ("tt1", "tt2"))
+    with pytest.raises(SystemExit, match="--output"):
+        main(["run", job, first])
+    assert main(["run", job, first, "--output", str(tmp_path)]) == 0
+    assert main(["run", job, second, "--output", str(tmp_path), "--chain"]) == 0
+    merged = VersionedFolder(spark, str(tmp_path)).read(table)
+    assert_same_rows(merged.select("tconst"), [(f"tt{digit}",) for digit in ids])
+
+
 def test_merging_titles_again_changes_nothing(spark, awkward_data, target):
     merged = queries.upsert_titles(spark, awkward_data, target.root)
     delivery = checked_delivery(spark, awkward_data).titles
@@ -86,11 +148,17 @@ def test_refreshed_statistics_forget_replaced_titles_and_count_nothing_twice(spa
         checked = check_lines(lines(spark, [line]), TITLES)
         return sorted(rows_of(genre_stats.apply_delivery(checked, target)))
 
-    assert deliver(100) == [("Noir", 1, 0, None, None, None), ("War", 2, 2, 95.0, 90, 100)]
-    assert deliver(100) == [("War", 2, 2, 95.0, 90, 100)]
+    for _ in range(2):
+        assert deliver(100) == [("Noir", 1, 0, None, None, None), ("War", 2, 2, 95.0, 90, 100)]
     assert deliver("\\N") == [("War", 2, 1, 90.0, 90, 90)]
 
 
+def test_a_list_of_one_empty_text_is_a_comma_only_at_the_end_of_a_line(spark, tmp_path):
+    crew = [(1, "tt1", [""], [""]), (2, "tt2", [], ["", "nm1"])]
+    exported = queries.export_catalog_files(spark, write_data_folder(tmp_path, title_crew=crew))
+    assert_same_rows(exported.select("line_text"), [("tt1\t\t,",), ("tt2\t,\t,nm1",)])
+
+
 def test_the_loaders_accept_an_export(spark, awkward_data, target):
     queries.export_catalog_files(spark, awkward_data, target.root)
     checked = check_folder(spark, target.current())

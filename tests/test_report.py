@@ -3,6 +3,8 @@
 The catalogue and its damaged lines are made up for the tests. A semicolon stands for a tab.
 """
 
+import re
+
 import pytest
 
 from cinetally.cli import main
@@ -200,3 +202,22 @@ def test_the_command_line_lists_and_runs_queries(spark, tiny_data, tmp_path, cap
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
     assert main(["run", "title_overview", tiny_data, "--output", str(tmp_path)]) == 0
     assert not VersionedFolder(spark, str(tmp_path)).read("overview").isEmpty()
+
+
+def test_a_default_run_keeps_every_row_and_says_where(spark, tmp_path, capsys):
+    # The broken lines are made up for the test.
+    folder = write_files(tmp_path, crew=[f"broken {number}" for number in range(45)])
+    assert main(["validate", folder]) == 1
+    printed = capsys.readouterr().out
+    (path,) = re.findall(r"invalid_lines: 45 row\(s\) in (\S+)", printed)
+    assert spark.read.parquet(path).distinct().count() == 45
+    assert re.findall(r"broken (\d+)", printed) == [str(number) for number in range(20)]
+
+
+@pytest.mark.parametrize(
+    "name, keys", [("sort_by_key", ["name"]), ("sort_by_composite_key", ["decade", "genre"])]
+)
+def test_the_indexes_are_in_order(spark, tiny_data, name, keys):
+    rows = rows_of(QUERIES[name](spark, tiny_data).toArrow().select(keys))
+    assert rows == sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    assert len(set(rows)) > 50
