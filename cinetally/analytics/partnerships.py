@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.lists import clean_list
 from cinetally.functions.predicates import is_movie
-from cinetally.operators.joins import lookup_join, shared_groups
+from cinetally.operators.joins import lookup_join, shared_groups, tiled_join
 from cinetally.operators.titles import with_crew, with_rating
 from cinetally.storage.workspace import stage, stage_observed
 
@@ -77,7 +77,7 @@ def _possible_repeats(crowds: DataFrame, other_pairs: DataFrame) -> DataFrame:
     """
     directing = crowds.select(F.explode("directors").alias("a"), "group", "movie_count")
     writing = crowds.select(F.explode("writers").alias("b"), "group", "movie_count")
-    regulars = _in_several(directing, "a").join(_in_several(writing, "b"), "group")
+    regulars = tiled_join(_in_several(directing, "a"), _in_several(writing, "b"), "group")
 
     roles = directing.select(_in_role("a"), "group").union(writing.select(_in_role("b"), "group"))
     known = lookup_join(other_pairs, directing.select("a").distinct(), "a", "left_semi")
@@ -88,7 +88,7 @@ def _possible_repeats(crowds: DataFrame, other_pairs: DataFrame) -> DataFrame:
 
 def _in_several(credits: DataFrame, end: str) -> DataFrame:
     regulars = credits.groupBy(end).agg(F.sum("movie_count").alias("movies")).where("movies > 1")
-    return lookup_join(credits.drop("movie_count"), regulars, end, "left_semi")
+    return stage(lookup_join(credits.drop("movie_count"), regulars, end, "left_semi"))
 
 
 def _in_role(end: str) -> Column:

@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.storage.workspace import stage_counted
+
 # Up to this many rows of a few numbers, some tens of megabytes, are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
+# A tile of a join that multiplies its rows pairs about this many of each side.
+TILE_ROWS = 256
+
 
 def are_few(rows: int) -> bool:
     """Whether a narrow frame with this many rows may be broadcast."""
@@ -31,6 +36,34 @@ def self_join(frame: DataFrame, key: str) -> DataFrame:
     return suffixed(frame, "a", key).join(suffixed(frame, "b", key).hint("merge"), key)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Both are read twice.
+
+    Adaptive execution goes by the size of the input, and so cannot help when only the output is
+    large. Here each side of a key is cut into parts, and each pair of parts is a tile of its own.
+    """
+    sides = left.selectExpr(key, "true AS on_left").union(right.selectExpr(key, "false"))
+    parts = sides.groupBy(key).agg(
+        F.expr(f"ceil(count_if(on_left) / {TILE_ROWS}) AS left_parts"),
+        F.expr(f"ceil(count_if(NOT on_left) / {TILE_ROWS}) AS right_parts"),
+    )
+    parts = broadcast_if_few(*stage_counted(parts.where("left_parts > 0 AND right_parts > 0")))
+    tile = [key, "left_part", "right_part"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup_join(rows, parts, key)
+            .withColumn(f"{own}_part", F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_parts")))
+            .withColumn(f"{other}_part", F.expr(f"explode(sequence(0L, {other}_parts - 1))"))
+            .drop("left_parts", "right_parts")
+            .repartition(tasks, *tile)
+        )
+
+    tiles = spread(left, "left", "right").join(spread(right, "right", "left").hint("merge"), tile)
+    return tiles.drop("left_part", "right_part")
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner"
 ) -> DataFrame:

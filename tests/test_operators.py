@@ -1,11 +1,12 @@
 """The building blocks, on inputs with a hot key."""
 
+from collections import Counter
 from itertools import accumulate, combinations
 from random import Random
 
 from pyspark.sql import functions as F
 
-from cinetally.operators.joins import lookup_join, shared_groups
+from cinetally.operators.joins import lookup_join, shared_groups, tiled_join
 from cinetally.operators.ranking import last_listed, with_position, with_running_totals
 from tests.support import assert_same_rows, physical_plan, rows_of, settings
 
@@ -35,6 +36,15 @@ def test_lookup_join_splits_a_hot_key_between_aggregations_on_that_key(spark):
     assert "skew=true" in physical_plan(totals)
 
 
+def test_a_tiled_join_spreads_the_pairs_of_one_key_over_the_tasks(spark):
+    left = hot_rows(spark, 3_000)
+    right = left.toDF("other", "key").where("other < 2000")
+    pairs = tiled_join(left, right, "key").withColumn("task", F.spark_partition_id()).toArrow()
+    assert pairs.drop("task").group_by(["line_no", "other"]).aggregate([]).num_rows == len(pairs)
+    assert len(pairs) == left.join(right, "key").count()
+    assert max(Counter(pairs["task"].to_pylist()).values()) < len(pairs) / 2
+
+
 def test_last_listed_thins_a_hot_key_before_the_shuffle(spark):
     current = last_listed(hot_rows(spark, 900), "key")
     before_shuffle = physical_plan(current).partition("Exchange")[2]
