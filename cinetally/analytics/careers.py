@@ -104,7 +104,8 @@ def director_track_record(titles: DataFrame, ratings: DataFrame, crew: DataFrame
     """
     year = F.col("start_year")
     dated = titles.select("tconst", year).where(year.isNotNull())
-    credits = per_director(with_crew(with_rating(dated, ratings, "left"), crew))
+    directed = per_director(with_crew(with_rating(dated, ratings, "left"), crew))
+    credits = stage(directed.select("tconst", "nconst", year, "average_rating"))
     earlier = Window.partitionBy("nconst").orderBy(year).rowsBetween(Window.unboundedPreceding, -1)
     figures = {
         "earlier_titles": F.zeroifnull(F.sum("titles").over(earlier)),

@@ -7,6 +7,7 @@ from cinetally.functions.periods import decade_start
 from cinetally.operators.histograms import value_at, with_cumulative_counts
 from cinetally.operators.joins import lookup_join
 from cinetally.operators.titles import per_genre_and_overall
+from cinetally.storage.workspace import stage
 
 
 def runtime_cube(titles: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def runtime_outliers(titles: DataFrame, spreads: int = 3) -> DataFrame:
 
     Of n runtimes in order, the quartiles are exactly those at ceil(n/4) and ceil(3n/4).
     """
-    timed = titles.select("tconst", "title_type", "runtime_minutes").dropna()
+    timed = stage(titles.select("tconst", "title_type", "runtime_minutes").dropna())
     histogram = timed.groupBy("title_type", "runtime_minutes").count()
     quarter = F.col("group_rows") / 4
     quartiles = (
