@@ -5,34 +5,41 @@ from pyspark.sql import functions as F
 
 from cinetally.network.graph import Network
 from cinetally.network.links import SMALL_CREW, Links
-from cinetally.operators.joins import broadcast_if_few
-from cinetally.operators.unions import stack
-from cinetally.storage.workspace import stage_observed
+from cinetally.operators.joins import broadcast_if_few, lookup_join
+from cinetally.storage.workspace import stage, stage_counted
 
 
 def established_core(network: Network, min_collaborators: int = 6) -> DataFrame:
     """The largest set of people who each have ``min_collaborators`` within the set.
 
-    People with too few are removed and their collaborators' counts lowered, until nobody has too
-    few. A large crew has enough members to keep itself, so only direct links are ever lost.
+    A crew with more members than that keeps itself, so its people are *safe* and are set aside.
+    The others are peeled: whoever has too few links goes, and their links go with them.
     """
     links = Links.from_network(network, max(SMALL_CREW, min_collaborators))
-    too_few = F.col("core_collaborators") < min_collaborators
-    members = links.collaborators().withColumn("core_collaborators", F.col("collaborators"))
+    safe = stage(network.seats.where(f"size > {min_collaborators}").select("person").distinct())
+    direct = links.direct().selectExpr("person_a AS person", "person_b AS other")
+
+    # A link to somebody safe lasts as long as the person does, just like a link to themselves.
+    at_risk = lookup_join(direct, safe, "person", "left_anti")
+    marked = lookup_join(at_risk, safe.selectExpr("person AS other", "true safe"), "other", "left")
+    supports = marked.groupBy("person", F.expr("if(safe, person, other) AS other")).count()
+    core = stage(_peel(supports, min_collaborators).select("person").distinct().union(safe))
+
+    lost = lookup_join(direct, core.toDF("other"), "other", "left_anti").groupBy("person").count()
+    members = links.collaborators().join(core, "person").join(lost, "person", "left")
+    return network.people.join(members, "person").selectExpr(
+        "nconst", "collaborators - zeroifnull(count) AS core_collaborators", "collaborators"
+    )
+
+
+def _peel(supports: DataFrame, minimum: int) -> DataFrame:
+    """The (person, other, count) between people who keep enough. Each pass leaves fewer."""
+    supports, rows = stage_counted(supports)
     while True:
-        members, found = stage_observed(members, leaving=F.count_if(too_few))
-        if not found["leaving"]:
-            named = network.people.join(members, "person")
-            return named.select("nconst", "core_collaborators", "collaborators")
-        leaving = members.where(too_few).selectExpr("person AS person_a")
-        leaving = broadcast_if_few(leaving, found["leaving"])
-        lost = links.direct().join(leaving, "person_a", "left_semi")
-        members = _without_links(members.where(~too_few), lost)
-
-
-def _without_links(members: DataFrame, lost: DataFrame) -> DataFrame:
-    """The members, each with one core collaborator less per lost link that ends at them."""
-    losses = lost.selectExpr("person_b AS person", "-1 AS core_collaborators")
-    sums = [F.sum(name).alias(name) for name in ("collaborators", "core_collaborators")]
-    # Somebody who left earlier has only losses here.
-    return stack([members, losses]).groupBy("person").agg(*sums).where("collaborators IS NOT NULL")
+        totals = supports.groupBy("person").agg(F.sum("count").alias("total"))
+        staying = broadcast_if_few(totals.where(f"total >= {minimum}").select("person"), rows)
+        for end in ("person", "other"):
+            supports = lookup_join(supports, staying.toDF(end), end, "left_semi")
+        before, (supports, rows) = rows, stage_counted(supports)
+        if rows == before:
+            return supports

@@ -4,6 +4,10 @@ People who sit in exactly the same large crews form a *circle*. Through those cr
 the same collaborators, so such links are kept between circles. A crew of 300 that overlaps with
 few others is then a handful of circles, not 44,850 pairs. Only the links that no large crew
 provides are kept between people.
+
+The circles whose largest crew is the same form a *house*, within which everybody is linked. So
+only the links between circles of different houses are listed, and a crew that falls into very many
+circles still costs no more than its members.
 """
 
 from dataclasses import dataclass
@@ -12,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.network.graph import Network
-from cinetally.operators.joins import lookup_join, self_join
+from cinetally.operators.joins import lookup_join, self_join, suffixed, tiled_join
 from cinetally.storage.workspace import stage
 
 # Crews up to this size are spelled out, which costs fewer than this many rows per seat.
@@ -25,11 +29,12 @@ _CIRCLES = ["circle_a", "circle_b"]
 class Links:
     """The links in two disjoint parts.
 
-    ``members`` has (person, circle) for the people in large crews. ``touching`` has
-    (circle, other) for circles with a large crew in common, in both orders and each with itself.
+    ``members`` has (person, circle, house) for the people in large crews. ``touching`` has
+    (circle_a, house_a, circle_b, house_b), in both orders, for the circles of different houses that
+    have a large crew in common.
 
-    ``pairs`` has (person_a, circle_a, person_b, circle_b) for each remaining, *direct* link, with
-    the smaller person first. A circle is null for somebody who is in no large crew.
+    ``pairs`` has the person, circle and house of the ends a and b of each remaining, *direct* link,
+    with the smaller person first. Circle and house are null for somebody who is in no large crew.
     """
 
     members: DataFrame
@@ -38,30 +43,31 @@ class Links:
 
     @classmethod
     def from_network(cls, network: Network, small_crew: int = SMALL_CREW) -> "Links":
-        large = network.seats.where(f"size > {small_crew}").select("crew", "person")
+        large = network.seats.where(f"size > {small_crew}")
         members = stage(_circle_members(large))
-        seated = lookup_join(large, members, "person").select("crew", "circle").distinct()
-        touching = stage(self_join(seated, "crew").select(*_CIRCLES).distinct())
+        seated = lookup_join(large, members, "person").select("crew", "circle", "house").distinct()
+        touching = stage(_both_ways(across_houses(seated, "crew"), "circle", "house").distinct())
 
         small = network.seats.where(f"size <= {small_crew}").select("crew", "person")
         pairs = self_join(lookup_join(small, members, "person", "left"), "crew")
         pairs = pairs.where("person_a < person_b").drop("crew").distinct()
-        direct = stage(lookup_join(pairs, touching, _CIRCLES, "left_anti"))
-        return cls(members, touching.toDF("circle", "other"), direct)
+        return cls(members, touching, _without_large_crew(pairs, touching))
 
     def direct(self) -> DataFrame:
         """``pairs`` in both orders."""
-        return self.pairs.selectExpr(
-            "stack(2, person_a, circle_a, person_b, circle_b, person_b, circle_b, person_a, "
-            "circle_a) AS (person_a, circle_a, person_b, circle_b)"
-        )
+        return _both_ways(self.pairs, "person", "circle", "house")
 
     def circles(self) -> DataFrame:
-        """(circle, size, around): the people in a circle, and in all circles that it touches."""
-        sizes = self.members.groupBy(F.col("circle").alias("other")).count()
-        own = F.expr("sum(if(other = circle, count, 0)) AS size")
-        neighbourhoods = lookup_join(self.touching, sizes, "other").groupBy("circle")
-        return neighbourhoods.agg(own, F.sum("count").alias("around"))
+        """(circle, house, size, at_home, around): the people in it, in its house and in reach."""
+        sizes = self.members.groupBy("circle", "house").agg(F.count("*").alias("size"))
+        houses = self.members.groupBy("house").agg(F.count("*").alias("at_home"))
+        abroad = (
+            lookup_join(self.touching, sizes.selectExpr("circle AS circle_b", "size"), "circle_b")
+            .groupBy(F.col("circle_a").alias("circle"))
+            .agg(F.sum("size").alias("abroad"))
+        )
+        counted = lookup_join(sizes, houses, "house").join(abroad, "circle", "left")
+        return counted.selectExpr(*sizes.columns, "at_home", "at_home + zeroifnull(abroad) around")
 
     def collaborators(self) -> DataFrame:
         """(person, collaborators) for everybody with a link."""
@@ -81,22 +87,45 @@ class Links:
         direct = self.pairs.selectExpr("person_a AS low", "person_b AS high")
         remaining = ordered.join(direct, ["low", "high"], "left_anti")
         for end in ("a", "b"):
-            members = self.members.toDF(f"person_{end}", f"circle_{end}")
-            remaining = lookup_join(remaining, members, f"person_{end}", "left")
-        apart = lookup_join(remaining, self.touching.toDF(*_CIRCLES), _CIRCLES, "left_anti")
-        return apart.select(*rows.columns)
+            remaining = lookup_join(remaining, suffixed(self.members, end), f"person_{end}", "left")
+        return _without_large_crew(remaining, self.touching).select(*rows.columns)
+
+
+def across_houses(rows: DataFrame, key: str) -> DataFrame:
+    """Each two rows with the same ``key`` and different ``house``, once, as a and b.
+
+    The rows of a key's commonest house are never compared with each other.
+    """
+    rows = stage(rows)
+    commonest = F.max_by("house", F.struct("count", "house")).alias("house")
+    hosts = rows.groupBy(key, "house").count().groupBy(key).agg(commonest)
+    guests = stage(lookup_join(rows, hosts, [key, "house"], "left_anti"))
+    marked = lookup_join(rows, hosts.toDF(key, "host"), key)
+    pairs = tiled_join(suffixed(guests, "a", key), suffixed(marked, "b", key, "host"), key)
+    return pairs.where("house_b = host OR house_a < house_b").drop("host")
+
+
+def _both_ways(pairs: DataFrame, *columns: str) -> DataFrame:
+    a, b = (", ".join(f"{column}_{end}" for column in columns) for end in "ab")
+    return pairs.selectExpr(f"stack(2, {a}, {b}, {b}, {a}) AS ({a}, {b})")
+
+
+def _without_large_crew(pairs: DataFrame, touching: DataFrame) -> DataFrame:
+    """The pairs whose ends share no large crew. Only those between two houses are looked up."""
+    pairs = stage(pairs)
+    apart = lookup_join(pairs.where("house_a <> house_b"), touching, _CIRCLES, "left_anti")
+    return pairs.where("house_a IS NULL OR house_b IS NULL").unionByName(stage(apart))
 
 
 def _circle_members(large_seats: DataFrame) -> DataFrame:
-    """(person, circle), where a circle is numbered like its smallest member.
+    """(person, circle, house), numbered like the smallest member and the largest crew.
 
-    A person's crews are compared by count, extremes and a 128-bit digest, so that nobody's crews
+    A person's crews are compared by count, largest and a 128-bit digest, so that nobody's crews
     have to be gathered in one row.
     """
     signature = {
         "crews": "count(*)",
-        "first_crew": "min(crew)",
-        "last_crew": "max(crew)",
+        "house": "max_by(crew, struct(size, crew))",
         "digest_high": "bit_xor(xxhash64(1, crew))",
         "digest_low": "bit_xor(xxhash64(2, crew))",
     }
@@ -104,4 +133,4 @@ def _circle_members(large_seats: DataFrame) -> DataFrame:
         *[F.expr(aggregate).alias(name) for name, aggregate in signature.items()]
     )
     circles = signed.groupBy(*signature).agg(F.min("person").alias("circle"))
-    return lookup_join(signed, circles, list(signature)).select("person", "circle")
+    return lookup_join(signed, circles, list(signature)).select("person", "circle", "house")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.lists import crew_members
-from cinetally.operators.joins import lookup_join, suffixed
+from cinetally.operators.joins import lookup_join, suffixed, tiled_join
 from cinetally.operators.ranking import top_per_group
 from cinetally.operators.unions import stack
 from cinetally.storage.workspace import stage, stage_observed
@@ -29,6 +29,10 @@ HEAD_SIZE = 6
 # Somebody in more distinct crews than this is busy.
 BUSY_CREWS = 200
 
+# Teams of up to this many people, with 1,013 subsets, are searched by subset like the heads.
+NARROW_TEAM = 10
+
+_SUBSET = ["digest_high", "digest_low"]
 _PAIR = ["crew_a", "crew_b", "size_a", "size_b"]
 
 
@@ -43,11 +47,8 @@ def related_titles(
     # One spare place throughout, because a title finds itself too.
     places = size + 1
     titles, crews = _distinct_crews(crew)
-    similar = _overlaps(_split(crews, head_size, busy_crews), head_size, places).withColumn(
-        "similarity", F.expr("shared_people / (size_a + size_b - shared_people)")
-    )
     # A crew is numbered like its first title, so the best titles are among the best crews'.
-    best_crews = top_per_group(similar, ["crew_a"], [F.desc("similarity"), "crew_b"], places)
+    best_crews = _most_similar(_split(crews, head_size, busy_crews), head_size, places)
     first_titles = top_per_group(titles, ["crew"], ["title"], places).selectExpr(
         "crew AS crew_b", "tconst AS related_tconst"
     )
@@ -90,8 +91,8 @@ def _split(crews: DataFrame, head_size: int, busy_crews: int) -> DataFrame:
     )
 
 
-def _overlaps(split: DataFrame, head_size: int, places: int) -> DataFrame:
-    """The pairs of crews that can win a place, each crew with itself too, and ``shared_people``."""
+def _most_similar(split: DataFrame, head_size: int, places: int) -> DataFrame:
+    """Each crew with its best crews, itself included: ``shared_people``, similarity and place."""
     split, found = stage_observed(split, middles=F.count_if(F.size("middle") > 0))
     searches = [
         split.select("crew", "crew", "size", "size", "size").toDF(*_PAIR, "shared"),
@@ -99,27 +100,44 @@ def _overlaps(split: DataFrame, head_size: int, places: int) -> DataFrame:
         _through_tails(split.withColumn("head", F.concat("head", "middle"))),
     ]
     if found["middles"]:
-        searches.append(_through_middles(split, places))
-    pairs = stack(search.select(*_PAIR, "shared") for search in searches)
-    return pairs.groupBy(*_PAIR).agg(F.max("shared").cast("int").alias("shared_people"))
+        so_far = stage(_best(searches, places))
+        searches = [so_far, _through_middles(split, so_far, places)]
+    return _best(searches, places).withColumnRenamed("shared", "shared_people")
 
 
-def _through_heads(split: DataFrame, head_size: int, places: int) -> DataFrame:
-    """Each crew with the first holders of each subset of its head."""
+def _best(searches: list[DataFrame], places: int) -> DataFrame:
+    pairs = (
+        stack(search.select(*_PAIR, "shared") for search in searches)
+        .groupBy(*_PAIR)
+        .agg(F.max("shared").cast("int").alias("shared"))
+        .withColumn("similarity", F.expr("shared / (size_a + size_b - shared)"))
+    )
+    return top_per_group(pairs, ["crew_a"], [F.desc("similarity"), "crew_b"], places)
+
+
+def _subsets(rows: DataFrame, people: str, most: int, *kept: str) -> DataFrame:
+    """Each subset of two or more of a row's sorted ``people``, with its size as ``shared``."""
     # A subset goes by a 128-bit digest of the members that its mask selects; nulls are skipped.
-    chosen = ", ".join(f"if(getbit(mask, {i}) = 1, head[{i}], NULL)" for i in range(head_size))
-    subset = ["digest_high", "digest_low"]
-    digests = [f"xxhash64({seed}, {chosen}) AS {name}" for seed, name in enumerate(subset)]
-    holders = (
-        split.withColumn("mask", F.expr("explode(sequence(3, shiftleft(1, size(head)) - 1))"))
+    chosen = ", ".join(f"if(getbit(mask, {i}) = 1, {people}[{i}], NULL)" for i in range(most))
+    digests = [f"xxhash64({seed}, {chosen}) AS {name}" for seed, name in enumerate(_SUBSET)]
+    return (
+        rows.withColumn("mask", F.expr(f"explode(sequence(3, shiftleft(1, size({people})) - 1))"))
         .where("bit_count(mask) > 1")
-        .selectExpr("crew", "size", "bit_count(mask) AS shared", *digests)
+        .selectExpr(*kept, "bit_count(mask) AS shared", *digests)
     )
-    first = top_per_group(holders.drop("shared"), subset, ["size", "crew"], places)
-    common = first.withColumn("holders", F.count("*").over(Window.partitionBy(subset)))
-    rivals = suffixed(common.where("holders > 1"), "b", *subset).hint("merge")
-    pairs = lookup_join(suffixed(holders, "a", "shared", *subset), rivals, subset)
-    return pairs.where("crew_a <> crew_b")
+
+
+def _through_heads(split: DataFrame, head_size: int, places: int) -> DataFrame:
+    """Each crew with the first holders of each subset of its head."""
+    holders = _subsets(split, "head", head_size, "crew", "size")
+    return _with_first_holders(holders, holders, places).where("crew_a <> crew_b")
+
+
+def _with_first_holders(seekers: DataFrame, holders: DataFrame, places: int) -> DataFrame:
+    first = top_per_group(holders.drop("shared"), _SUBSET, ["size", "crew"], places)
+    common = first.withColumn("holders", F.count("*").over(Window.partitionBy(_SUBSET)))
+    rivals = suffixed(common.where("holders > 1"), "b", *_SUBSET).hint("merge")
+    return lookup_join(suffixed(seekers, "a", "shared", *_SUBSET), rivals, _SUBSET)
 
 
 def _through_tails(split: DataFrame) -> DataFrame:
@@ -143,19 +161,65 @@ def _through_tails(split: DataFrame) -> DataFrame:
     )
 
 
-def _through_middles(split: DataFrame, places: int) -> DataFrame:
-    """Each crew with the first crews of each team that overlaps its own team in a middle.
+def _through_middles(split: DataFrame, so_far: DataFrame, places: int) -> DataFrame:
+    """Each crew with the first crews of the teams that overlap its own enough to win a place.
 
     A *team* is the crews with the same head and middle, such as the episodes of a series with a
-    fixed staff and changing guests. Teams are compared once, however many crews they have.
+    fixed staff and changing guests. Teams are compared once, however many crews they have. What a
+    crew's last place has ``so_far`` tells how many people it ``needs`` to share with a better one.
     """
-    teams = split.groupBy("head", "middle").agg(F.min("crew").alias("team"))
-    crews = lookup_join(split, teams, ["head", "middle"]).select("team", "crew", "size")
-    staffs = teams.selectExpr(
-        "team AS crew", "size(head) + size(middle) AS size", "head", "middle AS tail"
+    bars = so_far.where(f"place = {places}").selectExpr(
+        "crew_a AS crew", "ceil(shared * bigint(size_a) / (size_a + size_b - shared)) AS needs"
     )
-    overlaps = _through_tails(staffs).selectExpr("crew_a AS team_a", "crew_b AS team_b", "shared")
+    seats = split.selectExpr("crew", "explode(concat(head, middle)) AS nconst")
+    in_middles = split.selectExpr("explode(middle) AS nconst").distinct()
+    concerned = split.join(lookup_join(seats, in_middles, "nconst"), "crew", "left_semi")
+    teams, found = stage_observed(
+        concerned.join(bars, "crew", "left")
+        .groupBy("head", "middle")
+        .agg(F.min("crew").alias("team"), F.expr("min(greatest(needs, 2)) AS needs"))
+        .withColumn("staff", F.sort_array(F.concat("head", "middle"))),
+        wide=F.count_if(F.size("staff") > NARROW_TEAM),
+    )
+    crews = stage(lookup_join(split.drop("tail"), teams, ["head", "middle"]).drop("head", "middle"))
     first = top_per_group(crews, ["team"], ["size", "crew"], places)
-    offers = lookup_join(overlaps, suffixed(first, "b"), "team_b")
-    best = top_per_group(offers, ["team_a", "shared"], ["size_b", "crew_b"], places)
+
+    narrow = F.size("staff") <= NARROW_TEAM
+    sought = _subsets(teams.where(narrow), "staff", NARROW_TEAM, "team", "needs")
+    held = _subsets(first.where(narrow), "staff", NARROW_TEAM, "crew", "size")
+    searches = [_with_first_holders(sought.where("shared >= needs"), held, places)]
+    if found["wide"]:
+        searches.append(lookup_join(_with_wide_teams(teams), suffixed(first, "b"), "team_b"))
+    offers = stack(search.select("team_a", "shared", "crew_b", "size_b") for search in searches)
+    best = top_per_group(offers.distinct(), ["team_a", "shared"], ["size_b", "crew_b"], places)
     return lookup_join(suffixed(crews, "a"), best, "team_a")
+
+
+def _with_wide_teams(teams: DataFrame) -> DataFrame:
+    """(team_a, team_b, shared) where either is wide and they share as many people as a needs.
+
+    Two teams meet at the least busy person they share. Everybody else they share comes before that
+    person in both, so the person's ``depth`` bounds the overlap before any staffs are compared.
+    """
+    seats = teams.selectExpr("*", "posexplode(concat(head, middle)) AS (seat, nconst)").selectExpr(
+        "nconst",
+        "team",
+        "needs",
+        "staff",
+        "greatest(seat + 1, size(head)) AS depth",
+        "seat >= size(head) AS in_middle",
+        f"size(staff) > {NARROW_TEAM} AS wide",
+    )
+    seeking = suffixed(seats.where("depth >= needs"), "a", "nconst")
+    sought = suffixed(seats, "b", "nconst")
+    met = stack(
+        tiled_join(seeking.where(mine), sought.where(theirs), "nconst")
+        for mine, theirs in [
+            ("in_middle_a AND wide_a", "true"),
+            ("in_middle_a AND NOT wide_a", "wide_b"),
+            ("NOT in_middle_a AND wide_a", "in_middle_b"),
+            ("NOT in_middle_a AND NOT wide_a", "in_middle_b AND wide_b"),
+        ]
+    )
+    shared = "if(depth_b >= needs_a, size(array_intersect(staff_a, staff_b)), 0) AS shared"
+    return met.selectExpr("team_a", "team_b", "needs_a", shared).where("shared >= needs_a")

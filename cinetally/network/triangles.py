@@ -2,7 +2,8 @@
 
 Each side of a triangle is either a direct link or lies within a large crew, and the four
 possible mixes are counted separately. Sides within large crews are counted between circles and
-multiplied by their sizes, so the millions of triangles inside one large crew are never listed.
+multiplied by their sizes, and those within one house in closed form, so the millions of triangles
+inside one large crew are never listed.
 
 Every count is an ``amount`` of closed three-step walks from a corner, two for each triangle.
 """
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.network.graph import Network
-from cinetally.network.links import Links
+from cinetally.network.links import Links, across_houses
 from cinetally.operators.joins import lookup_join, self_join, shared_groups
 from cinetally.operators.unions import stack
 from cinetally.storage.workspace import stage
@@ -45,22 +46,39 @@ def clustering(network: Network, links: Links) -> DataFrame:
 
 def _without_direct_sides(links: Links, circles: DataFrame) -> DataFrame:
     """Walks through touching circles, less the 3 * around - 2 that stand still at some step."""
-    corners = shared_groups(links.touching.toDF("a", "b"), _touched(links))
-    walks = (
-        _sized(_sized(corners, circles, "b"), circles, "group")
-        .groupBy(F.col("a").alias("circle"))
-        .agg(F.expr("sum(size_b * size_group) AS walks"))
-        .join(circles, "circle")
+    in_one_house = circles.selectExpr("circle", "at_home * at_home - 3 * around + 2 AS amount")
+
+    # With two corners in one house, a triangle is any two people that the third reaches there.
+    sides = stage(_sized(_sized(links.touching, circles, "circle_a"), circles, "circle_b"))
+    reached = sides.groupBy("circle_a", "house_b").agg(F.sum("size_circle_b").alias("reached"))
+    as_third = reached.selectExpr("circle_a AS circle", "reached * reached AS amount")
+    as_one_of_two = lookup_join(sides, reached, ["circle_a", "house_b"]).selectExpr(
+        "circle_b AS circle", "2 * size_circle_a * reached AS amount"
     )
-    return links.per_member(walks.selectExpr("circle", "walks - 3 * around + 2 AS amount"))
+
+    upward = _towards_busier(sides, "circle_a", "circle_b").selectExpr(
+        "circle_a AS corner", "circle_b AS circle", "house_b AS house"
+    )
+    closed = lookup_join(across_houses(upward, "corner"), sides, ["circle_a", "circle_b"])
+    in_three_houses = _sized(closed, circles, "corner").selectExpr(
+        "stack(3, corner, 2 * size_circle_a * size_circle_b, circle_a, 2 * size_corner * "
+        "size_circle_b, circle_b, 2 * size_corner * size_circle_a) AS (circle, amount)"
+    )
+    walks = stack([in_one_house, as_third, as_one_of_two, in_three_houses])
+    return links.per_member(walks.groupBy("circle").agg(F.sum("amount").alias("amount")))
 
 
 def _with_one_direct_side(links: Links, circles: DataFrame, spokes: DataFrame) -> DataFrame:
     """A direct link between two circles, and anybody in a circle that touches both."""
     bridges = spokes.where("circle_a IS NOT NULL").selectExpr(
-        "person_a AS person", "circle_a AS a", "circle_b AS b"
+        "person_a AS person", "circle_a AS a", "circle_b AS b", "house_b"
+    )
+    spans = bridges.groupBy("a", "b", "house_b").count()
+    reached = links.touching.selectExpr("circle_a AS a", "house_b", "circle_b AS group")
+    housemates = lookup_join(spans, reached, ["a", "house_b"]).selectExpr(
+        "stack(2, a, b, b, a) AS (a, b)", "count", "group"
     )
-    thirds = shared_groups(bridges.groupBy("a", "b").count(), _touched(links))
+    thirds = stage(stack([housemates, shared_groups(spans.drop("house_b"), _touched(links))]))
     opposite = thirds.groupBy(F.expr("group AS circle")).agg(F.sum("count").alias("amount"))
     per_bridge = _sized(thirds, circles, "group").groupBy("a", "b")
     ends = lookup_join(bridges, per_bridge.agg(F.expr("2 * sum(size_group) AS amount")), ["a", "b"])
@@ -69,40 +87,44 @@ def _with_one_direct_side(links: Links, circles: DataFrame, spokes: DataFrame) -
 
 def _with_two_direct_sides(links: Links, spokes: DataFrame) -> DataFrame:
     """A person, and two of their direct collaborators who share a large crew."""
+    at_home = spokes.groupBy("person_a", "house_b").agg(F.expr("count(*) - 1 AS partners"))
+
     # Circles are numbered like people, so here a person goes by the complement of their number.
-    fans = spokes.groupBy(F.expr("~person_a AS a"), F.expr("circle_b AS b")).count()
+    fans = stage(spokes.groupBy(F.expr("~person_a AS a"), F.expr("circle_b AS b")).count())
     ends = fans.select("a", "b")
     bases = shared_groups(ends, _touched(links).union(ends))
-    partners = (
+    abroad = (
         lookup_join(bases, fans.withColumnRenamed("b", "group"), ["a", "group"])
         .groupBy(F.expr("~a AS person_a"), F.expr("b AS circle_b"))
-        .agg(F.expr("sum(count) - 1 AS partners"))
+        .agg(F.sum("count").alias("partners"))
     )
-    return lookup_join(spokes, partners, ["person_a", "circle_b"]).selectExpr(
+    counted = stack(lookup_join(spokes, side, side.columns[:2]) for side in (at_home, abroad))
+    return counted.selectExpr(
         "stack(2, person_a, partners, person_b, 2 * partners) AS (person, amount)"
     )
 
 
 def _with_three_direct_sides(links: Links) -> DataFrame:
-    """Each triangle is found once, from its corner with the fewest links.
-
-    Links point towards the busier end, so a hub has hardly any of its own to pair up.
-    """
-    degrees = links.direct().groupBy("person_a").count()
-    sides = links.pairs.selectExpr("person_a AS a", "person_b AS b")
-    ranked = sides
-    for end in ("a", "b"):
-        ranked = lookup_join(ranked, degrees.toDF(end, f"degree_{end}"), end)
-    upward = ranked.selectExpr(
-        "if(degree_a <= degree_b, a, b) AS corner", "if(degree_a <= degree_b, b, a) AS end"
-    )
-    wedges = self_join(upward, "corner").selectExpr("corner", "end_a AS a", "end_b AS b")
-    closed = lookup_join(wedges.where("a < b"), sides, ["a", "b"], "left_semi")
-    return closed.selectExpr("explode(array(corner, a, b)) AS person", "2 AS amount")
+    """Each triangle is found once, from its corner with the fewest links."""
+    directed = links.direct().selectExpr("person_a AS corner", "person_b AS end")
+    wedges = self_join(_towards_busier(directed, "corner", "end"), "corner").where("end_a < end_b")
+    sides = links.pairs.selectExpr("person_a AS end_a", "person_b AS end_b")
+    closed = lookup_join(wedges, sides, sides.columns, "left_semi")
+    return closed.selectExpr("explode(array(corner, end_a, end_b)) AS person", "2 AS amount")
+
+
+def _towards_busier(both_ways: DataFrame, start: str, end: str) -> DataFrame:
+    """Each link in the direction of its busier end, so that a hub has hardly any to pair up."""
+    degrees = stage(both_ways.groupBy(start).count())
+    ranked = both_ways
+    for node in (start, end):
+        ranked = lookup_join(ranked, degrees.toDF(node, f"degree_{node}"), node)
+    upward = f"if(degree_{start} = degree_{end}, {start} < {end}, degree_{start} < degree_{end})"
+    return ranked.where(upward).select(*both_ways.columns)
 
 
 def _touched(links: Links) -> DataFrame:
-    return links.touching.toDF("member", "group")
+    return links.touching.selectExpr("circle_a AS member", "circle_b AS group")
 
 
 def _sized(frame: DataFrame, circles: DataFrame, circle: str) -> DataFrame:

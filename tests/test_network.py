@@ -2,11 +2,12 @@
 
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from math import comb
 from random import Random
 
 import pytest
 
-from cinetally.network import queries
+from cinetally.network import queries, related
 from cinetally.network.communities import communities
 from cinetally.network.core import established_core
 from cinetally.network.graph import Network
@@ -157,6 +158,26 @@ def test_a_crew_with_billions_of_links_is_not_spelled_out(spark, tmp_path):
     assert rows_of(result) == [(others, others * (others - 1) // 2, 1.0)]
 
 
+def test_a_crew_whose_members_all_have_other_large_crews_is_not_paired_up(spark, tmp_path):
+    sidelines = [[member, *(f"{member}-{n}" for n in range(8))] for member in range(600)]
+    network = network_of(spark, crew_folder(tmp_path, [range(600), *sidelines]))
+    links = Links.from_network(network)
+    assert links.touching.count() == 2 * 600
+    counts = clustering(network, links).groupBy("collaborators", "triangles").count()
+    assert_same_rows(counts, [(607, comb(599, 2) + comb(8, 2), 600), (8, comb(8, 2), 4800)])
+
+
+@pytest.mark.parametrize("sizes", [[8], [3, 8, 10, 11, 14]])
+def test_related_titles_among_crews_of_busy_people_only(spark, tmp_path, monkeypatch, sizes):
+    if max(sizes) <= related.NARROW_TEAM:
+        monkeypatch.delattr(related, "tiled_join")  # Such crews must not be paired at all.
+    random = Random(1)
+    crews = [random.sample(range(40), random.choice(sizes)) for _ in range(700)]
+    data_dir = crew_folder(tmp_path, crews)
+    result = related_titles(current_catalog(spark, data_dir).crew, busy_crews=50)
+    assert_matches_sql(result, queries.related_titles, data_dir)
+
+
 @pytest.mark.parametrize(("staff", "similarity"), [("AB", 2 / 4), ("ABCDEFGH", 8 / 10)])
 def test_titles_that_all_share_a_staff_are_not_paired_up(spark, tmp_path, staff, similarity):
     data_dir = crew_folder(tmp_path, [(*staff, guest) for guest in range(60_000)])
