@@ -10,6 +10,7 @@ from cinetally.functions.periods import HOUR, period_no
 from cinetally.operators.joins import lookup_join
 from cinetally.streaming.feed import each_timely_batch
 from cinetally.streaming.job import StreamJob
+from cinetally.streaming.pruning import covering_ranges, overlaps, with_keys_of
 from cinetally.streaming.tables import BatchTable, KeyedTable, frozen
 
 TITLE_HOUR_SCHEMA = "hour bigint, tconst string, count bigint"
@@ -26,7 +27,7 @@ class HourlyActivity:
 
     def __init__(self, job: StreamJob):
         self._job = job
-        self._title_hours = BatchTable(job.folder("title_hours"), TITLE_HOUR_SCHEMA)
+        self._title_hours = BatchTable(job.folder("title_hours"), TITLE_HOUR_SCHEMA, ["hour"])
         self._counts = KeyedTable(job.folder("counts"), COUNT_SCHEMA, ["hour", "genre"])
 
     def start(self, updates: DataFrame, titles: DataFrame) -> None:
@@ -42,7 +43,7 @@ class HourlyActivity:
     def _add(self, genres: DataFrame, batch: DataFrame, batch_id: int) -> None:
         hour = period_no("updated_at", HOUR).alias("hour")
         fresh = self._title_hours.write(batch.groupBy(hour, "tconst").count(), batch_id)
-        in_span = F.col("hour").between(*fresh.agg(F.min("hour"), F.max("hour")).first())
+        in_span = overlaps(covering_ranges(fresh, "hour"), "hour")
         earlier = self._title_hours.read(before_batch=batch_id).where(in_span)
         gains = _gains(fresh, earlier, genres)
         totals = gains.unionByName(self._counts.read(in_span)).groupBy("hour", "genre")
@@ -54,8 +55,7 @@ def _gains(fresh: DataFrame, earlier: DataFrame, genres: DataFrame) -> DataFrame
     """What each fresh (hour, tconst, count) adds to the totals of each of the title's genres."""
     counted = earlier.select("hour", "tconst", F.lit(True).alias("counted")).distinct()
     marked = fresh.join(counted, ["hour", "tconst"], "left")
-    # A small batch then filters the genres where they are scanned, and they are not shuffled whole.
-    needed = genres.join(fresh.select("tconst").distinct(), "tconst", "left_semi")
+    needed = with_keys_of(genres, fresh.select("tconst"))
     return lookup_join(marked, needed, "tconst", "left").select(
         "hour",
         F.explode_outer("genres").alias("genre"),

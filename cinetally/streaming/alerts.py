@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetally.functions.periods import HOUR, period_no
+from cinetally.functions.periods import HOUR, MINUTE, period_no
 from cinetally.functions.predicates import Acclaim, has_usable_rating
-from cinetally.operators.joins import lookup_join
+from cinetally.operators.joins import broadcast_if_few, lookup_join
 from cinetally.operators.ranking import first_per_group
 from cinetally.operators.unions import stack
 from cinetally.plans.questions import ACCLAIM
+from cinetally.storage.workspace import stage_observed
 from cinetally.streaming.feed import each_timely_batch
 from cinetally.streaming.job import StreamJob
+from cinetally.streaming.pruning import with_keys_of
 from cinetally.streaming.tables import BatchTable, KeyedTable
 
 STATE_SCHEMA = (
@@ -24,14 +26,15 @@ class AcclaimAlerts:
     """An alert, ``entered`` or ``left``, for each update that changes its title's state.
 
     Only timely updates on the rating scale count. One that arrives out of order can raise an alert
-    in the past or withdraw one. So each batch goes over its titles again from its own earliest hour
-    on, and takes their state before that from their last *turn*: an alert or their first update.
+    in the past or withdraw one. So a batch goes over each of its titles again from that title's
+    earliest new hour on, and takes its state before that from its last *turn*: an alert or its
+    first update.
     """
 
     def __init__(self, job: StreamJob, acclaim: Acclaim = ACCLAIM):
         self._job = job
         self._acclaim = acclaim
-        self._journal = BatchTable(job.folder("journal"), STATE_SCHEMA)
+        self._journal = BatchTable(job.folder("journal"), STATE_SCHEMA, ["hour", "tconst"])
         self._turns = KeyedTable(job.folder("turns"), TURN_SCHEMA, TURN_KEYS)
         self._alerts = KeyedTable(job.folder("alerts"), TURN_SCHEMA, TURN_KEYS)
 
@@ -55,31 +58,41 @@ class AcclaimAlerts:
         self._alerts.upsert(changes.where("direction IS NOT NULL"), batch_id)
 
     def _changed_turns(self, fresh: DataFrame, batch_id: int) -> DataFrame:
-        is_recent = F.col("hour") >= F.lit(fresh.agg(F.min("hour")).first()[0])
-        touched = fresh.select("tconst")
-        journalled = self._journal.read(before_batch=batch_id).where(is_recent)
-        recent_states = lookup_join(journalled, touched.distinct(), "tconst", "left_semi")
-        older_turns = self._turns.read(~is_recent, among=touched)
+        cutoffs, found = stage_observed(
+            fresh.groupBy("tconst").agg(F.min("hour").alias("cutoff")),
+            titles=F.count("*"),
+            earliest=F.min("cutoff"),
+        )
+        touched, is_recent = cutoffs.select("tconst"), F.col("hour") >= F.col("cutoff")
+
+        def with_cutoff(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, broadcast_if_few(cutoffs, found["titles"]), "tconst")
+
+        journal = self._journal.read(batch_id).where(F.col("hour") >= F.lit(found["earliest"]))
+        states = with_cutoff(with_keys_of(journal, touched).union(fresh)).where(is_recent)
+        turns = with_cutoff(self._turns.read(among=touched))
         newest_first = [F.desc("updated_at"), F.desc("update_id")]
-        opening = first_per_group(older_turns, ["tconst"], newest_first).drop("direction")
-        revised = _turns(stack([opening, recent_states, fresh])).where(is_recent)
-        return _differences(self._turns.read(is_recent, among=touched), revised)
+        opening = first_per_group(turns.where(~is_recent), ["tconst"], newest_first)
+        revised = _turns(stack([opening.drop("direction"), states])).where(is_recent)
+        return _differences(turns.where(is_recent), revised.drop("cutoff"))
 
 
 def _turns(states: DataFrame) -> DataFrame:
     """Each title's first update, with a null ``direction``, and those that change its state.
 
-    One title can hold much of the feed, so updates meet their predecessor within the hour. Only
-    each hour's first and last update go on to one window per title.
+    One title can hold much of the feed, so updates meet their predecessor within the minute. Only
+    each minute's first and last update go on to one window per title.
     """
-    in_hour = Window.partitionBy("tconst", "hour").orderBy("updated_at", "update_id")
-    across = Window.partitionBy("tconst", "inner_hour").orderBy("updated_at", "update_id")
-    previous, following = F.lag("acclaimed").over(in_hour), F.lead("acclaimed").over(in_hour)
-    inner_hour = F.when(previous.isNotNull() & following.isNotNull(), F.col("hour"))
+    minute = period_no("updated_at", MINUTE)
+    within = Window.partitionBy("tconst", "minute").orderBy("updated_at", "update_id")
+    across = Window.partitionBy("tconst", "inner_minute").orderBy("updated_at", "update_id")
+    previous, following = F.lag("acclaimed").over(within), F.lead("acclaimed").over(within)
+    inner_minute = F.when(previous.isNotNull() & following.isNotNull(), F.col("minute"))
     direction = F.when(F.col("previous"), "left").when(~F.col("previous"), "entered")
     return (
-        states.withColumns({"previous": previous, "inner_hour": inner_hour})
-        .where("inner_hour IS NULL OR previous <> acclaimed")
+        states.withColumn("minute", minute)
+        .withColumns({"previous": previous, "inner_minute": inner_minute})
+        .where("inner_minute IS NULL OR previous <> acclaimed")
         .withColumn("previous", F.coalesce("previous", F.lag("acclaimed").over(across)))
         .where("previous IS DISTINCT FROM acclaimed")
         .select(*states.columns, direction.alias("direction"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cinetally.functions.periods import MICROSECONDS, MINUTE, period_no
 from cinetally.streaming.feed import each_timely_batch
 from cinetally.streaming.job import StreamJob
+from cinetally.streaming.pruning import covering_ranges, overlaps
 from cinetally.streaming.tables import BatchTable, KeyedTable
 
 # A run of updates is described by its length and its two ends. Times are epoch microseconds.
@@ -29,7 +30,7 @@ class RatingBursts:
         self._max_gap = max_gap
         self._min_updates = min_updates
         self._slots = BatchTable(job.folder("slots"), RUN_SCHEMA)
-        self._runs = KeyedTable(job.folder("runs"), RUN_SCHEMA, RUN_KEYS)
+        self._runs = KeyedTable(job.folder("runs"), RUN_SCHEMA, RUN_KEYS, sort_by=["last_time"])
         self._bursts = KeyedTable(job.folder("bursts"), RUN_SCHEMA, RUN_KEYS)
 
     def start(self, updates: DataFrame) -> None:
@@ -47,8 +48,9 @@ class RatingBursts:
     def _extend(self, batch: DataFrame, batch_id: int) -> None:
         gap = self._max_gap * MICROSECONDS
         fresh = self._slots.write(_runs_per_slot(batch, self._max_gap), batch_id)
-        reach = fresh.agg(F.min("first_time") - gap).first()[0]
-        stored = self._runs.read(F.col("last_time") >= F.lit(reach), among=fresh.select("tconst"))
+        spans = covering_ranges(fresh, "first_time", "last_time")
+        in_reach = overlaps([(a - gap, b + gap) for a, b in spans], "first_time", "last_time")
+        stored = self._runs.read(in_reach, among=fresh.select("tconst"))
         changes = self._runs.upsert(_merge(stored, fresh, gap), batch_id)
         self._bursts.upsert(changes.where(F.col("update_count") >= self._min_updates), batch_id)
 

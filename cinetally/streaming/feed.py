@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.predicates import is_too_late
 from cinetally.streaming.job import StreamJob
+from cinetally.streaming.pruning import covering_ranges, overlaps
 from cinetally.streaming.tables import BatchTable
 
 
@@ -26,15 +27,14 @@ def each_timely_batch(
     Updates that are too late go to the table ``too_late``. A replayed batch is compared with the
     batches before it only, and so gives the same updates again.
     """
-    seen = BatchTable(job.folder("seen_ids"), "word bigint, bits bigint")
+    seen = BatchTable(job.folder("seen_ids"), "word bigint, bits bigint", sort_by=["word"])
 
     def admit(batch: DataFrame, batch_id: int) -> None:
         marks = _with_bit(batch).groupBy("word").agg(F.bit_or("bit").alias("bits"))
         words = seen.write(marks, batch_id)
-        first, last = words.agg(F.min("word"), F.max("word")).first()
         known = (
             seen.read(before_batch=batch_id)
-            .where(F.col("word").between(first, last))
+            .where(overlaps(covering_ranges(words, "word"), "word"))
             .join(words, "word", "left_semi")
             .groupBy("word")
             .agg(F.bit_or("bits").alias("bits"))

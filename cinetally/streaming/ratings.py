@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from cinetally.functions.periods import decade_index
 from cinetally.functions.predicates import Releases, has_usable_rating
 from cinetally.functions.text import display_title
+from cinetally.operators.joins import broadcast_if_few
 from cinetally.operators.ranking import first_per_group
 from cinetally.operators.titles import per_genre, with_rating
 from cinetally.plans.questions import CLASSIC_RELEASES
+from cinetally.storage.workspace import stage, stage_counted
 from cinetally.streaming.job import StreamJob
+from cinetally.streaming.pruning import with_keys_of
 from cinetally.streaming.tables import INITIAL, BatchTable, KeyedTable, frozen
 
 RATING_SCHEMA = (
@@ -19,6 +22,7 @@ RATING_SCHEMA = (
 )
 STANDING_SCHEMA = f"{RATING_SCHEMA}, title string, decade int, genres array<string>"
 LEADER_SCHEMA = "decade int, genre string, tconst string, title string, average_rating float"
+CELL = ["decade", "genre"]
 
 
 class CurrentRatings:
@@ -48,7 +52,7 @@ class BestMovies:
     """The best-rated movie of each decade and genre; ties go by title, then by id.
 
     While no leader's rating falls, only a batch's own movies can challenge the leaders. When one
-    falls, any movie may take its place, and the leaders are chosen from all standings again.
+    falls, the other movies of its decade and genre compete again, and only those.
     """
 
     def __init__(self, job: StreamJob, releases: Releases = CLASSIC_RELEASES):
@@ -73,15 +77,19 @@ class BestMovies:
         return self._leaders.read_last()
 
     def _rerank(self, movies: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        updated = self._standings.upsert(movies.join(_newest_per_title(batch), "tconst"), batch_id)
+        newest = stage(_newest_per_title(batch))
+        rated = with_keys_of(movies, newest.select("tconst")).join(newest, "tconst")
+        updated = self._standings.upsert(rated, batch_id)
         leaders = self.read()
         news = leaders.join(updated.selectExpr("tconst", "average_rating AS new_rating"), "tconst")
-        if news.where("new_rating < average_rating").isEmpty():
-            challengers = per_genre(self._standings.read(among=updated.select("tconst")))
-            entries = leaders.union(challengers.select(*leaders.columns))
-        else:
-            entries = per_genre(self._standings.read())
-        self._leaders.write(_best(entries), batch_id)
+        vacant, vacancies = stage_counted(news.where("new_rating < average_rating").select(*CELL))
+        entrants = updated.select("tconst")
+        if vacancies:
+            rivals = per_genre(movies).join(broadcast_if_few(vacant, vacancies), CELL, "left_semi")
+            entrants = entrants.union(rivals.select("tconst"))
+            leaders = leaders.join(vacant, CELL, "left_anti")
+        challengers = per_genre(self._standings.read(among=entrants)).select(*leaders.columns)
+        self._leaders.write(_best(leaders.union(challengers)), batch_id)
 
 
 def _accepted(updates: DataFrame) -> DataFrame:
@@ -98,5 +106,5 @@ def _newest_per_title(updates: DataFrame) -> DataFrame:
 
 def _best(entries: DataFrame) -> DataFrame:
     order = [F.desc("average_rating"), "title", "tconst"]
-    best = first_per_group(entries, ["decade", "genre"], order)
+    best = first_per_group(entries, CELL, order)
     return best.select("decade", "genre", "tconst", "title", "average_rating")

@@ -10,13 +10,16 @@ from cinetally.operators.unions import stack
 from cinetally.plans import questions, steps
 from cinetally.sources.lines import check_lines, invalid_lines, valid_records
 from cinetally.sources.schemas import TITLES
+from cinetally.storage.workspace import stage
 from cinetally.streaming.job import StreamJob
+from cinetally.streaming.pruning import with_keys_of
 from cinetally.streaming.tables import BatchTable, KeyedTable, frozen
 
 STATS_SCHEMA = (
     "genre string, runtime_count bigint, avg_runtime float, min_runtime int, max_runtime int"
 )
 MOVIE_SCHEMA = "title_line_no bigint, tconst string, title string"
+ACCLAIM_SCHEMA = "rating_line_no bigint, tconst string"
 MATCH_SCHEMA = "title_line_no bigint, rating_line_no bigint, tconst string, title string"
 
 
@@ -79,9 +82,9 @@ class AcclaimedMovies:
         self._job = job
         self._releases = releases
         self._acclaim = acclaim
-        self._movies = BatchTable(job.folder("movies"), MOVIE_SCHEMA)
-        self._ratings = BatchTable(job.folder("ratings"), "rating_line_no bigint, tconst string")
-        self._matches = BatchTable(job.folder("matches"), MATCH_SCHEMA)
+        self._movies = BatchTable(job.folder("movies"), MOVIE_SCHEMA, ["tconst"])
+        self._ratings = BatchTable(job.folder("ratings"), ACCLAIM_SCHEMA, ["tconst"])
+        self._matches = BatchTable(job.folder("matches"), MATCH_SCHEMA, ["tconst"])
 
     def start(self, titles: DataFrame, ratings: DataFrame) -> None:
         movies = titles.where(self._releases.condition()).select(
@@ -99,9 +102,10 @@ class AcclaimedMovies:
         is_movie = F.col("title_line_no").isNotNull()
         movies = self._movies.write(batch.where(is_movie), batch_id)
         ratings = self._ratings.write(batch.where(~is_movie), batch_id)
-        by_new_movie = movies.join(self._ratings.read(), "tconst")
-        by_new_rating = self._movies.read(before_batch=batch_id).join(ratings, "tconst")
-        self._matches.write(by_new_movie.union(by_new_rating), batch_id)
+        their_ratings = with_keys_of(self._ratings.read(), movies.select("tconst"))
+        earlier_movies = with_keys_of(self._movies.read(batch_id), ratings.select("tconst"))
+        matches = movies.join(their_ratings, "tconst").union(earlier_movies.join(ratings, "tconst"))
+        self._matches.write(matches, batch_id)
 
 
 class ProlificCrew:
@@ -114,7 +118,7 @@ class ProlificCrew:
     def __init__(self, job: StreamJob, min_movies: int = questions.PROLIFIC_MOVIES):
         self._job = job
         self._min_movies = min_movies
-        self._credits = BatchTable(job.folder("credits"), "tconst string, name string")
+        self._credits = BatchTable(job.folder("credits"), "tconst string, name string", ["tconst"])
         self._counts = KeyedTable(job.folder("counts"), "name string, movie_count int", ["name"])
 
     def start(self, crew: DataFrame, titles: DataFrame, people: DataFrame) -> None:
@@ -124,8 +128,9 @@ class ProlificCrew:
         names = frozen(steps.names_borne(people), self._job.folder("names"))
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            credits = steps.named_credits(steps.crew_of(batch, movie_ids), names)
-            self._add(credits, batch.select("tconst").distinct(), batch_id)
+            made = stage(steps.crew_of(batch, with_keys_of(movie_ids, batch.select("tconst"))))
+            their_names = with_keys_of(names, steps.listed_credits(made).select("nconst"))
+            self._add(steps.named_credits(made, their_names), made.select("tconst"), batch_id)
 
         self._job.each_batch(crew, "counts", handle)
 
@@ -133,7 +138,7 @@ class ProlificCrew:
         return self._counts.read(F.col("movie_count") >= self._min_movies)
 
     def _add(self, credits: DataFrame, title_ids: DataFrame, batch_id: int) -> None:
-        known = self._credits.read(before_batch=batch_id).join(title_ids, "tconst", "left_semi")
+        known = with_keys_of(self._credits.read(before_batch=batch_id), title_ids)
         unseen = credits.select(*known.columns).distinct().join(known, known.columns, "left_anti")
         gains = steps.movies_per_name(self._credits.write(unseen, batch_id))
         before = self._counts.read(among=gains.select("name"))

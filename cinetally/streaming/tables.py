@@ -1,50 +1,107 @@
 """Tables that a stream writes batch by batch, each batch exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.joins import lookup_join
 from cinetally.operators.ranking import first_per_group
-from cinetally.storage.versions import NUMBERS, VersionedFolder
+from cinetally.storage.versions import DIGITS, VersionedFolder
+from cinetally.streaming.pruning import with_keys_of
 
 # The batch id for what a table holds before the first batch.
 INITIAL = -1
 
-# After this many batches, a keyed table merges their changes into a new base.
-MERGE_EVERY = 16
+# This many batches are merged into a segment, this many segments into a larger one, and so on.
+FAN_IN = 4
 
 
 class BatchTable:
-    """The rows that each batch wrote. A batch that is replayed after a stop writes nothing new."""
+    """The rows that each batch wrote. A batch that is replayed after a stop writes nothing new.
 
-    def __init__(self, folder: VersionedFolder, schema: str):
+    A table with ``sort_by`` merges its batches into segments in that order. A read then opens a few
+    folders, logarithmic in the number of batches, and a filter on those columns skips most of each.
+    Folders are found by their numbers, and never by listing them.
+    """
+
+    def __init__(
+        self,
+        folder: VersionedFolder,
+        schema: str,
+        sort_by: Sequence[str] = (),
+        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self._folder = folder
         self._schema = schema
+        self._sort_by = sort_by
+        self._reduce = reduce
+        self._found: dict[range, str] = {}
+        self._last_seen = INITIAL
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write a batch's rows unless that is done already, and return them as written."""
-        number = batch_id - INITIAL
-        path = self._folder.find(number)
-        if path is None:
-            with self._folder.new_version(number) as path:
-                rows.write.parquet(f"{path}/rows")
-        return self._folder.spark.read.schema(self._schema).parquet(f"{path}/rows")
+        written = self._write_once(range(batch_id, batch_id + 1), lambda: rows)
+        segment = _segment_before(batch_id + 1)
+        if self._sort_by and len(segment) > 1:
+            self._write_once(segment, lambda: self._merged(segment))
+        return self._scan([written])
 
     def last_batch_id(self) -> int:
-        """The id of the last batch written; below ``INITIAL`` if there is none."""
-        return self._folder.next_number() - 1 + INITIAL
-
-    def read(self, from_batch: int = INITIAL, before_batch: int = NUMBERS.stop) -> DataFrame:
-        """The rows of all batches, or of those in the given range."""
-        numbers = range(from_batch - INITIAL, before_batch - INITIAL)
-        return self._folder.read_all("rows", self._schema, numbers)
+        """The id of the last batch written; ``INITIAL`` if there is none."""
+        stride = 1
+        while stride:
+            ahead = self._last_seen + stride
+            if self._find(range(ahead, ahead + 1)):
+                self._last_seen, stride = ahead, 2 * stride
+            else:
+                stride //= 2
+        return self._last_seen
+
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before the given one."""
+        end = self.last_batch_id() + 1 if before_batch is None else before_batch
+        paths = []
+        while end > INITIAL:
+            segment = _segment_before(end)
+            paths, end = paths + self._paths(segment), segment.start
+        return self._scan(paths)
 
     def read_last(self) -> DataFrame:
         """The rows of the last batch, for a table that each batch writes whole."""
         batch_id = self.last_batch_id()
-        return self.read(batch_id, batch_id + 1)
+        return self._scan(self._paths(range(batch_id, batch_id + 1)))
+
+    def _merged(self, segment: range) -> DataFrame:
+        return self._reduce(self._scan(self._paths(segment))).orderBy(*self._sort_by)
+
+    def _paths(self, segment: range) -> list[str]:
+        """Where a segment's rows are: in its own folder, or else still in those of its parts."""
+        if path := self._find(segment):
+            return [path]
+        size = len(segment) // FAN_IN
+        parts = [range(start, start + size) for start in segment[::size]] if size else []
+        return [path for part in parts for path in self._paths(part)]
+
+    def _write_once(self, segment: range, rows: Callable[[], DataFrame]) -> str:
+        if self._find(segment) is None:
+            with self._home(segment).new_version(0) as path:
+                rows().write.parquet(f"{path}/rows")
+            self._found[segment] = path
+        return self._found[segment]
+
+    def _find(self, segment: range) -> str | None:
+        if segment not in self._found and (path := self._home(segment).find(0)):
+            self._found[segment] = path
+        return self._found.get(segment)
+
+    def _home(self, segment: range) -> VersionedFolder:
+        kind = "" if len(segment) == 1 else f"merged-{len(segment)}/"
+        return self._folder.subfolder(f"{kind}{segment.stop:0{DIGITS}d}")
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        rows = self._folder.spark.read.schema(self._schema).parquet(*[f"{p}/rows" for p in paths])
+        # The limit tells the optimiser that there is nothing, so it drops joins with the table.
+        return rows if paths else rows.limit(0)
 
 
 class KeyedTable:
@@ -52,7 +109,8 @@ class KeyedTable:
 
     A batch writes only its changes, and reading picks the newest row of each key. Newest is by
     ``newest_first`` if given, so that a late row cannot replace a newer one, and then by batch.
-    A change whose optional column ``deleted`` is true removes its key.
+    A change whose optional column ``deleted`` is true removes its key. Segments are sorted by
+    the keys, unless reads mostly filter on other columns, ``sort_by``.
     """
 
     def __init__(
@@ -61,45 +119,43 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         newest_first: Sequence[Column] = (),
-        merge_every: int = MERGE_EVERY,
+        sort_by: Sequence[str] = (),
     ):
-        stored_schema = f"{schema}, batch_id bigint, deleted boolean"
-        self._base = BatchTable(folder.subfolder("base"), stored_schema)
-        self._changes = BatchTable(folder.subfolder("changes"), stored_schema)
+        stored = f"{schema}, batch_id bigint, deleted boolean"
+        self._changes = BatchTable(folder, stored, sort_by or keys, self._newest)
         self._keys = keys
         self._order = [*newest_first, F.desc("batch_id")]
-        self._merge_every = merge_every
 
     def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Apply a batch's changes, at most one per key, and return them as written."""
         stamped = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        written = self._changes.write(stamped, batch_id)
-        if batch_id - max(self._base.last_batch_id(), INITIAL) >= self._merge_every:
-            self._base.write(self._newest(self._unmerged()), batch_id)
-        return written.drop("batch_id")
+        return self._changes.write(stamped, batch_id).drop("batch_id")
 
     def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that meet a condition or match the key columns of ``among``.
+        """The current rows, or those that meet a condition or match the one column of ``among``.
 
         Both are applied in the scans, so that only the selected rows are shuffled and merged.
         If ``where`` holds for a row, it must therefore hold for every newer row of the same key.
         """
-        rows = self._unmerged()
+        rows = self._changes.read()
         if where is not None:
             rows = rows.where(where)
         if among is not None:
-            matching = lookup_join(rows, among.distinct(), among.columns, "left_semi")
-            rows = matching.select(*rows.columns)
-        return self._newest(rows).drop("batch_id", "deleted")
-
-    def _unmerged(self) -> DataFrame:
-        base_id = self._base.last_batch_id()
-        return self._base.read(base_id, base_id + 1).union(self._changes.read(base_id + 1))
+            rows = with_keys_of(rows, among)
+        return self._newest(rows).where("deleted IS NOT TRUE").drop("batch_id", "deleted")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self._keys, self._order).where("deleted IS NOT TRUE")
+        return first_per_group(rows, self._keys, self._order)
 
 
 def frozen(rows: DataFrame, folder: VersionedFolder) -> DataFrame:
     """A fixed input of a stream: computed at the first start, and read back at every later one."""
     return BatchTable(folder, rows.schema.toDDL()).write(rows, INITIAL)
+
+
+def _segment_before(end: int) -> range:
+    """The batch ids of the largest segment that ends just before this one."""
+    size = 1
+    while end > 0 and end % (size * FAN_IN) == 0:
+        size *= FAN_IN
+    return range(end - size, end)

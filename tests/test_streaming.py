@@ -1,6 +1,7 @@
 """The streaming jobs over several batches, out of order, and across crashes and restarts."""
 
 import time
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from cinetally.sources.schemas import LINE_SCHEMA
 from cinetally.storage.versions import VersionedFolder
+from cinetally.storage.workspace import stage
 from cinetally.streaming import queries
 from cinetally.streaming.job import StreamJob
+from cinetally.streaming.pruning import covering_ranges, overlaps, with_keys_of
 from cinetally.streaming.records import CurrentTitles
-from cinetally.streaming.tables import KeyedTable
+from cinetally.streaming.tables import BatchTable, KeyedTable
 from tests import awkward
 from tests.support import (
     add_file,
@@ -20,6 +23,7 @@ from tests.support import (
     assert_same_rows,
     moment,
     numbered,
+    physical_plan,
     rows_of,
     sql_rows,
     title,
@@ -28,15 +32,15 @@ from tests.support import (
 
 # For each job: the tables that it reads as streams, and the last table that each batch writes.
 JOBS = {
-    queries.stream_load_titles: (["title_basics_tsv"], "titles/changes"),
+    queries.stream_load_titles: (["title_basics_tsv"], "titles"),
     queries.stream_genre_runtime_stats: (["title_basics"], "genre_stats"),
-    queries.stream_acclaimed_movies: (["title_basics", "title_ratings"], None),
-    queries.stream_prolific_crew: (["title_crew"], "counts/changes"),
-    queries.stream_current_ratings: (["rating_updates"], "ratings/changes"),
+    queries.stream_acclaimed_movies: (["title_basics", "title_ratings"], "matches"),
+    queries.stream_prolific_crew: (["title_crew"], "counts"),
+    queries.stream_current_ratings: (["rating_updates"], "ratings"),
     queries.stream_best_movies: (["rating_updates"], "leaders"),
-    queries.stream_acclaim_changes: (["rating_updates"], "alerts/changes"),
-    queries.stream_hourly_activity: (["rating_updates"], "counts/changes"),
-    queries.stream_rating_bursts: (["rating_updates"], "bursts/changes"),
+    queries.stream_acclaim_changes: (["rating_updates"], "alerts"),
+    queries.stream_hourly_activity: (["rating_updates"], "counts"),
+    queries.stream_rating_bursts: (["rating_updates"], "bursts"),
 }
 
 # For each job that sets rows aside: the table that takes them, and which rows those are.
@@ -63,7 +67,7 @@ def test_shuffled_batches_stops_and_crashes_change_nothing(spark, tmp_path, cras
     for name in streamed:
         for quarter in (1, 2, 3):
             add_file(Path(data_dir), name, tables[name][quarter::4])
-    for version, committed in [(2, True), (3, False)] if last_table else []:
+    for version, committed in [(2, True), (3, False)]:
         crash_at_commit(f"/out/{last_table}/{version:012d}", committed)
         with pytest.raises(StreamingQueryException, match="crash"):
             run()
@@ -76,6 +80,52 @@ def test_shuffled_batches_stops_and_crashes_change_nothing(spark, tmp_path, cras
         assert_same_rows(set_aside, sql_rows(job, statement, data_dir))
 
 
+def test_a_crash_at_any_commit_of_a_batch_loses_and_repeats_no_match(
+    spark, tmp_path, crash_at_commit
+):
+    job = queries.stream_acclaimed_movies
+    data_dir = write_data_folder(tmp_path / "data", files=4, **awkward.tables(seed=2))
+    commits = [f"{table}/{2:012d}" for table in ("movies", "ratings", "matches")]
+    for commit, committed in product([*commits, "ratings/merged-4"], [False, True]):
+        crash_at_commit(f"/out/{commit}", committed)
+        with pytest.raises(StreamingQueryException, match="crash"):
+            job(spark, data_dir, output=str(tmp_path / "out"), files_per_batch=1)
+    assert_matches_sql(job(spark, data_dir, output=str(tmp_path / "out")), job, data_dir)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [queries.stream_acclaim_changes, queries.stream_hourly_activity, queries.stream_rating_bursts],
+)
+def test_a_long_history_is_merged_and_a_batch_opens_few_folders(spark, tmp_path, monkeypatch, job):
+    def update(number):
+        when = moment(minutes=4 * number + number // 40 * 45)
+        return number * 50, f"tt{number % 3}", 5.0 + number * 7 % 5, 10**6, when, when
+
+    data = Path(write_data_folder(tmp_path / "data", title_basics=[(1, *title("tt1"))]))
+    for first in range(0, 200, 10):
+        add_file(data, "rating_updates", [update(n) for n in range(first, first + 10) if n != 13])
+    add_file(data, "rating_updates", [update(2), update(13), update(200)])
+    scan, opened = BatchTable._scan, []
+    monkeypatch.setattr(BatchTable, "_scan", lambda table, at: opened.append(at) or scan(table, at))
+
+    result = job(spark, str(data), output=str(tmp_path / "out"), files_per_batch=1)
+    assert_matches_sql(result, job, str(data))
+    assert not result.isEmpty() and any("merged-16" in path for path in opened[-1])
+    assert max(map(len, opened)) <= 6
+
+
+def test_a_stray_old_value_does_not_widen_what_a_batch_reads(spark):
+    batch = spark.range(90_000, 90_100).union(spark.range(7, 8))
+    assert spark.range(100_000).where(overlaps(covering_ranges(batch, "id"), "id")).count() == 101
+
+
+@pytest.mark.parametrize("keys", [3, 3_000])
+def test_history_is_matched_with_a_batch_without_being_shuffled(spark, keys):
+    matching = with_keys_of(stage(spark.range(10_000)), spark.range(keys))
+    assert matching.count() == keys and "hashpartitioning" not in physical_plan(matching)
+
+
 class Feed:
     """A feed that a test extends file by file, with a job that catches up after each."""
 
@@ -136,7 +186,7 @@ def test_a_running_job_picks_up_new_files_and_can_be_read_meanwhile(spark, tmp_p
 
 def test_a_keyed_table_reads_the_same_before_and_after_merging_its_changes(spark, tmp_path):
     schema = "key string, value int"
-    table = KeyedTable(VersionedFolder(spark, str(tmp_path)), schema, ["key"], merge_every=2)
+    table = KeyedTable(VersionedFolder(spark, str(tmp_path)), schema, ["key"])
     batches = [{"a": 1, "b": 1}, {"a": None, "c": 2}, {"b": 3}, {"a": 4, "c": None}, {"b": None}]
     expected = {}
     for batch_id, batch in enumerate(batches):
