@@ -9,14 +9,16 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from cinetally.maintenance.cycle import update_catalog
 from cinetally.maintenance.upserts import merge_catalog
 from cinetally.plans.report import report_on_files
 from cinetally.registry import QUERIES
 from cinetally.session import build_session
-from cinetally.sources.catalog import checked_delivery, stored_catalog
+from cinetally.sources.catalog import Catalog, checked_delivery, stored_catalog, table_path
 from cinetally.sources.lines import InvalidInputError, invalid_lines, require_valid
-from cinetally.sources.schemas import TABLES
+from cinetally.sources.schemas import TABLES, TITLES
 from cinetally.sources.text_files import check_folder
+from cinetally.storage import filesystem
 from cinetally.storage.versions import VersionedFolder, resolve
 
 
@@ -51,10 +53,26 @@ def _merge(arguments: argparse.Namespace) -> None:
     spark = build_session()
     stored = stored_catalog(spark, resolve(spark, arguments.stored))
     target = VersionedFolder(spark, arguments.output)
-    merge_catalog(stored, checked_delivery(spark, arguments.delivery), target)
+    merge_catalog(stored, _delivery(arguments.delivery), target)
     print(f"Merged into {target.current()}; {target.read('rejected').count()} line(s) rejected")
 
 
+def _update(arguments: argparse.Namespace) -> None:
+    output = VersionedFolder(build_session(), arguments.output)
+    if arguments.initial and output.subfolder("tables").versions():
+        raise SystemExit(f"error: {output.root} has tables already; leave out --initial")
+    report = update_catalog(_delivery(arguments.delivery), output, arguments.initial)
+    print(f"{report.rejected.count()} line(s) rejected")
+    _preview(report.sections, output.subfolder("report"), arguments.rows)
+
+
+def _delivery(folder: str) -> Catalog:
+    """The checked lines of a folder with either tables of lines or text files."""
+    spark = build_session()
+    has_tables = filesystem.glob(spark, table_path(folder, TITLES.lines_name))
+    return checked_delivery(spark, folder) if has_tables else check_folder(spark, folder)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     name, query = arguments.query, QUERIES[arguments.query]
     accepted = inspect.signature(query).parameters
@@ -73,20 +91,26 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _deliver(results: dict[str, DataFrame], job: str, arguments: argparse.Namespace) -> None:
-    """Publish the whole results, and print the size, the place and the first rows of each."""
+    """Publish the whole results, and show a preview of them."""
     spark = build_session()
     default = f"{spark.conf.get('spark.sql.warehouse.dir')}/cinetally/{job}"
     folder = VersionedFolder(spark, arguments.save or default)
-    for name, rows in folder.publish(**results).items():
+    _preview(folder.publish(**results), folder, arguments.rows)
+
+
+def _preview(published: dict[str, DataFrame], folder: VersionedFolder, size: int) -> None:
+    """Print the number of rows, the place and the first rows of each table."""
+    for name, rows in published.items():
         print(f"{name}: {rows.count()} row(s) in {folder.current()}/{name}")
         # The names of the files keep a sorted result's order, which a scan of them does not.
         in_order = rows.orderBy("_metadata.file_name", "_metadata.row_index")
-        in_order.show(arguments.rows, truncate=False)
+        in_order.show(size, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
-    results = argparse.ArgumentParser(add_help=False)
-    results.add_argument("--rows", type=int, default=20, help="rows to preview of each result")
+    preview = argparse.ArgumentParser(add_help=False)
+    preview.add_argument("--rows", type=int, default=20, help="rows to preview of each result")
+    results = argparse.ArgumentParser(add_help=False, parents=[preview])
     results.add_argument(
         "--save", metavar="FOLDER", help="where the whole results go (default: Spark's warehouse)"
     )
@@ -105,10 +129,16 @@ def _parser() -> argparse.ArgumentParser:
 
     merge = commands.add_parser("merge", help="merge a delivery into the four stored tables")
     merge.add_argument("stored", help="data folder, or the output of an earlier merge")
-    merge.add_argument("delivery", help="data folder with the delivered lines")
+    merge.add_argument("delivery", help="folder with the delivered text files or lines")
     merge.add_argument("--output", metavar="FOLDER", required=True, help="may be 'stored' itself")
     merge.set_defaults(command=_merge)
 
+    update = commands.add_parser("update", parents=[preview], help="merge, export and report")
+    update.add_argument("delivery", help="folder with the delivered text files or lines")
+    update.add_argument("--output", metavar="FOLDER", required=True, help="the same every time")
+    update.add_argument("--initial", metavar="FOLDER", help="stored tables for the first update")
+    update.set_defaults(command=_update)
+
     run = commands.add_parser("run", parents=[results], help="run a query on Parquet tables")
     run.add_argument("query", choices=QUERIES, metavar="query", help="a name that 'list' shows")
     run.add_argument("data_dir", help="folder with the Parquet tables")

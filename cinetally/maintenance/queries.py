@@ -6,10 +6,27 @@ was last published in ``output``, and not from the stored table of the data fold
 """
 
 from pyspark.sql import DataFrame, SparkSession
-
-from cinetally.maintenance import export, file_load, genre_stats, history, overview, upserts
-from cinetally.sources.catalog import checked_delivery, current_catalog, rating_feed
-from cinetally.sources.schemas import PEOPLE, RATINGS, TITLES, Table
+from pyspark.sql import functions as F
+
+from cinetally.maintenance import (
+    cleaning,
+    consolidation,
+    cycle,
+    export,
+    file_load,
+    genre_stats,
+    history,
+    overview,
+    upserts,
+)
+from cinetally.sources.catalog import (
+    checked_delivery,
+    current_catalog,
+    delivered_lines,
+    rating_feed,
+    stored_catalog,
+)
+from cinetally.sources.schemas import PEOPLE, RATINGS, TABLES, TITLES, Table
 from cinetally.storage.versions import output_folder
 
 
@@ -84,6 +101,41 @@ def export_catalog_files(
     return export.exported_lines(target)
 
 
+def catalog_update_cycle(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Take in the earlier and then the later half of the delivery, with a report after each."""
+    target = output_folder(spark, output)
+    middles = {
+        table: delivered_lines(spark, data_dir)[table]
+        .selectExpr("min(line_no) + (max(line_no) - min(line_no)) div 2")
+        .first()[0]
+        for table in TABLES
+    }
+
+    def report_after(delivery_no: int) -> DataFrame:
+        def half(lines: DataFrame, table: Table) -> DataFrame:
+            earlier = F.col("line_no") <= F.lit(middles[table])
+            return lines.where(earlier if delivery_no == 1 else ~earlier)
+
+        start = data_dir if delivery_no == 1 else None
+        report = cycle.update_catalog(checked_delivery(spark, data_dir).map(half), target, start)
+        return report.stacked().drop("first_row").selectExpr(f"{delivery_no} AS delivery_no", "*")
+
+    return report_after(1).union(report_after(2))
+
+
+def clean_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish tables without repeats, impossible values or broken references, and a quarantine."""
+    return cleaning.clean_catalog(stored_catalog(spark, data_dir), output_folder(spark, output))
+
+
+def consolidate_people(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge people entered under several ids, and move their credits to the surviving id."""
+    current, target = current_catalog(spark, data_dir), output_folder(spark, output)
+    return consolidation.consolidate_people(current.people, current.crew, target)
+
+
 def _upsert(
     spark: SparkSession, data_dir: str, table: Table, output: str | None, chain: bool
 ) -> DataFrame:
