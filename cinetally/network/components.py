@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinetally.network.graph import Network, name_groups
 from cinetally.operators.joins import lookup_join
-from cinetally.storage.workspace import stage, stage_counted
+from cinetally.storage.workspace import discard, stage, stage_counted
 
 # Keeping an order for some passes lets a node that has won once go on absorbing its neighbours.
 # Changing it now and then means that no graph can be unlucky for long.
@@ -25,9 +25,11 @@ def components(network: Network) -> DataFrame:
     while remaining:
         parents = stage(_parents(edges, seed=len(merges) // PASSES_PER_ORDER))
         merges.append(parents)
+        before = edges
         for end in ("a", "b"):
             edges = lookup_join(edges, parents.toDF(end, f"parent_{end}"), end)
         edges, remaining = _stage_edges(edges.selectExpr("parent_a AS a", "parent_b AS b"))
+        discard(before)
     return name_groups(network.follow(merges), "component")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cinetally.network.graph import Network
 from cinetally.network.links import SMALL_CREW, Links
 from cinetally.operators.joins import broadcast_if_few, lookup_join
-from cinetally.storage.workspace import stage, stage_counted
+from cinetally.storage.workspace import discard, stage, stage_counted
 
 
 def established_core(network: Network, min_collaborators: int = 6) -> DataFrame:
@@ -38,8 +38,10 @@ def _peel(supports: DataFrame, minimum: int) -> DataFrame:
     while True:
         totals = supports.groupBy("person").agg(F.sum("count").alias("total"))
         staying = broadcast_if_few(totals.where(f"total >= {minimum}").select("person"), rows)
+        before, rows_before = supports, rows
         for end in ("person", "other"):
             supports = lookup_join(supports, staying.toDF(end), end, "left_semi")
-        before, (supports, rows) = rows, stage_counted(supports)
-        if rows == before:
+        supports, rows = stage_counted(supports)
+        discard(before)
+        if rows == rows_before:
             return supports

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinetally.network.graph import Network
 from cinetally.operators.joins import are_few, broadcast_if_few, lookup_join
-from cinetally.storage.workspace import stage
+from cinetally.storage.workspace import discard, stage
 
 # Iterations between two cuts of the lineage.
 STAGE_EVERY = 4
@@ -29,9 +29,12 @@ def page_rank(network: Network, iterations: int = 20, damping: float = 0.85) ->
     share = F.col("influence") / F.col("strength")
     inflow = F.col("titles") * (F.sum("share").over(Window.partitionBy("crew")) - F.col("share"))
     influence = (1 - damping) * uniform + damping * F.sum("inflow")
+    outdated = []
     for iteration in range(iterations):
         if iteration and iteration % STAGE_EVERY == 0:
             ranks = stage(ranks)
+            discard(*outdated)
+            outdated = [ranks]
         ranks = (
             lookup_join(seats, broadcast_if_few(ranks, people), "person")
             .withColumn("share", share)

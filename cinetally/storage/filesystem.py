@@ -47,6 +47,12 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return path.toString()
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all that is in it. Only for folders that this application made."""
+    filesystem, path = _resolve(spark, folder)
+    filesystem.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -4,14 +4,17 @@ import tempfile
 import uuid
 from functools import cache
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.storage.filesystem import make_temporary_folder
+from cinetally.storage.filesystem import make_temporary_folder, remove_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's scratch folder, which ends with the application."""
@@ -30,7 +33,16 @@ def stage(frame: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors, and gives the optimiser a true size
     in place of an estimate.
     """
-    return write_table(frame, scratch_path(frame.sparkSession, "stage"))
+    path = scratch_path(frame.sparkSession, "stage")
+    staged = write_table(frame, path)
+    _staged_paths[staged] = path
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Free the room of frames that ``stage`` returned. All that needs them must be staged too."""
+    for frame in staged:
+        remove_folder(frame.sparkSession, _staged_paths.pop(frame))
 
 
 def stage_observed(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cinetally.storage.filesystem import is_file
 from cinetally.storage.versions import VersionedFolder
-from cinetally.storage.workspace import scratch_path, stage, stage_counted
+from cinetally.storage.workspace import discard, scratch_path, stage, stage_counted, write_table
 from tests.support import rows_of
 
 
@@ -20,6 +21,16 @@ def test_staging_counts_also_an_empty_table(spark):
     assert [stage_counted(spark.range(rows))[1] for rows in (0, 5)] == [0, 5]
 
 
+def test_only_staged_tables_can_be_discarded(spark, tmp_path):
+    staged, written = stage(spark.range(3)), write_table(spark.range(3), str(tmp_path / "mine"))
+    files = staged.inputFiles()
+    discard(staged)
+    assert files and not any(is_file(spark, file) for file in files)
+    with pytest.raises(KeyError):
+        discard(written)
+    assert written.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
