@@ -48,16 +48,17 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ``pieces`` needs doc_id, piece and a length from 1 to ``capacity``. Every row gets a place of
     its own, repeated ones too. Drop the ids beforehand if only the placement is wanted.
     """
-    rows = stage(pieces.select("length", "doc_id", "piece", F.struct("*").alias("row")))
+    order, row_id = ["length", "doc_id", "piece"], F.monotonically_increasing_id().alias("row_id")
+    rows = stage(pieces.select(*order, row_id, F.struct("*").alias("row")))
     histogram = dict(rows.groupBy("length").count().take(capacity + 1))
     if not histogram.keys() <= set(range(1, capacity + 1)):
         raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
     demand = np.array([histogram.get(length, 0) for length in range(capacity + 1)])
     layout = _Layout(plan_sequences(demand))
 
-    numbered = with_position(rows, ["length", "doc_id", "piece"])
+    numbered = with_position(rows.drop("row"), order)
     place = per_batch(layout.places, "sequence_id long, offset long", "position")
-    placed = numbered.select("row", place.alias("place"))
+    placed = rows.join(numbered.select("row_id", place.alias("place")), "row_id")
     for name in ("sequence_id", "offset"):
         placed = placed.withColumn("row", F.col("row").withField(name, F.col("place")[name]))
     return placed.select("row.*")

@@ -28,6 +28,7 @@ from cinetally.llm.documents import (
 )
 from cinetally.llm.runtime import Batches, map_batches, per_row, stage
 from cinetally.operators.joins import lookup_join
+from cinetally.storage.workspace import discard
 
 # Which code points are white space. None above U+3000 is, and the last entry stands for those.
 _IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
@@ -103,6 +104,7 @@ def repeated_units(
     digest = ["high", "low"]
     shared = stage(occurrences.groupBy(*digest).count().where("count > 1").select(*digest))
     repeats = stage(lookup_join(occurrences, shared, digest, "left_semi"))
+    discard(occurrences, shared)
     place = F.struct(F.isnull("rank"), "rank", F.isnull("doc_id"), *KEY, "start")
     earliest = repeats.groupBy(*digest).agg(F.min(place).alias("first"))
     return (

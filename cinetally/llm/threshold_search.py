@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.llm.runtime import map_cogroups, stage, stage_counted
+from cinetally.llm.runtime import map_cogroups, stage_counted
 from cinetally.operators.ranking import top_per_group
 
 BLOCK_VECTORS = 16_384
@@ -47,9 +47,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     if k < 1:
         raise ValueError("k must be positive.")
     columns = [F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")]
-    written, n_vectors = stage_counted(vectors.select(*columns, is_query.alias("is_query")))
-    # Numbering a written table gives the same numbers to a task that has to run again.
-    rows = stage(written.withColumn("row", F.monotonically_increasing_id()))
+    number = F.monotonically_increasing_id().alias("row")
+    rows, n_vectors = stage_counted(vectors.select(*columns, is_query.alias("is_query"), number))
     queries = rows.where("is_query")
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     vector_blocks = max(math.ceil(n_vectors / BLOCK_VECTORS), 1)
