@@ -14,6 +14,7 @@ from cinetally.llm.queries import read_table, toxicity_model, training_pieces
 from cinetally.llm.runtime import stage
 from cinetally.llm.simhash import SimHash
 from cinetally.llm.substring_dedup import remove_repeated_units
+from cinetally.storage.workspace import discard
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +54,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
-    docs = read_table(spark, sf_dir)
+    docs, outdated = read_table(spark, sf_dir), []
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
+        discard(*outdated)
+        outdated = [docs]
     return docs
