@@ -157,12 +157,14 @@ def _find(texts: DataFrame, min_length: int, choices: int, report: Report) -> Da
 
 
 def _fetch_distinct(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """(bucket, digest, copies, anchor, text) of each different excerpt, cut from any occurrence."""
-    somewhere = [F.first(name).alias(name) for name in (*KEY, "start", "end", "anchor")]
+    """(bucket, digest, copies, anchor, text) of each different excerpt."""
+    # Any occurrence would do, but a task that runs again has to ask the same document.
+    first = F.min(F.struct(*KEY, "start", "end", "anchor")).alias("first")
     request = F.struct(*_EXCERPT, "copies", "anchor", "start", "end")
     wanted = (
         places.groupBy(*_EXCERPT)
-        .agg(F.sum("copies").alias("copies"), *somewhere)
+        .agg(F.sum("copies").alias("copies"), first)
+        .select(*_EXCERPT, "copies", "first.*")
         .groupBy(F.struct(*KEY).alias("key"))
         .agg(F.collect_list(request).alias("wanted"))
     )
