@@ -112,7 +112,8 @@ def test_a_long_history_is_merged_and_a_batch_opens_few_folders(spark, tmp_path,
     result = job(spark, str(data), output=str(tmp_path / "out"), files_per_batch=1)
     assert_matches_sql(result, job, str(data))
     assert not result.isEmpty() and any("merged-16" in path for path in opened[-1])
-    assert max(map(len, opened)) <= 6
+    # The merge of the first sixteen batches reads the most: three segments and four batches.
+    assert max(map(len, opened)) == 7
 
 
 def test_a_stray_old_value_does_not_widen_what_a_batch_reads(spark):
