@@ -5,7 +5,7 @@ The bottom-up scan of the common-prefix interval tree follows Abouelhoda, Kurtz
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 # What precedes some suffixes, if it is not the same byte for all of them.
@@ -75,3 +75,22 @@ def common_prefix_length(a: bytes, b: bytes) -> int:
     shorter = min(len(a), len(b))
     difference = int.from_bytes(a[:shorter]) ^ int.from_bytes(b[:shorter])
     return shorter - (difference.bit_length() + 7) // 8
+
+
+def agreements_around(a: bytes, a_starts: list[int], b: bytes, b_starts: list[int]) -> list[tuple]:
+    """How far left and right of each pair of places two texts agree. A match is read once."""
+    reaches, shift, start, end = {}, None, 0, 0
+    for offset, i in sorted({(j - i, i) for i, j in zip(a_starts, b_starts)}):
+        if offset != shift or i >= end:
+            shift, j = offset, i + offset
+            start = i - _agreeing(memoryview(a)[:i][::-1], memoryview(b)[:j][::-1])
+            end = i + _agreeing(memoryview(a)[i:], memoryview(b)[j:])
+        reaches[i, i + offset] = (i - start, end - i)
+    return [reaches[pair] for pair in zip(a_starts, b_starts)]
+
+
+def _agreeing(a: memoryview, b: memoryview, step: int = 1_024) -> int:
+    for done in count(0, step):
+        common = common_prefix_length(bytes(a[done : done + step]), bytes(b[done : done + step]))
+        if common < step:
+            return done + common

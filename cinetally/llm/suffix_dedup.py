@@ -20,11 +20,10 @@ from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from cinetally.llm.documents import (
     KEY,
@@ -36,22 +35,15 @@ from cinetally.llm.documents import (
     merge_spans,
     with_fields,
 )
-from cinetally.llm.ragged import byte_values
+from cinetally.llm.excerpts import EXCERPT, cut_excerpts
 from cinetally.llm.runtime import Batches, map_batches, per_row, rows_of, stage, stage_counted
-from cinetally.llm.suffix_array import EnhancedSuffixArray, Excerpt
+from cinetally.llm.suffix_array import EnhancedSuffixArray, Excerpt, agreements_around
 from cinetally.operators.joins import broadcast_if_few, lookup_join
+from cinetally.operators.ranking import first_per_group
 
 # The most different excerpts that one suffix array is built from.
 BUCKET_EXCERPTS = 256
 
-# Windows whose anchors are chosen at once; few enough for the arrays to stay in the CPU's cache.
-WINDOWS_AT_ONCE = 2**16
-
-_EXCERPT = ["bucket", "digest"]
-_CUT = (
-    "doc_id long, text_hash long, copies long, bucket long, digest long, "
-    "start int, end int, anchor int"
-)
 _FOUND = "bucket long, digest long, offset int, length int, repeat_id binary"
 _FOUND_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
 
@@ -60,47 +52,31 @@ Report = Callable[[EnhancedSuffixArray], Iterator[tuple]]
 
 
 def repeat_groups(docs: DataFrame, min_length: int = 400) -> DataFrame:
-    """(repeat_id, length, occurrences, doc_id, text_hash, start): all occurrences of each repeat.
+    """(repeat_id, length, occurrences, doc_id, text_hash, start): maximal repeats, everywhere.
+
+    A repeat is maximal if its occurrences differ both just before and just after it. Offsets are
+    UTF-8 bytes from 0. For every repeated window, the maximal repeat with that window's occurrences
+    is listed. One that is nothing but a chain of such repeats with more occurrences may be omitted.
 
-    Offsets are UTF-8 bytes from 0. The occurrences cover exactly the bytes in repeated windows.
-    Suffixes are sorted only as deep as their excerpts reach, so a long repeat is found in
-    overlapping parts. Parts with the same occurrences are joined again. Where further occurrences
-    share only some of a long repeat, the stretches before, in and after that may stay apart.
+    Suffixes are sorted only as deep as their excerpts reach, so the scan finds a long repeat in
+    parts. Each is then extended for as long as all of its occurrences agree with the first.
     """
-    parts = stage(_find(_texts(docs), min_length, _anchor_choices(min_length), _all_occurrences))
-    place = F.struct(*KEY, "start")
-    firsts = parts.groupBy("repeat_id").agg(F.min(place).alias("first"))
-    placed = stage(lookup_join(parts, firsts, "repeat_id"))
-
-    # Parts of one repeat lie at the same distances from their first occurrence.
-    relative = F.xxhash64(*KEY, F.col("start") - F.col("first.start")).cast("decimal(38)")
-    shapes = placed.groupBy("repeat_id", "first", "length").agg(
-        F.sum(relative).alias("shape"), F.count("*").alias("occurrences")
+    texts = _texts(docs)
+    parts = _find(texts, min_length, _anchor_choices(min_length), _all_occurrences)
+    parts = stage(parts.select("repeat_id", F.struct(*KEY).alias("key"), "start"))
+    firsts = parts.groupBy("repeat_id").agg(F.min(F.struct("key", "start")).alias("first"))
+    placed = lookup_join(parts, firsts, "repeat_id")
+
+    extended = (
+        _agreements(placed, _sources(texts))
+        .groupBy("repeat_id", "first")
+        .agg(F.min("left").alias("left"), F.min("right").alias("right"), F.count("*").alias("n"))
+        .selectExpr("*", "left + right AS length", "first.start - left AS origin")
+        .withColumn("whole_id", F.md5(F.to_json(F.struct("first.key", "origin", "length"))))
     )
-    chain = ["first.doc_id", "first.text_hash", "shape"]
-    in_order = Window.partitionBy(*chain).orderBy("first.start", "length")
-    end = F.col("first.start") + F.col("length")
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = F.coalesce(F.col("first.start") > reached - min_length + 1, F.lit(True))
-    whole = Window.partitionBy(*chain, "link")
-    joined = (
-        shapes.withColumn("apart", apart)
-        .withColumn("link", F.count_if("apart").over(in_order))
-        .select(
-            "repeat_id",
-            "occurrences",
-            F.min("repeat_id").over(whole).alias("whole_id"),
-            (F.col("first.start") - F.min("first.start").over(whole)).alias("lead"),
-            (F.max(end).over(whole) - F.min("first.start").over(whole)).alias("whole_length"),
-        )
-        .where("repeat_id = whole_id")
-    )
-    return lookup_join(placed, joined, "repeat_id").selectExpr(
-        "lower(hex(repeat_id)) AS repeat_id",
-        "whole_length AS length",
-        "occurrences",
-        *KEY,
-        "start - lead AS start",
+    distinct = first_per_group(extended, ["whole_id"], ["repeat_id"])
+    return lookup_join(parts, distinct, "repeat_id").selectExpr(
+        "whole_id AS repeat_id", "length", "n AS occurrences", "key.*", "start - left AS start"
     )
 
 
@@ -135,8 +111,7 @@ def _anchor_choices(min_length: int) -> int:
 
 def _find(texts: DataFrame, min_length: int, choices: int, report: Report) -> DataFrame:
     """(``KEY``, start, length, repeat_id), where a window's anchor has ``choices`` places."""
-    cut = partial(_cut_excerpts, min_length=min_length, choices=choices)
-    everywhere = stage(map_batches(texts, cut, _CUT))
+    everywhere = stage(cut_excerpts(texts, min_length, choices))
     sizes = everywhere.groupBy("bucket").agg(F.sum("copies").alias("size"))
     shared = stage(sizes.where("size > 1").select("bucket"))
     places = stage(lookup_join(everywhere, shared, "bucket", "left_semi"))
@@ -151,7 +126,7 @@ def _find(texts: DataFrame, min_length: int, choices: int, report: Report) -> Da
     if n_crowded:
         as_texts = excerpts.join(crowded, "bucket", "left_semi").drop("anchor").toDF(*texts.columns)
         found = found.union(_find(as_texts, min_length, max(choices // 8, 1), report))
-    return lookup_join(places, found, _EXCERPT).select(
+    return lookup_join(places, found, EXCERPT).select(
         *KEY, (F.col("start") + F.col("offset")).alias("start"), "length", "repeat_id"
     )
 
@@ -160,18 +135,18 @@ def _fetch_distinct(texts: DataFrame, places: DataFrame) -> DataFrame:
     """(bucket, digest, copies, anchor, text) of each different excerpt."""
     # Any occurrence would do, but a task that runs again has to ask the same document.
     first = F.min(F.struct(*KEY, "start", "end", "anchor")).alias("first")
-    request = F.struct(*_EXCERPT, "copies", "anchor", "start", "end")
+    request = F.struct(*EXCERPT, "copies", "anchor", "start", "end")
     wanted = (
-        places.groupBy(*_EXCERPT)
+        places.groupBy(*EXCERPT)
         .agg(F.sum("copies").alias("copies"), first)
-        .select(*_EXCERPT, "copies", "first.*")
+        .select(*EXCERPT, "copies", "first.*")
         .groupBy(F.struct(*KEY).alias("key"))
         .agg(F.collect_list(request).alias("wanted"))
     )
-    sources = texts.select(F.struct(*KEY).alias("key"), "text").dropDuplicates(["key"])
     pieces = per_row(_slices, "array<binary>", "text", "wanted.start", "wanted.end")
     return (
-        sources.join(wanted, "key")
+        _sources(texts)
+        .join(wanted, "key")
         .select("wanted", pieces.alias("text"))
         .select(F.inline_outer(F.arrays_zip("wanted", "text")))
         .select("wanted.*", "text")
@@ -179,70 +154,27 @@ def _fetch_distinct(texts: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _slices(text: bytes, starts: list[int], ends: list[int]) -> list[bytes]:
-    return [text[start:end] for start, end in zip(starts, ends)]
+def _sources(texts: DataFrame) -> DataFrame:
+    return texts.select(F.struct(*KEY).alias("key"), "text").dropDuplicates(["key"])
 
 
-def _cut_excerpts(batches: Batches, min_length: int, choices: int) -> Batches:
-    anchor_length = min_length - choices + 1
-    for batch in batches:
-        data, offsets = byte_values(batch["text"])
-        if len(data) < min_length:
-            continue
-        # Anchors are chosen as if the batch were one text; then windows across texts are left out.
-        changes, anchors = _anchor_changes(data, min_length, choices)
-        last_windows = offsets[1:] - min_length
-        cuts = np.unique(np.concatenate([changes, offsets, (last_windows + 1).clip(offsets[:-1])]))
-        rows = np.searchsorted(offsets, cuts[:-1], side="right") - 1
-        inside = np.flatnonzero(cuts[:-1] <= last_windows[rows])
-        for some in np.array_split(inside, len(inside) // WINDOWS_AT_ONCE + 1):
-            starts, ends, origins = cuts[some], cuts[some + 1] + min_length - 1, offsets[rows[some]]
-            at = anchors[np.searchsorted(changes, starts, side="right") - 1]
-            yield pa.record_batch(
-                [
-                    *batch.drop_columns("text").take(rows[some]).columns,
-                    _hashes(data, at, at + anchor_length),
-                    _hashes(data, starts, ends),
-                    *np.array([starts - origins, ends - origins, at - starts], np.int32),
-                ],
-                [*KEY, "copies", *_EXCERPT, "start", "end", "anchor"],
-            )
-
-
-def _anchor_changes(data: np.ndarray, min_length: int, choices: int) -> np.ndarray:
-    """The windows whose anchor is not that of the window before, and where those anchors start."""
-    found, previous = [], -1
-    for first in range(0, len(data) - min_length + 1, WINDOWS_AT_ONCE):
-        piece = data[first : first + WINDOWS_AT_ONCE + min_length - 1].astype(np.uint32)
-        hashes = _slide(piece, min_length - choices + 1, _mix)
-        ranked = hashes.astype(np.int64) << 32 | np.arange(len(hashes))  # The leftmost wins ties.
-        anchors = (_slide(ranked, choices, np.minimum) & 0xFFFFFFFF) + first
-        changes = np.flatnonzero(np.diff(anchors, prepend=previous))
-        found.append([changes + first, anchors[changes]])
-        previous = anchors[-1]
-    return np.concatenate(found, axis=1)
-
-
-def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
-    """Combine every ``width`` consecutive values, doubling the reach with each step."""
-    reach = 1
-    while reach < width:
-        step = min(reach, width - reach)
-        values, reach = combine(values[:-step], values[step:]), reach + step
-    return values
-
-
-def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = left * np.uint32(0x9E3779B1)  # Any odd number whose bits look random.
-    mixed ^= mixed >> 15
-    mixed += right
-    return mixed
-
-
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    view = memoryview(data)
-    digests = [xxh3_64_digest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-    return np.frombuffer(b"".join(digests), np.int64)
+def _agreements(placed: DataFrame, sources: DataFrame) -> DataFrame:
+    """How far ``left`` and ``right`` of its start each occurrence equals its repeat's ``first``."""
+    asked = F.collect_list(F.struct("repeat_id", "first", "start")).alias("asked")
+    pairs = placed.groupBy("key", F.col("first.key").alias("first_key")).agg(asked)
+    pairs = lookup_join(pairs, sources.toDF("first_key", "first_text"), "first_key")
+    arguments = ["text", "asked.start", "first_text", "asked.first.start"]
+    reach = per_row(agreements_around, "array<struct<left: int, right: int>>", *arguments)
+    return (
+        lookup_join(pairs, sources, "key")
+        .select("asked", reach.alias("reach"))
+        .select(F.inline_outer(F.arrays_zip("asked", "reach")))
+        .select("asked.*", "reach.*")
+    )
+
+
+def _slices(text: bytes, starts: list[int], ends: list[int]) -> list[bytes]:
+    return [text[start:end] for start, end in zip(starts, ends)]
 
 
 def _scan_buckets(batches: Batches, min_length: int, report: Report) -> Batches:
@@ -256,7 +188,7 @@ def _scan_buckets(batches: Batches, min_length: int, report: Report) -> Batches:
     stream = findings()
     while rows := list(islice(stream, 50_000)):
         columns = list(map(pa.array, zip(*rows), _FOUND_TYPES))
-        yield pa.record_batch(columns, [*_EXCERPT, "offset", "length", "repeat_id"])
+        yield pa.record_batch(columns, [*EXCERPT, "offset", "length", "repeat_id"])
 
 
 def _all_occurrences(array: EnhancedSuffixArray) -> Iterator[tuple]:

@@ -78,24 +78,33 @@ def test_the_scan_reports_the_left_diverse_intervals_with_all_occurrences():
     }
 
 
-def test_a_long_repeat_is_one_group(spark):
-    passage = prose(500, "passage")
-    rows = [(n, f"{'<[{('[n] * (n + 1)}{passage}{n}") for n in range(4)] + [(9, prose(300, 9))]
+def test_a_long_repeat_is_one_group_though_another_text_shares_its_middle(spark):
+    passage = prose(500, "passage").replace("é", "e").replace("ü", "u")
+    rows = [(n, f"{'<[{'[n] * (n + 1)}{passage}{n}") for n in range(3)] + [(9, passage[900:2400])]
     groups = repeat_groups(documents(spark, rows)).toArrow()
-    assert len(set(groups["repeat_id"].to_pylist())) == 1
-    expected = [(len(passage.encode()), 4, n, n + 1) for n in range(4)]
-    assert_same_rows(groups.select(["length", "occurrences", "doc_id", "start"]), expected)
+    assert len(set(groups["repeat_id"].to_pylist())) == 2
+    whole = [(len(passage), 3, n, n + 1) for n in range(3)]
+    middle = [(1500, 4, n, n + 901) for n in range(3)] + [(1500, 4, 9, 0)]
+    assert_same_rows(groups.select(["length", "occurrences", "doc_id", "start"]), whole + middle)
 
 
-def test_groups_list_every_occurrence_and_cover_the_repeated_windows(spark):
-    rows, length = two_letter_rows(40), 12
-    texts, groups = dict(rows), defaultdict(set)
-    covered = {doc_id: np.zeros(len(text), bool) for doc_id, text in rows}
+@pytest.mark.parametrize(
+    "rows", [[*two_letter_rows(40), (None, "a" * 30), *[(77, "xyz" * 5)] * 2], []]
+)
+def test_groups_are_maximal_and_complete_and_stand_for_every_window(spark, rows):
+    def places(string):
+        return Counter((i, n) for i, t in rows for n in range(len(t)) if t.startswith(string, n))
+
+    length, texts, groups, stood_for = 12, dict(rows), defaultdict(Counter), set()
     found = repeat_groups(documents(spark, rows), length).drop("text_hash")
     for repeat_id, size, occurrences, doc_id, start in rows_of(found):
-        groups[repeat_id, texts[doc_id][start : start + size], occurrences].add((doc_id, start))
-        covered[doc_id][start : start + size] = True
-    for (_, repeat, occurrences), places in groups.items():
-        everywhere = {(i, n) for i, t in rows for n in range(len(t)) if t.startswith(repeat, n)}
-        assert places == everywhere and len(places) == occurrences > 1
-    assert all((covered[doc_id] == gone).all() for doc_id, _, gone in removed_masks(rows, length))
+        groups[repeat_id, texts[doc_id][start : start + size], occurrences][doc_id, start] += 1
+    assert len({repeat for _, repeat, _ in groups}) == len(groups)
+    for (_, repeat, occurrences), listed in groups.items():
+        assert listed == places(repeat) and listed.total() == occurrences > 1
+        longer = [form for letter in "abxyz" for form in (letter + repeat, repeat + letter)]
+        assert all(places(string).total() < occurrences for string in longer)
+        inside = {repeat[n : n + length] for n in range(len(repeat) - length + 1)}
+        stood_for |= {window for window in inside if places(window).total() == occurrences}
+    windows = Counter(t[n : n + length] for _, t in rows for n in range(len(t) - length + 1))
+    assert stood_for == {window for window, times in windows.items() if times > 1}
