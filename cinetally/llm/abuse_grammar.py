@@ -49,7 +49,7 @@ NEGATED, REPORTED, UNTARGETED = 0.1, 0.15, 0.6
 SCOPE = 3
 
 # An entry of the insult lexicon is a word, or a stem of one of these lengths and a star.
-STEM_LENGTHS = (6, 5, 4)
+STEM_LENGTHS = (4, 5, 6, 7)
 
 ABUSE, OTHER = "<abuse>", "<other>"
 _KNOWN_WORDS = TARGETS | NEGATORS | REPORTERS | INTENTS | VIOLENCE | BREAKS | QUOTES

@@ -21,16 +21,20 @@ TRAINING_ROWS = 20_000
 LEXICON_ENTRIES = 2_000
 
 # A word or stem is an insult if this share of the texts with it is toxic, and if that is at least
-# exp(MIN_SURPRISE) times likelier than by chance. Both were validated on training labels only.
-MIN_PRECISION = 0.9
-MIN_SURPRISE = 8.0
+# exp(MIN_SURPRISE) times likelier than by chance. Both were cross-validated on training labels.
+MIN_PRECISION = 0.5
+MIN_SURPRISE = 7.0
 
-# An entry's weight is its share of toxic texts, after adding this many texts at the default weight.
+# An entry's weight is its share of toxic texts, after adding this many texts at its default weight.
 PRIOR_TEXTS = 2
+NEW_INSULT_WEIGHT = 0.5
 
 # Texts that agree in this one-slot fingerprint are copies, and their words must not count twice.
 _FAMILY = OrderMinHash(k=4, tuple_size=1, slots=1)
 
+# The density of abuse is measured per this many characters.
+PART_LENGTH = 1_000
+
 # How strongly the curve is held to its default, which matters only when labels are scarce.
 CURVE_STIFFNESS = 0.01
 CURVE_STEPS = 100
@@ -38,13 +42,16 @@ CURVE_STEPS = 100
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of insults, and the logistic curve. The defaults work without any training."""
+    """Weights of insults, and a logistic curve. The defaults work without any training.
+
+    The curve has an intercept and two slopes: for the chance that some clause is meant as abuse,
+    and for how densely such clauses lie.
+    """
 
     insults: dict[str, float] = field(
         default_factory=lambda: dict.fromkeys(KNOWN_INSULTS, KNOWN_INSULT_WEIGHT)
     )
-    intercept: float = -4.0
-    slope: float = 8.0
+    curve: tuple[float, ...] = (-4.0, 8.0, 0.0)
 
     @classmethod
     def fit(
@@ -72,7 +79,7 @@ class ToxicityModel:
 
         A text without such clauses, a null or empty one included, gets the lowest score.
         """
-        logit = self.intercept + self.slope * _evidence("clauses")
+        logit = sum(slope * evidence for slope, evidence in zip(self.curve, _evidence()))
         parsed = docs.withColumn("clauses", self._clauses())
         return parsed.withColumn("score", 1 / (1 + F.exp(-logit)))
 
@@ -87,17 +94,18 @@ class ToxicityModel:
 
     def _calibrated(self, sample: DataFrame) -> "ToxicityModel":
         """Fit the curve by Newton's method, with its steps cut short so that it cannot diverge."""
-        rows = self.score(sample).select(_evidence("clauses"), "toxic").collect()
-        evidence, toxic = np.array(rows, float).reshape(-1, 2).T
-        inputs = np.column_stack([np.ones(len(evidence)), evidence])
-        curve = default = np.array([self.intercept, self.slope])
+        rows = self.score(sample).select(*_evidence(), "toxic").collect()
+        table = np.array(rows, float).reshape(-1, len(self.curve) + 1)
+        inputs, toxic = table[:, :-1], table[:, -1]
+        curve = default = np.array(self.curve)
         for _ in range(CURVE_STEPS):
             scores = 1 / (1 + np.exp(-inputs @ curve))
             gradient = inputs.T @ (scores - toxic) + CURVE_STIFFNESS * (curve - default)
-            curvature = inputs.T * scores * (1 - scores) @ inputs + CURVE_STIFFNESS * np.eye(2)
-            step = np.linalg.solve(curvature, gradient)
+            curvature = inputs.T * scores * (1 - scores) @ inputs
+            step = np.linalg.solve(curvature + CURVE_STIFFNESS * np.eye(len(curve)), gradient)
             curve = curve - step / max(np.linalg.norm(step), 1)
-        return replace(self, intercept=round(curve[0].item(), 6), slope=round(curve[1].item(), 6))
+        intercept, *slopes = curve.round(6).tolist()
+        return replace(self, curve=(intercept, *(max(slope, 0.0) for slope in slopes)))
 
 
 @dataclass
@@ -114,9 +122,11 @@ class _ClauseFinder:
         return list(self.grammar.abusive_clauses(text))
 
 
-def _evidence(clauses: str) -> Column:
-    """The chance that at least one of the clauses is meant as abuse."""
-    return 1 - F.aggregate(clauses, F.lit(1.0), lambda harmless, c: harmless * (1 - c.weight))
+def _evidence() -> list[Column]:
+    """The curve's inputs: 1, the chance of abuse in the text, and that in a typical part of it."""
+    surprise = F.aggregate("clauses", F.lit(0.0), lambda so_far, c: so_far - F.log1p(-c.weight))
+    part = PART_LENGTH / (F.length(whole_text()) + PART_LENGTH)
+    return [F.lit(1.0), 1 - F.exp(-surprise), 1 - F.exp(-surprise * part)]
 
 
 def _learn_insults(sample: DataFrame, limit: int) -> dict[str, float]:
@@ -137,9 +147,11 @@ def _learn_insults(sample: DataFrame, limit: int) -> dict[str, float]:
 
     evidence = surprise(toxic, F.lit(by_chance)) + surprise(seen - toxic, 1 - F.lit(by_chance))
     telling = (toxic >= MIN_PRECISION * seen) & (evidence >= MIN_SURPRISE)
+    known = F.col("entry").isin(KNOWN_INSULTS)
+    default = F.when(known, KNOWN_INSULT_WEIGHT).otherwise(NEW_INSULT_WEIGHT)
     return dict(
-        counts.where(F.isnotnull("entry") & (telling | F.col("entry").isin(KNOWN_INSULTS)))
+        counts.where(F.isnotnull("entry") & (telling | known))
         .orderBy(evidence.desc(), "entry")
-        .select("entry", (toxic + PRIOR_TEXTS * KNOWN_INSULT_WEIGHT) / (seen + PRIOR_TEXTS))
+        .select("entry", (toxic + PRIOR_TEXTS * default) / (seen + PRIOR_TEXTS))
         .take(limit)
     )
