@@ -1,10 +1,11 @@
 """Sparse feature vectors with one place for every distinct name, however many there are."""
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cinetally.operators.joins import are_few
 from cinetally.operators.ranking import with_position
 from cinetally.storage.workspace import stage_counted
 
@@ -12,7 +13,11 @@ from cinetally.storage.workspace import stage_counted
 def number_features(names: DataFrame) -> tuple[DataFrame, int]:
     """The distinct rows with their ``feature`` number from 0, and how many there are."""
     distinct, count = stage_counted(names.distinct())
-    numbered = with_position(distinct, names.columns)
+    if are_few(count):
+        in_order = Window.orderBy(*names.columns)
+        numbered = distinct.withColumn("position", F.row_number().over(in_order))
+    else:
+        numbered = with_position(distinct, names.columns)
     return numbered.select(*names.columns, F.expr("int(position - 1) AS feature")), count
 
 
