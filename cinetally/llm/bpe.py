@@ -18,7 +18,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.llm.documents import whole_text
+from cinetally.llm.documents import whole_text, with_fields
 from cinetally.llm.lexicon import ID_BYTES, Lexicon
 from cinetally.llm.merges import Merges
 from cinetally.llm.ragged import binary_array, byte_values, concatenate_runs
@@ -107,6 +107,17 @@ class Tokenizer:
         texts = per_batch(lambda ids: _mapped(self.file_name).decode(ids), "string", "ids")
         return encoded.withColumn("decoded", texts)
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Add ``ids`` and ``decoded``. Given the two steps singly, Spark would encode twice."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            tables = _mapped(self.file_name)
+            ids = tables.encode(texts)
+            return pa.StructArray.from_arrays([ids, tables.decode(ids)], ["ids", "decoded"])
+
+        both = per_batch(there_and_back, "ids binary, decoded string", whole_text())
+        return with_fields(docs, both, "ids", "decoded")
+
 
 def token_count(ids: Column | str) -> Column:
     """How many ids a packed value holds."""

@@ -52,7 +52,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None =
     """Each document's token count, and digests of its ids and of the text they decode to."""
     docs = read_table(spark, data_dir)
     tokenizer = load_tokenizer(spark, BYTE_TOKENIZER, tokenizers).with_lexicon(docs)
-    return tokenizer.decode(tokenizer.encode(docs)).select(
+    return tokenizer.round_trip(docs).select(
         "doc_id",
         token_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -19,7 +19,7 @@ from cinetally.llm.bpe import Tokenizer, _Tables
 from cinetally.llm.lexicon import Lexicon
 from cinetally.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tests.llm.corpora import assert_passed_through, documents, odd_rows, tokenizer_file
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0　'.,!stdmSaΣİß1²٣漢🙂́", "ll", "re", "ve", "  ", "the"]
 FRAGMENTS += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "=" * 70, "ab" * 40]
@@ -82,6 +82,10 @@ def test_odd_rows_make_the_round_trip(spark, as_if_large, rows):
     assert_passed_through(result)
 
 
+def test_the_round_trip_calls_python_once(spark, tiny_data):
+    assert physical_plan(queries.bpe_round_trip(spark, tiny_data)).count("each_batch(") == 1
+
+
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark):
     lists = [ids_of("🙂", BYTE_TOKENIZER)[:1], [64, 10**6, 50256], [158, 224, 64, 187], []]
     rows = [(packed(*ids),) for ids in lists] + [(None,)]
