@@ -18,6 +18,8 @@ def plain_sql(query: Callable, name: str | None = None) -> str | None:
     The definitions of the shared views that it uses are put in front, so it stands on its own.
     """
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = files(package) / "sql" / f"{name or query.__name__}.sql"
     if not file.is_file():
         return None
