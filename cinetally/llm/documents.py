@@ -30,7 +30,7 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``KEY``; null without one.
 
-    This is the only step in which an operator shuffles all the texts.
+    This is the only kind of step in which an operator shuffles all the texts.
     """
     added = [name for name in findings.columns if name not in KEY]
     found = findings.select(F.struct(*KEY).alias("key"), *added)

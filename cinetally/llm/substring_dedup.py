@@ -1,20 +1,18 @@
 """Removing repeated passages by hashing units of text, keeping each unit's earliest occurrence.
 
 The units are lines or paragraphs. A copied passage often begins and ends in the middle of one,
-though, so overlapping *stretches* of words are units as well. Where a stretch starts depends only
-on the words nearby, which makes all copies of a passage yield the same stretches.
+though, so every passage of a set number of words is a unit as well. Passages travel in *stretches*
+of about eight, with one digest each. Only stretches that have the same anchor and yet differ, as at
+the ends of a copied passage, are taken apart, and each of those only once, however often it occurs.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from cinetally.llm.documents import (
     KEY,
@@ -27,91 +25,47 @@ from cinetally.llm.documents import (
     with_fields,
 )
 from cinetally.llm.runtime import Batches, map_batches, per_row, stage
+from cinetally.llm.text_units import Units
 from cinetally.operators.joins import lookup_join
 from cinetally.storage.workspace import discard
 
-# Which code points are white space. None above U+3000 is, and the last entry stands for those.
-_IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
-
-_UNITS = "doc_id long, text_hash long, rank long, high long, low long, start int, end int"
-
-
-@dataclass(frozen=True)
-class Units:
-    """How a text is cut. Units are compared by their words, ignoring case and white space.
-
-    ``line_breaks`` in a row end a unit: 1 for lines, 2 for paragraphs. Units of fewer than
-    ``min_words`` always stay. Every repeated passage of ``passage_words`` holds a whole stretch of
-    ``min_words``, wherever it lies, and at most their difference in words is left of it at either
-    end. With ``passage_words=None`` there are no stretches.
-    """
-
-    line_breaks: int = 1
-    min_words: int = 36
-    passage_words: int | None = 50
-
-    def __post_init__(self):
-        longest = self.min_words if self.passage_words is None else self.passage_words
-        if self.line_breaks < 1 or not 1 <= self.min_words <= longest:
-            raise ValueError("Need line_breaks >= 1 and 1 <= min_words <= passage_words.")
-
-    def cut(self, text: str) -> tuple[bytes, np.ndarray]:
-        """The units' concatenated 16-byte digests, and their (start, end) in code points."""
-        words = [word.encode() for word in text.casefold().split()]
-        if len(words) < self.min_words:
-            return b"", np.empty((0, 2), int)
-        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        spaces = _IS_SPACE.take(points, mode="clip")
-        starts, ends = np.flatnonzero(np.diff(spaces, prepend=True, append=True)).reshape(-1, 2).T
-        line_numbers = np.searchsorted(np.flatnonzero(points == ord("\n")), starts)
-        ranges = sorted({*self._blocks(line_numbers), *self._stretches(words)})
-        digests = b"".join([xxh3_128_digest(b" ".join(words[a:b])) for a, b in ranges])
-        first, after = np.array(ranges, int).reshape(-1, 2).T
-        return digests, np.column_stack([starts[first], ends[after - 1]])
-
-    def _blocks(self, line_numbers: np.ndarray) -> Iterator[tuple[int, int]]:
-        cuts = (np.flatnonzero(np.diff(line_numbers) >= self.line_breaks) + 1).tolist()
-        blocks = zip([0, *cuts], [*cuts, len(line_numbers)])
-        return ((first, after) for first, after in blocks if after - first >= self.min_words)
-
-    def _stretches(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
-        """Of the stretches inside each passage, the one whose first and last word hash lowest."""
-        if self.passage_words is None or len(words) < self.passage_words:
-            return iter(())
-        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-        ends_of = hashes[: len(words) - self.min_words + 1] * 2 + hashes[self.min_words - 1 :]
-        choices = sliding_window_view(ends_of, self.passage_words - self.min_words + 1)
-        chosen = choices.argmin(axis=1) + np.arange(len(choices))
-        firsts = chosen[np.diff(chosen, prepend=-1) > 0]
-        return zip(firsts.tolist(), (firsts + self.min_words).tolist())
+_OWNER = [*KEY, "rank"]
+_DIGEST = ["anchor", "content"]
+_UNITS = "doc_id long, text_hash long, rank long, anchor long, content long, start int, end int"
 
 
 def repeated_units(
     docs: DataFrame, units: Units = Units(), rank: Column | None = None
 ) -> DataFrame:
-    """Every occurrence of a unit but its earliest, with the place of that one.
+    """Spans that cover every occurrence of a unit but its earliest, each with an earlier copy.
 
     The columns are doc_id, text_hash, start, end, first_doc_id and first_start; offsets are code
     points of the original texts, from 0, with exclusive ends. The earliest occurrence has the
     lowest ``rank``, an optional integer expression over ``docs``, then the lowest id, nulls last
-    in both, then the lowest text hash and offset. Repeats within one text count.
+    in both, then the lowest text hash and offset. Repeats within one text count. Repeated rows
+    are one document, with the lowest of their ranks.
     """
     rank = F.lit(0) if rank is None else rank
     texts = docs.select(*key_columns(), rank.cast("long").alias("rank"), whole_text().alias("text"))
-    occurrences = stage(map_batches(texts, partial(_cut_batches, units=units), _UNITS))
+    occurrences = _occurrences(texts, units.cut)
 
-    # Most units occur once. A count, which is cheaper than ranking, sets those aside first.
-    digest = ["high", "low"]
-    shared = stage(occurrences.groupBy(*digest).count().where("count > 1").select(*digest))
-    repeats = stage(lookup_join(occurrences, shared, digest, "left_semi"))
+    # Most anchors occur once. A count, which is cheaper than ranking, sets those aside first.
+    shared = stage(_shared_anchors(occurrences))
+    repeats = stage(lookup_join(occurrences, shared, "anchor", "left_semi"))
     discard(occurrences, shared)
-    place = F.struct(F.isnull("rank"), "rank", F.isnull("doc_id"), *KEY, "start")
-    earliest = repeats.groupBy(*digest).agg(F.min(place).alias("first"))
-    return (
-        lookup_join(repeats, earliest, digest)
-        .where(place != F.col("first"))
-        .selectExpr(*KEY, "start", "end", "first.doc_id first_doc_id", "first.start first_start")
+    earliest = stage(_earliest(repeats))
+    later = _later(repeats, earliest)
+    if units.passage_words is None:
+        return later
+
+    differing = lookup_join(earliest, _shared_anchors(earliest), "anchor", "left_semi")
+    wanted = differing.select("first.*").groupBy(*KEY).agg(
+        F.min("rank").alias("rank"), F.collect_list(F.array("start", "end")).alias("spans")
     )
+    holders = attach(docs.select("doc_id", "text"), stage(wanted)).where(F.isnotnull("spans"))
+    excerpts = holders.select(*key_columns(), "rank", whole_text().alias("text"), "spans")
+    passages = _occurrences(excerpts, units.passages)
+    return later.union(_later(passages, _earliest(passages)))
 
 
 def remove_repeated_units(
@@ -119,20 +73,44 @@ def remove_repeated_units(
 ) -> DataFrame:
     """The documents with ``repeated_units`` cut from their ``text``, and the ``removed`` spans.
 
-    The spans are maximal runs in the original text. Nothing else changes, not even the white space
-    around them, and a document that loses all its words stays.
+    A word goes exactly if it lies in a unit that came earlier. The spans are maximal runs in the
+    original text. Nothing else changes, not even the white space around them, and a document that
+    loses all its words stays. A null text becomes the empty text.
     """
     found = attach(docs, stage(gather_spans(repeated_units(docs, units, rank))))
     cut = per_row(cut_spans, f"text string, removed {SPANS}", whole_text(), "removed")
     return with_fields(found, cut, "text", "removed")
 
 
-def _cut_batches(batches: Batches, units: Units) -> Batches:
+def _occurrences(texts: DataFrame, cut: Callable[..., np.ndarray]) -> DataFrame:
+    """The units that ``cut`` makes of the columns after ``_OWNER``."""
+    return stage(map_batches(texts, partial(_cut_batches, cut=cut), _UNITS))
+
+
+def _shared_anchors(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("anchor").count().where("count > 1").select("anchor")
+
+
+def _earliest(occurrences: DataFrame) -> DataFrame:
+    place = F.struct(F.isnull("rank"), "rank", F.isnull("doc_id"), *KEY, "start", "end")
+    return occurrences.groupBy(*_DIGEST).agg(
+        F.min(place).alias("first"), F.count("*").alias("occurrences")
+    )
+
+
+def _later(occurrences: DataFrame, earliest: DataFrame) -> DataFrame:
+    is_first = "doc_id <=> first.doc_id AND text_hash = first.text_hash AND start = first.start"
+    return (
+        lookup_join(occurrences, earliest.where("occurrences > 1"), _DIGEST)
+        .where(f"NOT ({is_first})")
+        .selectExpr(*KEY, "start", "end", "first.doc_id first_doc_id", "first.start first_start")
+    )
+
+
+def _cut_batches(batches: Batches, cut: Callable[..., np.ndarray]) -> Batches:
     for batch in filter(len, batches):
-        digests, spans = zip(*map(units.cut, batch["text"].to_pylist()))
-        high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-        start, end = np.concatenate(spans).astype(np.int32).T
-        rows = np.repeat(range(len(batch)), list(map(len, spans)))
-        owners = batch.drop_columns("text").take(rows)
-        names = [*owners.schema.names, "high", "low", "start", "end"]
-        yield pa.record_batch([*owners.columns, high, low, start, end], names)
+        found = list(map(cut, *batch.drop_columns(_OWNER).to_pydict().values()))
+        anchor, content, start, end = np.concatenate(found).T
+        owners = batch.select(_OWNER).take(np.repeat(range(len(batch)), list(map(len, found))))
+        columns = [*owners.columns, anchor, content, start.astype(np.int32), end.astype(np.int32)]
+        yield pa.record_batch(columns, [*_OWNER, *_DIGEST, "start", "end"])

@@ -45,7 +45,7 @@ def test_each_stage_does_its_part(spark, tmp_path):
     assert harmless == {doc_id: text for doc_id, text in given.items() if doc_id != 1}
     assert trimmed == harmless | {n: prose(60, -n) for n in range(10, 15)}
     assert distinct == {doc_id: text for doc_id, text in trimmed.items() if doc_id != 21}
-    assert unique == distinct | {31: unique[31]} and len(unique[31].split()) < 230
+    assert unique == distinct | {31: f"{prose(100, 'before')}  {prose(100, 'after')}"}
 
     last = tables[-1].to_pylist()
     assert all(row["n_chars"] == len(row["text"]) and row["removed"] == 7 for row in last)

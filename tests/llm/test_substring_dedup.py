@@ -1,6 +1,8 @@
 """Repeated lines, paragraphs and passages go, their first occurrences and all else stay."""
 
+import random
 import re
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,35 +17,60 @@ def texts_by_id(result) -> dict:
     return dict(rows_of(result.select("doc_id", "text")))
 
 
-def repeated_windows(rows, size):
-    """For each id, the first words of the windows that an earlier place has too."""
-    seen, repeats = set(), {}
+def repeated_words(rows, units):
+    """For each id, the places of the words in a line or passage that an earlier place has too."""
+    seen, repeats, size = set(), {}, units.passage_words
     for doc_id, text in sorted(rows):
-        words, repeats[doc_id] = text.casefold().split(), []
-        for first in range(len(words) - size + 1):
-            window = hash(tuple(words[first : first + size]))
-            if window in seen:
-                repeats[doc_id].append(first)
-            seen.add(window)
+        words, repeats[doc_id] = text.casefold().split(), set()
+        edges = accumulate((len(line.split()) for line in text.split("\n")), initial=0)
+        lines = [("line", a, b) for a, b in pairwise(edges) if b - a >= units.min_words]
+        passages = [("passage", a, a + size) for a in range(len(words) - size + 1)]
+        for kind, first, after in lines + passages:
+            unit = hash((kind, *words[first:after]))
+            if unit in seen:
+                repeats[doc_id].update(range(first, after))
+            seen.add(unit)
     return repeats
 
 
-def test_the_query_removes_every_long_repeat_and_only_repeats(spark, sample_data, sample_rows):
-    units, originals = Units(), dict(sample_rows)
-    may_go = repeated_windows(sample_rows, units.min_words)
-    must_go = repeated_windows(sample_rows, units.passage_words)
-    result = rows_of(queries.unique_passages(spark, sample_data))
-    assert len(result) == len(sample_rows) and any(must_go.values())
-    for doc_id, text, n_removed, spans in result:
+def assert_exactly_the_repeats_went(result, rows, units):
+    originals, expected = dict(rows), repeated_words(rows, units)
+    assert len(result) == len(rows) and any(expected.values())
+    for doc_id, text, spans in rows_of(result.select(["doc_id", "text", "removed"])):
         original = originals[doc_id]
         gone = {point for span in spans for point in range(span["start"], span["end"])}
         assert text == "".join(c for point, c in enumerate(original) if point not in gone)
-        assert n_removed == len(gone)
-        went = [word.start() in gone for word in re.finditer(r"\S+", original)]
-        allowed = {first + step for first in may_go[doc_id] for step in range(units.min_words)}
-        assert {place for place, is_gone in enumerate(went) if is_gone} <= allowed
-        for first in must_go[doc_id]:
-            assert sum(went[first : first + units.passage_words]) >= units.min_words
+        words = enumerate(re.finditer(r"\S+", original))
+        assert {place for place, word in words if word.start() in gone} == expected[doc_id]
+
+
+def test_the_query_removes_every_long_repeat_and_only_repeats(spark, sample_data, sample_rows):
+    result, originals = queries.unique_passages(spark, sample_data).toArrow(), dict(sample_rows)
+    assert_exactly_the_repeats_went(result, sample_rows, Units())
+    for doc_id, text, n_removed, _ in rows_of(result):
+        assert n_removed == len(originals[doc_id]) - len(text)
+
+
+@pytest.mark.parametrize("passage_words", [1, 12])
+def test_texts_of_two_words_overlap_in_every_way(spark, as_if_large, passage_words):
+    chance, words = random.Random(2), ["ß ", "SS  ", "🙂 ", "🙂\u3000", "🙂\n"]
+    rows = [(n, "".join(chance.choices(words, [5, 5, 5, 4, 1], k=n))) for n in range(90)]
+    units = Units(min_words=min(7, passage_words), passage_words=passage_words)
+    result = remove_repeated_units(documents(spark, rows), units).toArrow()
+    assert_exactly_the_repeats_went(result, rows, units)
+
+
+def test_a_repeat_that_is_one_word_short_stays(spark):
+    rows = [(n, f"{prose(20, n)} a{n} {prose(49, 'short')} b{n}") for n in range(20)]
+    assert texts_by_id(remove_repeated_units(documents(spark, rows))) == dict(rows)
+
+
+def test_a_repeated_row_is_no_copy_of_itself_whatever_its_ranks(spark):
+    text = prose(70, "twice")
+    rows = [(2, text, 1), (2, text, 9), (1, f"new {text}", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, age int")
+    result = remove_repeated_units(docs, rank=F.col("age")).select("doc_id", "text")
+    assert_same_rows(result, [(2, text), (2, text), (1, "new ")])
 
 
 def test_a_passage_is_found_inside_lines_and_across_them(spark, as_if_large):
