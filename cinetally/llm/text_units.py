@@ -4,12 +4,9 @@ A unit's 128-bit digest has two halves. ``content`` hashes all its words, and ``
 part that it must have in common with any unit that it could share a passage with.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
 # Which code points are white space. None above U+3000 is, and the last entry stands for those.
@@ -18,6 +15,9 @@ _IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 # How much of a passage its anchor is. Shorter anchors give fewer stretches but more chance matches.
 ANCHOR_SHARE = 0.72
 
+# 2^64 over the golden ratio, the usual factor of multiplicative hashing.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class Units:
@@ -44,36 +44,29 @@ class Units:
             return self._blocks(words)
         return np.concatenate([self._blocks(words), self._stretches(words)])
 
-    def passages(self, text: str, spans: Iterable[tuple[int, int]]) -> np.ndarray:
+    def passages(self, text: str, spans: list[tuple[int, int]]) -> np.ndarray:
         """Such rows for every passage that lies within one of the spans."""
-        found = []
-        for start, end in spans:
-            words = _Words(text[start:end])
-            first = np.arange(len(words) - self.passage_words + 1)
-            found.append(words.units(first, first + self.passage_words) + [0, 0, start, start])
-        return np.concatenate(found)
+        words = _Words(text)
+        ranges = words.starting_before(spans).tolist()
+        first = np.array([n for a, b in ranges for n in range(a, b - self.passage_words + 1)], int)
+        return words.units(first, first + self.passage_words)
 
     def _blocks(self, words: "_Words") -> np.ndarray:
-        cuts = np.flatnonzero(np.diff(words.line_numbers()) >= self.line_breaks) + 1
-        edges = np.concatenate([[0], cuts, [len(words)]])
-        long_enough = np.diff(edges) >= self.min_words
-        return words.units(edges[:-1][long_enough], edges[1:][long_enough])
+        first, after = _runs(words.line_numbers(), self.line_breaks)
+        long_enough = after - first >= self.min_words
+        return words.units(first[long_enough], after[long_enough])
 
     def _stretches(self, words: "_Words") -> np.ndarray:
         """The runs of overlapping passages that have the same anchor.
 
-        A passage's anchor is that part of it whose first and last word hash lowest, so all copies
+        A passage's anchor is that part of it whose first and last bytes hash lowest, so all copies
         of the passage choose the same one.
         """
         length = round(ANCHOR_SHARE * self.passage_words)
-        hashes = words.hashes()
-        ends_of = hashes[: len(words) - length + 1] * 2 + hashes[length - 1 :]
-        choices = sliding_window_view(ends_of, self.passage_words - length + 1)
-        chosen = choices.argmin(axis=1) + np.arange(len(choices))
-        first = np.flatnonzero(np.diff(chosen, prepend=-1))
-        last = np.append(first[1:], len(chosen)) - 1
+        chosen = _lowest_in_windows(words.lots(length), self.passage_words - length + 1)
+        first, after = _runs(chosen, 1)
         anchors = chosen[first], chosen[first] + length
-        return words.units(first, last + self.passage_words, anchors)
+        return words.units(first, after - 1 + self.passage_words, anchors)
 
 
 class _Words:
@@ -90,8 +83,15 @@ class _Words:
     def __len__(self) -> int:
         return len(self._starts)
 
-    def hashes(self) -> np.ndarray:
-        return np.fromiter(map(xxh3_64_intdigest, self._normal.split(b" ")), np.uint64, len(self))
+    def lots(self, length: int) -> np.ndarray:
+        """A 32-bit hash of the first and last bytes of any ``length`` words in a row."""
+        width = 8 if length > 4 else 1  # Five words and their gaps have more than eight bytes.
+        at_byte = np.ndarray(len(self._normal) - width + 1, f"<u{width}", self._normal, strides=1)
+        heads, tails = at_byte[self._edges[:-length] + 1], at_byte[self._edges[length:] - width]
+        return ((heads * _MIXER >> 32 ^ tails) * _MIXER) >> 32
+
+    def starting_before(self, offsets: list) -> np.ndarray:
+        return np.searchsorted(self._starts, offsets)
 
     def line_numbers(self) -> np.ndarray:
         return np.searchsorted(np.flatnonzero(self._points == ord("\n")), self._starts)
@@ -106,5 +106,20 @@ class _Words:
 
     def _digests(self, first: np.ndarray, after: np.ndarray, seed: int) -> np.ndarray:
         ranges = zip((self._edges[first] + 1).tolist(), self._edges[after].tolist())
-        parts = (self._normal[start:end] for start, end in ranges)
-        return np.fromiter(map(xxh3_64_intdigest, parts, repeat(seed)), np.uint64).view(np.int64)
+        digests = [xxh3_64_intdigest(self._normal[start:end], seed) for start, end in ranges]
+        return np.array(digests, np.uint64).view(np.int64)
+
+
+def _runs(ascending: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs begin and end that rises of at least ``step`` divide the values into."""
+    cuts = np.flatnonzero(ascending[1:] - ascending[:-1] >= step) + 1
+    edges = np.concatenate([[0], cuts, [len(ascending)]])
+    return edges[:-1], edges[1:]
+
+
+def _lowest_in_windows(lots: np.ndarray, size: int) -> np.ndarray:
+    """For any ``size`` lots in a row, the place of the lowest; of equal ones, the first."""
+    lowest, covered = lots << 32 | np.arange(len(lots), dtype=np.uint64), 1
+    while step := min(covered, size - covered):
+        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+    return (lowest & 2**32 - 1).view(np.int64)
