@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinetally.network.graph import Network, name_groups
 from cinetally.operators.joins import lookup_join
-from cinetally.storage.workspace import stage, stage_observed
+from cinetally.storage.workspace import discard, stage, stage_observed
 
 # The share of its collaboration that a community must keep inside, unless asked otherwise.
 COHESION = 2 / 3
@@ -32,10 +32,11 @@ def community_members(network: Network, cohesion: float = COHESION) -> DataFrame
     """
     seats = network.seats.selectExpr("crew", "person AS node", "1 AS members", "size", "titles")
     nodes = seats.groupBy("node").agg(F.sum("titles").alias("volume"))
-    merges = []
+    merges, outdated = [], []
     while True:
         choices, found = stage_observed(_choices(seats, nodes, cohesion), moving=F.count("target"))
         if not found["moving"]:
+            discard(choices, *outdated)
             return network.follow(merges)
         parents = stage(_parents(choices))
         merges.append(parents.drop("volume"))
@@ -46,6 +47,8 @@ def community_members(network: Network, cohesion: float = COHESION) -> DataFrame
             .agg(F.sum("members").alias("members"))
             .where("members < size")
         )
+        discard(choices, *outdated)
+        outdated = [seats]
 
 
 def _choices(seats: DataFrame, nodes: DataFrame, cohesion: float) -> DataFrame:
