@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.joins import broadcast_if_few, lookup_join
-from cinetally.storage.workspace import stage_counted
+from cinetally.storage.workspace import stage_observed
 
 # A batch's values are covered by this many ranges. A stray old value then gets a narrow range of
 # its own, and does not widen that of the rest to all of the history between.
@@ -36,13 +36,17 @@ def overlaps(ranges: list[tuple[int, int]], low: str, high: str | None = None) -
 def with_keys_of(history: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a stored table that match the one column of ``keys``.
 
-    The table is shuffled only if the keys are too many to be sent to its scan.
+    Its scan gets the keys, or if they are many their range, to skip files by. The table is shuffled
+    only if the keys are too many to be broadcast.
     """
     if not history.inputFiles():
         return history
     (key,) = keys.columns
-    distinct, count = stage_counted(keys.distinct())
-    if count <= LISTED_KEYS:
+    distinct, found = stage_observed(
+        keys.distinct(), keys=F.count(key), low=F.min(key), high=F.max(key)
+    )
+    if found["keys"] <= LISTED_KEYS:
         return history.where(F.col(key).isin([value for (value,) in distinct.collect()]))
-    matching = lookup_join(history, broadcast_if_few(distinct, count), key, "left_semi")
+    in_range = history.where(F.col(key).between(found["low"], found["high"]))
+    matching = lookup_join(in_range, broadcast_if_few(distinct, found["keys"]), key, "left_semi")
     return matching.select(*history.columns)

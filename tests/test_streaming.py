@@ -127,6 +127,13 @@ def test_history_is_matched_with_a_batch_without_being_shuffled(spark, keys):
     assert matching.count() == keys and "hashpartitioning" not in physical_plan(matching)
 
 
+def test_the_scan_gets_the_range_of_keys_that_are_too_many_to_list(spark):
+    keys = spark.range(5_000, 5_500).selectExpr("nullif(id, 5000) AS id")
+    matching = with_keys_of(stage(spark.range(10_000)), keys)
+    assert_same_rows(matching, keys.dropna())
+    assert "GreaterThanOrEqual(id,5001), LessThanOrEqual(id,5499)" in physical_plan(matching)
+
+
 class Feed:
     """A feed that a test extends file by file, with a job that catches up after each."""
 
