@@ -13,6 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,12 @@ from cinetally.operators.ranking import top_per_group
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 4_096
 
+# A block of queries is multiplied by this many vectors at a time.
+SCORED_AT_ONCE = 512
+
+# Below every score, and exact in each of the number types.
+_NO_SCORE = -(2**62)
+
 _HITS = "query_row long, query_id long, vec_id long, score long"
 
 
@@ -76,63 +83,89 @@ class SortedLists:
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        ascending = np.argsort(vectors.T, axis=1, kind="stable").astype(np.int32)
+        ascending = np.argsort(vectors.T, axis=1).astype(np.int32)
         self.lists = np.concatenate([ascending, ascending[:, ::-1]])
 
-    def search(self, query: np.ndarray, k: int, skip: int | None = None) -> tuple:
-        """The places and scores of the best ``k`` but ``skip``, and how many were scored."""
+    def search(self, queries: np.ndarray, k: int, skip: np.ndarray) -> "Leaders":
+        """For each query, the best ``k`` vectors but that at its place in ``skip`` (-1: none).
+
+        The queries walk in step, so that one matrix product scores what any of them meets for all
+        of them. Each leaves the walk as soon as its own bound allows.
+        """
         size, width = self.vectors.shape
-        dimensions = np.flatnonzero(query)
-        lists = dimensions + width * (query[dimensions] > 0)
-        weights = query[dimensions].tolist()
-        scored = np.zeros(size, bool)
-        if skip is not None:
-            scored[skip] = True
-        if not weights:
-            best = np.flatnonzero(~scored)[:k]
-            return best, np.zeros_like(best), 0
-
-        best = scores = np.empty(0, np.int64)
-        depth, step = 0, k
-        while not scored.all():
+        number = _exact_type(queries, self.vectors)
+        # A bound adds up the extremes of different vectors, and may overflow where no score does.
+        wide = object if number is np.int64 else np.int64
+        weights = np.hstack([queries.clip(max=0), queries.clip(min=0)]).astype(wide)
+        leaders, scored = Leaders(len(queries), k), np.zeros(size, bool)
+        walking, depth, step = np.arange(len(queries)), 0, k
+        while len(walking) and not scored.all():
             met = np.zeros(size, bool)
-            met[self.lists[lists, depth : depth + step]] = True
+            met[self.lists[(weights[walking] != 0).any(axis=0), depth : depth + step]] = True
+            met[: depth + step] = True  # The order that breaks ties is one more sorted list.
             new = np.flatnonzero(met & ~scored)
             scored[new] = True
-            best = np.concatenate([best, new])
-            scores = np.concatenate([scores, self.vectors[new] @ query])
-            best, scores = _leaders(best, scores, k)
+            asking = queries[walking].astype(number)
+            for start in range(0, len(new), SCORED_AT_ONCE):
+                places = new[start : start + SCORED_AT_ONCE]
+                products = asking @ self.vectors[places].astype(number).T
+                leaders.offer(walking, places, products, skip[walking])
 
             depth, step = min(depth + step, size - 1), depth + step
-            frontier = self.vectors[self.lists[lists, depth], dimensions].tolist()
-            bound = sum(weight * value for weight, value in zip(weights, frontier))
+            frontier = self.vectors[self.lists[:, depth], np.tile(np.arange(width), 2)]
+            bounds = weights[walking] @ frontier.astype(wide)
             # An unseen vector that only equals the k-th score could still win the tie.
-            if len(best) == k and (bound, -scored.argmin()) < (scores[-1], -best[-1]):
-                break
-        return best, scores, int(scored.sum()) - (skip is not None)
-
-
-def _leaders(places: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(scores) > k:
-        contenders = scores >= np.partition(scores, -k)[-k]
-        places, scores = places[contenders], scores[contenders]
-    order = np.lexsort((places, -scores))[:k]
-    return places[order], scores[order]
+            walking = walking[leaders.admit(walking, bounds, scored.argmin())]
+        return leaders
+
+
+class Leaders:
+    """Each query's best ``places`` (-1: vacant), their ``scores``, and how many it ``scored``."""
+
+    def __init__(self, queries: int, k: int):
+        self.places = np.full((queries, k), -1)
+        self.scores = np.full((queries, k), _NO_SCORE)
+        self.scored = np.zeros(queries, np.int64)
+
+    def admit(self, queries: np.ndarray, scores: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Whether each query would rank a vector with this score and place before its k-th."""
+        last = self.scores[queries, -1]
+        return (scores > last) | ((scores == last) & (places < self.places[queries, -1]))
+
+    def offer(
+        self, queries: np.ndarray, places: np.ndarray, products: np.ndarray, skip: np.ndarray
+    ) -> None:
+        """Take in the best of each query's products with the vectors at the ascending places."""
+        self.scored[queries] += len(places)
+        own = np.flatnonzero(np.isin(skip, places))
+        products[own, np.searchsorted(places, skip[own])] = _NO_SCORE
+        while len(queries):
+            highest = np.arange(len(queries)), products.argmax(axis=1)
+            scores, found = products[highest].astype(np.int64), places[highest[1]]
+            products[highest] = _NO_SCORE
+            better = self.admit(queries, scores, found)
+            queries, products = queries[better], products[better]
+            self.scores[queries, -1], self.places[queries, -1] = scores[better], found[better]
+            order = np.lexsort((self.places[queries], -self.scores[queries]))
+            for table in (self.places, self.scores):
+                table[queries] = np.take_along_axis(table[queries], order, axis=1)
+
+
+def _exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
+    """The fastest number type that holds every partial sum of these inner products exactly."""
+    reach = (np.abs(queries) @ np.abs(vectors).max(axis=0).astype(float)).max()
+    return next((t for t in (np.float32, np.float64) if reach < 2 ** np.finfo(t).nmant), np.int64)
 
 
 def _search_block(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    asked, found, scores = [], [], []
+    asked = found = scores = np.empty(0, np.int64)
     if len(queries) and len(block):
         block = block.sort_by("vec_id")
         both = _matrix(pa.concat_arrays([*queries["vector"].chunks, *block["vector"].chunks]))
-        index = SortedLists(both[len(queries) :])
-        places = {row: place for place, row in enumerate(block["row"].to_pylist())}
-        for number, row in enumerate(queries["row"].to_pylist()):
-            best, best_scores, _ = index.search(both[number], k, places.get(row))
-            asked += [number] * len(best)
-            found += best.tolist()
-            scores += best_scores.tolist()
-    asked, found, scores = (pa.array(values, pa.int64()) for values in (asked, found, scores))
+        own = pc.index_in(queries["row"], block["row"].combine_chunks()).fill_null(-1).to_numpy()
+        leaders = SortedLists(both[len(queries) :]).search(both[: len(queries)], k, own)
+        filled = leaders.places >= 0
+        asked, found, scores = filled.nonzero()[0], leaders.places[filled], leaders.scores[filled]
     return pa.table(
         {
             "query_row": queries["row"].take(asked),

@@ -57,16 +57,37 @@ def test_many_blocks_give_the_same_result(spark, as_if_large, monkeypatch, rows)
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(arrays(np.int64, st.tuples(st.integers(1, 60), st.just(3)), elements=st.integers(-2, 2)))
-def test_stopping_never_loses_a_tie(vectors):
-    scores = vectors @ vectors[0]
-    expected = sorted(range(1, len(vectors)), key=lambda place: -scores[place])[:3]
-    assert SortedLists(vectors).search(vectors[0], 3, skip=0)[0].tolist() == expected
+@given(
+    arrays(np.int64, st.tuples(st.integers(1, 60), st.just(3)), elements=st.integers(-2, 2)),
+    st.sampled_from([0, 2**10, 2**13, 2**25, 2**30]),
+)
+def test_neither_stopping_nor_rounding_loses_a_tie(vectors, shift):
+    vectors = vectors + [shift, 0, 0]
+    leaders = SortedLists(vectors).search(vectors, 3, skip=np.arange(len(vectors)))
+    for query, scores in enumerate((vectors @ vectors.T).tolist()):
+        others = [place for place in range(len(vectors)) if place != query]
+        expected = sorted(others, key=lambda place: -scores[place])[:3]
+        assert leaders.places[query].tolist() == (expected + [-1] * 3)[:3]
+        assert leaders.scores[query, : len(expected)].tolist() == [scores[n] for n in expected]
+
+
+def test_a_bound_beyond_63_bits_does_not_end_the_search():
+    vectors = np.random.default_rng(2).integers(0, 1_000, (400, 32))
+    vectors[np.arange(399), np.arange(399) % 32] = 2**31 - 2**10
+    vectors[-1] = query = np.full(32, 2**28 + 2**26)
+    assert SortedLists(vectors).search(query[None], 1, np.array([-1])).places.tolist() == [[399]]
 
 
 def test_the_search_stops_early_when_the_bound_allows():
     vectors = np.random.default_rng(1).normal(0, 100, (20_000, 3)).astype(np.int64)
     query = np.array([90, -10, 20])
-    _, scores, scored = SortedLists(vectors).search(query, 5)
-    assert scores.tolist() == sorted(vectors @ query, reverse=True)[:5]
-    assert scored < len(vectors) / 20
+    leaders = SortedLists(vectors).search(query[None], 5, np.array([-1]))
+    assert leaders.scores[0].tolist() == sorted(vectors @ query, reverse=True)[:5]
+    assert leaders.scored[0] < len(vectors) / 20
+
+
+def test_each_query_stops_by_its_own_bound():
+    vectors = np.random.default_rng(1).normal(0, 100, (20_000, 8)).astype(np.int64)
+    narrow, broad = [1] + [0] * 7, [1] * 8
+    leaders = SortedLists(vectors).search(np.array([narrow, broad]), 5, np.array([-1, -1]))
+    assert leaders.scored[0] < leaders.scored[1] / 10
