@@ -3,8 +3,8 @@
     (insult | threat) o negation o reported speech o target
 
 The first transducer rewrites one word of a clause as abuse. The others copy what they read and
-charge for it if it is negated, merely reported, or aimed at nobody. A clause's weight is the
-probability of the best path, so the same word counts fully in one clause and hardly in another.
+charge for it if it is negated, merely reported, or aimed at nobody. So the same word counts fully
+in one clause and hardly in another. Each abusive word has a path that adds to its clause's weight.
 """
 
 import math
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import ahocorasick
 import regex
 
-from cinetally.llm.transducers import REJECT, Transducer
+from cinetally.llm.transducers import REJECT, Transducer, either
 
 # Closed word classes: English, and the commonest German, French and Spanish members.
 TARGETS = frozenset(
@@ -51,6 +51,9 @@ SCOPE = 3
 # An entry of the insult lexicon is a word, or a stem of one of these lengths and a star.
 STEM_LENGTHS = (4, 5, 6, 7)
 
+# No clause is quite certain, so that weights can be combined as logarithms.
+MAX_WEIGHT = 1 - 1e-12
+
 ABUSE, OTHER = "<abuse>", "<other>"
 _KNOWN_WORDS = TARGETS | NEGATORS | REPORTERS | INTENTS | VIOLENCE | BREAKS | QUOTES
 _TOKEN = regex.compile(r'\w+|[,:"“”„«»]')
@@ -78,9 +81,10 @@ class Grammar:
         self.insults = insults
         abuse = _insult(insults).union(_threat())
         self.transducer = abuse.compose(_negation()).compose(_reported_speech()).compose(_target())
-        # No path accepts a clause without one of these strings, and searching for them is quick.
+        # No path accepts a clause without one of these, and searching for their stems is quick.
+        self._abusive = VIOLENCE.union(insults)
         self.triggers = ahocorasick.Automaton()
-        for entry in (*insults, *VIOLENCE):
+        for entry in self._abusive:
             self.triggers.add_word(entry.removesuffix("*"), entry)
         self.triggers.make_automaton()
 
@@ -91,13 +95,21 @@ class Grammar:
         for clause in _CLAUSE.finditer(text):
             words = _normalise(clause.group())
             if any(self.triggers.iter(words)):
-                cost = self.transducer.best_cost(map(self._symbol, _TOKEN.findall(words)))
-                if cost < REJECT:
-                    yield *clause.span(), math.exp(-cost)
+                if weight := self._weigh(list(map(self._symbol, _TOKEN.findall(words)))):
+                    yield *clause.span(), weight
+
+    def _weigh(self, symbols: list[str]) -> float:
+        """The chance that some path is meant. Lesser paths count as fractions of the best one."""
+        if self._abusive.isdisjoint(symbols) or (best := self.transducer.cost(symbols)) == REJECT:
+            return 0.0
+        paths = math.exp(best - self.transducer.cost(symbols, either))
+        return min(1 - (1 - math.exp(-best)) ** paths, MAX_WEIGHT)
 
     def _symbol(self, word: str) -> str:
         if word in _KNOWN_WORDS:
             return word
+        if not any(self.triggers.iter(word)):
+            return OTHER
         matching = [entry for entry in entries_for(word) if entry in self.insults]
         return max(matching, key=self.insults.get, default=OTHER)
 

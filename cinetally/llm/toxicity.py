@@ -93,19 +93,30 @@ class ToxicityModel:
         return per_row(_ClauseFinder(self.insults), clauses, whole_text())
 
     def _calibrated(self, sample: DataFrame) -> "ToxicityModel":
-        """Fit the curve by Newton's method, with its steps cut short so that it cannot diverge."""
         rows = self.score(sample).select(*_evidence(), "toxic").collect()
         table = np.array(rows, float).reshape(-1, len(self.curve) + 1)
-        inputs, toxic = table[:, :-1], table[:, -1]
-        curve = default = np.array(self.curve)
-        for _ in range(CURVE_STEPS):
-            scores = 1 / (1 + np.exp(-inputs @ curve))
-            gradient = inputs.T @ (scores - toxic) + CURVE_STIFFNESS * (curve - default)
-            curvature = inputs.T * scores * (1 - scores) @ inputs
-            step = np.linalg.solve(curvature + CURVE_STIFFNESS * np.eye(len(curve)), gradient)
-            curve = curve - step / max(np.linalg.norm(step), 1)
-        intercept, *slopes = curve.round(6).tolist()
-        return replace(self, curve=(intercept, *(max(slope, 0.0) for slope in slopes)))
+        curve = fit_curve(table[:, :-1], table[:, -1], np.array(self.curve))
+        return replace(self, curve=tuple(curve.round(6).tolist()))
+
+
+def fit_curve(inputs: np.ndarray, toxic: np.ndarray, default: np.ndarray) -> np.ndarray:
+    """A logistic curve by Newton's method, with its steps cut short so that it cannot diverge.
+
+    More abuse must never lower a score. An input whose slope comes out negative is left out, and
+    the others, which had made up for it, are fitted again.
+    """
+    curve = default
+    for _ in range(CURVE_STEPS):
+        scores = 1 / (1 + np.exp(-inputs @ curve))
+        gradient = inputs.T @ (scores - toxic) + CURVE_STIFFNESS * (curve - default)
+        curvature = inputs.T * scores * (1 - scores) @ inputs
+        step = np.linalg.solve(curvature + CURVE_STIFFNESS * np.eye(len(curve)), gradient)
+        curve = curve - step / max(np.linalg.norm(step), 1)
+    if (curve[1:] >= 0).all():
+        return curve
+    worst = 1 + curve[1:].argmin()
+    others = fit_curve(np.delete(inputs, worst, axis=1), toxic, np.delete(default, worst))
+    return np.insert(others, worst, 0.0)
 
 
 @dataclass

@@ -1,18 +1,25 @@
-"""Weighted finite-state transducers over the tropical semiring, combined on demand.
+"""Weighted finite-state transducers, combined on demand.
 
 An arc reads one symbol, writes one, and has a cost: the negative logarithm of a probability. Costs
-add up along a path, and the cheapest accepting path counts.
+add up along a path. Of several paths the cheapest counts (the tropical semiring), or else their
+probabilities add up (the log semiring).
 """
 
 import math
 from collections.abc import Callable, Hashable, Iterable
-from functools import cache
+from functools import cache, reduce
 
 Arc = tuple[str, float, Hashable]
 
 REJECT = math.inf
 
 
+def either(cost: float, other: float) -> float:
+    """The cost of the sum of two probabilities."""
+    low, high = sorted((cost, other))
+    return low if high == REJECT else low - math.log1p(math.exp(low - high))
+
+
 class Transducer:
     """``arcs(state, symbol)`` yields (output, cost, next state); ``final`` is the cost to end."""
 
@@ -47,13 +54,12 @@ class Transducer:
         starts = [(chosen, state) for chosen in (self, other) for state in chosen.starts]
         return Transducer(starts, arcs, lambda choice: choice[0].final(choice[1]))
 
-    def best_cost(self, symbols: Iterable[str]) -> float:
-        """The cost of the cheapest path that reads the symbols; ``REJECT`` if there is none."""
+    def cost(self, symbols: Iterable[str], plus: Callable[[float, float], float] = min) -> float:
+        """The costs of the paths that read the symbols, joined by ``plus``; ``REJECT`` if none."""
         costs = dict.fromkeys(self.starts, 0.0)
         for symbol in symbols:
             before, costs = costs, {}
             for state, so_far in before.items():
                 for _, cost, following in self.arcs(state, symbol):
-                    if so_far + cost < costs.get(following, REJECT):
-                        costs[following] = so_far + cost
-        return min((cost + self.final(state) for state, cost in costs.items()), default=REJECT)
+                    costs[following] = plus(costs.get(following, REJECT), so_far + cost)
+        return reduce(plus, (cost + self.final(state) for state, cost in costs.items()), REJECT)

@@ -6,11 +6,12 @@ All abusive sentences here are made up for the tests.
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from cinetally.llm import queries
 from cinetally.llm.abuse_grammar import Grammar
-from cinetally.llm.toxicity import THRESHOLD, ToxicityModel
+from cinetally.llm.toxicity import THRESHOLD, ToxicityModel, fit_curve
 from tests.llm.corpora import assert_passed_through, documents, odd_rows, prose
 from tests.support import assert_same_rows, rows_of, table_rows
 
@@ -37,12 +38,28 @@ def clauses(text):
         ("This will kill the process", []),
         ("They beat you at chess", []),
         ("You need a foolproof plan", []),
+        ("You stupid fool", [1 - 0.1**2]),
+        ("idiot idiot idiot", [1 - (1 - 0.9 * 0.6) ** 3]),
     ],
 )
 def test_a_clause_is_weighed_as_a_whole(text, weights):
     assert [weight for *_, weight in clauses(text)] == pytest.approx(weights)
 
 
+def test_the_curve_stays_calibrated_when_a_slope_is_held_at_zero():
+    chance = np.random.default_rng(1)
+    inputs = np.column_stack([np.ones(5_000), chance.random((5_000, 2))])
+    toxic = chance.logistic(size=5_000) < inputs @ [-2, -4, 6]
+    curve = fit_curve(inputs, toxic, np.array(ToxicityModel().curve))
+    assert curve[1] == 0 < curve[2]
+    assert np.mean(1 / (1 + np.exp(-inputs @ curve))) == pytest.approx(toxic.mean(), abs=1e-3)
+
+
+def test_a_tirade_without_punctuation_outweighs_a_stray_word(spark):
+    rows = [(1, "idiot " * 5_000), (2, "idiot")]
+    assert_same_rows(ToxicityModel().keep_clean(documents(spark, rows)).select("doc_id"), [(2,)])
+
+
 def test_clauses_are_located_in_the_original_text():
     text = "İ don't mind. You fool! Fine."
     assert [text[start:end] for start, end, _ in clauses(text)] == [" You fool"]
