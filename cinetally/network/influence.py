@@ -1,45 +1,39 @@
 """Weighted PageRank over the collaboration network."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.network.blocks import over_crew, seat_blocks
 from cinetally.network.graph import Network
-from cinetally.operators.joins import are_few, broadcast_if_few, lookup_join
 from cinetally.storage.workspace import discard, stage
 
 # Iterations between two cuts of the lineage.
 STAGE_EVERY = 4
 
+# The seats that a task sorts at a time, each with a few numbers.
+BLOCK_SEATS = 500_000
+
 
 def page_rank(network: Network, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``influence`` of everybody with a link; a link weighs as many titles as it stands for.
 
     Each person offers each collaborator the same share per common title. So what somebody gets
     from a crew is the sum of its members' shares less their own, and an iteration costs one row
-    per seat, not one per link.
+    per seat, not one per link. Only the ranks and their inflows are shuffled, not the seats.
     """
     linked = network.people.where("strength > 0")
-    people = linked.count()
-    seats = network.seats
-    if are_few(people):
-        # The ranks can be sent to the seats, which then need grouping by crew only once.
-        seats = seats.repartitionByRange(seats.sparkSession.sparkContext.defaultParallelism, "crew")
-    uniform = 1 / max(people, 1)
+    uniform = 1 / max(linked.count(), 1)
     ranks = linked.select("person", F.lit(uniform).alias("influence"))
     share = F.col("influence") / F.col("strength")
-    inflow = F.col("titles") * (F.sum("share").over(Window.partitionBy("crew")) - F.col("share"))
-    influence = (1 - damping) * uniform + damping * F.sum("inflow")
+    inflow = F.col("titles") * (over_crew(F.sum("share")) - F.col("share"))
+    influence = ((1 - damping) * uniform + damping * F.col("inflow")).alias("influence")
     outdated = []
-    for iteration in range(iterations):
-        if iteration and iteration % STAGE_EVERY == 0:
-            ranks = stage(ranks)
-            discard(*outdated)
-            outdated = [ranks]
-        ranks = (
-            lookup_join(seats, broadcast_if_few(ranks, people), "person")
-            .withColumn("share", share)
-            .withColumn("inflow", inflow)
-            .groupBy("person")
-            .agg(influence.alias("influence"))
-        )
+    with seat_blocks(network, BLOCK_SEATS) as blocks:
+        for iteration in range(1, iterations + 1):
+            seats = blocks.to_seats(ranks).withColumn("share", share).withColumn("inflow", inflow)
+            ranks = blocks.to_people(seats, "inflow", F.sum).select("person", influence)
+            if iteration % STAGE_EVERY == 0 or iteration == iterations:
+                ranks = stage(ranks)
+                discard(*outdated)
+                outdated = [ranks]
     return linked.join(ranks, "person").select("nconst", "influence")

@@ -158,6 +158,22 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Compute ``frame`` and count the rows that it writes to shuffles, apart from its caches."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def assert_scales(frame: DataFrame) -> None:
     plan = physical_plan(frame)
     found = [operator for operator in OPERATORS_THAT_DO_NOT_SCALE if operator in plan]

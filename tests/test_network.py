@@ -8,18 +8,24 @@ from random import Random
 import pytest
 
 from cinetally.network import queries, related
+from cinetally.network.blocks import seat_blocks
 from cinetally.network.communities import communities
 from cinetally.network.core import established_core
 from cinetally.network.graph import Network
+from cinetally.network.influence import page_rank
 from cinetally.network.links import Links
 from cinetally.network.related import related_titles
 from cinetally.network.triangles import clustering
+from cinetally.operators import joins
 from cinetally.sources.catalog import current_catalog
+from cinetally.storage import workspace
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     numbered,
     rows_of,
+    settings,
+    shuffled_rows,
     table_rows,
     write_data_folder,
 )
@@ -68,6 +74,34 @@ def graph(request) -> Graph:
     return Graph.of(request.getfixturevalue(request.param))
 
 
+@pytest.fixture
+def busy_teams(spark, tmp_path) -> Network:
+    """Ten teams of twelve people, who sit in about forty crews each."""
+    random = Random(1)
+    teams = [range(start, start + 12) for start in range(0, 120, 12)]
+    crews = [random.sample(team, 4) for team in teams for _ in range(150)]
+    return network_of(spark, crew_folder(tmp_path, crews))
+
+
+@pytest.fixture
+def traffic(spark, monkeypatch):
+    """A function that runs a job without broadcasts and counts the rows that it shuffles."""
+    write_table, staged = workspace.write_table, []
+
+    def counting_write(frame, path):
+        staged.append(shuffled_rows(frame))
+        return write_table(frame, path)
+
+    def measure(job, *arguments) -> int:
+        staged.clear()
+        return shuffled_rows(job(*arguments)) + sum(staged)
+
+    monkeypatch.setattr(workspace, "write_table", counting_write)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield measure
+
+
 def expected_components(graph):
     reached = {person: graph.distances(person) for person in graph.links}
     return [(person, min(others), len(others)) for person, others in reached.items()]
@@ -130,6 +164,19 @@ def test_influence(spark, graph):
     assert_same_rows(queries.crew_influence(spark, graph.data_dir), list(ranks.items()))
 
 
+def test_an_iteration_shuffles_a_few_rows_per_person_not_the_seats(busy_teams, traffic):
+    one_more = traffic(page_rank, busy_teams, 3) - traffic(page_rank, busy_teams, 2)
+    assert 0 < one_more <= 6 * busy_teams.people.count()
+
+
+def test_the_crews_of_a_very_busy_person_are_spread_over_the_blocks(spark, tmp_path):
+    network = network_of(spark, crew_folder(tmp_path, [("star", guest) for guest in range(4000)]))
+    with seat_blocks(network, block_seats=1000) as blocks:
+        sizes = [size for _, size in rows_of(blocks.seats.groupBy("block").count())]
+    assert sum(sizes) == 8000 and max(sizes) < 1250
+    assert not blocks.seats.storageLevel.useMemory and not blocks.routes.storageLevel.useMemory
+
+
 def test_reach(spark, graph):
     rows = rows_of(queries.approx_crew_reach(spark, graph.data_dir))
     assert sorted(person for person, _ in rows) == sorted(graph.links)
