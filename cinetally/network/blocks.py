@@ -54,8 +54,7 @@ def over_crew(aggregate: Column) -> Column:
 @contextmanager
 def seat_blocks(network: Network, block_seats: int) -> Iterator[Blocks]:
     """Blocks of at most ``block_seats`` seats on average. Stage whatever is to outlast them."""
-    cores = network.seats.sparkSession.sparkContext.defaultParallelism
-    count = cores * max(ceil(network.seats.count() / (cores * block_seats)), 1)
+    count = _count_blocks(network.seats, block_seats)
     crews = _deal_crews(network.seats, count)
     # Partitioned by id, not by hash, the seats are not shuffled anew for a join on further keys.
     seats = (
@@ -75,6 +74,14 @@ def seat_blocks(network: Network, block_seats: int) -> Iterator[Blocks]:
         discard(crews)
 
 
+def _count_blocks(seats: DataFrame, block_seats: int) -> int:
+    """Equally many blocks for each core, or fewer if they would be under a quarter full."""
+    cores = seats.sparkSession.sparkContext.defaultParallelism
+    full = seats.count() / block_seats
+    # Spark would shuffle a single partition anew for each join.
+    return max(min(cores * ceil(full / cores), ceil(4 * full)), 2)
+
+
 def _deal_crews(seats: DataFrame, blocks: int) -> DataFrame:
     """(block, crew, titles, members), staged.
 

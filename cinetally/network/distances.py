@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.network.blocks import over_crew, seat_blocks
 from cinetally.network.graph import Network
 from cinetally.operators.joins import broadcast_if_few, lookup_join
 from cinetally.operators.unions import stack
@@ -13,6 +14,9 @@ from cinetally.storage.workspace import stage, stage_observed
 # A search folds its levels into one table whenever it has this many, to keep the plan short.
 MAX_LEVEL_TABLES = 32
 
+# The seats that a task sorts at a time, each with a sketch of about a kilobyte.
+SKETCH_BLOCK_SEATS = 100_000
+
 
 def distances_from_busiest(network: Network) -> DataFrame:
     """Everybody's least number of links from the person with the most titles.
@@ -45,15 +49,18 @@ def estimated_reach(network: Network, hops: int = 3, precision_bits: int = 10) -
     Everybody carries a HyperLogLog sketch of those reached so far. In each hop a crew merges its
     members' sketches and the members merge their crews'. The standard error is
     1.04 / sqrt(2 ** precision_bits), 3.3% by default.
+
+    Crews merge within their blocks, so a sketch is shuffled once per block, not once per seat.
     """
-    seats = network.seats.select("crew", "person")
-    merged = F.hll_union_agg("sketch").alias("sketch")
-    crews = seats.groupBy("crew").agg(F.hll_sketch_agg("person", precision_bits).alias("sketch"))
-    for _ in range(hops):
-        people = seats.join(crews, "crew").groupBy("person").agg(merged)
-        crews = lookup_join(seats, people, "person").groupBy("crew").agg(merged)
-    reach = F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(1)).alias("reach")
-    return network.people.join(people, "person", "left").select("nconst", reach)
+    with seat_blocks(network, SKETCH_BLOCK_SEATS) as blocks:
+        seats, of_crew = blocks.seats, F.hll_sketch_agg("person", precision_bits)
+        for _ in range(hops):
+            merged = seats.withColumn("sketch", over_crew(of_crew))
+            people = blocks.to_people(merged, "sketch", F.hll_union_agg)
+            seats, of_crew = blocks.to_seats(people), F.hll_union_agg("sketch")
+        estimates = stage(people.select("person", F.hll_sketch_estimate("sketch").alias("reach")))
+    reach = F.coalesce("reach", F.lit(1)).alias("reach")
+    return network.people.join(estimates, "person", "left").select("nconst", reach)
 
 
 def _neighbours(seats: DataFrame, frontier: DataFrame, links: int) -> DataFrame:

@@ -11,6 +11,7 @@ from cinetally.network import queries, related
 from cinetally.network.blocks import seat_blocks
 from cinetally.network.communities import communities
 from cinetally.network.core import established_core
+from cinetally.network.distances import estimated_reach
 from cinetally.network.graph import Network
 from cinetally.network.influence import page_rank
 from cinetally.network.links import Links
@@ -184,6 +185,11 @@ def test_reach(spark, graph):
         assert reach == pytest.approx(len(graph.distances(person, limit=3)), rel=0.15)
 
 
+def test_a_hop_shuffles_a_few_sketches_per_person_not_one_per_crew(busy_teams, traffic):
+    one_more = traffic(estimated_reach, busy_teams, 3) - traffic(estimated_reach, busy_teams, 2)
+    assert 0 < one_more <= 6 * busy_teams.people.count()
+
+
 @pytest.mark.parametrize("small_crew", [1, 2, 3, 100])
 def test_triangles_do_not_depend_on_which_crews_count_as_large(spark, awkward_data, small_crew):
     network = network_of(spark, awkward_data)
